@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -35,13 +36,9 @@ def normalized(value: Column | str) -> Column:
 
 def listed_spelling(value: Column | str, spellings: Mapping[str, Sequence[str]]) -> Column:
     """The standard name of a listed spelling, ignoring case and padding; otherwise null."""
-    pairs = [
-        F.lit(text)
-        for standard, variants in spellings.items()
-        for variant in variants
-        for text in (variant, standard)
-    ]
-    return F.try_element_at(F.create_map(*pairs), F.upper(F.trim(value)))
+    names = {variant: standard for standard, variants in spellings.items() for variant in variants}
+    constant_map = F.from_json(F.lit(json.dumps(names)), "map<string,string>")
+    return F.try_element_at(constant_map, F.upper(F.trim(value)))
 
 
 def standard_country(country: Column | str) -> Column:

@@ -7,9 +7,10 @@ change meanwhile: pass files, a micro-batch or the result of ``landed``.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartlake.operators.dedupe import latest
@@ -18,34 +19,31 @@ from cartlake.operators.joins import lookup
 from cartlake.operators.projection import aligned
 from cartlake.storage.table import Table
 
+# Takes stored rows and a batch, and gives the rows that replace those stored ones.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class BatchKeys:
-    """The distinct keys of a batch, for finding its rows in a much larger table."""
+    """The keys of a batch, for finding its rows in a much larger table."""
 
     def __init__(self, batch: DataFrame, keys: Sequence[str]) -> None:
-        self.keys = keys
-        self._distinct = batch.select(*keys).distinct()
-        lead, lead_type = F.col(keys[0]), batch.schema[keys[0]].dataType
-        # The bounds travel as the bytes of their text, which no zone or codec can alter.
-        bounds = [bound(lead).cast("string").cast("binary") for bound in (F.min, F.max)]
-        *ends, nulls = batch.agg(*bounds, F.count_if(lead.isNull())).first()
-        low, high = (F.lit(end).cast("string").cast(lead_type) for end in ends)
-        self.is_empty = ends[0] is None and not nulls
-        self._in_range = lead.between(low, high) | (lead.isNull() & F.lit(nulls > 0))
+        self._batch = batch
+        self._keys = keys
+
+    @property
+    def is_empty(self) -> bool:
+        return self._span.low is None and not self._span.nulls
 
     def within(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have one of the keys.
 
         Ids mostly rise with time, so the batch's key range lets the scan skip older files.
         """
-        candidates = stored.where(self._in_range)
-        return lookup(candidates, self._distinct, self.keys, "left_semi", null_matches=True)
+        return self._join(stored.where(self._in_range), "left_semi")
 
     def outside(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have none of the keys."""
-        return lookup(stored, self._distinct, self.keys, "left_anti", null_matches=True)
+        return self._join(stored, "left_anti")
 
     def not_yet_in(self, rows: DataFrame, table: Table) -> DataFrame:
         """Those of the batch's ``rows`` whose key is not in a table of unique keys.
@@ -54,8 +52,34 @@ class BatchKeys:
         """
         if not table.exists:
             return rows
-        known = self.within(table.read().select(*self.keys))
-        return lookup(rows, known, self.keys, "left_anti", null_matches=True)
+        known = self.within(table.read().select(*self._keys))
+        return lookup(rows, known, self._keys, "left_anti", null_matches=True)
+
+    def confined(self, combine: Combine) -> Combine:
+        """``combine`` for the rows of these keys alone; other stored rows pass unchanged."""
+        return lambda stored, batch: self.outside(stored).unionByName(
+            combine(self._join(stored, "left_semi"), batch)
+        )
+
+    def _join(self, stored: DataFrame, how: str) -> DataFrame:
+        distinct = self._batch.select(*self._keys).distinct()
+        return lookup(stored, distinct, self._keys, how, null_matches=True)
+
+    @cached_property
+    def _span(self) -> Row:
+        """The first key's bounds, as the bytes of their text, which no zone or codec can alter."""
+        lead = f"`{self._keys[0]}`"
+        return self._batch.selectExpr(
+            f"binary(string(min({lead}))) AS low",
+            f"binary(string(max({lead}))) AS high",
+            f"count_if({lead} IS NULL) AS nulls",
+        ).first()
+
+    @cached_property
+    def _in_range(self) -> Column:
+        lead, lead_type = F.col(self._keys[0]), self._batch.schema[self._keys[0]].dataType
+        low, high = (F.lit(end).cast("string").cast(lead_type) for end in self._span[:2])
+        return lead.between(low, high) | (lead.isNull() & F.lit(self._span.nulls > 0))
 
 
 def merge(
@@ -65,22 +89,21 @@ def merge(
     combine: Combine,
     state: Mapping[str, Any] | None = None,
 ) -> None:
-    """Replace the stored rows of the affected keys by ``combine(those rows, batch)``.
+    """Rewrite the part of a table that a batch touches as ``combine(that part, batch)``.
 
-    In a partitioned table only the periods that those rows are in, enter or leave are rewritten.
+    In a partitioned table, that part is the periods which the affected keys are in, enter or
+    leave. If one key's rows can lie in several periods, pass ``affected.confined(combine)``.
     """
-    if affected.is_empty:
-        table.record(batch.schema, state)
-    elif not table.exists:
+    if not table.exists:
         table.replace(combine(batch.limit(0), batch), state)
+    elif affected.is_empty:
+        table.record(batch.schema, state)
     elif table.periods is None:
-        table.replace(_merged(table.read(), batch, affected, combine), state)
+        table.replace(combine(aligned(table.read(), batch.schema), batch), state)
     else:
-        period = table.periods.of()
-        involved = affected.within(table.read()).select(period).union(batch.select(period))
-        touched = {row[0] for row in involved.distinct().collect()}
-        rows = _merged(table.read(touched), batch, affected, combine)
-        table.replace_periods(rows, touched, state)
+        touched = table.periods.found_in(affected.within(table.read()), batch)
+        stored = aligned(table.read(touched), batch.schema)
+        table.replace_periods(combine(stored, batch), touched, state)
 
 
 def upsert(
@@ -111,21 +134,14 @@ def append_unseen(
     table: Table,
     batch: DataFrame,
     keys: Sequence[str],
-    sequence: Sequence[str],
+    sequence: Sequence[str] = (),
     state: Mapping[str, Any] | None = None,
 ) -> None:
     """Append the batch's latest row of each key that is not stored. Stored rows never change."""
     batch, marks = evolve(table, batch)
     state = {**marks, **(state or {})}
     arrived = BatchKeys(batch, keys)
-    if arrived.is_empty:
+    if table.exists and arrived.is_empty:
         table.record(batch.schema, state)
     else:
         table.append(arrived.not_yet_in(latest(batch, keys, *sequence), table), state)
-
-
-def _merged(
-    stored: DataFrame, batch: DataFrame, affected: BatchKeys, combine: Combine
-) -> DataFrame:
-    stored = aligned(stored, batch.schema)
-    return affected.outside(stored).unionByName(combine(affected.within(stored), batch))

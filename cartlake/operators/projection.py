@@ -17,6 +17,8 @@ def typed(df: DataFrame, types: Mapping[str, str], lenient: bool = False) -> Dat
 
 def aligned(df: DataFrame, schema: StructType) -> DataFrame:
     """The columns of ``schema`` in its order, with null for those that ``df`` lacks."""
+    if df.columns == schema.names:
+        return df
     missing = {
         field.name: F.lit(None).cast(field.dataType)
         for field in schema
@@ -28,4 +30,5 @@ def aligned(df: DataFrame, schema: StructType) -> DataFrame:
 def with_utc_times(df: DataFrame) -> DataFrame:
     """Read zoneless timestamps as instants in the session's zone, which the library sets to UTC."""
     zoneless = [field.name for field in df.schema if field.dataType == TimestampNTZType()]
-    return df.withColumns({name: F.col(name).cast("timestamp") for name in zoneless})
+    casts = {name: F.col(name).cast("timestamp") for name in zoneless}
+    return df.withColumns(casts) if casts else df

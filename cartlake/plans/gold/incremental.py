@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.times import now, week_of
 from cartlake.operators.dedupe import latest
 from cartlake.operators.joins import lookup
-from cartlake.operators.merge import BatchKeys, merge
+from cartlake.operators.merge import BatchKeys
 from cartlake.operators.projection import typed
 from cartlake.operators.quality import enforce
 from cartlake.plans.gold.kpis import REVENUE_GRAIN, sales, with_average_order_value
@@ -57,7 +57,9 @@ def apply_order_batch(
                 change = stamped(_net_change(before, after), GOLD, run_time or now())
                 sums = revenue.read().drop("avg_order_value") if revenue.exists else change.limit(0)
                 revenue.replace(_with_change(sums, change), applied)
-            merge(orders, after, affected, lambda _stored, new: new, applied)
+            touched = orders.periods.found_in(before, after)
+            others = affected.outside(orders.read(touched)) if orders.exists else stored
+            orders.replace_periods(others.unionByName(after), touched, applied)
 
 
 def read_running_revenue(lake: Lake) -> DataFrame:

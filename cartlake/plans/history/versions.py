@@ -78,7 +78,8 @@ def merge_order_history(lake: Lake, changes: DataFrame) -> None:
         {"valid_to": F.lit(None).cast("timestamp"), "is_current": F.lit(True)}
     )
     table = lake.table(SILVER, ORDER_HISTORY_TABLE, Periods("valid_from"))
-    merge(table, _for_storage(open_ended), BatchKeys(dated, [ORDERS.key]), redraw)
+    affected = BatchKeys(dated, [ORDERS.key])
+    merge(table, _for_storage(open_ended), affected, affected.confined(redraw))
 
 
 def read_order_history(lake: Lake) -> DataFrame:

@@ -15,9 +15,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.entities import CUSTOMERS, ENTITIES, PRODUCTS, Entity
 from cartlake.functions.times import utc
 from cartlake.session import configure
-from cartlake.sources.base import Cursor
+from cartlake.sources.base import Cursor, rows_after
 from cartlake.sources.files import ParquetSource
 
 ARRIVED_AT = "arrived_at"
@@ -26,6 +27,13 @@ ARRIVED_AT = "arrived_at"
 HALF_YEARLY_RUNS = (utc("2025-10-01"), utc("2026-04-01"))
 
 
+def arrivals_schema(entity: Entity) -> str:
+    """The schema in which an entity's rows arrive. Those loaded by snapshot have no own time."""
+    if entity in (CUSTOMERS, PRODUCTS):
+        return entity.schema
+    return f"{entity.schema}, {ARRIVED_AT} timestamp"
+
+
 @dataclass(frozen=True)
 class Archive:
     """The archive's entity rows that became visible from ``since`` and before ``until``.
@@ -52,7 +60,8 @@ class Archive:
 
     def arrivals(self, table: str, after: Cursor | None = None) -> DataFrame:
         """An entity's rows together with their arrival time, where they have one."""
-        rows = ParquetSource(self.spark, self.location).read(self.name_of(table), after)
+        reader = self.spark.read.schema(arrivals_schema(ENTITIES[table]))
+        rows = rows_after(reader.parquet(f"{self.location}/{self.name_of(table)}.parquet"), after)
         time = self.visible_from.get(table, ARRIVED_AT)
         if self.since is not None and time in rows.columns:
             rows = rows.where(F.col(time) >= self.since)

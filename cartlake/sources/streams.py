@@ -9,9 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cartlake.entities import Entity
 from cartlake.operators.projection import with_utc_times
-from cartlake.sources.archive import ARRIVED_AT
 from cartlake.sources.files import CSV_FORMAT
 from cartlake.storage.files import Location
 
@@ -56,11 +54,6 @@ def as_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def arrivals_schema(entity: Entity) -> str:
-    """The schema of a stream of an entity's rows: its own columns and their arrival time."""
-    return f"{entity.schema}, {ARRIVED_AT} timestamp"
-
-
 def parquet_folder(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -11,9 +11,8 @@ class Location:
     """A path on the Hadoop file system that its scheme names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._hadoop_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -37,7 +36,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Make the file appear with all its text at once; fail if it is already there."""
-        draft = self._hadoop.Path(self._path.getParent(), f".{uuid4().hex}.draft")
+        draft = self._hadoop_path(self._path.getParent(), f".{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
@@ -48,7 +47,7 @@ class Location:
             raise FileExistsError(self._path.toString())
 
     def _matches(self, pattern: str):
-        return self._fs.globStatus(self._hadoop.Path(self._path, pattern)) or []
+        return self._fs.globStatus(self._hadoop_path(self._path, pattern)) or []
 
 
 class TemporaryFolder(Location):

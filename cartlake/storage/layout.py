@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -27,9 +28,14 @@ class Periods:
         """The name of the partition column."""
         return f"partition_{self.grain}"
 
-    def of(self, time: Column | None = None) -> Column:
-        """The period that a time falls in; by default that of the row's own time column."""
-        return F.date_format(self.column if time is None else time, PERIOD_FORMATS[self.grain])
+    def of_row(self) -> Column:
+        """The period that a row belongs in."""
+        return F.date_format(self.column, PERIOD_FORMATS[self.grain])
+
+    def found_in(self, *frames: DataFrame) -> set[str | None]:
+        """The periods that the frames' rows belong in; the calendar bounds their number."""
+        periods = reduce(DataFrame.union, (df.select(self.of_row()) for df in frames))
+        return {period for (period,) in periods.distinct().collect()}
 
     def of_folder(self, folder: str) -> str | None:
         """The period whose rows a partition folder holds."""
@@ -38,7 +44,7 @@ class Periods:
 
     def write(self, df: DataFrame, path: str) -> None:
         """Write well-sized files: rebalancing gathers a small period and splits a large one."""
-        arranged = df.withColumn(self.name, self.of()).hint("rebalance", self.name)
+        arranged = df.withColumn(self.name, self.of_row()).hint("rebalance", self.name)
         arranged.write.partitionBy(self.name).parquet(path)
 
 

@@ -56,7 +56,7 @@ def track_unpaid_orders(
         with landed(batch) as news:
             approvals = lake.table(SILVER, APPROVALS_TABLE)
             new_approvals = news.select("order_id", "approved_at").dropna()
-            append_unseen(approvals, new_approvals, new_approvals.columns, [])
+            append_unseen(approvals, new_approvals, new_approvals.columns)
             mentioned = BatchKeys(news, ["order_id"])
 
             def still_unpaid(listed: DataFrame, placed: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def track_unpaid_orders(
             deadline = (F.col("order_date") + term).alias("deadline")
             placements = news.select("order_id", "order_date", deadline).dropna()
             unpaid = lake.table(GOLD, UNPAID_TABLE, Periods("order_date"))
-            merge(unpaid, placements, mentioned, still_unpaid)
+            merge(unpaid, placements, mentioned, mentioned.confined(still_unpaid))
 
     approved = payments.where("new_status = 'approved'")
     both = versions.select("order_id", "order_date").unionByName(
