@@ -41,9 +41,9 @@ class BatchKeys:
         """
         return self._join(stored.where(self._in_range), "left_semi")
 
-    def outside(self, stored: DataFrame) -> DataFrame:
-        """The stored rows that have none of the keys."""
-        return self._join(stored, "left_anti")
+    def split(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows with one of the keys, and the others. Both joins share their shuffles."""
+        return self._join(stored, "left_semi"), self._join(stored, "left_anti")
 
     def not_yet_in(self, rows: DataFrame, table: Table) -> DataFrame:
         """Those of the batch's ``rows`` whose key is not in a table of unique keys.
@@ -55,12 +55,6 @@ class BatchKeys:
         known = self.within(table.read().select(*self._keys))
         return lookup(rows, known, self._keys, "left_anti", null_matches=True)
 
-    def confined(self, combine: Combine) -> Combine:
-        """``combine`` for the rows of these keys alone; other stored rows pass unchanged."""
-        return lambda stored, batch: self.outside(stored).unionByName(
-            combine(self._join(stored, "left_semi"), batch)
-        )
-
     def _join(self, stored: DataFrame, how: str) -> DataFrame:
         distinct = self._batch.select(*self._keys).distinct()
         return lookup(stored, distinct, self._keys, how, null_matches=True)
@@ -92,7 +86,7 @@ def merge(
     """Rewrite the part of a table that a batch touches as ``combine(that part, batch)``.
 
     In a partitioned table, that part is the periods which the affected keys are in, enter or
-    leave. If one key's rows can lie in several periods, pass ``affected.confined(combine)``.
+    leave. It holds all rows of those keys, but maybe only some of the rows of other keys.
     """
     if not table.exists:
         table.replace(combine(batch.limit(0), batch), state)

@@ -87,11 +87,9 @@ def load_table(
     return Run(**table.state["run"])
 
 
-def read_load_history(lake: Lake, tables: Sequence[str]) -> DataFrame:
-    """The stored record of every run of these bronze tables, with its time in ``loaded_at``."""
-    versions = stacked(
-        lake.table(BRONZE, name).versions(f"run: struct<{RUN_SCHEMA}>") for name in tables
-    )
+def read_load_history(lake: Lake) -> DataFrame:
+    """The stored record of every load of every bronze table, with its time in ``loaded_at``."""
+    versions = stacked(table.versions(f"run: struct<{RUN_SCHEMA}>") for table in lake.tables(BRONZE))
     runs = versions.selectExpr("state.run.*", "published_at AS loaded_at").dropna(subset="run_no")
     # Maintenance such as compaction publishes versions too; they repeat the last run's record.
     return first_per_key(runs, ["target_table", "run_no"], [F.asc("loaded_at")])

@@ -92,8 +92,7 @@ def cursor_lookback_ingest(
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run of the four cursor loads: its source, its rows and how its cursor moved."""
-    lake = replay_loads(Archive(spark, data_dir), specs.INCREMENTAL_LOADS)
-    history = read_load_history(lake, [spec.destination for spec in specs.INCREMENTAL_LOADS])
+    history = read_load_history(replay_loads(Archive(spark, data_dir), specs.INCREMENTAL_LOADS))
     cursors = [F.col(name).cast("timestamp") for name in ("cursor_before", "cursor_after")]
     return history.select("target_table", "run_no", "source_table", "rows_taken", *cursors)
 

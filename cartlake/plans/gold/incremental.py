@@ -58,7 +58,7 @@ def apply_order_batch(
                 sums = revenue.read().drop("avg_order_value") if revenue.exists else change.limit(0)
                 revenue.replace(_with_change(sums, change), applied)
             touched = orders.periods.found_in(before, after)
-            others = affected.outside(orders.read(touched)) if orders.exists else stored
+            _, others = affected.split(orders.read(touched) if orders.exists else stored)
             orders.replace_periods(others.unionByName(after), touched, applied)
 
 

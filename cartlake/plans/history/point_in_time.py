@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.sequence import hot_keys
 from cartlake.operators.temporal import VERSION, as_of_join, interval_join
-from cartlake.plans.history.versions import customer_history, order_history
 from cartlake.plans.silver.tables import Tables
 
 CUSTOMER_STATE = ("segment", "country", "valid_from")
@@ -15,10 +14,8 @@ CUSTOMER_STATE = ("segment", "country", "valid_from")
 
 def with_customer_state(orders: DataFrame, tables: Tables) -> DataFrame:
     """Add the segment and country of each order's customer at its ``order_date``."""
-    records = tables.bronze("customers")
-    mentions = tables.bronze("orders").select("user_id").union(records.select("user_id"))
-    hot = hot_keys(mentions, "user_id")
-    history = customer_history(records)
+    history, often_changed = tables.history("customers")
+    hot = {*often_changed, *hot_keys(tables.bronze("orders"), "user_id")}
     joined = as_of_join(orders, history, "user_id", "order_date", CUSTOMER_STATE, hot)
     return joined.select(*orders.columns, f"{VERSION}.*")
 
@@ -37,7 +34,7 @@ def payments_with_order_state(tables: Tables) -> DataFrame:
     events = tables.silver("payments_clean").select(
         "event_id", "order_id", "new_status", "event_timestamp"
     )
-    history = order_history(tables.bronze("orders"))
+    history, _ = tables.history("orders")
     joined = interval_join(
         events, history, "order_id", "event_timestamp", "source_row_id", ["status", "total"]
     )

@@ -7,7 +7,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.plans.history import feed, point_in_time, reports, versions
+from cartlake.plans.history import feed, point_in_time, reports
+from cartlake.plans.history.versions import HISTORIES
 from cartlake.plans.silver.tables import DerivedTables
 from cartlake.sources.archive import HALF_YEARLY_RUNS, Archive
 from cartlake.storage.lake import Lake, unstamped
@@ -15,22 +16,19 @@ from cartlake.storage.lake import Lake, unstamped
 
 def scd2_customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every version of every customer, with its validity interval."""
-    return _rebuilt(spark, data_dir, "customers")
+    return _stored_history(spark, data_dir, "customers")
 
 
 def scd2_support_tickets_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every version of every ticket, with its validity interval."""
-    return _rebuilt(spark, data_dir, "support_tickets")
+    return _stored_history(spark, data_dir, "support_tickets")
 
 
 def scd2_orders_history(
     spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = HALF_YEARLY_RUNS
 ) -> DataFrame:
     """Merge the order versions into a stored history batch by batch, and return it."""
-    lake = Lake.scratch(spark)
-    for batch in Archive(spark, data_dir).batches(cuts):
-        versions.merge_order_history(lake, batch.read("orders"))
-    return versions.read_order_history(lake)
+    return _stored_history(spark, data_dir, "orders", cuts)
 
 
 def change_feed_orders(
@@ -67,6 +65,10 @@ def support_ticket_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ticket_service_levels(DerivedTables.of_archive(spark, data_dir))
 
 
-def _rebuilt(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    changes = Archive(spark, data_dir).read(entity)
-    return unstamped(versions.rebuild_history(Lake.scratch(spark), entity, changes))
+def _stored_history(
+    spark: SparkSession, data_dir: str, entity: str, cuts: Sequence[datetime] = ()
+) -> DataFrame:
+    lake, history = Lake.scratch(spark), HISTORIES[entity]
+    for batch in Archive(spark, data_dir).batches(cuts):
+        history.merge(lake, batch.read(entity))
+    return history.read(lake)

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import SECONDS_PER_HOUR, elapsed_seconds, month_of
-from cartlake.operators.sequence import hot_keys, look_back
-from cartlake.plans.history.versions import customer_history, order_history, ticket_history
+from cartlake.operators.sequence import look_back
 from cartlake.plans.silver.tables import Tables
 
 OPEN_TICKET_STATUSES = ("open", "in_progress")
@@ -22,8 +21,7 @@ def time_in_status(tables: Tables) -> DataFrame:
 
     A spell is a run of versions with one status. An order's last spell is open and has no length.
     """
-    hot = hot_keys(tables.bronze("orders"), "source_row_id")
-    history = order_history(tables.bronze("orders"), hot)
+    history, hot = tables.history("orders")
     spells = _spell_starts(history, "source_row_id", "status", hot)
     next_start = {"ended_at": F.col("valid_from")}
     timed = look_back(spells, "source_row_id", [F.desc("valid_from")], last=next_start, hot=hot)
@@ -39,8 +37,7 @@ def time_in_status(tables: Tables) -> DataFrame:
 
 def segment_transitions(tables: Tables) -> DataFrame:
     """Moves of customers from one segment to another, per month. Null is a segment too."""
-    hot = hot_keys(tables.bronze("customers"), "user_id")
-    history = customer_history(tables.bronze("customers"), hot)
+    history, hot = tables.history("customers")
     moves = _spell_starts(history, "user_id", "segment", hot).dropna(subset="previous")
     return moves.groupBy(
         month_of("valid_from").alias("period_month"),
@@ -54,9 +51,9 @@ def ticket_service_levels(tables: Tables) -> DataFrame:
 
     A ticket counts as resolved from its first resolved or closed version, even if it reopened.
     """
+    history, _ = tables.history("support_tickets")
     resolutions = (
-        ticket_history(tables.bronze("support_tickets"))
-        .where(F.col("status").isin(*RESOLVED_TICKET_STATUSES))
+        history.where(F.col("status").isin(*RESOLVED_TICKET_STATUSES))
         .groupBy("ticket_id")
         .agg(F.min("valid_from").alias("resolved_at"))
     )

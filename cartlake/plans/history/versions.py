@@ -1,96 +1,99 @@
-"""Histories that keep every observed version, sequenced by ``updated_at``.
+"""Histories that keep every observed version of an entity, sequenced by ``updated_at``.
 
-They are built from all received rows of an entity, not from a bronze table that has already
-reduced each key to its current version.
+Bronze holds only the current version of an order or ticket. A history grows by merging in each
+new state of bronze, or all at once from an archive of every row received.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import datetime
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.times import now
 from cartlake.operators.merge import BatchKeys, merge
 from cartlake.operators.projection import typed
+from cartlake.operators.sequence import hot_keys
 from cartlake.operators.temporal import version_history
-from cartlake.plans.silver.cleaning import CUSTOMERS, ORDERS, SUPPORT_TICKETS
+from cartlake.plans.silver.cleaning import CUSTOMERS, ORDERS, SUPPORT_TICKETS, Cleaning
 from cartlake.storage.lake import SILVER, Lake
 from cartlake.storage.layout import Periods
 
-ORDER_HISTORY_TABLE = "orders_history"
 
-VALIDITY = ("valid_from", "valid_to", "is_current")
+@dataclass(frozen=True)
+class History:
+    """How one entity's history is kept.
 
-# The stored order history keeps these raw spellings, to settle ties with later batches.
-RAW_SPELLINGS = {column: f"raw_{column}" for column in ORDERS.spellings}
-
-
-def customer_history(records: DataFrame, hot: Collection[Any] | None = None) -> DataFrame:
-    """The versions of each customer. Of records with one time, the one entered last wins."""
-    rows = typed(records, CUSTOMERS.entity.types)
-    versions = version_history(rows, "user_id", "updated_at", [F.desc("source_row_id")], hot)
-    return CUSTOMERS.standardise(versions).drop("source_row_id")
-
-
-def order_history(changes: DataFrame, hot: Collection[Any] | None = None) -> DataFrame:
-    """The versions of each source order, also where it lacks an id or a known customer."""
-    return ORDERS.standardise(_raw_order_history(typed(changes, ORDERS.entity.types), hot))
-
-
-def ticket_history(changes: DataFrame, hot: Collection[Any] | None = None) -> DataFrame:
-    """The versions of each support ticket."""
-    rows = typed(changes, SUPPORT_TICKETS.entity.types)
-    versions = version_history(rows, "ticket_id", "updated_at", hot=hot)
-    columns = [column for column in SUPPORT_TICKETS.columns if column != "updated_at"]
-    return SUPPORT_TICKETS.standardise(versions).select(*columns, *VALIDITY)
-
-
-REBUILT_HISTORIES = {"customers": customer_history, "support_tickets": ticket_history}
-
-
-def rebuild_history(
-    lake: Lake, entity: str, changes: DataFrame, run_time: datetime | None = None
-) -> DataFrame:
-    """Replace the stored history of customers or of tickets, and return it."""
-    history = REBUILT_HISTORIES[entity](changes)
-    return lake.publish(SILVER, f"{entity}_history", history, run_time or now())
-
-
-def merge_order_history(lake: Lake, changes: DataFrame) -> None:
-    """Fit a batch of order versions into the stored history.
-
-    The intervals of the batch's orders are drawn anew, so a late version splits the interval it
-    falls in, and neither the order of batches nor a repeated batch changes the result.
+    Attributes:
+        cleaning: gives the history its key and its standard spellings.
+        ties: of rows with one key and time, the greatest in these columns wins; by default the
+            one with the greatest raw values.
     """
 
-    def redraw(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        raw_names = {raw: column for column, raw in RAW_SPELLINGS.items()}
-        received = stored.unionByName(batch).drop(*RAW_SPELLINGS).withColumnsRenamed(raw_names)
-        rows = received.withColumnRenamed("valid_from", "updated_at").select(ORDERS.entity.columns)
-        return _for_storage(_raw_order_history(rows))
-
-    dated = typed(changes, ORDERS.entity.types).dropna(subset="updated_at")
-    open_ended = dated.withColumnRenamed("updated_at", "valid_from").withColumns(
-        {"valid_to": F.lit(None).cast("timestamp"), "is_current": F.lit(True)}
-    )
-    table = lake.table(SILVER, ORDER_HISTORY_TABLE, Periods("valid_from"))
-    affected = BatchKeys(dated, [ORDERS.key])
-    merge(table, _for_storage(open_ended), affected, affected.confined(redraw))
-
-
-def read_order_history(lake: Lake) -> DataFrame:
-    """The stored order history, in the columns of :func:`order_history`."""
-    return lake.read(SILVER, ORDER_HISTORY_TABLE).drop(*RAW_SPELLINGS.values())
-
-
-def _raw_order_history(rows: DataFrame, hot: Collection[Any] | None = None) -> DataFrame:
-    return version_history(rows, ORDERS.key, "updated_at", hot=hot)
-
-
-def _for_storage(raw_versions: DataFrame) -> DataFrame:
-    spellings = {raw: F.col(column) for column, raw in RAW_SPELLINGS.items()}
-    return ORDERS.standardise(raw_versions.withColumns(spellings))
+    cleaning: Cleaning
+    ties: tuple[str, ...] = ()
+
+    @property
+    def key(self) -> str:
+        return self.cleaning.key
+
+    @property
+    def table(self) -> str:
+        return f"{self.cleaning.entity.name}_history"
+
+    @property
+    def columns(self) -> list[str]:
+        values = [name for name in self.cleaning.columns if name not in (self.key, "updated_at")]
+        return [self.key, *values, "valid_from", "valid_to", "is_current"]
+
+    def of(self, changes: DataFrame, hot: Collection[Any] | None = None) -> DataFrame:
+        """The history that these raw rows make, without storing it."""
+        return self._drawn(typed(changes, self.cleaning.entity.types), hot).select(self.columns)
+
+    def read(self, lake: Lake) -> DataFrame:
+        """The stored history."""
+        return lake.read(SILVER, self.table).select(self.columns)
+
+    def merge(self, lake: Lake, changes: DataFrame) -> None:
+        """Fit a batch of raw rows into the stored history.
+
+        The intervals of the batch's keys are drawn anew, so a late version splits the interval
+        it falls in, and neither the order of batches nor a repeated batch changes the result.
+        """
+        dated = typed(changes, self.cleaning.entity.types).dropna(subset=[self.key, "updated_at"])
+        affected = BatchKeys(dated, [self.key])
+
+        def redraw(stored: DataFrame, batch: DataFrame) -> DataFrame:
+            hot = hot_keys(stored.unionByName(batch), self.key)
+            earlier, others = affected.split(stored)
+            return others.unionByName(self._drawn(self._received(earlier).unionByName(dated), hot))
+
+        open_ended = dated.withColumnRenamed("updated_at", "valid_from").withColumns(
+            {"valid_to": F.lit(None).cast("timestamp"), "is_current": F.lit(True)}
+        )
+        table = lake.table(SILVER, self.table, Periods("valid_from"))
+        merge(table, self._standardised(open_ended), affected, redraw)
+
+    def _drawn(self, rows: DataFrame, hot: Collection[Any] | None) -> DataFrame:
+        ties = [F.desc(column) for column in self.ties]
+        return self._standardised(version_history(rows, self.key, "updated_at", ties, hot))
+
+    def _standardised(self, versions: DataFrame) -> DataFrame:
+        """The versions as stored: raw spellings are kept too, to settle ties with later batches."""
+        raw = {f"_raw_{column}": F.col(column) for column in self.cleaning.spellings}
+        return self.cleaning.standardise(versions.withColumns(raw))
+
+    def _received(self, stored: DataFrame) -> DataFrame:
+        """Stored versions as the raw rows that they came from."""
+        raw = {column: F.col(f"_raw_{column}") for column in self.cleaning.spellings}
+        restored = stored.withColumns({**raw, "updated_at": F.col("valid_from")})
+        return restored.select(self.cleaning.entity.columns)
+
+
+HISTORIES = {
+    "customers": History(CUSTOMERS, ties=("source_row_id",)),
+    "orders": History(ORDERS),
+    "support_tickets": History(SUPPORT_TICKETS),
+}

@@ -55,11 +55,15 @@ def fit(examples: DataFrame) -> PipelineModel:
     one outcome, or none, still gets risks between 0 and 1.
     """
     prior = small_table(examples.sparkSession, [(0.0,), (1.0,)], "label double")
-    training = with_features(examples.unionByName(prior, allowMissingColumns=True), CATEGORIES)
+    cells, size = training_cells(examples.unionByName(prior, allowMissingColumns=True), CATEGORIES)
     regression = GeneralizedLinearRegression(
-        family="binomial", predictionCol="risk", regParam=SHRINKAGE / training.count(), tol=0.01
+        family="binomial",
+        weightCol="weight",
+        predictionCol="risk",
+        regParam=SHRINKAGE / size,
+        tol=0.01,
     )
-    return Pipeline(stages=[feature_hasher(CATEGORIES), regression]).fit(training)
+    return Pipeline(stages=[feature_hasher(CATEGORIES), regression]).fit(cells)
 
 
 def score(model: PipelineModel, orders: DataFrame) -> DataFrame:

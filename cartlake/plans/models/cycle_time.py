@@ -58,19 +58,16 @@ def train_cycle_time(lake: Lake, tables: Tables, cutoff: datetime) -> DataFrame:
 def fit(examples: DataFrame) -> PipelineModel:
     """Learn ``actual_hours`` from orders with their customer's state.
 
-    A delivery dated before its order says nothing about speed and is left out. With nothing to
-    learn from, the model estimates zero.
+    A delivery dated before its order says nothing about speed and is left out. One featureless
+    example of a day is added, so that a shop without deliveries still gets an estimate.
     """
-    training = examples.where("actual_hours >= 0")
-    size = training.count()
-    if not size:
-        placeholder = small_table(examples.sparkSession, [(0.0,)], "actual_hours double")
-        training = training.unionByName(placeholder, allowMissingColumns=True)
-    labelled = with_features(training, CATEGORIES).withColumn("label", F.log1p("actual_hours"))
+    prior = small_table(examples.sparkSession, [(24.0,)], "actual_hours double")
+    timed = examples.where("actual_hours >= 0").unionByName(prior, allowMissingColumns=True)
+    cells, size = training_cells(timed.withColumn("label", F.log1p("actual_hours")), CATEGORIES)
     regression = LinearRegression(
-        regParam=SHRINKAGE / max(size, 1), standardization=False, solver="normal"
+        weightCol="weight", regParam=SHRINKAGE / size, standardization=False, solver="normal"
     )
-    return Pipeline(stages=[feature_hasher(CATEGORIES), regression]).fit(labelled)
+    return Pipeline(stages=[feature_hasher(CATEGORIES), regression]).fit(cells)
 
 
 def score(model: PipelineModel, orders: DataFrame) -> DataFrame:

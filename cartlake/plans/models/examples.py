@@ -19,9 +19,7 @@ from cartlake.storage.scratch import checkpointed
 HASHED_FEATURES = 512
 
 
-def split_orders(
-    tables: Tables, condition: str, cutoff: datetime
-) -> tuple[DataFrame, DataFrame]:
+def split_orders(tables: Tables, condition: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """The published orders that meet ``condition``, with their customer's state at the time.
 
     Returns those whose outcome was known before ``cutoff``, to train on, and those placed from
@@ -39,13 +37,28 @@ def with_features(orders: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Add what :func:`feature_hasher` takes: the order's size, and its categories combined."""
     return orders.withColumns(
         {
-            "log_total": F.log1p(F.greatest(F.col("total").cast("double"), F.lit(0.0))),
+            "log_total": F.expr("rint(10 * log1p(greatest(double(total), 0))) / 10"),
             "lacks_total": F.expr("double((total > 0) IS NOT TRUE)"),
-            "combination": F.to_json(F.struct(*categories)),
+            "combination": F.array(*categories).cast("string"),
         }
     )
 
 
+def training_cells(examples: DataFrame, categories: Sequence[str]) -> tuple[DataFrame, int]:
+    """Examples with equal features as one row with their mean ``label``, and the example count.
+
+    Weighted by ``weight``, the cells give the same fit as the examples. Sizes move in steps of a
+    tenth, so there are few cells, and only this one pass ever reads all the orders.
+    """
+    features = feature_hasher(categories).getInputCols()
+    cells = checkpointed(
+        with_features(examples, categories)
+        .groupBy(features)
+        .agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    )
+    return cells, cells.select(F.sum("weight")).first()[0]
+
+
 def feature_hasher(categories: Sequence[str]) -> FeatureHasher:
     """The first stage of an order model."""
     inputs = [*categories, "combination", "log_total", "lacks_total"]

@@ -8,6 +8,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from cartlake.entities import ENTITIES
 from cartlake.functions.times import now
 from cartlake.operators.joins import once_per_parent, orphans, with_parent
 from cartlake.operators.quality import enforce, rejected
+from cartlake.operators.sequence import hot_keys
+from cartlake.plans.history.versions import HISTORIES
 from cartlake.plans.silver.checks import FOREIGN_KEYS, QUARANTINES, OrphanCheck, ValueCheck
 from cartlake.plans.silver.cleaning import CLEANINGS, Cleaning
 from cartlake.sources.archive import Archive
@@ -62,6 +65,10 @@ class Tables(ABC):
         """Serve ``rows`` as this table from now on, such as its freshly stored copy."""
         self._frames[layer, name] = rows
 
+    @abstractmethod
+    def history(self, entity: str) -> tuple[DataFrame, list[Any]]:
+        """An entity's version history, and the keys that are hot in it."""
+
     @abstractmethod
     def _open(self, layer: str, name: str) -> DataFrame:
         """The table's rows."""
@@ -74,6 +81,10 @@ class StoredTables(Tables):
         super().__init__()
         self._lake = lake
 
+    def history(self, entity: str) -> tuple[DataFrame, list[Any]]:
+        versions = HISTORIES[entity].read(self._lake)
+        return versions, hot_keys(versions, HISTORIES[entity].key)
+
     def _open(self, layer: str, name: str) -> DataFrame:
         return self._lake.read(layer, name)
 
@@ -93,6 +104,10 @@ class DerivedTables(Tables):
         """The tables with an archive's raw inputs as bronze."""
         return cls(Archive(spark, data_dir).read)
 
+    def history(self, entity: str) -> tuple[DataFrame, list[Any]]:
+        hot = hot_keys(self.bronze(entity), HISTORIES[entity].key)
+        return HISTORIES[entity].of(self.bronze(entity), hot), hot
+
     def checked(self, cleaning: Cleaning, chosen: DataFrame) -> DataFrame:
         """The clean table that an entity's chosen rows give."""
         kept = enforce(chosen, cleaning.rules).select(*cleaning.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.session import configure
+from cartlake.storage.files import Location
 from cartlake.storage.layout import Periods
 from cartlake.storage.scratch import new_folder
 from cartlake.storage.table import Table
@@ -20,6 +21,7 @@ GOLD = "gold"
 SERVING = "serving"
 AUDIT = "audit"
 MODELS = "models"
+REPORTS = "reports"
 
 # The column in which each layer records when a row was processed.
 STAMP_COLUMNS = {
@@ -48,6 +50,11 @@ class Lake:
         """Open a table at its newest version."""
         return Table(self.spark, self.path(layer, name), periods)
 
+    def tables(self, layer: str) -> list[Table]:
+        """Open every published table of a layer."""
+        names = Location(self.spark, f"{self.root}/{layer}").names("*")
+        return [table for name in names if (table := self.table(layer, name)).exists]
+
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 

@@ -55,11 +55,6 @@ class Table:
     def exists(self) -> bool:
         return bool(self.schema.fields)
 
-    @property
-    def stored_periods(self) -> set[str | None]:
-        """The periods that hold rows."""
-        return {self.periods.of_folder(folder) for folder in self.folders}
-
     @property
     def last_batch(self) -> int | None:
         """The ``batch_no`` that a writer of numbered batches last published in its state."""
@@ -97,11 +92,9 @@ class Table:
         """Publish new state, and any new columns, without writing rows."""
         self._publish(schema, self.folders, state)
 
-    def rewrite(self, periods: Periods | None) -> None:
-        """Store the same rows in few, well-sized files, laid out by ``periods``."""
-        rows = self.read()
-        self.periods = periods
-        self.replace(rows if periods else rows.hint("rebalance"))
+    def compact(self) -> None:
+        """Store the same rows in few, well-sized files, after many small appends."""
+        self.replace(self.read() if self.periods else self.read().hint("rebalance"))
 
     def versions(self, state_schema: str) -> DataFrame:
         """One row per published version: its number, its time and the declared state fields."""

@@ -59,14 +59,16 @@ def track_unpaid_orders(
             append_unseen(approvals, new_approvals, new_approvals.columns)
             mentioned = BatchKeys(news, ["order_id"])
 
-            def still_unpaid(listed: DataFrame, placed: DataFrame) -> DataFrame:
+            def still_unpaid(stored: DataFrame, placed: DataFrame) -> DataFrame:
+                listed, others = mentioned.split(stored)
                 candidates = listed.unionByName(placed).distinct()
-                return without_approval(candidates, mentioned.within(approvals.read()), term)
+                known = mentioned.within(approvals.read())
+                return others.unionByName(without_approval(candidates, known, term))
 
             deadline = (F.col("order_date") + term).alias("deadline")
             placements = news.select("order_id", "order_date", deadline).dropna()
             unpaid = lake.table(GOLD, UNPAID_TABLE, Periods("order_date"))
-            merge(unpaid, placements, mentioned, mentioned.confined(still_unpaid))
+            merge(unpaid, placements, mentioned, still_unpaid)
 
     approved = payments.where("new_status = 'approved'")
     both = versions.select("order_id", "order_date").unionByName(
