@@ -14,6 +14,7 @@ from cartlake.operators.rows import small_table
 from cartlake.plans.models.examples import (
     feature_hasher,
     split_orders,
+    training_cells,
     with_baseline,
     with_features,
 )
