@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -73,7 +75,7 @@ def first_reason(reasons: Mapping[str, Column]) -> Column:
 
 def rejected(df: DataFrame, reasons: Mapping[str, Column]) -> DataFrame:
     """The rows that meet any of the conditions, each with the first reason that applies."""
-    return df.withColumn(REASON, first_reason(reasons)).where(F.col(REASON).isNotNull())
+    return df.where(reduce(or_, reasons.values())).withColumn(REASON, first_reason(reasons))
 
 
 def _tallies(rules: Sequence[Rule]) -> list[Column]:

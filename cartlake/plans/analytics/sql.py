@@ -42,7 +42,7 @@ FROM reached GROUP BY user_id
 
 PARSED_CLICK_MESSAGES = r"""
 SELECT body ->> 'event_id' AS event_id,
-       CASE WHEN (body ->> 'event_timestamp') ~ '\d{4}-\d\d-\d\dT[\d:.]+(Z|[+-][\d:]+)'
+       CASE WHEN regexp_full_match(body ->> 'event_timestamp', '[\d-]{10}T[\d:.]+(Z|[+-][\d:]+)')
             THEN make_timestamp(epoch_us(try_cast(body ->> 'event_timestamp' AS TIMESTAMPTZ)))
        END AS event_timestamp,
        body ->> 'user_id' AS user_id, body ->> 'session_id' AS session_id,

@@ -90,7 +90,8 @@ WITH split AS (
     SELECT *, try_cast(f[4] AS DECIMAL(10, 2)) AS amount,
            try_strptime(f[7], '%Y-%m-%d %H:%M:%S') AS listed_at,
            regexp_full_match(line_text, '{_SEVEN_FIELDS}')
-           AND (f[4] IS NULL OR f[4] ~ '[+-]?(\d+\.?\d*|\.\d+)' AND amount IS NOT NULL)
+           AND (f[4] IS NULL
+                OR regexp_full_match(f[4], '[+-]?(\d+\.?\d*|\.\d+)') AND amount IS NOT NULL)
            AND f[7] IS NOT DISTINCT FROM strftime(listed_at, '%Y-%m-%d %H:%M:%S') AS is_readable
     FROM split
 )

@@ -111,7 +111,7 @@ def assert_same_table(result, expected):
     assert _zoneless(result).schema.types == _zoneless(expected).schema.types
     assert result.column_names == expected.column_names
     got, wanted = Counter(_tuples(result)), Counter(_tuples(expected))
-    assert not got - wanted and not wanted - got
+    assert got == wanted, f"surplus {got - wanted!s:.600}, missing {wanted - got!s:.600}"
 
 
 def queries_of(module):
