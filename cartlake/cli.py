@@ -19,6 +19,7 @@ from cartlake.plans.bronze.ingest import load_tables
 from cartlake.plans.bronze.specs import ALL_LOADS, LOAD_GROUPS, LoadSpec, specs_from_json
 from cartlake.plans.gold.incremental import apply_order_batch
 from cartlake.plans.gold.job import KPIS, refresh_gold
+from cartlake.plans.history.feed import publish_order_changes
 from cartlake.plans.history.versions import HISTORIES
 from cartlake.plans.models.cancellation import train_cancellation_risk
 from cartlake.plans.models.clusters import train_customer_clusters
@@ -106,7 +107,14 @@ def _history(lake: Lake, args: Namespace) -> None:
 def _apply_orders(lake: Lake, args: Namespace) -> None:
     """Apply a Parquet batch of raw order versions to the running weekly revenue."""
     batch = lake.spark.read.parquet(args.batch)
-    apply_order_batch(lake, batch, lake.read(SILVER, "customers"), args.batch_no)
+    apply_order_batch(lake, batch, lake.read(SILVER, "customers"))
+
+
+def _changes(lake: Lake, args: Namespace) -> None:
+    """Publish how the clean orders have changed since a version of bronze orders."""
+    current = lake.table(BRONZE, "orders")
+    publish_order_changes(lake, lake.read(BRONZE, "orders", args.since), current.read())
+    print(f"The feed leads from version {args.since} to version {current.version}")
 
 
 def _report(lake: Lake, args: Namespace) -> None:
@@ -223,7 +231,8 @@ def _parser() -> ArgumentParser:
     history = command(_history)
     history.add_argument("entity", choices=HISTORIES)
     history.add_argument("--archive")
-    command(_apply_orders, "batch").add_argument("batch_no", type=int)
+    command(_changes).add_argument("since", type=int)
+    command(_apply_orders, "batch")
     report = command(_report)
     report.add_argument("name", choices=LAKE_REPORTS)
     report.add_argument("--rows", type=int, default=20)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A CSV field is wholly quoted, with inner quotes doubled, or free of quotes and commas.
@@ -52,23 +52,23 @@ def strict_cast(text: Column, data_type: str) -> Column:
 def iso_instant(text: Column) -> Column:
     """The instant of an ISO 8601 time that ends in Z or an offset."""
     with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?=[Z+-])", "$1:00")
-    return F.when(text.rlike(ISO_INSTANT), with_seconds.try_cast("timestamp"))
+    instant = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
+    return F.when(text.rlike(ISO_INSTANT), instant)
 
 
-def json_fields(payload: Column, names: Sequence[str]) -> Column:
-    """A struct with the text of the named fields, if the payload is one whole UTF-8 JSON object.
+def with_json_fields(df: DataFrame, payload: str, names: Sequence[str]) -> DataFrame:
+    """Put the text of the named fields before each row's columns.
 
-    On its own, ``from_json`` stops at the first closing brace and salvages what it can from a
-    broken object. Reading the payload inside an envelope makes trailing text an error too.
+    They are null unless ``payload`` is one whole UTF-8 JSON object. On its own, ``from_json``
+    stops at the first closing brace and salvages what it can from a broken object; reading the
+    payload inside an envelope makes both an error.
     """
     fields = ", ".join(f"{name}: string" for name in names)
     schema = f"objects array<struct<{fields}>>, closed boolean, unreadable string"
-    text = F.try_validate_utf8(payload.cast("string"))
+    text = F.try_validate_utf8(F.col(payload).cast("string"))
     envelope = F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}'))
-
-    def sole_object(parsed: Column) -> Column:
-        whole = parsed.closed & parsed.unreadable.isNull() & (F.size(parsed.objects) == 1)
-        return F.when(whole, F.get(parsed.objects, 0))
-
-    # Going through a one-element array names the parsed value, so it is parsed only once.
-    return F.get(F.transform(F.array(F.from_json(envelope, schema, STRICT_JSON)), sole_object), 0)
+    # Filters cannot be pushed through a generator, where each would parse the payload again.
+    parsed = df.withColumn("_json", F.explode(F.array(F.from_json(envelope, schema, STRICT_JSON))))
+    whole = "_json.closed AND _json.unreadable IS NULL AND size(_json.objects) = 1"
+    judged = parsed.withColumn("_json", F.expr(f"if({whole}, get(_json.objects, 0), NULL)"))
+    return judged.select("_json.*", *df.columns)

@@ -26,9 +26,6 @@ MAX_HOT_KEYS = 1000
 # How often a key that is just hot is expected to occur in the sample that finds hot keys.
 SAMPLED_ROWS_PER_HOT_KEY = 200
 
-# More slices than tasks, so that hashing them to tasks comes out even.
-SLICES_PER_TASK = 4
-
 
 def hot_keys(df: DataFrame, key: str) -> list[Any]:
     """The values of ``key`` with more rows than ``spark.cartlake.hotKeyRows``, by estimate.
@@ -121,10 +118,9 @@ def _slice(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFram
     Range bounds come from a sample, so the numbering is fixed by a checkpoint before it is used
     twice. The input partition is the last range column, which spreads rows that tie in ``order``.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(tasks * SLICES_PER_TASK, key, *order, "_origin")
+        .repartitionByRange(key, *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(key, *order)
     )
@@ -147,8 +143,10 @@ def _scan_in_slices(
     handed_over = _scan(summaries, Window.partitionBy(key).orderBy("_slice"), last, totals).select(
         key, "_slice", F.struct(*last, *totals).alias("_before")
     )
-    joined = lookup(sliced, handed_over, [key, "_slice"], null_matches=True)
-    scanned = _scan(joined, Window.partitionBy(key, "_slice").orderBy("_position"), last, totals)
+    # The summaries are one row per slice and hot key, so their number does not grow with the data.
+    joined = lookup(sliced, F.broadcast(handed_over), [key, "_slice"], null_matches=True)
+    spread = joined.repartitionById(max(1, sliced.rdd.getNumPartitions()), "_slice")
+    scanned = _scan(spread, Window.partitionBy(key, "_slice").orderBy("_position"), last, totals)
     before = F.col("_before")
     return scanned.withColumns(
         {name: F.coalesce(name, before[name]) for name in last}

@@ -86,22 +86,24 @@ def interval_join(
     versions = history.dropna(subset=[key, "valid_from"]).select(
         key, F.struct(priority, "valid_from", "valid_to", *columns).alias(VERSION)
     )
-    crowded = checkpointed(versions.groupBy(key).count().where(F.col("count") > max_listed))
+    # A list that overflows by one marks its key as crowded; all its versions then go into blocks.
+    listed = first_per_key(versions, [key], [F.col(VERSION).valid_from], max_listed + 1)
+    lists = checkpointed(listed.groupBy(key).agg(F.collect_list(VERSION).alias(VERSION)))
+    crowded = lists.where(F.size(VERSION) > max_listed).select(key)
     if crowded.isEmpty():
-        return _search_lists(events, versions, key, time)
-    few = [lookup(df, crowded, key, "left_anti") for df in (events, versions)]
-    many = [checkpointed(lookup(df, crowded, key, "left_semi")) for df in (events, versions)]
-    return _search_lists(*few, key, time).unionByName(_search_blocks(*many, key, time))
+        return _search_lists(events, lists, key, time)
+    few = _search_lists(lookup(events, crowded, key, "left_anti"), lists, key, time)
+    many = [lookup(df, crowded, key, "left_semi") for df in (events, versions)]
+    return few.unionByName(_search_blocks(*many, key, time))
 
 
-def _search_lists(events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
+def _search_lists(events: DataFrame, lists: DataFrame, key: str, time: str) -> DataFrame:
     """Find each event's version in the short list of its key's versions."""
 
     def holds_event(version: Column) -> Column:
         ends_later = version.valid_to.isNull() | (version.valid_to > F.col(time))
         return (version.valid_from <= F.col(time)) & ends_later
 
-    lists = versions.groupBy(key).agg(F.collect_list(VERSION).alias(VERSION))
     joined = lookup(events, lists, key, "left")
     return joined.withColumn(VERSION, F.array_max(F.filter(VERSION, holds_event)))
 
@@ -115,7 +117,7 @@ def _search_blocks(events: DataFrame, versions: DataFrame, key: str, time: str)
     """
     block_keys = [key, "_level", "_block"]
     best_first = [F.desc(F.col(VERSION))]
-    blocks = first_per_key(_covering_blocks(versions), block_keys, best_first)
+    blocks = checkpointed(first_per_key(_covering_blocks(versions), block_keys, best_first))
     instants = events.select(key, time).dropna().distinct().withColumn("_tick", _tick(F.col(time)))
     probes = lookup(instants, blocks.select(key, "_level").distinct(), key)
     hits = lookup(probes.withColumn("_block", F.expr("_tick >> _level")), blocks, block_keys)

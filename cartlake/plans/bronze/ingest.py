@@ -7,6 +7,7 @@ that fails has therefore changed nothing, and the next one starts from the same
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from typing import Any
@@ -106,12 +107,11 @@ def _load_changes(table: Table, source: Source, spec: LoadSpec, run: Run) -> Non
     saved = table.state.get("run", {}).get("cursor_after")
     rows = source.read(spec.source, _start(spec, saved))
     highest = F.greatest(F.max(spec.cursor), F.lit(saved).cast(rows.schema[spec.cursor].dataType))
-    taken = Observation()
-    measures = [F.count("*").alias("rows_taken"), highest.cast("string").alias("cursor_after")]
-    # The source is read exactly once, so the cursor describes the very rows that get stored.
-    with landed(rows.observe(taken, *measures)) as batch:
+    # A live source is read exactly once, so that the cursor describes the very rows stored.
+    with nullcontext(rows) if source.is_rereadable else landed(rows) as batch:
+        taken, reached = batch.agg(F.count("*"), highest.cast("string")).first()
+        state = run.as_state(rows_taken=taken, cursor_before=saved, cursor_after=reached)
         store = upsert if spec.mode == "upsert" else append_unseen
-        state = run.as_state(cursor_before=saved, **taken.get)
         store(table, batch, spec.keys, [spec.cursor], state)
 
 

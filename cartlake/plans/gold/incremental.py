@@ -1,8 +1,9 @@
 """Keep weekly revenue current from order changes, without adding up all orders again.
 
-Two tables are kept: the current raw version of every order, with the country under which it was
-counted, and the weekly sums. A batch takes back what its orders contributed so far and adds what
-they contribute now.
+Two tables are kept: the current raw version of every order, with the country under which it is
+counted, and the weekly sums. A batch is merged into the orders. The sums then take back the rows
+that this removed and add the rows that it wrote, which needs neither a join nor a shuffle of
+orders.
 """
 
 from __future__ import annotations
@@ -13,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import now, week_of
-from cartlake.operators.dedupe import latest
 from cartlake.operators.joins import lookup
-from cartlake.operators.merge import BatchKeys
+from cartlake.operators.merge import upsert
 from cartlake.operators.projection import typed
 from cartlake.operators.quality import enforce
 from cartlake.plans.gold.kpis import REVENUE_GRAIN, sales, with_average_order_value
@@ -29,37 +29,24 @@ RUNNING_REVENUE_TABLE = "revenue_incremental"
 
 
 def apply_order_batch(
-    lake: Lake,
-    batch: DataFrame,
-    customers: DataFrame,
-    batch_no: int,
-    run_time: datetime | None = None,
+    lake: Lake, batch: DataFrame, customers: DataFrame, run_time: datetime | None = None
 ) -> None:
-    """Apply raw order versions to the running revenue. Batch numbers must rise.
+    """Apply raw order versions to the running revenue.
 
-    Revenue is published before the orders, and each remembers its last batch, so a batch that is
-    applied again after a stop completes whichever write is missing.
+    The sums remember which version of the orders they reflect and always catch up from there, so
+    neither a stop between the two writes nor a repeated batch counts anything twice.
     """
     orders = lake.table(SILVER, COUNTED_ORDERS_TABLE, Periods("order_date"))
+    # The country is stored with the order, so it is taken back from the group it was added to.
+    buyers = customers.select("user_id", F.struct("country").alias("buyer"))
+    with landed(lookup(typed(batch, ORDERS.entity.types), buyers, "user_id", "left")) as versions:
+        upsert(orders, versions, [ORDERS.key], [ORDERS.newest], batch_wins_ties=False)
+
     revenue = lake.table(GOLD, RUNNING_REVENUE_TABLE)
-    if orders.holds_batch(batch_no):
-        return
-    if revenue.last_batch not in (orders.last_batch, batch_no):
-        raise RuntimeError(f"Batch {revenue.last_batch} was stopped halfway: apply it again first")
-    versions = typed(batch, ORDERS.entity.types)
-    affected = BatchKeys(versions, [ORDERS.key])
-    stored = orders.read() if orders.exists else _with_buyer(versions, customers).limit(0)
-    applied = {"batch_no": batch_no}
-    with landed(affected.within(stored)) as before:
-        newest = latest(before.drop("buyer").unionByName(versions), [ORDERS.key], ORDERS.newest)
-        with landed(_with_buyer(newest, customers)) as after:
-            if not revenue.holds_batch(batch_no):
-                change = stamped(_net_change(before, after), GOLD, run_time or now())
-                sums = revenue.read().drop("avg_order_value") if revenue.exists else change.limit(0)
-                revenue.replace(_with_change(sums, change), applied)
-            touched = orders.periods.found_in(before, after)
-            _, others = affected.split(orders.read(touched) if orders.exists else stored)
-            orders.replace_periods(others.unionByName(after), touched, applied)
+    removed, written = orders.rewritten_since(revenue.state.get("orders_version", 0))
+    change = stamped(_net_change(removed, written), GOLD, run_time or now())
+    sums = revenue.read().drop("avg_order_value") if revenue.exists else change.limit(0)
+    revenue.replace(_with_change(sums, change), {"orders_version": orders.version})
 
 
 def read_running_revenue(lake: Lake) -> DataFrame:
@@ -67,12 +54,6 @@ def read_running_revenue(lake: Lake) -> DataFrame:
     return lake.read(GOLD, RUNNING_REVENUE_TABLE).drop("priced_orders")
 
 
-def _with_buyer(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Note each order's country as it is now, so that it is later taken back from that group."""
-    buyers = customers.select("user_id", F.struct("country").alias("buyer"))
-    return lookup(orders, buyers, "user_id", "left")
-
-
 def _contributions(orders: DataFrame, sign: int) -> DataFrame:
     counted = sales(enforce(ORDERS.standardise(orders), ORDERS.rules)).dropna(subset="buyer")
     return counted.select(
@@ -94,9 +75,9 @@ def _sum_groups(parts: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def _net_change(before: DataFrame, after: DataFrame) -> DataFrame:
-    """What the batch adds to each group, leaving out groups in which it changes nothing."""
-    net = _sum_groups(_contributions(after, 1).unionByName(_contributions(before, -1)))
+def _net_change(removed: DataFrame, written: DataFrame) -> DataFrame:
+    """What is to be added to each affected group. Orders that did not change cancel out."""
+    net = _sum_groups(_contributions(written, 1).unionByName(_contributions(removed, -1)))
     return net.where("order_count != 0 OR total_revenue != 0 OR priced_orders != 0")
 
 

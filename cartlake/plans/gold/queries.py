@@ -74,7 +74,7 @@ def gold_revenue_incremental(
     customers = DerivedTables(archive.read).silver("customers")
     states = {}
     for batch_no, batch in enumerate(archive.batches(cuts), start=1):
-        incremental.apply_order_batch(lake, batch.read("orders"), customers, batch_no)
+        incremental.apply_order_batch(lake, batch.read("orders"), customers)
         states[batch_no] = unstamped(incremental.read_running_revenue(lake))
     return labelled("batch_no", states)
 

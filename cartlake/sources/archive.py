@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from itertools import pairwise
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,7 @@ class Archive:
     since: datetime | None = None
     until: datetime | None = None
     visible_from: Mapping[str, str] = field(default_factory=dict)
+    is_rereadable: ClassVar[bool] = True
 
     def __post_init__(self) -> None:
         configure(self.spark)

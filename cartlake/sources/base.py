@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ class Cursor:
 class Source(Protocol):
     """A set of named tables."""
 
+    # Whether a DataFrame that ``read`` returned gives the same rows, cheaply, each time it is used.
+    is_rereadable: ClassVar[bool]
+
     @property
     def location(self) -> str:
         """Where the tables are, for the load history. It holds no credentials."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,18 +24,17 @@ CSV_FORMAT = {
 
 @dataclass(frozen=True)
 class ParquetSource:
-    """A folder with one ``<prefix><table>.parquet`` file or subfolder per table."""
+    """A folder with one ``<table>.parquet`` file or subfolder per table."""
 
     spark: SparkSession
     location: str
-    prefix: str = ""
+    is_rereadable: ClassVar[bool] = True
 
     def name_of(self, table: str) -> str:
-        return f"{self.prefix}{table}"
+        return f"{table}.parquet"
 
     def read(self, table: str, after: Cursor | None = None) -> DataFrame:
-        path = f"{self.location}/{self.name_of(table)}.parquet"
-        return rows_after(self.spark.read.parquet(path), after)
+        return rows_after(self.spark.read.parquet(f"{self.location}/{self.name_of(table)}"), after)
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,7 @@ class CsvSource:
     location: str
     schemas: Mapping[str, str]
     multiline: bool = True
+    is_rereadable: ClassVar[bool] = False
 
     def name_of(self, table: str) -> str:
         return f"{table}.csv"

@@ -62,8 +62,9 @@ class Lake:
         """Where the stream that feeds a table saves its progress: with the table, never apart."""
         return f"{self.path(layer, name)}/progress"
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        return self.table(layer, name).read()
+    def read(self, layer: str, name: str, version: int | None = None) -> DataFrame:
+        """A table's rows: the current ones, or those of an earlier version."""
+        return Table(self.spark, self.path(layer, name), version=version).read()
 
     def publish(self, layer: str, name: str, df: DataFrame, run_time: datetime) -> DataFrame:
         """Stamp the rows, replace the table with them and return them as stored."""

@@ -15,7 +15,7 @@ has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict
 from typing import Any
 from uuid import uuid4
@@ -35,14 +35,20 @@ State = Mapping[str, Any] | Callable[[], Mapping[str, Any]]
 class Table:
     """A stored table as of the moment it was opened, plus whatever this object has written."""
 
-    def __init__(self, spark: SparkSession, path: str, periods: Periods | None = None) -> None:
-        """Open the table. ``periods`` is the layout to use if it does not exist yet."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        periods: Periods | None = None,
+        version: int | None = None,
+    ) -> None:
+        """Open the newest version, or a given one. ``periods`` is the layout for a new table."""
         self.spark = spark
         self.path = path
-        self.version = 0
+        self.version = self._newest_version() if version is None else version
         self.start_over(periods)
-        if newest := Location(spark, f"{path}/versions").last_name("*.json"):
-            self._adopt(json.loads(Location(spark, f"{path}/versions/{newest}").read_text()))
+        if self.version:
+            self._adopt(json.loads(self._version_file(self.version).read_text()))
 
     def start_over(self, periods: Periods | None = None) -> None:
         """Act as if the table were new. Other readers keep its rows until the next write."""
@@ -55,15 +61,6 @@ class Table:
     def exists(self) -> bool:
         return bool(self.schema.fields)
 
-    @property
-    def last_batch(self) -> int | None:
-        """The ``batch_no`` that a writer of numbered batches last published in its state."""
-        return self.state.get("batch_no")
-
-    def holds_batch(self, batch_no: int) -> bool:
-        """Whether this batch is already published, so that a retry must skip it."""
-        return self.last_batch is not None and batch_no <= self.last_batch
-
     def read(self, periods: Collection[str | None] | None = None) -> DataFrame:
         """The rows of the whole table, or of some periods without touching the other folders."""
         return self._scan(self.folders if periods is None else self._folders_of(periods))
@@ -73,24 +70,29 @@ class Table:
         schema = StructType([*self.schema]).add(self.periods.name, "string")
         return self._scan(self.folders, schema, basePath=f"{self.path}/data").select(schema.names)
 
+    def rewritten_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the folders dropped, and of those added, since a version; 0 is the start."""
+        old, new = set(Table(self.spark, self.path, version=version).folders), set(self.folders)
+        return self._scan(sorted(old - new)), self._scan(sorted(new - old))
+
     def replace(self, df: DataFrame, state: State | None = None) -> None:
         """Publish ``df`` in place of all stored rows."""
         self._publish(df.schema, self._write(df), state)
 
     def append(self, df: DataFrame, state: State | None = None) -> None:
         """Publish ``df`` next to the stored rows, which read as null in any column it adds."""
-        self._publish(df.schema, self.folders + self._write(df), state)
+        self._publish(self._extended_by(df.schema), self.folders + self._write(df), state)
 
     def replace_periods(
         self, df: DataFrame, periods: Collection[str | None], state: State | None = None
     ) -> None:
         """Publish ``df`` in place of the rows of some periods; the others are not rewritten."""
         kept = sorted(set(self.folders) - set(self._folders_of(periods)))
-        self._publish(df.schema, kept + self._write(df), state)
+        self._publish(self._extended_by(df.schema), kept + self._write(df), state)
 
     def record(self, schema: StructType, state: State | None = None) -> None:
         """Publish new state, and any new columns, without writing rows."""
-        self._publish(schema, self.folders, state)
+        self._publish(self._extended_by(schema), self.folders, state)
 
     def compact(self) -> None:
         """Store the same rows in few, well-sized files, after many small appends."""
@@ -109,11 +111,25 @@ class Table:
             unused += [f"{write}/{period}" for period in periods] or [write]
         return [f"{self.path}/data/{folder}" for folder in sorted(set(unused) - set(self.folders))]
 
+    def _newest_version(self) -> int:
+        name = Location(self.spark, f"{self.path}/versions").last_name("*.json")
+        return int(name.removesuffix(".json")) if name else 0
+
+    def _version_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.path}/versions/{version:010d}.json")
+
     def _folders_of(self, periods: Collection[str | None]) -> list[str]:
         return [folder for folder in self.folders if self.periods.of_folder(folder) in periods]
 
+    def _extended_by(self, schema: StructType) -> StructType:
+        """The schema, once it is certain that the rows which stay can still be read with it."""
+        types = {field.name: field.dataType for field in schema.toNullable()}
+        if lost := [field.name for field in self.schema if types.get(field.name) != field.dataType]:
+            raise ValueError(f"New rows for {self.path} lack or retype its columns {lost}")
+        return schema
+
     def _scan(
-        self, folders: list[str], schema: StructType | None = None, **options: str
+        self, folders: Iterable[str], schema: StructType | None = None, **options: str
     ) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"No table has been published at {self.path}")
@@ -138,8 +154,7 @@ class Table:
             "folders": folders,
             "state": {**self.state, **(state() if callable(state) else state or {})},
         }
-        name = f"{self.path}/versions/{record['version']:010d}.json"
-        Location(self.spark, name).create_text(json.dumps(record))
+        self._version_file(record["version"]).create_text(json.dumps(record))
         self._adopt(record)
 
     def _adopt(self, record: Mapping[str, Any]) -> None:

@@ -13,7 +13,7 @@ from cartlake.storage.lake import GOLD, Lake
 from cartlake.storage.layout import Periods
 from cartlake.storage.scratch import landed
 from cartlake.streaming.clickstream import READ_DRIFT, accepted_events, event_delay, screen_messages
-from cartlake.streaming.runner import run_stream
+from cartlake.streaming.runner import holds_batch, run_stream
 
 HOURLY_TABLE = "clickstream_hourly_activity"
 VISITS_TABLE = "clickstream_visits"
@@ -66,7 +66,7 @@ def track_visits(
         with landed(_fragments(events, gap)) as fragments:
             table = lake.table(GOLD, VISITS_TABLE, Periods("closed_at"))
             newest = fragments.select(F.unix_micros(F.max("visit_end"))).first()[0]
-            if table.holds_batch(batch_no) or (table.exists and newest is None):
+            if holds_batch(table, batch_no) or (table.exists and newest is None):
                 return
             still_open = table.read([None]) if table.exists else fragments.limit(0)
             visits = _united(fragments.unionByName(still_open.drop("closed_at")), gap)

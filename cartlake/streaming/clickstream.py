@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.functions.parsing import iso_instant, json_fields
+from cartlake.functions.parsing import iso_instant, with_json_fields
 from cartlake.functions.times import now
 from cartlake.operators.quality import REASON, first_reason
 from cartlake.storage.lake import BRONZE, QUARANTINE, SILVER, Lake, stamped
@@ -33,8 +33,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     A payload that is no whole JSON object gives six nulls; an unreadable time nulls only itself.
     """
-    event = F.inline(F.array(json_fields(F.col("message_value"), EVENT_FIELDS)))
-    fields = messages.select(event, *POSITION, "message_value")
+    positioned = messages.select(*POSITION, "message_value")
+    fields = with_json_fields(positioned, "message_value", EVENT_FIELDS)
     return fields.withColumn("event_timestamp", iso_instant(F.col("event_timestamp")))
 
 

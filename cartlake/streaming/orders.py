@@ -10,15 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.entities import ORDERS
 from cartlake.operators.joins import lookup
-from cartlake.operators.merge import BatchKeys, append_unseen, merge, upsert
+from cartlake.operators.merge import BatchKeys, merge, upsert
 from cartlake.plans.bronze.specs import ORDERS_LOAD
 from cartlake.storage.lake import BRONZE, GOLD, SILVER, Lake
 from cartlake.storage.layout import Periods
 from cartlake.storage.scratch import landed
-from cartlake.streaming.runner import run_stream
+from cartlake.streaming.runner import append_once, run_stream
 
-APPROVALS_TABLE = "payment_approvals"
 UNPAID_TABLE = "unpaid_orders"
+APPROVALS_TABLE = f"{UNPAID_TABLE}/approvals"
 
 PAYMENT_TERM = timedelta(hours=24)
 
@@ -52,11 +52,10 @@ def track_unpaid_orders(
     orders that it mentions; a late approval withdraws its entry.
     """
 
-    def apply(batch: DataFrame, _batch_no: int) -> None:
+    def apply(batch: DataFrame, batch_no: int) -> None:
         with landed(batch) as news:
-            approvals = lake.table(SILVER, APPROVALS_TABLE)
-            new_approvals = news.select("order_id", "approved_at").dropna()
-            append_unseen(approvals, new_approvals, new_approvals.columns)
+            approvals = lake.table(GOLD, APPROVALS_TABLE)
+            append_once(approvals, news.select("order_id", "approved_at").dropna(), batch_no)
             mentioned = BatchKeys(news, ["order_id"])
 
             def still_unpaid(stored: DataFrame, placed: DataFrame) -> DataFrame:

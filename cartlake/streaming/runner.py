@@ -35,7 +35,12 @@ def run_stream(
     return query
 
 
+def holds_batch(table: Table, batch_no: int) -> bool:
+    """Whether the table has published this micro-batch, so that a retry must skip it."""
+    return batch_no <= table.state.get("batch_no", -1)
+
+
 def append_once(table: Table, rows: DataFrame, batch_no: int, **state: object) -> None:
     """Append a micro-batch unless the table already holds it."""
-    if not table.holds_batch(batch_no):
+    if not holds_batch(table, batch_no):
         table.append(rows, {"batch_no": batch_no, **state})

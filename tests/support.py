@@ -25,6 +25,7 @@ class FrameSource:
     """A source whose tables are DataFrames."""
 
     location = "memory"
+    is_rereadable = False
 
     def __init__(self, **tables):
         self.tables = tables

@@ -7,12 +7,17 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from cartlake.cli import main
+from cartlake.functions.times import utc
+from cartlake.operators.changes import apply_changes
 from cartlake.plans.analytics import sql as analytics
 from cartlake.plans.audits import sql as audits
+from cartlake.plans.bronze.ingest import load_table
+from cartlake.plans.bronze.specs import ORDERS_LOAD
 from cartlake.plans.gold import sql as gold
 from cartlake.plans.gold.incremental import read_running_revenue
 from cartlake.plans.history import sql as history
 from cartlake.plans.reports import LAKE_REPORTS, publish_report
+from cartlake.plans.silver.cleaning import ORDERS
 from cartlake.sources.archive import Archive
 from cartlake.storage.lake import Lake, unstamped
 from tests.support import assert_same_table, run_sql, values
@@ -89,11 +94,21 @@ def test_served_copies_hold_the_rows_of_silver(full_lake):
 
 
 def test_running_revenue_equals_the_rebuilt_table(full_lake, archive):
-    run(full_lake, "apply-orders", f"{archive}/raw_orders.parquet", 1)
+    run(full_lake, "apply-orders", f"{archive}/raw_orders.parquet")
     rebuilt = unstamped(full_lake.read("gold", "revenue_by_period_channel_country"))
     assert_same_table(unstamped(read_running_revenue(full_lake)).toArrow(), rebuilt.toArrow())
 
 
+def test_a_change_feed_leads_from_one_load_to_the_next(spark, lake, archive):
+    load_table(lake, Archive(spark, archive, until=utc("2026-01-01")), ORDERS_LOAD)
+    run(lake, "load", archive, "--format", "archive", "--group", "orders")
+    run(lake, "changes", 1)
+    old, new = (ORDERS.clean(lake.read("bronze", "orders", version)) for version in (1, 2))
+    feed = unstamped(lake.read("silver", "orders_changes"))
+    assert old.count() < new.count()
+    assert_same_table(apply_changes(old, feed, [ORDERS.key]).toArrow(), new.toArrow())
+
+
 def test_own_specs_load_and_maintain_any_table(lake, archive, tmp_path, capsys):
     shutil.copy(f"{archive}/raw_products.parquet", tmp_path / "listings.parquet")
     specs = tmp_path / "specs.json"

@@ -3,7 +3,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from cartlake.functions.money import mean_amount, percentage
-from cartlake.functions.parsing import iso_instant, json_fields, strict_cast
+from cartlake.functions.parsing import iso_instant, strict_cast, with_json_fields
 from cartlake.functions.text import is_valid_email, standard_channel, standard_country
 from cartlake.functions.times import elapsed_seconds, week_of
 from tests.support import at, frame, rows
@@ -96,4 +96,5 @@ def test_json_fields_come_only_from_one_whole_object(spark):
     broken = [b'{"id":"x"', b'{"id":"x"} {}', b'{"id":"x"},{}', b'{"id":"x"}]}', b'[{"id":"x"}]']
     broken += [b"{'id':'x'}", b'{"id":"x","n":NaN}', b'{"id":"x",}', b'{"id":"\xff"}', b"", None]
     expected = readable | dict.fromkeys(broken)
-    assert_maps(spark, "binary", lambda payload: json_fields(payload, ["id"]).id, expected)
+    payloads = frame(spark, "payload binary", zip(expected))
+    assert dict(rows(with_json_fields(payloads, "payload", ["id"]), "payload", "id")) == expected

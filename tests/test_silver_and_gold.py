@@ -198,23 +198,21 @@ class TestRunningRevenue:
     AFTER_BOTH = [(at(MONDAY), "app", "Perú", 1, 7, 7), (at(MONDAY), "web", "Perú", 1, None, None)]
 
     @staticmethod
-    def apply(lake, batch, batch_no, country="Perú"):
+    def apply(lake, batch, country="Perú"):
         customers = frame(lake.spark, "user_id string, country string", [("ana", country)])
-        apply_order_batch(lake, frame(lake.spark, ORDERS.schema, batch), customers, batch_no)
+        apply_order_batch(lake, frame(lake.spark, ORDERS.schema, batch), customers)
         return rows(read_running_revenue(lake).drop(STAMP_COLUMNS["gold"]))
 
     def test_a_batch_stopped_between_its_two_writes_counts_once(self, lake, stop_at):
-        self.apply(lake, self.FIRST, 1)
-        stop_at("revenue_incremental", after_publishing=True)
+        self.apply(lake, self.FIRST)
+        stop_at("revenue_incremental")
         with pytest.raises(Stopped):
-            self.apply(lake, self.SECOND, 2)
-        with pytest.raises(RuntimeError, match="Batch 2"):
-            self.apply(lake, [], 3)
-        assert self.apply(lake, self.SECOND, 2) == self.AFTER_BOTH
-        assert self.apply(lake, self.FIRST, 1) == self.AFTER_BOTH
+            self.apply(lake, self.SECOND)
+        assert self.apply(lake, self.SECOND) == self.AFTER_BOTH
+        assert self.apply(lake, self.FIRST) == self.AFTER_BOTH
         stamps = dict(rows(read_running_revenue(lake), "channel", STAMP_COLUMNS["gold"]))
         assert stamps["app"] < stamps["web"]
 
     def test_an_order_is_taken_back_from_the_country_it_was_counted_in(self, lake):
-        self.apply(lake, self.FIRST[:1], 1)
-        assert self.apply(lake, self.SECOND[:1], 2, country="Chile") == []
+        self.apply(lake, self.FIRST[:1])
+        assert self.apply(lake, self.SECOND[:1], country="Chile") == []

@@ -66,7 +66,7 @@ def test_compaction_keeps_rows_and_state_and_names_the_folders_it_frees(spark, l
     table.compact()
     assert values(table.read(), "id") == [0, 1, 2]
     assert len(table.read().inputFiles()) == 1
-    assert table.holds_batch(2) and not table.holds_batch(3)
+    assert table.state == {"batch_no": 2}
     assert table.unused_folders() == sorted(appended)
     assert all(Path(folder).exists() for folder in appended)
 

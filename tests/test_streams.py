@@ -77,7 +77,7 @@ def test_with_an_interval_the_ingest_keeps_running(lake, topic):
         query.processAllAvailable()
         topic.after(click("b", 1))
         deadline = time.monotonic() + 120
-        while not lake.table("bronze", "clickstream_events").holds_batch(1):
+        while lake.table("bronze", "clickstream_events").version < 2:
             assert query.isActive and time.monotonic() < deadline
             time.sleep(0.1)
     finally:
