@@ -35,7 +35,7 @@ from cartlake.sources.base import Source
 from cartlake.sources.files import CsvSource, ParquetSource
 from cartlake.sources.jdbc import JdbcSource
 from cartlake.sources.streams import FILE_FORMATS, MESSAGE_SCHEMA, kafka_topic, parquet_folder
-from cartlake.storage.lake import BRONZE, SILVER, Lake
+from cartlake.storage.lake import BRONZE, REPORTS, SILVER, Lake
 from cartlake.streaming import activity, clickstream, orders, payments
 from cartlake.streaming.file_ingest import ingest_files
 
@@ -122,6 +122,16 @@ def _report(lake: Lake, args: Namespace) -> None:
     publish_report(lake, args.name).show(args.rows, truncate=False)
 
 
+def _sql(lake: Lake, args: Namespace) -> None:
+    """Run Spark SQL on views named <layer>_<table>, and optionally store it as a report."""
+    lake.create_views()
+    result = lake.spark.sql(args.query)
+    if args.into:
+        lake.table(REPORTS, args.into).replace(result)
+        result = lake.read(REPORTS, args.into)
+    result.show(args.rows, truncate=False)
+
+
 def _train(lake: Lake, args: Namespace) -> None:
     """Train an order model on what was known before a cutoff, and judge it on later orders."""
     ORDER_MODELS[args.model](lake, StoredTables(lake), args.cutoff)
@@ -235,7 +245,10 @@ def _parser() -> ArgumentParser:
     command(_apply_orders, "batch")
     report = command(_report)
     report.add_argument("name", choices=LAKE_REPORTS)
-    report.add_argument("--rows", type=int, default=20)
+    sql = command(_sql, "query")
+    sql.add_argument("--into", help="the table of the reports layer to replace")
+    for shown in (report, sql):
+        shown.add_argument("--rows", type=int, default=20, help="how many rows to show")
     train = command(_train)
     train.add_argument("model", choices=ORDER_MODELS)
     train.add_argument("cutoff", type=utc)

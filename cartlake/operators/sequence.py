@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartlake.functions.money import or_zero
@@ -28,15 +28,20 @@ SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
 def hot_keys(df: DataFrame, key: str) -> list[Any]:
-    """The values of ``key`` with more rows than ``spark.cartlake.hotKeyRows``, by estimate.
+    """The values of ``key`` with more rows than an even share of one shuffle task, by estimate.
 
-    The answer only chooses between two plans; it never changes a result.
+    A key below ``spark.cartlake.hotKeyRows`` is never hot. The answer only chooses between two
+    plans, which both process every row; it never changes a result.
     """
-    threshold = int(df.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    conf = df.sparkSession.conf
+    threshold = int(conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    tasks = int(conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
+    sampled = Observation()
     counts = df.select(key).sample(fraction, seed=0).groupBy(key).count()
+    counts = counts.observe(sampled, F.sum("count").alias("rows"))
     heavy = counts.where(F.col("count") > threshold * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in heavy.take(MAX_HOT_KEYS)]
+    return [value for value, rows in heavy.take(MAX_HOT_KEYS) if rows * tasks > sampled.get["rows"]]
 
 
 def look_back(

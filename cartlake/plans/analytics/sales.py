@@ -32,7 +32,8 @@ def revenue_by_category(tables: Tables) -> DataFrame:
         .agg(month_of(F.min("order_date")).alias("period_month"))
     )
     categories = tables.silver("products").select("sku", "category")
-    lines = lookup(lookup(tables.silver("order_items_clean"), categories, "sku"), months, "order_id")
+    categorised = lookup(tables.silver("order_items_clean"), categories, "sku")
+    lines = lookup(categorised, months, "order_id")
     return lines.groupBy("period_month", "category").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.count_distinct("sku").alias("product_count"),

@@ -54,7 +54,8 @@ FROM (SELECT *, try_cast(try(decode(message_value)) AS JSON) AS body FROM clicks
 
 def _next_step(previous: str, event_type: str) -> str:
     return f"""
-    SELECT session_id, min(event_timestamp) AS reached FROM events JOIN {previous} USING (session_id)
+    SELECT session_id, min(event_timestamp) AS reached
+    FROM events JOIN {previous} USING (session_id)
     WHERE event_type = '{event_type}' AND event_timestamp >= {previous}.reached GROUP BY session_id
     """
 

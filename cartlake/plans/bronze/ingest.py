@@ -27,8 +27,8 @@ from cartlake.storage.scratch import landed
 from cartlake.storage.table import Table
 
 RUN_SCHEMA = (
-    "target_table: string, run_no: int, source_table: string, source_location: string, "
-    "rows_taken: bigint, cursor_before: string, cursor_after: string"
+    "run struct<target_table string, run_no int, source_table string, source_location string, "
+    "rows_taken bigint, cursor_before string, cursor_after string>"
 )
 
 
@@ -90,7 +90,7 @@ def load_table(
 
 def read_load_history(lake: Lake) -> DataFrame:
     """The stored record of every load of every bronze table, with its time in ``loaded_at``."""
-    versions = stacked(table.versions(f"run: struct<{RUN_SCHEMA}>") for table in lake.tables(BRONZE))
+    versions = stacked(table.versions(RUN_SCHEMA) for table in lake.tables(BRONZE).values())
     runs = versions.selectExpr("state.run.*", "published_at AS loaded_at").dropna(subset="run_no")
     # Maintenance such as compaction publishes versions too; they repeat the last run's record.
     return first_per_key(runs, ["target_table", "run_no"], [F.asc("loaded_at")])

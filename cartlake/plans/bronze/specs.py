@@ -53,7 +53,9 @@ ORDERS_LOAD = LoadSpec(
     "orders", "orders", "upsert", ("source_row_id",), "updated_at", periods=Periods("order_date")
 )
 
-ORDER_ITEMS_LOAD = LoadSpec("order_items", "order_items", "append", ("order_item_id",), "created_at")
+ORDER_ITEMS_LOAD = LoadSpec(
+    "order_items", "order_items", "append", ("order_item_id",), "created_at"
+)
 
 PAYMENTS_LOAD = LoadSpec("payments", "payments", "append", ("event_id",), "event_timestamp")
 

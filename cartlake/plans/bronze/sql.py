@@ -79,7 +79,9 @@ FROM raw_orders ORDER BY updated_at DESC, arrived_at >= '2026-06-01' DESC, {ORDE
 """
 
 _SEVEN_FIELDS = ",".join(['("(?:[^"]|"")*"|[^",]*)'] * 7)
-_FIELD_TEXTS = ", ".join(f"regexp_extract(line_text, '^{_SEVEN_FIELDS}$', {n})" for n in range(1, 8))
+_FIELD_TEXTS = ", ".join(
+    f"regexp_extract(line_text, '^{_SEVEN_FIELDS}$', {place})" for place in range(1, 8)
+)
 
 CSV_SCAN_PRODUCTS = rf"""
 WITH split AS (

@@ -38,10 +38,8 @@ def train_cancellation_risk(lake: Lake, tables: Tables, cutoff: datetime) -> Dat
     of a baseline: the training cancellation rate per channel and segment.
     """
     label = (F.col("status") == "cancelled").cast("double")
-    known, later = (
-        orders.withColumn("label", label)
-        for orders in split_orders(tables, "status IN ('delivered', 'cancelled')", cutoff)
-    )
+    finished = split_orders(tables, "status IN ('delivered', 'cancelled')", cutoff)
+    known, later = (orders.withColumn("label", label) for orders in finished)
     model = fit(known)
     scored = checkpointed(with_baseline(score(model, later), known, CATEGORIES, F.avg("label")))
     quality = {"model_auc": _auc(scored, "risk"), "baseline_auc": _auc(scored, "baseline")}

@@ -41,10 +41,8 @@ def train_cycle_time(lake: Lake, tables: Tables, cutoff: datetime) -> DataFrame:
     baseline: the training median per channel and country.
     """
     hours = elapsed_seconds("order_date", "updated_at") / SECONDS_PER_HOUR
-    known, later = (
-        orders.withColumn("actual_hours", hours)
-        for orders in split_orders(tables, "status = 'delivered' AND updated_at IS NOT NULL", cutoff)
-    )
+    delivered = split_orders(tables, "status = 'delivered' AND updated_at IS NOT NULL", cutoff)
+    known, later = (orders.withColumn("actual_hours", hours) for orders in delivered)
     model = fit(known)
     scored = score(model, later)
     compared = with_baseline(scored, known, CATEGORIES, F.percentile_approx("actual_hours", 0.5))

@@ -6,19 +6,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Applied to any session that has no value of its own for them.
-JOIN_SETTINGS = {
+# Defaults for any session that runs a job.
+JOIN_DEFAULTS = {
     # Split a hot join key even when that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skip both sorts of a join when every measured partition of one side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
-# Applied only to sessions that the library starts itself.
-STARTUP_SETTINGS = {
-    "spark.ui.enabled": "false",
+# Defaults only for a session that the library starts, since they change what other code writes.
+STORAGE_DEFAULTS = {
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keep the state of streams off the heap, and upload only its changes with each batch.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Settings that cannot be changed once a session runs.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -27,10 +36,7 @@ STARTUP_SETTINGS = {
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session: weeks and months are cut in UTC, and hot joins are split."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for key, value in JOIN_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return _with_defaults(spark, JOIN_DEFAULTS)
 
 
 def start_session(
@@ -38,4 +44,12 @@ def start_session(
 ) -> SparkSession:
     """Start a configured session; master and resources come from ``spark-submit`` or settings."""
     builder = SparkSession.builder.appName(app_name)
-    return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    return configure(_with_defaults(spark, STORAGE_DEFAULTS))
+
+
+def _with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -50,10 +50,16 @@ class Lake:
         """Open a table at its newest version."""
         return Table(self.spark, self.path(layer, name), periods)
 
-    def tables(self, layer: str) -> list[Table]:
+    def tables(self, layer: str) -> dict[str, Table]:
         """Open every published table of a layer."""
         names = Location(self.spark, f"{self.root}/{layer}").names("*")
-        return [table for name in names if (table := self.table(layer, name)).exists]
+        return {name: table for name in names if (table := self.table(layer, name)).exists}
+
+    def create_views(self) -> None:
+        """Let Spark SQL see each table, as it is now, under the name ``<layer>_<table>``."""
+        for layer in Location(self.spark, self.root).names("*"):
+            for name, table in self.tables(layer).items():
+                table.read().createOrReplaceTempView(f"`{layer}_{name}`")
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"

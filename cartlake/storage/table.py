@@ -31,6 +31,9 @@ from cartlake.storage.layout import Periods
 # report what was observed while writing them.
 State = Mapping[str, Any] | Callable[[], Mapping[str, Any]]
 
+# So many appended folders are compacted by themselves, or a stream would leave one per batch.
+MAX_LOOSE_FOLDERS = 100
+
 
 class Table:
     """A stored table as of the moment it was opened, plus whatever this object has written."""
@@ -55,6 +58,7 @@ class Table:
         self.periods = periods
         self.schema = StructType()
         self.folders: list[str] = []
+        self.loose_folders: list[str] = []
         self.state: dict[str, Any] = {}
 
     @property
@@ -77,26 +81,29 @@ class Table:
 
     def replace(self, df: DataFrame, state: State | None = None) -> None:
         """Publish ``df`` in place of all stored rows."""
-        self._publish(df.schema, self._write(df), state)
+        self._publish(df.schema, self._write(df), [], state)
 
     def append(self, df: DataFrame, state: State | None = None) -> None:
         """Publish ``df`` next to the stored rows, which read as null in any column it adds."""
-        self._publish(self._extended_by(df.schema), self.folders + self._write(df), state)
+        self._add(df, self.folders, state)
 
     def replace_periods(
         self, df: DataFrame, periods: Collection[str | None], state: State | None = None
     ) -> None:
         """Publish ``df`` in place of the rows of some periods; the others are not rewritten."""
-        kept = sorted(set(self.folders) - set(self._folders_of(periods)))
-        self._publish(self._extended_by(df.schema), kept + self._write(df), state)
+        self._add(df, sorted(set(self.folders) - set(self._folders_of(periods))), state)
 
     def record(self, schema: StructType, state: State | None = None) -> None:
         """Publish new state, and any new columns, without writing rows."""
-        self._publish(self._extended_by(schema), self.folders, state)
+        self._publish(self._extended_by(schema), self.folders, self.loose_folders, state)
 
     def compact(self) -> None:
-        """Store the same rows in few, well-sized files, after many small appends."""
-        self.replace(self.read() if self.periods else self.read().hint("rebalance"))
+        """Rewrite the rows appended since the last compaction into few, well-sized files."""
+        if self.loose_folders:
+            rows = self._scan(self.loose_folders)
+            merged = self._write(rows if self.periods else rows.hint("rebalance"))
+            settled = sorted(set(self.folders) - set(self.loose_folders))
+            self._publish(self.schema, settled + merged, [], None)
 
     def versions(self, state_schema: str) -> DataFrame:
         """One row per published version: its number, its time and the declared state fields."""
@@ -121,6 +128,16 @@ class Table:
     def _folders_of(self, periods: Collection[str | None]) -> list[str]:
         return [folder for folder in self.folders if self.periods.of_folder(folder) in periods]
 
+    def _add(self, df: DataFrame, kept: list[str], state: State | None) -> None:
+        """Publish ``df`` beside ``kept``. A new folder is loose if its period already has one."""
+        schema, written = self._extended_by(df.schema), self._write(df)
+        occupied = {folder.partition("/")[2] for folder in kept}
+        loose = [folder for folder in self.loose_folders if folder in kept]
+        loose += [folder for folder in written if folder.partition("/")[2] in occupied]
+        self._publish(schema, kept + written, loose, state)
+        if len(loose) >= MAX_LOOSE_FOLDERS:
+            self.compact()
+
     def _extended_by(self, schema: StructType) -> StructType:
         """The schema, once it is certain that the rows which stay can still be read with it."""
         types = {field.name: field.dataType for field in schema.toNullable()}
@@ -145,13 +162,16 @@ class Table:
         self.periods.write(df, path)
         return [f"{write}/{period}" for period in Location(self.spark, path).names("partition_*")]
 
-    def _publish(self, schema: StructType, folders: list[str], state: State | None) -> None:
+    def _publish(
+        self, schema: StructType, folders: list[str], loose: list[str], state: State | None
+    ) -> None:
         record = {
             "version": self.version + 1,
             "published_at": now().isoformat(),
             "schema": schema.toNullable().jsonValue(),
             "periods": self.periods and asdict(self.periods),
             "folders": folders,
+            "loose_folders": loose,
             "state": {**self.state, **(state() if callable(state) else state or {})},
         }
         self._version_file(record["version"]).create_text(json.dumps(record))
@@ -162,4 +182,5 @@ class Table:
         self.schema = StructType.fromJson(record["schema"])
         self.periods = record["periods"] and Periods(**record["periods"])
         self.folders = record["folders"]
+        self.loose_folders = record["loose_folders"]
         self.state = record["state"]

@@ -66,7 +66,8 @@ def screen_messages(messages: DataFrame, drift: timedelta = READ_DRIFT) -> DataF
         F.when(is_rejected, F.struct(*POSITION)).alias("rejected_at"),
         F.when(is_rejected, F.struct(*POSITION, "message_value", REASON)).alias("rejection"),
     )
-    watermarked = rows.withWatermark("trusted_time", f"{event_delay(drift).total_seconds()} seconds")
+    delay = f"{event_delay(drift).total_seconds()} seconds"
+    watermarked = rows.withWatermark("trusted_time", delay)
     distinct = watermarked.dropDuplicates([*EVENT_FIELDS, "trusted_time", "rejected_at"])
     return distinct.drop("rejected_at")
 
@@ -96,9 +97,10 @@ def dedupe_clickstream(
     def apply(batch: DataFrame, batch_no: int) -> None:
         run_time = now()
         with landed(batch) as screened:
+            rejected = screened.where("rejection IS NOT NULL")
             outputs = {
                 SILVER: accepted_events(screened).select(*EVENT_FIELDS),
-                QUARANTINE: screened.dropna(subset="rejection").select(*EVENT_FIELDS, "rejection.*"),
+                QUARANTINE: rejected.select(*EVENT_FIELDS, "rejection.*"),
             }
             for layer, rows in outputs.items():
                 table = lake.table(layer, EVENTS_TABLE)

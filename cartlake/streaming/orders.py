@@ -12,7 +12,7 @@ from cartlake.entities import ORDERS
 from cartlake.operators.joins import lookup
 from cartlake.operators.merge import BatchKeys, merge, upsert
 from cartlake.plans.bronze.specs import ORDERS_LOAD
-from cartlake.storage.lake import BRONZE, GOLD, SILVER, Lake
+from cartlake.storage.lake import BRONZE, GOLD, Lake
 from cartlake.storage.layout import Periods
 from cartlake.storage.scratch import landed
 from cartlake.streaming.runner import append_once, run_stream

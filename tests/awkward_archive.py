@@ -198,7 +198,8 @@ def _messages(chance):
 
 
 def _payload(chance, received):
-    happened = received + timedelta(seconds=chance.choice([0, 0, -1800, -3600, -3601, 300, 301, 1e7]))
+    clock_error = chance.choice([0, 0, -1800, -3600, -3601, 300, 301, 1e7])
+    happened = received + timedelta(seconds=clock_error)
     spellings = [f"{happened.isoformat()}Z", f"{(happened - timedelta(hours=5)).isoformat()}-05:00"]
     event = {
         "event_id": chance.choice([None, 17, *(f"CE-{n}" for n in range(40))]),
@@ -217,7 +218,8 @@ def _payload(chance, received):
 
 def _catalogue(chance):
     texts = ["", '""', "a", " a ", "\\", '"a,b"', '"12"" \\"', '""""', *["é"] * 30, 'a"b', '"a"b']
-    prices = ["", "5", "-7.125", "+.5", "5.", '"1.005"', "99999999.994", "99999999.995", "1e2", " 1"]
+    prices = ["", "5", "-7.125", "+.5", "5.", '"1.005"', "99999999.994"]
+    prices += ["99999999.995", "1e2", " 1"]
     times = ["", *["2024-02-29 23:59:59"] * 6, "2025-02-29 00:00:00", "2025-1-1 00:00:00"]
     lines = [
         ",".join(map(chance.choice, [texts, texts, texts, prices, texts, texts, times]))

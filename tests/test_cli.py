@@ -86,6 +86,17 @@ def test_a_report_on_stored_tables_matches_its_sql(full_lake, archive, name, cap
     assert stored.columns[0] in capsys.readouterr().out
 
 
+def test_own_sql_sees_every_layer_and_can_be_stored(full_lake):
+    agreement = """
+    SELECT (SELECT sum(total_revenue) FROM gold_revenue_by_period_channel_country)
+           = (SELECT sum(total_revenue) FROM gold_customer_value_by_segment)
+       AND (SELECT sum(total_orders) FROM gold_order_health)
+           = (SELECT count(*) FROM silver_orders) AS agrees
+    """
+    run(full_lake, "sql", agreement, "--into", "agreement")
+    assert values(full_lake.read("reports", "agreement"), "agrees") == [True]
+
+
 def test_served_copies_hold_the_rows_of_silver(full_lake):
     run(full_lake, "serve")
     for name in ("orders", "payments"):
@@ -115,6 +126,7 @@ def test_own_specs_load_and_maintain_any_table(lake, archive, tmp_path, capsys):
     specs.write_text(json.dumps([{"source": "listings", "destination": "catalogue"}]))
     run(lake, "load", tmp_path, "--specs", specs)
     loaded = lake.table("bronze", "catalogue")
+    run(lake, "load", tmp_path, "--specs", specs)
     run(lake, "compact", "bronze", "catalogue")
     run(lake, "unused", "bronze", "catalogue")
     assert capsys.readouterr().out.endswith(f"{loaded.folders[0]}\n")

@@ -17,7 +17,8 @@ def assert_maps(spark, kind, function, expected):
 
 
 def test_listed_countries_get_their_name_and_others_stay_untouched(spark):
-    listed = {" col ": "Colombia", "méxico": "México", "Pe": "Perú", "cl": "Chile", "ecu": "Ecuador"}
+    listed = {" col ": "Colombia", "méxico": "México", "Pe": "Perú", "cl": "Chile"}
+    listed |= {"ecu": "Ecuador", "ARG": "Argentina"}
     unlisted = [" Bolivia", "chile\t", "Me\u0301xico", "", None]
     assert_maps(spark, "string", standard_country, listed | {name: name for name in unlisted})
 
@@ -59,9 +60,11 @@ def test_durations_take_both_times_in_whole_seconds(spark):
 
 
 def test_prices_must_be_plain_digits_that_fit(spark):
-    readable = {"-7.125": "-7.13", "+.5": "0.5", "5.": "5", "0" * 50 + "1": "1", "0." + "9" * 60: "1"}
+    readable = {"-7.125": "-7.13", "+.5": "0.5", "5.": "5"}
+    readable |= {"0" * 50 + "1": "1", "0." + "9" * 60: "1"}
     unreadable = ["1e2", " 1", "1\n", "12,50", "$4", ".", "99999999.995", "9" * 60, "١"]
-    expected = {text: Decimal(price) for text, price in readable.items()} | dict.fromkeys(unreadable)
+    expected = {text: Decimal(price) for text, price in readable.items()}
+    expected |= dict.fromkeys(unreadable)
     assert_maps(spark, "string", lambda text: strict_cast(text, "decimal(10,2)"), expected)
 
 

@@ -65,7 +65,8 @@ def test_a_run_without_new_rows_is_recorded_but_writes_nothing(lake, spec):
     folders = lake.table("bronze", "things").folders
     load(lake, spec, FIRST)
     assert lake.table("bronze", "things").folders == folders
-    lake.table("bronze", "things").compact()
+    table = lake.table("bronze", "things")
+    table.replace(table.read())
     history = rows(read_load_history(lake), "run_no", "rows_taken", "cursor_after")
     assert history == [(1, 3, "2026-01-10 00:00:00"), (2, 0, "2026-01-10 00:00:00")]
 
@@ -90,7 +91,8 @@ def test_a_retried_group_records_each_table_once(spark, lake, stop_at):
         load_tables(lake, source, specs, run_no=1)
     load_tables(lake, source, specs, run_no=1)
     history = read_load_history(lake).dropna(subset="loaded_at")
-    assert rows(history, "target_table", "run_no", "rows_taken") == [("log", 1, 3), ("things", 1, 3)]
+    recorded = rows(history, "target_table", "run_no", "rows_taken")
+    assert recorded == [("log", 1, 3), ("things", 1, 3)]
 
 
 def test_a_cursor_may_be_a_number(spark, lake):
@@ -154,7 +156,8 @@ def test_an_upsert_rewrites_only_the_months_that_its_rows_are_in_enter_or_leave(
     upsert(table, frame(spark, schema, second), ["id"], ["version"])
     placed = rows(table.read_with_period(), "id", "partition_month")
     assert placed == [(1, "2026-03"), (2, "2026-02"), (3, "2026-04"), (4, "2026-03")]
-    assert [table.periods.of_folder(folder) for folder in before & set(table.folders)] == ["2026-02"]
+    untouched = before & set(table.folders)
+    assert [table.periods.of_folder(folder) for folder in untouched] == ["2026-02"]
     assert len(table.folders) == 3
 
 

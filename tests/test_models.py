@@ -105,10 +105,13 @@ def test_clusters_are_settled_and_tighter_than_revenue_quartiles(spark, lake, ar
         means = np.array([points[labels == label].mean(axis=0) for label in range(4)])
         return ((points[:, None] - means) ** 2).sum(axis=2)
 
+    def spread(labels):
+        return distances(labels)[everyone, labels].sum()
+
     learnt, quartiles = customers.cluster_id.to_numpy(), everyone * 4 // len(points)
     assert set(learnt) == {0, 1, 2, 3}
     assert (distances(learnt).argmin(axis=1) == learnt).mean() >= 0.95
-    assert distances(learnt)[everyone, learnt].sum() <= distances(quartiles)[everyone, quartiles].sum()
+    assert spread(learnt) <= spread(quartiles)
     stored = load_model(lake, clusters.MODEL_NAME)
     assert rows(clusters.assign(stored, grouped.drop("cluster_id"))) == rows(grouped)
 

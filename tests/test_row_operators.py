@@ -91,7 +91,7 @@ def test_foreign_key_checks_divide_the_children_between_them(spark, child_keys,
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_against_a_side_that_was_just_grouped(spark, how):
-    facts = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS note")
+    facts = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id))")
     grouped = spark.range(30_000).selectExpr("id % 20000 AS key").groupBy("key").count()
     with settings(spark, TINY_PARTITIONS):
         joined = lookup(facts, grouped, "key", how)

@@ -24,12 +24,14 @@ def draw(count, *choices):
     return [(number, *map(chance.choice, choices)) for number in range(count)]
 
 
-def test_only_keys_above_the_threshold_are_hot(spark):
+def test_a_key_is_hot_above_both_the_threshold_and_one_tasks_share(spark):
     key = "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS key"
     df = spark.range(80_000).selectExpr(key)
     assert hot_keys(df, "key") == []
     with settings(spark, {sequence.HOT_ROWS_SETTING: "5000"}):
         assert set(hot_keys(df, "key")) == {None, -1}
+        with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+            assert hot_keys(df, "key") == []
 
 
 @either_plan
@@ -93,7 +95,8 @@ def test_an_as_of_join_never_looks_ahead_and_keeps_every_event(spark, hot):
     events = [event[1:] for event in draw(200, [*KEYS, "unknown"], [None, *MINUTES])]
     expected = []
     for key, time in events:
-        start = max((t for k, t in versions if key and time and k == key and t <= time), default=None)
+        earlier = [t for k, t in versions if key and time and k == key and t <= time]
+        start = max(earlier, default=None)
         expected.append((key, time, start, versions.get((key, start))))
     history = [(*version, note) for version, note in versions.items()]
     joined = as_of_join(

@@ -21,7 +21,7 @@ SUNDAY, MONDAY, TUESDAY = "2026-01-04", "2026-01-05", "2026-01-06"
 SHOP = {
     "customers": [
         {"source_row_id": 1, "user_id": "ana", "segment": "nuevo", "updated_at": TUESDAY},
-        {"source_row_id": 2, "user_id": "ana", "segment": " VIP", "country": "mx", "email": "a@b.c"},
+        (2, "ana", "Ana", "ana@shop.example", "007", "Lima", "mx", SUNDAY, " VIP", SUNDAY),
         {"source_row_id": 3, "user_id": "ben", "segment": "inactivo", "email": "ben.example"},
         {"source_row_id": 4, "email": "nobody"},
     ],
@@ -80,7 +80,7 @@ def shop(spark, tmp_path_factory):
 
 @pytest.mark.parametrize(("layer", "tables"), [("silver", 10), ("quarantine", 9), ("gold", 4)])
 def test_all_tables_of_a_layer_carry_the_time_of_one_run(shop, layer, tables):
-    stamps = [table.read().first()[STAMP_COLUMNS[layer]] for table in shop.tables(layer)]
+    stamps = [shop.read(layer, name).first()[STAMP_COLUMNS[layer]] for name in shop.tables(layer)]
     assert len(stamps) == tables and len(set(stamps)) == 1
 
 
@@ -99,7 +99,8 @@ def test_an_invalid_newest_version_removes_its_key(shop):
 
 def test_rejection_cascades_and_a_repeated_order_id_repeats_its_children(shop):
     assert values(shop.read("quarantine", "orders_invalid_fk"), "order_id") == ["stray"]
-    assert values(shop.read("quarantine", "order_items_invalid_fk"), "order_item_id") == ["cascaded"]
+    orphaned = values(shop.read("quarantine", "order_items_invalid_fk"), "order_item_id")
+    assert orphaned == ["cascaded"]
     lines = values(shop.read("silver", "order_items"), "order_item_id")
     assert lines == ["doubled", "doubled", "good"]
     assert values(shop.read("silver", "payments"), "event_id") == [None, None, "e1", "e2", "e2"]

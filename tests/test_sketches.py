@@ -31,7 +31,8 @@ def test_bronze_profile(spark, archive):
         for table, entity in ENTITIES.items()
         for column in entity.columns
     )
-    assert_last_column_is_close(rows(approx_bronze_profile(spark, archive)), sql_rows(archive, exact))
+    estimated = rows(approx_bronze_profile(spark, archive))
+    assert_last_column_is_close(estimated, sql_rows(archive, exact))
 
 
 def test_distinct_buyers(spark, archive):
@@ -64,8 +65,8 @@ def test_hot_foreign_keys(spark, archive):
     reported = rows(approx_hot_foreign_keys(spark, archive))
     for table, keys in FOREIGN_KEYS.items():
         for column, _ in keys:
-            counting = f"SELECT {column}, count(*) FROM raw_{table} WHERE {column} NOTNULL GROUP BY 1"
-            exact = dict(sql_rows(archive, counting))
+            named = f"FROM raw_{table} WHERE {column} NOTNULL"
+            exact = dict(sql_rows(archive, f"SELECT {column}, count(*) {named} GROUP BY 1"))
             filled = sum(exact.values())
             found = {value: n for name, value, n in reported if name == f"raw_{table}.{column}"}
             assert {value for value, n in exact.items() if n >= filled / 100} <= found.keys()

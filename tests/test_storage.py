@@ -61,16 +61,37 @@ def test_compaction_keeps_rows_and_state_and_names_the_folders_it_frees(spark, l
     table = lake.table("bronze", "t")
     for batch_no in range(3):
         table.append(spark.range(batch_no, batch_no + 1), {"batch_no": batch_no})
-    appended = [f"{table.path}/data/{folder}" for folder in table.folders]
+    appended = [f"{table.path}/data/{folder}" for folder in table.folders[1:]]
     assert table.unused_folders() == []
     table.compact()
     assert values(table.read(), "id") == [0, 1, 2]
-    assert len(table.read().inputFiles()) == 1
+    removed, written = table.rewritten_since(3)
+    assert values(removed, "id") == values(written, "id") == [1, 2]
+    assert len(written.inputFiles()) == 1
     assert table.state == {"batch_no": 2}
     assert table.unused_folders() == sorted(appended)
     assert all(Path(folder).exists() for folder in appended)
 
 
+@pytest.mark.parametrize("periods", [None, Periods("at")])
+def test_frequent_appends_are_compacted_once_each(spark, lake, monkeypatch, periods):
+    monkeypatch.setattr("cartlake.storage.table.MAX_LOOSE_FOLDERS", 2)
+    counts = []
+    for number in range(5):
+        table = lake.table("bronze", "t", periods)
+        table.append(frame(spark, DATED, [(number, "2026-01-01")]))
+        counts.append(len(table.folders))
+    assert counts == [1, 2, 2, 3, 3]
+    assert values(table.read(), "id") == [0, 1, 2, 3, 4]
+
+
+def test_an_append_may_not_hide_or_retype_stored_columns(spark, lake):
+    table = lake.table("bronze", "t")
+    table.append(frame(spark, DATED, THREE_PERIODS))
+    with pytest.raises(ValueError, match="'id', 'at'"):
+        table.append(spark.range(1))
+
+
 def test_clustered_files_cover_separate_ranges_and_share_out_a_hot_key(spark, lake):
     keys = spark.range(0, 9000, numPartitions=12).selectExpr("if(id % 3 = 0, 0, hash(id)) AS key")
     lake.table("serving", "t").replace(clustered(keys, ["key"], files=9))

@@ -1,7 +1,6 @@
 """Streaming jobs, fed wave by wave and restarted in between. All messages are made up."""
 
 import json
-import time
 from datetime import date, timedelta
 from itertools import count
 
@@ -76,10 +75,8 @@ def test_with_an_interval_the_ingest_keeps_running(lake, topic):
     try:
         query.processAllAvailable()
         topic.after(click("b", 1))
-        deadline = time.monotonic() + 120
-        while lake.table("bronze", "clickstream_events").version < 2:
-            assert query.isActive and time.monotonic() < deadline
-            time.sleep(0.1)
+        query.processAllAvailable()
+        assert query.isActive
     finally:
         query.stop()
     assert values(lake.read("bronze", "clickstream_events"), "event_id") == ["a", "b"]
@@ -90,7 +87,8 @@ def test_dedupe_keeps_the_latest_acceptable_event_and_survives_a_stop(lake, topi
     stop_at("quarantine/clickstream_events")
     with pytest.raises(StreamingQueryException):
         clickstream.dedupe_clickstream(lake, topic.after(*first))
-    second = [click("a", 0, 60), click("a", 0, 60, sku="other"), click("old", -1, 60), click(None, 60)]
+    resent, reused_id = click("a", 0, 60), click("a", 0, 60, sku="other")
+    second = [resent, reused_id, click("old", -1, 60), click(None, 60)]
     clickstream.dedupe_clickstream(lake, topic.after(*second))
     query = clickstream.dedupe_clickstream(lake, topic.after(click("tomorrow", 1440)))
     accepted = values(lake.read("silver", "clickstream_events"), "event_id")
@@ -116,9 +114,10 @@ def test_hourly_counts_follow_late_events_and_forget_finished_hours(lake, topic)
 def test_a_late_event_unites_two_visits_and_closed_visits_are_left_alone(lake, topic, stop_at):
     def visits(periods=None):
         table = lake.table("gold", activity.VISITS_TABLE)
-        return rows(table.read(periods), "visit_start", "visit_end", "event_count", "purchase_count")
+        return rows(table.read(periods).drop("user_id", "closed_at"))
 
-    activity.track_visits(lake, topic.after(click("a", 0, user_id="u"), click("b", 60, user_id="u")))
+    apart = [click("a", 0, user_id="u"), click("b", 60, user_id="u")]
+    activity.track_visits(lake, topic.after(*apart))
     assert visits() == [(NOON, NOON, 1, 0), (minute(60), minute(60), 1, 0)]
     stop_at(activity.VISITS_TABLE, after_publishing=True)
     bridge = click("c", 30, 61, user_id="u", event_type="purchase")
@@ -189,7 +188,10 @@ def test_an_older_event_moves_a_payments_start_but_not_its_status(lake, payment_
     payments.track_payment_status(lake, payment_feed.after(*first))
     payments.track_payment_status(lake, payment_feed.after(event("p", "pending", "2026-01-01")))
     statuses = payments.read_payment_status(lake).drop("order_id", "method", "amount")
-    assert rows(statuses) == [("p", "approved", at("2026-01-01"), NOON), ("q", "pending", None, None)]
+    assert rows(statuses) == [
+        ("p", "approved", at("2026-01-01"), NOON),
+        ("q", "pending", None, None),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -199,7 +201,7 @@ def test_an_older_event_moves_a_payments_start_but_not_its_status(lake, payment_
         ("json", '{"code": "a,\\n\\"b\\"", "n": 1}', '{"n": 2, "code": "007"}'),
     ],
 )
-def test_files_are_loaded_once_with_the_first_runs_schema(lake, tmp_path, file_format, first, second):
+def test_files_are_loaded_once_with_the_first_schema(lake, tmp_path, file_format, first, second):
     staging = tmp_path / "staging"
     ingest_files(lake, str(staging), file_format, "exports")
     staging.mkdir()
@@ -211,12 +213,13 @@ def test_files_are_loaded_once_with_the_first_runs_schema(lake, tmp_path, file_f
 
 
 def test_only_a_newer_change_revives_a_deleted_purchase_line(spark, lake, tmp_path):
-    schema = "po_number bigint, po_line bigint, is_deleted boolean, changed_at timestamp, export_no int"
+    schema = "po_number int, po_line int, is_deleted boolean, changed_at timestamp, export_no int"
     staging = Feed(spark, tmp_path / "staging", schema)
     staging.after((1, 10, True, NOON, 1), (1, 20, True, NOON, 1), (1, 30, None, NOON, 1))
     erp.load_purchase_orders(lake, staging.folder)
     assert values(erp.read_purchase_orders(lake), "po_line") == [30]
-    staging.after((1, 10, False, minute(-1), 2), (1, 20, False, NOON, 2), (1, 30, True, minute(1), 2))
+    older, newer = minute(-1), minute(1)
+    staging.after((1, 10, False, older, 2), (1, 20, False, NOON, 2), (1, 30, True, newer, 2))
     erp.load_purchase_orders(lake, staging.folder)
     assert values(erp.read_purchase_orders(lake), "po_line") == [20]
 
