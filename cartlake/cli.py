@@ -6,6 +6,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -39,8 +40,8 @@ from cartlake.storage.lake import BRONZE, REPORTS, SILVER, Lake
 from cartlake.streaming import activity, clickstream, orders, payments
 from cartlake.streaming.file_ingest import ingest_files
 
+# The click jobs that remember events, unlike plain ingestion.
 CLICK_STREAMS = {
-    "ingest": clickstream.ingest_clickstream,
     "dedupe": clickstream.dedupe_clickstream,
     "hourly": activity.count_hourly_activity,
     "visits": activity.track_visits,
@@ -169,7 +170,12 @@ def _clicks(lake: Lake, args: Namespace) -> None:
         messages = kafka_topic(lake.spark, args.servers, args.topic, _options(args.options))
     else:
         messages = parquet_folder(lake.spark, args.topic, MESSAGE_SCHEMA, args.files_per_batch)
-    CLICK_STREAMS[args.job](lake, messages, args.interval).awaitTermination()
+    if args.job in CLICK_STREAMS:
+        memory = clickstream.Memory(timedelta(minutes=args.drift_minutes), args.state_partitions)
+        query = CLICK_STREAMS[args.job](lake, messages, args.interval, memory)
+    else:
+        query = clickstream.ingest_clickstream(lake, messages, args.interval)
+    query.awaitTermination()
 
 
 def _stream(lake: Lake, args: Namespace) -> None:
@@ -259,10 +265,17 @@ def _parser() -> ArgumentParser:
     command(_load_vendors, "folder")
     command(_load_catalogue, "lines")
 
-    clicks = _with_stream_arguments(command(_clicks), list(CLICK_STREAMS))
+    clicks = _with_stream_arguments(command(_clicks), ["ingest", *CLICK_STREAMS])
     clicks.add_argument("topic", help="the topic; without --servers, a folder of its messages")
     clicks.add_argument("--servers", help="the Kafka bootstrap servers")
     clicks.add_argument("--options", type=Path, help="a JSON file of further connector options")
+    clicks.add_argument("--state-partitions", type=int, help="about one per core; fixed for life")
+    clicks.add_argument(
+        "--drift-minutes",
+        type=float,
+        default=clickstream.USUAL_MEMORY.drift / timedelta(minutes=1),
+        help="how far the topic's partitions may drift apart while they are read",
+    )
     _with_stream_arguments(command(_stream), list(ENTITY_STREAMS)).add_argument("folder")
 
     command(_compact, "layer", "table")

@@ -76,11 +76,14 @@ LEFT JOIN step_4 USING (session_id)
 GROUP BY 1
 """
 
-CURRENT_PURCHASE_ORDERS = """
+_WINNING_CHANGE = """
+changed_at DESC, export_no DESC, vendor_id DESC, sku DESC, quantity DESC, unit_cost DESC,
+status DESC, is_deleted DESC
+"""
+
+CURRENT_PURCHASE_ORDERS = f"""
 SELECT * EXCLUDE (is_deleted)
-FROM (SELECT DISTINCT ON (po_number, po_line) * FROM erp_purchase_orders
-      ORDER BY changed_at DESC, export_no DESC, vendor_id DESC, sku DESC, quantity DESC,
-               unit_cost DESC, status DESC, is_deleted DESC)
+FROM (FROM erp_purchase_orders {silver.first_per("po_number, po_line", _WINNING_CHANGE)})
 WHERE is_deleted IS NOT TRUE
 """
 

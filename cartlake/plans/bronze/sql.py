@@ -1,6 +1,6 @@
 """What the replayed bronze loads store, in DuckDB's SQL over the raw inputs."""
 
-from cartlake.plans.silver.sql import ITEM_TIES, ORDER_TIES, PAYMENT_TIES, TICKET_TIES
+from cartlake.plans.silver.sql import ITEM_TIES, ORDER_TIES, PAYMENT_TIES, TICKET_TIES, first_per
 
 # Each run of a replay with the time before which it sees rows.
 RUNS = """
@@ -35,8 +35,8 @@ def taken_rows(table: str, lookback_days: int = 0) -> str:
 
 def _stored(table: str, order: str, lookback_days: int = 0) -> str:
     return f"""
-    SELECT DISTINCT ON ({CURSORS[table][0]}) * EXCLUDE (arrived_at, run_no)
-    FROM ({taken_rows(table, lookback_days)}) ORDER BY {order}
+    SELECT * EXCLUDE (arrived_at, run_no)
+    FROM ({taken_rows(table, lookback_days)}) {first_per(CURSORS[table][0], order)}
     """
 
 
@@ -73,9 +73,9 @@ LOAD_HISTORY = " UNION ALL ".join(
 )
 
 UPSERT_TOUCHED_MONTHS = f"""
-SELECT DISTINCT ON (source_row_id) * EXCLUDE (arrived_at),
-       strftime(order_date, '%Y-%m') AS partition_month
-FROM raw_orders ORDER BY updated_at DESC, arrived_at >= '2026-06-01' DESC, {ORDER_TIES}
+SELECT * EXCLUDE (arrived_at), strftime(order_date, '%Y-%m') AS partition_month
+FROM raw_orders
+{first_per("source_row_id", "updated_at DESC, arrived_at >= '2026-06-01' DESC", ORDER_TIES)}
 """
 
 _SEVEN_FIELDS = ",".join(['("(?:[^"]|"")*"|[^",]*)'] * 7)

@@ -4,7 +4,7 @@ DuckDB divides in floating point, so means and rates are worked out in whole num
 """
 
 from cartlake.plans.bronze.sql import taken_rows
-from cartlake.plans.silver.sql import SILVER_CUSTOMERS, SILVER_ORDERS, SILVER_PAYMENTS
+from cartlake.plans.silver.sql import SILVER_CUSTOMERS, SILVER_ORDERS, SILVER_PAYMENTS, first_per
 
 
 def _divided(dividend: str, divisor: str) -> str:
@@ -59,8 +59,8 @@ FROM ({SILVER_CUSTOMERS}) LEFT JOIN ({SALES}) USING (user_id) GROUP BY segment
 """
 
 LATEST_PAYMENT_EVENTS = f"""
-SELECT DISTINCT ON (payment_id) * FROM ({SILVER_PAYMENTS}) WHERE payment_id IS NOT NULL
-ORDER BY event_timestamp DESC, event_id DESC
+FROM ({SILVER_PAYMENTS}) WHERE payment_id IS NOT NULL
+{first_per("payment_id", "event_timestamp DESC, event_id DESC")}
 """
 
 GOLD_PAYMENT_APPROVAL = f"""

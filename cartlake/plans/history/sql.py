@@ -15,22 +15,22 @@ def _validity(key: str) -> str:
 SCD2_CUSTOMERS_HISTORY = f"""
 SELECT * EXCLUDE (source_row_id, updated_at) REPLACE ({silver.CUSTOMER_SPELLINGS}),
        {_validity("user_id")}
-FROM (SELECT DISTINCT ON (user_id, updated_at) * FROM raw_customers
-      WHERE user_id NOTNULL AND updated_at NOTNULL ORDER BY source_row_id DESC)
+FROM (FROM raw_customers WHERE user_id NOTNULL AND updated_at NOTNULL
+      {silver.first_per("user_id, updated_at", "source_row_id DESC")})
 """
 
 SCD2_ORDERS_HISTORY = f"""
 SELECT * EXCLUDE (updated_at, arrived_at) REPLACE ({silver.ORDER_SPELLINGS}),
        {_validity("source_row_id")}
-FROM (SELECT DISTINCT ON (source_row_id, updated_at) * FROM raw_orders
-      WHERE updated_at NOTNULL ORDER BY {silver.ORDER_TIES})
+FROM (FROM raw_orders WHERE updated_at NOTNULL
+      {silver.first_per("source_row_id, updated_at", silver.ORDER_TIES)})
 """
 
 SCD2_SUPPORT_TICKETS_HISTORY = f"""
 SELECT ticket_id, order_id, customer_id, subject, body_text, {silver.STATUS_SPELLING}, created_at,
        {_validity("ticket_id")}
-FROM (SELECT DISTINCT ON (ticket_id, updated_at) * FROM raw_support_tickets
-      WHERE ticket_id NOTNULL AND updated_at NOTNULL ORDER BY {silver.TICKET_TIES})
+FROM (FROM raw_support_tickets WHERE ticket_id NOTNULL AND updated_at NOTNULL
+      {silver.first_per("ticket_id, updated_at", silver.TICKET_TIES)})
 """
 
 CHANGE_FEED_ORDERS = f"""
@@ -62,10 +62,10 @@ candidates AS (
         ON e.source_row_id = h.source_row_id AND e.event_timestamp >= h.valid_from
     WHERE h.order_id = e.order_id
 )
-SELECT DISTINCT ON (e.event_id) e.event_id, e.order_id, e.new_status, e.event_timestamp,
+SELECT e.event_id, e.order_id, e.new_status, e.event_timestamp,
        c.status AS order_status, c.total AS order_total, c.valid_from
 FROM events AS e LEFT JOIN candidates AS c ON e.event_id IS NOT DISTINCT FROM c.event_id
-ORDER BY c.source_row_id DESC
+{silver.first_per("e.event_id", "c.source_row_id DESC")}
 """
 
 ORDER_TIME_IN_STATUS = f"""

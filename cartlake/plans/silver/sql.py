@@ -6,6 +6,14 @@ from cartlake.functions.text import CHANNEL_SPELLINGS, COUNTRY_SPELLINGS
 from cartlake.plans.silver import checks
 
 
+def first_per(keys: str, *order: str) -> str:
+    """A clause that keeps the first row of each key.
+
+    ``DISTINCT ON`` would be shorter, but under a join DuckDB now and then picks another row.
+    """
+    return f"QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {', '.join(order)}) = 1"
+
+
 def _listed(column: str, spellings: Mapping[str, Sequence[str]]) -> str:
     names = {variant: name for name, variants in spellings.items() for variant in variants}
     return f"(MAP {names})[upper(trim({column}, ' '))]"
@@ -24,6 +32,7 @@ coalesce({LISTED_CHANNEL}, lower(trim(channel, ' '))) AS channel, {STATUS_SPELLI
 
 WHOLE_EMAIL = r"'[^@\s\v]+@[^@\s\v]+\.[^@\s\v]+(\r\n|\n|\r)?'"
 
+PRODUCT_TIES = "name DESC, category DESC, price DESC, description DESC, status DESC"
 ORDER_TIES = "order_id DESC, user_id DESC, order_date DESC, channel DESC, status DESC, total DESC"
 ITEM_TIES = "order_id DESC, sku DESC, quantity DESC, unit_price DESC"
 PAYMENT_TIES = """
@@ -33,26 +42,23 @@ TICKET_TIES = """
 order_id DESC, subject DESC, body_text DESC, status DESC, customer_id DESC, created_at DESC
 """
 
-CHOSEN_CUSTOMERS = "SELECT DISTINCT ON (user_id) * FROM raw_customers ORDER BY source_row_id DESC"
+CHOSEN_CUSTOMERS = f"FROM raw_customers {first_per('user_id', 'source_row_id DESC')}"
 
-CHOSEN_PRODUCTS = """
-SELECT DISTINCT ON (sku) * FROM raw_products
-ORDER BY created_at DESC, name DESC, category DESC, price DESC, description DESC, status DESC
-"""
+CHOSEN_PRODUCTS = f"FROM raw_products {first_per('sku', 'created_at DESC', PRODUCT_TIES)}"
 
 CHOSEN_ORDERS = f"""
-SELECT DISTINCT ON (source_row_id) * EXCLUDE (arrived_at) FROM raw_orders
-ORDER BY updated_at DESC, {ORDER_TIES}
+SELECT * EXCLUDE (arrived_at) FROM raw_orders
+{first_per("source_row_id", "updated_at DESC", ORDER_TIES)}
 """
 
 CHOSEN_ORDER_ITEMS = f"""
-SELECT DISTINCT ON (order_item_id) * EXCLUDE (arrived_at) FROM raw_order_items
-ORDER BY created_at DESC, {ITEM_TIES}
+SELECT * EXCLUDE (arrived_at) FROM raw_order_items
+{first_per("order_item_id", "created_at DESC", ITEM_TIES)}
 """
 
 CHOSEN_TICKETS = f"""
-SELECT DISTINCT ON (ticket_id) * EXCLUDE (arrived_at) FROM raw_support_tickets
-ORDER BY updated_at DESC, {TICKET_TIES}
+SELECT * EXCLUDE (arrived_at) FROM raw_support_tickets
+{first_per("ticket_id", "updated_at DESC", TICKET_TIES)}
 """
 
 SILVER_CUSTOMERS = f"""
@@ -83,8 +89,8 @@ WHERE sku IN (SELECT sku FROM ({SILVER_PRODUCTS}))
 """
 
 SILVER_PAYMENTS_CLEAN = f"""
-SELECT DISTINCT ON (event_id) * EXCLUDE (arrived_at) FROM raw_payments
-ORDER BY event_timestamp DESC, {PAYMENT_TIES}
+SELECT * EXCLUDE (arrived_at) FROM raw_payments
+{first_per("event_id", "event_timestamp DESC", PAYMENT_TIES)}
 """
 
 SILVER_PAYMENTS = f"""

@@ -12,7 +12,7 @@ from cartlake.operators.merge import upsert
 from cartlake.storage.lake import GOLD, Lake
 from cartlake.storage.layout import Periods
 from cartlake.storage.scratch import landed
-from cartlake.streaming.clickstream import READ_DRIFT, accepted_events, event_delay, screen_messages
+from cartlake.streaming.clickstream import USUAL_MEMORY, Memory, accepted_events, screen_messages
 from cartlake.streaming.runner import holds_batch, run_stream
 
 HOURLY_TABLE = "clickstream_hourly_activity"
@@ -22,7 +22,7 @@ VISIT_GAP = timedelta(minutes=30)
 
 
 def count_hourly_activity(
-    lake: Lake, messages: DataFrame, interval: str | None = None, drift: timedelta = READ_DRIFT
+    lake: Lake, messages: DataFrame, interval: str | None = None, memory: Memory = USUAL_MEMORY
 ) -> StreamingQuery:
     """Keep a table of events per hour and type current, the running hour included.
 
@@ -35,7 +35,7 @@ def count_hourly_activity(
             upsert(table, counts, ["hour_start", "event_type"], ["event_count"])
 
     hours = (
-        accepted_events(screen_messages(messages, drift))
+        accepted_events(screen_messages(messages, memory))
         .groupBy(F.window("trusted_time", "1 hour"), "event_type")
         .agg(
             F.count("*").alias("event_count"),
@@ -44,14 +44,15 @@ def count_hourly_activity(
         .select(F.col("window.start").alias("hour_start"), "*")
         .drop("window")
     )
-    return run_stream(hours, lake.progress_folder(GOLD, HOURLY_TABLE), apply, interval, "update")
+    progress = lake.progress_folder(GOLD, HOURLY_TABLE)
+    return run_stream(hours, progress, apply, interval, "update", memory.partitions)
 
 
 def track_visits(
     lake: Lake,
     messages: DataFrame,
     interval: str | None = None,
-    drift: timedelta = READ_DRIFT,
+    memory: Memory = USUAL_MEMORY,
     gap: timedelta = VISIT_GAP,
 ) -> StreamingQuery:
     """Keep a table of visits current: a customer's events with no more than ``gap`` between them.
@@ -70,13 +71,14 @@ def track_visits(
                 return
             still_open = table.read([None]) if table.exists else fragments.limit(0)
             visits = _united(fragments.unionByName(still_open.drop("closed_at")), gap)
-            horizon = F.timestamp_micros(F.lit(newest).cast("bigint")) - event_delay(drift)
+            horizon = F.timestamp_micros(F.lit(newest).cast("bigint")) - memory.delay
             timeout = F.col("visit_end") + gap
             rows = visits.withColumn("closed_at", F.when(timeout < horizon, timeout))
             table.replace_periods(rows, [None], {"batch_no": batch_no})
 
-    events = accepted_events(screen_messages(messages, drift)).dropna(subset="user_id")
-    return run_stream(events, lake.progress_folder(GOLD, VISITS_TABLE), apply, interval)
+    events = accepted_events(screen_messages(messages, memory)).dropna(subset="user_id")
+    progress = lake.progress_folder(GOLD, VISITS_TABLE)
+    return run_stream(events, progress, apply, interval, state_partitions=memory.partitions)
 
 
 def _fragments(events: DataFrame, gap: timedelta) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -24,8 +25,26 @@ POSITION = ("kafka_timestamp", "kafka_partition", "kafka_offset")
 MAX_LATENESS = timedelta(minutes=60)
 MAX_CLOCK_LEAD = timedelta(minutes=5)
 
-# How far the partitions of the topic may drift apart while they are read.
-READ_DRIFT = timedelta(minutes=10)
+
+@dataclass(frozen=True)
+class Memory:
+    """How a stream remembers the events that it has seen.
+
+    Attributes:
+        drift: how far the partitions of the topic may drift apart while they are read.
+        partitions: into how many parts the state is divided, fixed when the stream first starts.
+    """
+
+    drift: timedelta = timedelta(minutes=10)
+    partitions: int | None = None
+
+    @property
+    def delay(self) -> timedelta:
+        """How far an accepted event can lie behind the newest one read before it."""
+        return MAX_CLOCK_LEAD + MAX_LATENESS + self.drift
+
+
+USUAL_MEMORY = Memory()
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -38,16 +57,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return fields.withColumn("event_timestamp", iso_instant(F.col("event_timestamp")))
 
 
-def event_delay(drift: timedelta = READ_DRIFT) -> timedelta:
-    """How far an accepted event can lie behind the newest one read before it."""
-    return MAX_CLOCK_LEAD + MAX_LATENESS + drift
-
-
-def screen_messages(messages: DataFrame, drift: timedelta = READ_DRIFT) -> DataFrame:
+def screen_messages(messages: DataFrame, memory: Memory = USUAL_MEMORY) -> DataFrame:
     """The stream without resends. The struct ``rejection`` is null for accepted events.
 
     Only trusted times move the watermark, so an event dated far ahead cannot push others out: a
-    rejected message carries the broker's time instead. State is dropped after ``event_delay``.
+    rejected message carries the broker's time instead. State is dropped after the memory's delay.
     """
     time, received = F.col("event_timestamp"), F.col("kafka_timestamp")
     reason = first_reason(
@@ -66,8 +80,7 @@ def screen_messages(messages: DataFrame, drift: timedelta = READ_DRIFT) -> DataF
         F.when(is_rejected, F.struct(*POSITION)).alias("rejected_at"),
         F.when(is_rejected, F.struct(*POSITION, "message_value", REASON)).alias("rejection"),
     )
-    delay = f"{event_delay(drift).total_seconds()} seconds"
-    watermarked = rows.withWatermark("trusted_time", delay)
+    watermarked = rows.withWatermark("trusted_time", f"{memory.delay.total_seconds()} seconds")
     distinct = watermarked.dropDuplicates([*EVENT_FIELDS, "trusted_time", "rejected_at"])
     return distinct.drop("rejected_at")
 
@@ -90,7 +103,7 @@ def ingest_clickstream(
 
 
 def dedupe_clickstream(
-    lake: Lake, messages: DataFrame, interval: str | None = None, drift: timedelta = READ_DRIFT
+    lake: Lake, messages: DataFrame, interval: str | None = None, memory: Memory = USUAL_MEMORY
 ) -> StreamingQuery:
     """Append each accepted event to silver once, and every other message to quarantine."""
 
@@ -107,4 +120,5 @@ def dedupe_clickstream(
                 append_once(table, stamped(rows, layer, run_time), batch_no)
 
     progress = lake.progress_folder(SILVER, EVENTS_TABLE)
-    return run_stream(screen_messages(messages, drift), progress, apply, interval)
+    distinct = screen_messages(messages, memory)
+    return run_stream(distinct, progress, apply, interval, state_partitions=memory.partitions)

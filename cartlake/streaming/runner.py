@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.storage.table import Table
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_STARTING = Lock()
+
 
 def run_stream(
     rows: DataFrame,
@@ -16,20 +22,21 @@ def run_stream(
     apply: Callable[[DataFrame, int], None],
     interval: str | None = None,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hand each micro-batch and its number to ``apply``, saving progress in ``progress``.
 
     After a stop, Spark offers the unfinished batch again under the same number, so ``apply``
     must be safe to repeat.
+
+    A stream with state commits every partition of it in every batch, and keeps their number for
+    life. It wants about one per core, far fewer than batch jobs shuffle into, so
+    ``state_partitions`` can take the place of the session's shuffle partitions.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
-        rows.writeStream.foreachBatch(apply)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{progress}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = rows.writeStream.foreachBatch(apply).outputMode(output_mode).trigger(**trigger)
+    with _state_partitions(rows.sparkSession, state_partitions):
+        query = writer.start(checkpointLocation=f"{progress}/checkpoint")
     if not interval:
         query.awaitTermination()
     return query
@@ -44,3 +51,15 @@ def append_once(table: Table, rows: DataFrame, batch_no: int, **state: object) -
     """Append a micro-batch unless the table already holds it."""
     if not holds_batch(table, batch_no):
         table.append(rows, {"batch_no": batch_no, **state})
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Change the shuffle partitions just while a query starts and takes its copy of them."""
+    with _STARTING:
+        usual = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, count or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)

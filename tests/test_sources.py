@@ -84,6 +84,17 @@ def test_a_load_follows_a_database_to_the_microsecond(spark, lake, database):
     assert rows(lake.read("bronze", "things").where("id = 0")) == rows(change)
 
 
+def test_a_jvm_zone_that_would_shift_the_cursor_is_refused(spark):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/Santiago"))
+    try:
+        with pytest.raises(RuntimeError, match="UTC"):
+            JdbcSource(spark, "jdbc:derby:memory:any", {})
+    finally:
+        zones.setDefault(usual)
+
+
 def test_credentials_stay_out_of_the_load_history(spark):
     # Made-up credentials.
     url = "jdbc:postgresql://shop:secret@db.example/shop?password=secret"
