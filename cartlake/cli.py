@@ -15,7 +15,7 @@ from cartlake.entities import ENTITIES, ORDERS, PAYMENTS, Entity
 from cartlake.functions.times import utc
 from cartlake.operators.evolution import drop_inactive_column
 from cartlake.plans.bronze import erp
-from cartlake.plans.bronze.catalogue import load_catalogue
+from cartlake.plans.bronze.catalogue import load_catalogue, read_records
 from cartlake.plans.bronze.ingest import load_tables
 from cartlake.plans.bronze.specs import ALL_LOADS, LOAD_GROUPS, LoadSpec, specs_from_json
 from cartlake.plans.gold.incremental import apply_order_batch
@@ -150,8 +150,8 @@ def _load_files(lake: Lake, args: Namespace) -> None:
 
 
 def _load_catalogue(lake: Lake, args: Namespace) -> None:
-    """Load a Parquet table of catalogue CSV lines, setting unreadable lines aside."""
-    load_catalogue(lake, lake.spark.read.parquet(args.lines))
+    """Load a folder of catalogue CSV files, setting unreadable lines aside."""
+    load_catalogue(lake, read_records(lake.spark, args.folder))
 
 
 def _load_vendors(lake: Lake, args: Namespace) -> None:
@@ -263,7 +263,7 @@ def _parser() -> ArgumentParser:
     for staged in (command(_load_files, "folder", "target"), command(_load_purchases, "folder")):
         staged.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     command(_load_vendors, "folder")
-    command(_load_catalogue, "lines")
+    command(_load_catalogue, "folder")
 
     clicks = _with_stream_arguments(command(_clicks), ["ingest", *CLICK_STREAMS])
     clicks.add_argument("topic", help="the topic; without --servers, a folder of its messages")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.entities import PRODUCTS, Entity
@@ -20,13 +20,23 @@ UNREADABLE_LINES_TABLE = "catalogue_lines"
 UNREADABLE_LINE = "línea ilegible"
 
 
-def parse_lines(lines: DataFrame, entity: Entity = PRODUCTS) -> DataFrame:
-    """Type the CSV ``lines`` (``file_name``, ``line_no``, ``line_text``) as rows of the entity.
+def read_records(spark: SparkSession, folder: str, entity: Entity = PRODUCTS) -> DataFrame:
+    """``file_name`` and ``line_text`` of the lines in CSV files, except headers and empty ones."""
+    lines = spark.read.text(folder).selectExpr("_metadata.file_name", "value AS line_text")
+    return lines.where(~F.col("line_text").isin("", ",".join(entity.columns)))
 
-    Headers and empty lines are skipped. A line with a wrong number of fields, a stray quote or a
-    value that does not fit its column gives nulls, and its whole text in ``rejected_line``.
+
+def records_among(lines: DataFrame) -> DataFrame:
+    """Like :func:`read_records`, for a table of lines that are numbered by ``line_no``."""
+    return lines.where("line_no != 1 AND line_text != ''").select("file_name", "line_text")
+
+
+def parse_records(records: DataFrame, entity: Entity = PRODUCTS) -> DataFrame:
+    """Type each ``line_text`` as a row of the entity.
+
+    A line with a wrong number of fields, a stray quote or a value that does not fit its column
+    gives nulls, and its whole text in ``rejected_line``.
     """
-    records = lines.where("line_no != 1 AND line_text != ''")
     split = records.withColumn("_fields", csv_fields(F.col("line_text"), len(entity.types)))
     texts = split.withColumns(
         {f"_{name}": unquoted(F.get("_fields", place)) for place, name in enumerate(entity.types)}
@@ -43,9 +53,9 @@ def parse_lines(lines: DataFrame, entity: Entity = PRODUCTS) -> DataFrame:
     )
 
 
-def load_catalogue(lake: Lake, lines: DataFrame, run_time: datetime | None = None) -> None:
+def load_catalogue(lake: Lake, records: DataFrame, run_time: datetime | None = None) -> None:
     """Replace the bronze catalogue by the readable lines, and its quarantine by the others."""
-    with landed(parse_lines(lines)) as parsed:
+    with landed(parse_records(records)) as parsed:
         unreadable = parsed.where("rejected_line IS NOT NULL").select(
             "file_name", "rejected_line", F.lit(UNREADABLE_LINE).alias(REASON)
         )

@@ -110,8 +110,8 @@ def upsert_touched_months(
 
 def csv_scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered catalogue lines; return the typed rows and the unreadable lines."""
-    lake = Lake.scratch(spark)
-    catalogue.load_catalogue(lake, Archive(spark, data_dir).delivery("product_csv_lines"))
+    lake, lines = Lake.scratch(spark), Archive(spark, data_dir).delivery("product_csv_lines")
+    catalogue.load_catalogue(lake, catalogue.records_among(lines))
     unreadable = lake.read(QUARANTINE, catalogue.UNREADABLE_LINES_TABLE)
     return lake.read(BRONZE, catalogue.CATALOGUE_TABLE).unionByName(
         unreadable.select("file_name", "rejected_line"), allowMissingColumns=True

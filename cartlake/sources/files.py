@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ CSV_FORMAT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -42,21 +43,21 @@ class CsvSource:
     """A folder with one ``<table>.csv`` file or subfolder per table, and their declared schemas.
 
     A header that differs from the schema, or a record that does not fit it, fails the read.
-    Files whose text may hold line breaks are read in parallel file by file; turn ``multiline``
-    off where it cannot, and Spark also splits each file.
+    Text may hold line breaks, so files are read in parallel one by one. ``options`` override
+    this and ``CSV_FORMAT``: with ``multiLine`` off, Spark also splits each file.
     """
 
     spark: SparkSession
     location: str
     schemas: Mapping[str, str]
-    multiline: bool = True
+    options: Mapping[str, str] = field(default_factory=dict)
     is_rereadable: ClassVar[bool] = False
 
     def name_of(self, table: str) -> str:
         return f"{table}.csv"
 
     def read(self, table: str, after: Cursor | None = None) -> DataFrame:
-        reader = self.spark.read.schema(self.schemas[table]).options(
-            **CSV_FORMAT, multiLine=self.multiline, mode="FAILFAST", enforceSchema=False
-        )
+        strict = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
+        options = {**CSV_FORMAT, **strict, **self.options}
+        reader = self.spark.read.schema(self.schemas[table]).options(**options)
         return rows_after(reader.csv(f"{self.location}/{self.name_of(table)}"), after)

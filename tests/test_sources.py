@@ -1,10 +1,13 @@
 """Exact round trips through each kind of source."""
 
+from decimal import Decimal
 from uuid import uuid4
 
 import pytest
 from pyspark.sql.types import StructType
 
+from cartlake.entities import PRODUCTS
+from cartlake.plans.bronze import catalogue
 from cartlake.plans.bronze.ingest import load_table
 from cartlake.plans.bronze.specs import LoadSpec
 from cartlake.sources.base import Cursor
@@ -37,7 +40,8 @@ def csv_source(spark, folder, text=None):
 
 
 def test_csv_loses_no_row_or_character(spark, tmp_path):
-    original = frame(spark, SCHEMA, [*RECORDS, (99, "x" * 2_000_000, None, None)])
+    extremes = [(98, '\0"\0', None, None), (99, "x" * 2_000_000, None, None)]
+    original = frame(spark, SCHEMA, RECORDS + extremes)
     original.write.options(**CSV_FORMAT).csv(f"{tmp_path}/things.csv")
     assert rows(csv_source(spark, tmp_path).read("things")) == rows(original)
 
@@ -95,6 +99,18 @@ def test_a_jvm_zone_that_would_shift_the_cursor_is_refused(spark):
         zones.setDefault(usual)
 
 
+def test_catalogue_files_are_divided_into_typed_rows_and_unreadable_lines(spark, lake, tmp_path):
+    header, folder = ",".join(PRODUCTS.columns), tmp_path / "catalogue"
+    folder.mkdir()
+    # A made-up delivery with one deliberately broken line.
+    (folder / "a.csv").write_bytes(f'{header}\r\nmug,,,1.005,"12"", red",,\r\n\r\ncut,"o'.encode())
+    catalogue.load_catalogue(lake, catalogue.read_records(spark, str(folder)))
+    readable = lake.read("bronze", catalogue.CATALOGUE_TABLE)
+    assert rows(readable, "sku", "price", "description") == [("mug", Decimal("1.01"), '12", red')]
+    held = lake.read("quarantine", catalogue.UNREADABLE_LINES_TABLE)
+    assert rows(held, "file_name", "rejected_line") == [("a.csv", 'cut,"o')]
+
+
 def test_credentials_stay_out_of_the_load_history(spark):
     # Made-up credentials.
     url = "jdbc:postgresql://shop:secret@db.example/shop?password=secret"
