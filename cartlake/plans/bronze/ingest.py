@@ -108,7 +108,7 @@ def _load_changes(table: Table, source: Source, spec: LoadSpec, run: Run) -> Non
     rows = source.read(spec.source, _start(spec, saved))
     highest = F.greatest(F.max(spec.cursor), F.lit(saved).cast(rows.schema[spec.cursor].dataType))
     # A live source is read exactly once, so that the cursor describes the very rows stored.
-    with nullcontext(rows) if source.is_rereadable else landed(rows) as batch:
+    with nullcontext(rows) if source.is_rereadable else landed(table.spark, rows) as batch:
         taken, reached = batch.agg(F.count("*"), highest.cast("string")).first()
         state = run.as_state(rows_taken=taken, cursor_before=saved, cursor_after=reached)
         store = upsert if spec.mode == "upsert" else append_unseen

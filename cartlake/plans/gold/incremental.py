@@ -39,7 +39,8 @@ def apply_order_batch(
     orders = lake.table(SILVER, COUNTED_ORDERS_TABLE, Periods("order_date"))
     # The country is stored with the order, so it is taken back from the group it was added to.
     buyers = customers.select("user_id", F.struct("country").alias("buyer"))
-    with landed(lookup(typed(batch, ORDERS.entity.types), buyers, "user_id", "left")) as versions:
+    located = lookup(typed(batch, ORDERS.entity.types), buyers, "user_id", "left")
+    with landed(lake.spark, located) as versions:
         upsert(orders, versions, [ORDERS.key], [ORDERS.newest], batch_wins_ties=False)
 
     revenue = lake.table(GOLD, RUNNING_REVENUE_TABLE)

@@ -30,7 +30,7 @@ def count_hourly_activity(
     """
 
     def apply(changed: DataFrame, _batch_no: int) -> None:
-        with landed(changed) as counts:
+        with landed(lake.spark, changed) as counts:
             table = lake.table(GOLD, HOURLY_TABLE, Periods("hour_start"))
             upsert(table, counts, ["hour_start", "event_type"], ["event_count"])
 
@@ -64,7 +64,7 @@ def track_visits(
     """
 
     def apply(events: DataFrame, batch_no: int) -> None:
-        with landed(_fragments(events, gap)) as fragments:
+        with landed(lake.spark, _fragments(events, gap)) as fragments:
             table = lake.table(GOLD, VISITS_TABLE, Periods("closed_at"))
             newest = fragments.select(F.unix_micros(F.max("visit_end"))).first()[0]
             if holds_batch(table, batch_no) or (table.exists and newest is None):

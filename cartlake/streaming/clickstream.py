@@ -31,7 +31,8 @@ class Memory:
     """How a stream remembers the events that it has seen.
 
     Attributes:
-        drift: how far the partitions of the topic may drift apart while they are read.
+        drift: how far the partitions of the topic may drift apart while they are read. A message
+            read later than that may fall behind the watermark, and is then only in bronze.
         partitions: into how many parts the state is divided, fixed when the stream first starts.
     """
 
@@ -109,7 +110,7 @@ def dedupe_clickstream(
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         run_time = now()
-        with landed(batch) as screened:
+        with landed(lake.spark, batch) as screened:
             rejected = screened.where("rejection IS NOT NULL")
             outputs = {
                 SILVER: accepted_events(screened).select(*EVENT_FIELDS),

@@ -53,7 +53,7 @@ def track_unpaid_orders(
     """
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        with landed(batch) as news:
+        with landed(lake.spark, batch) as news:
             approvals = lake.table(GOLD, APPROVALS_TABLE)
             append_once(approvals, news.select("order_id", "approved_at").dropna(), batch_no)
             mentioned = BatchKeys(news, ["order_id"])

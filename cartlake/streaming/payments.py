@@ -51,7 +51,7 @@ def route_payments(lake: Lake, events: DataFrame, interval: str | None = None) -
             new = arrived.not_yet_in(new, table)
         orders = BatchKeys(batch, ["order_id"]).within(lake.read(SILVER, "orders"))
         run_time = now()
-        with landed(parent_count(new, orders, "order_id", "_orders")) as checked:
+        with landed(lake.spark, parent_count(new, orders, "order_id", "_orders")) as checked:
             known = F.col("_orders") > 0
             silver.append(stamped(checked.where(known).drop("_orders"), SILVER, run_time))
             orphaned = rejected(checked, {UNKNOWN_ORDER: ~known}).drop("_orders")

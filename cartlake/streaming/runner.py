@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.storage.table import Table
 
+log = logging.getLogger(__name__)
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _STARTING = Lock()
@@ -39,9 +42,17 @@ def run_stream(
         query = writer.start(checkpointLocation=f"{progress}/checkpoint")
     if not interval:
         query.awaitTermination()
+        if dropped := rows_behind_watermark(query):
+            log.error("%d rows of %s were read too far out of order to count", dropped, progress)
     return query
 
 
+def rows_behind_watermark(query: StreamingQuery) -> int:
+    """How many rows the recent batches could not count any more. Alert on anything but zero."""
+    operators = [operator for batch in query.recentProgress for operator in batch.stateOperators]
+    return sum(operator.numRowsDroppedByWatermark for operator in operators)
+
+
 def holds_batch(table: Table, batch_no: int) -> bool:
     """Whether the table has published this micro-batch, so that a retry must skip it."""
     return batch_no <= table.state.get("batch_no", -1)

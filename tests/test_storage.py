@@ -104,8 +104,8 @@ def test_clustered_files_cover_separate_ranges_and_share_out_a_hot_key(spark, la
 
 
 def test_landed_rows_lie_in_the_shared_folder_until_their_block_ends(spark):
-    with landed(spark.range(2)) as other:
-        with landed(spark.range(3)) as batch:
+    with landed(spark, spark.range(2)) as other:
+        with landed(spark, spark.range(3)) as batch:
             folder = Path(urlparse(batch.inputFiles()[0]).path).parent
             assert folder.parent == Path(urlparse(shared_folder(spark)).path)
             assert batch.count() == 3

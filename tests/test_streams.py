@@ -102,6 +102,17 @@ def test_dedupe_keeps_the_latest_acceptable_event_and_survives_a_stop(lake, topi
     assert state_rows(query) == 1
 
 
+@pytest.mark.parametrize(("drift_hours", "lost"), [(0, 1), (10, 0)])
+def test_reading_out_of_order_needs_a_drift_or_is_reported(lake, topic, caplog, drift_hours, lost):
+    memory = clickstream.Memory(timedelta(hours=drift_hours), partitions=2)
+    for message in (click("ahead", 600), click("behind", 0)):
+        query = clickstream.dedupe_clickstream(lake, topic.after(message), memory=memory)
+    assert lake.read("silver", "clickstream_events").count() == 2 - lost
+    assert caplog.text.count("1 rows of") == lost
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert lake.spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_hourly_counts_follow_late_events_and_forget_finished_hours(lake, topic):
     activity.count_hourly_activity(lake, topic.after(click("a", 10), click("b", 70, user_id="u")))
     later = [click("a", 10, 70), click("c", 59, 75, user_id="u"), click("tomorrow", 1440)]
