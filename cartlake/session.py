@@ -30,6 +30,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One refresh generates more classes than the default cache of a hundred holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

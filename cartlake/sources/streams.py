@@ -32,7 +32,8 @@ def kafka_topic(
 ) -> DataFrame:
     """Subscribe to a topic: from its latest offsets at first, later from the saved progress.
 
-    ``options`` go to Spark's Kafka connector, which must be on the class path.
+    The rows have ``MESSAGE_SCHEMA``. ``options`` go to Spark's Kafka connector, which must be on
+    the class path.
     """
     subscription = {
         "kafka.bootstrap.servers": servers,
@@ -40,12 +41,7 @@ def kafka_topic(
         "startingOffsets": "latest",
         **(options or {}),
     }
-    return as_messages(spark.readStream.format("kafka").options(**subscription).load())
-
-
-def as_messages(records: DataFrame) -> DataFrame:
-    """The Kafka connector's records in the columns of ``MESSAGE_SCHEMA``."""
-    return records.selectExpr(
+    return spark.readStream.load(format="kafka", **subscription).selectExpr(
         "offset AS kafka_offset",
         "bigint(partition) AS kafka_partition",
         "timestamp AS kafka_timestamp",

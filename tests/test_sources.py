@@ -1,6 +1,7 @@
 """Exact round trips through each kind of source."""
 
 from decimal import Decimal
+from unittest.mock import Mock
 from uuid import uuid4
 
 import pytest
@@ -13,7 +14,7 @@ from cartlake.plans.bronze.specs import LoadSpec
 from cartlake.sources.base import Cursor
 from cartlake.sources.files import CSV_FORMAT, CsvSource
 from cartlake.sources.jdbc import JdbcSource
-from cartlake.sources.streams import MESSAGE_SCHEMA, as_messages
+from cartlake.sources.streams import MESSAGE_SCHEMA, kafka_topic
 from tests.support import at, frame, plan_of, rows, values
 
 SCHEMA = "id bigint, note string, amount decimal(10,2), at timestamp"
@@ -120,8 +121,16 @@ def test_credentials_stay_out_of_the_load_history(spark):
     assert "secret" not in repr(source)
 
 
-def test_kafka_records_become_messages(spark):
+def test_a_topic_is_followed_from_its_latest_offsets(spark):
     connector = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    messages = as_messages(frame(spark, connector, [(b"user", b"{}", 2, 9, "2026-01-01")]))
+    records = frame(spark, connector, [(b"user", b"{}", 2, 9, "2026-01-01")])
+    session = Mock(**{"readStream.load.return_value": records})
+    messages = kafka_topic(session, "broker.example:9092", "clicks")
+    assert session.readStream.load.call_args.kwargs == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "broker.example:9092",
+        "subscribe": "clicks",
+        "startingOffsets": "latest",
+    }
     assert messages.schema == StructType.fromDDL(MESSAGE_SCHEMA)
     assert rows(messages) == [(9, 2, at("2026-01-01"), "user", b"{}")]
