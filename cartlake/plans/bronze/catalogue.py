@@ -55,7 +55,7 @@ def parse_records(records: DataFrame, entity: Entity = PRODUCTS) -> DataFrame:
 
 def load_catalogue(lake: Lake, records: DataFrame, run_time: datetime | None = None) -> None:
     """Replace the bronze catalogue by the readable lines, and its quarantine by the others."""
-    with landed(parse_records(records)) as parsed:
+    with landed(lake.spark, parse_records(records)) as parsed:
         unreadable = parsed.where("rejected_line IS NOT NULL").select(
             "file_name", "rejected_line", F.lit(UNREADABLE_LINE).alias(REASON)
         )
