@@ -77,15 +77,17 @@ def load_table(
 ) -> Run:
     """Load one table; see :func:`load_tables`."""
     table = lake.table(BRONZE, spec.destination, spec.periods)
-    last_run_no = table.state.get("run", {}).get("run_no", 0)
-    if run_no is None or run_no > last_run_no:
-        if full_refresh:
-            table.start_over(spec.periods)
-        number = run_no or last_run_no + 1
-        run = Run(spec.destination, number, source.name_of(spec.source), source.location)
-        load = _load_snapshot if spec.mode == "snapshot" else _load_changes
-        load(table, source, spec, run)
-    return Run(**table.state["run"])
+    last = _last_run(table)
+    if run_no is None:
+        run_no = last.run_no + 1 if last else 1
+    elif last and run_no <= last.run_no:
+        return last
+    if full_refresh:
+        table.start_over(spec.periods)
+    run = Run(spec.destination, run_no, source.name_of(spec.source), source.location)
+    load = _load_snapshot if spec.mode == "snapshot" else _load_changes
+    load(table, source, spec, run)
+    return _last_run(table)
 
 
 def read_load_history(lake: Lake) -> DataFrame:
@@ -96,6 +98,10 @@ def read_load_history(lake: Lake) -> DataFrame:
     return first_per_key(runs, ["target_table", "run_no"], [F.asc("loaded_at")])
 
 
+def _last_run(table: Table) -> Run | None:
+    return Run(**table.state["run"]) if "run" in table.state else None
+
+
 def _load_snapshot(table: Table, source: Source, spec: LoadSpec, run: Run) -> None:
     rows, marks = evolve(table, source.read(spec.source))
     taken = Observation()
@@ -104,7 +110,7 @@ def _load_snapshot(table: Table, source: Source, spec: LoadSpec, run: Run) -> No
 
 
 def _load_changes(table: Table, source: Source, spec: LoadSpec, run: Run) -> None:
-    saved = table.state.get("run", {}).get("cursor_after")
+    saved = last.cursor_after if (last := _last_run(table)) else None
     rows = source.read(spec.source, _start(spec, saved))
     highest = F.greatest(F.max(spec.cursor), F.lit(saved).cast(rows.schema[spec.cursor].dataType))
     # A live source is read exactly once, so that the cursor describes the very rows stored.

@@ -19,6 +19,9 @@ MESSAGE_SCHEMA = (
     "message_key string, message_value binary"
 )
 
+# By default Spark ignores a file that is dated over a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 # How each kind of staged file is read. A record that does not fit stops the load.
 FILE_FORMATS = {
     "parquet": {},
@@ -55,7 +58,7 @@ def parquet_folder(
 ) -> DataFrame:
     """The rows of Parquet files with a declared schema, in the order in which the files landed."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(folder)
+    return spark.readStream.schema(schema).options(**ANY_FILE_AGE, **limit).parquet(folder)
 
 
 def staged_files(
@@ -78,5 +81,5 @@ def staged_files(
         remembered.create_text(inferred.json())
     schema = StructType.fromJson(json.loads(remembered.read_text()))
     # Without enforceSchema, CSV columns are checked against each file's header.
-    rows = spark.readStream.load(folder, file_format, schema, enforceSchema="false", **options)
-    return with_utc_times(rows)
+    reader = spark.readStream.options(**ANY_FILE_AGE, **options, enforceSchema="false")
+    return with_utc_times(reader.load(folder, file_format, schema))

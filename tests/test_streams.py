@@ -1,6 +1,7 @@
 """Streaming jobs, fed wave by wave and restarted in between. All messages are made up."""
 
 import json
+import os
 from datetime import date, timedelta
 from itertools import count
 
@@ -223,6 +224,17 @@ def test_files_are_loaded_once_with_the_first_schema(lake, tmp_path, file_format
     assert rows(lake.read("bronze", "exports")) == [("007", 2, 2), ('a,\n"b"', 1, 1)]
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_loaded(lake, tmp_path):
+    staging = tmp_path / "staging"
+    staging.mkdir()
+    for year in (2026, 2001):
+        file = staging / f"{year}.json"
+        file.write_text(json.dumps({"year": year}))
+        os.utime(file, (0, at(f"{year}-01-01").timestamp()))
+        ingest_files(lake, str(staging), "json", "exports")
+    assert values(lake.read("bronze", "exports"), "year") == [2001, 2026]
+
+
 def test_only_a_newer_change_revives_a_deleted_purchase_line(spark, lake, tmp_path):
     schema = "po_number int, po_line int, is_deleted boolean, changed_at timestamp, export_no int"
     staging = Feed(spark, tmp_path / "staging", schema)
