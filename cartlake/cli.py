@@ -134,7 +134,7 @@ def _sql(lake: Lake, args: Namespace) -> None:
 
 
 def _train(lake: Lake, args: Namespace) -> None:
-    """Train an order model on what was known before a cutoff, and judge it on later orders."""
+    """Train an order model on what was known before a cutoff, and test it on later orders."""
     ORDER_MODELS[args.model](lake, StoredTables(lake), args.cutoff)
 
 

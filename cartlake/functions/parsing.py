@@ -70,5 +70,5 @@ def with_json_fields(df: DataFrame, payload: str, names: Sequence[str]) -> DataF
     # Filters cannot be pushed through a generator, where each would parse the payload again.
     parsed = df.withColumn("_json", F.explode(F.array(F.from_json(envelope, schema, STRICT_JSON))))
     whole = "_json.closed AND _json.unreadable IS NULL AND size(_json.objects) = 1"
-    judged = parsed.withColumn("_json", F.expr(f"if({whole}, get(_json.objects, 0), NULL)"))
-    return judged.select("_json.*", *df.columns)
+    checked = parsed.withColumn("_json", F.expr(f"if({whole}, get(_json.objects, 0), NULL)"))
+    return checked.select("_json.*", *df.columns)

@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpointed(edges.select("a", "b"))
     for seed in count():
         merges.append(_choose_leaders(edges, seed))
-        edges = checkpointed(_contract(edges, merges[-1]))
+        edges = checkpointed(_between_leaders(edges, merges[-1]))
         if edges.isEmpty():
             break
     labels = merges.pop()
@@ -43,7 +43,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("lighter")["id"].alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in "ab":
         moved = lookup(edges.withColumnRenamed(end, "node"), leaders, "node")
         edges = moved.drop("node").withColumnRenamed("leader", end)

@@ -51,7 +51,7 @@ def passes(rules: Sequence[Rule]) -> Column:
 
 
 def count_rules(df: DataFrame, rules: Sequence[Rule]) -> list[RuleCount]:
-    """Judge every rule on every row, independently and in one pass."""
+    """Check every rule on every row, independently and in one pass."""
     return _counts(rules, df.agg(*_tallies(rules)).first().asDict())
 
 

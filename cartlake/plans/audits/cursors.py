@@ -1,4 +1,4 @@
-"""What loads by strict cursor never take, judged from an archive that knows when rows arrived."""
+"""What loads by strict cursor never take, as told by an archive that knows when rows arrived."""
 
 from __future__ import annotations
 

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.plans.audits import amounts, cursors, payment_log, profile, releases, row_flow
+from cartlake.plans.audits.snapshot_lag import sales_held_back
 from cartlake.plans.silver.tables import DerivedTables
 from cartlake.sources.archive import HALF_YEARLY_RUNS, Archive
 from cartlake.storage.lake import Lake, unstamped
@@ -72,6 +73,11 @@ def cursor_lookback_gains(
     return cursors.lookback_gains(Archive(spark, data_dir), run_times, lookback_days)
 
 
+def snapshot_lag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales that wait in quarantine for the next daily snapshot of their new customer."""
+    return sales_held_back(DerivedTables.of_archive(spark, data_dir))
+
+
 def order_items_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each published order's total against the sum of its published lines."""
     return amounts.reconcile_lines(DerivedTables.of_archive(spark, data_dir))

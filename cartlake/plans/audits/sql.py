@@ -1,7 +1,7 @@
 """The audits in DuckDB's SQL, over the raw inputs."""
 
 from cartlake.plans.bronze.sql import CURSORS, taken_rows
-from cartlake.plans.gold.sql import LATEST_PAYMENT_EVENTS, quotient
+from cartlake.plans.gold.sql import LATEST_PAYMENT_EVENTS, SALES, quotient
 from cartlake.plans.silver import sql as silver
 
 
@@ -180,6 +180,16 @@ CURSOR_LOOKBACK_GAINS = " UNION ALL ".join(
     for days in (1, 7, 30, 90)
 )
 
+SNAPSHOT_LAG_AUDIT = f"""
+SELECT date_trunc('month', order_date)::TIMESTAMP AS period_month, count(*) AS order_count,
+       count(*) FILTER (is_held) AS held_orders,
+       {quotient("100 * held_orders", "order_count", 27)} AS held_pct,
+       coalesce(sum(total) FILTER (is_held), 0)::DECIMAL(20, 2) AS held_revenue
+FROM (SELECT order_date, total, order_date::DATE <= signup_date::DATE AS is_held
+      FROM ({SALES}) JOIN ({silver.SILVER_CUSTOMERS}) USING (user_id))
+GROUP BY 1
+"""
+
 ORDER_ITEMS_RECONCILIATION = f"""
 SELECT order_id, total, coalesce(lines, 0) AS line_count,
        coalesce(summed, 0)::DECIMAL(31, 2) AS lines_total,

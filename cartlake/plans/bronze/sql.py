@@ -88,7 +88,7 @@ WITH split AS (
     SELECT *, [nullif(if(field[1] = '"', replace(field[2:-2], '""', '"'), field), '')
                FOR field IN [{_FIELD_TEXTS}]] AS f
     FROM product_csv_lines WHERE line_no != 1 AND line_text != ''
-), judged AS (
+), typed AS (
     SELECT *, try_cast(f[4] AS DECIMAL(10, 2)) AS amount,
            try_strptime(f[7], '%Y-%m-%d %H:%M:%S') AS listed_at,
            regexp_full_match(line_text, '{_SEVEN_FIELDS}')
@@ -99,7 +99,7 @@ WITH split AS (
 )
 SELECT file_name, f[1] AS sku, f[2] AS name, f[3] AS category, amount AS price,
        f[5] AS description, f[6] AS status, listed_at AS created_at
-FROM judged WHERE is_readable
+FROM typed WHERE is_readable
 UNION ALL BY NAME
-SELECT file_name, line_text AS rejected_line FROM judged WHERE NOT is_readable
+SELECT file_name, line_text AS rejected_line FROM typed WHERE NOT is_readable
 """

@@ -55,6 +55,11 @@ def order_time_in_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.time_in_status(DerivedTables.of_archive(spark, data_dir))
 
 
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often orders move from one status straight to another, and after how long."""
+    return reports.status_transitions(DerivedTables.of_archive(spark, data_dir))
+
+
 def customer_segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly flows of customers between segments."""
     return reports.segment_transitions(DerivedTables.of_archive(spark, data_dir))

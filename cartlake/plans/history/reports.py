@@ -21,17 +21,26 @@ def time_in_status(tables: Tables) -> DataFrame:
 
     A spell is a run of versions with one status. An order's last spell is open and has no length.
     """
-    history, hot = tables.history("orders")
-    spells = _spell_starts(history, "source_row_id", "status", hot)
-    next_start = {"ended_at": F.col("valid_from")}
-    timed = look_back(spells, "source_row_id", [F.desc("valid_from")], last=next_start, hot=hot)
-    seconds = elapsed_seconds("valid_from", "ended_at")
-    return timed.groupBy("status").agg(
-        F.count("ended_at").alias("closed_spells"),
-        F.count_if(F.isnull("ended_at")).alias("open_spells"),
-        F.sum(seconds).alias("total_seconds"),
-        F.max(seconds).alias("max_seconds"),
-        (F.try_divide(F.sum(seconds), F.count(seconds)) / SECONDS_PER_HOUR).alias("avg_hours"),
+    spells = _status_spells(tables)
+    return spells.groupBy("status").agg(
+        F.count("seconds").alias("closed_spells"),
+        F.count_if(F.isnull("seconds")).alias("open_spells"),
+        F.sum("seconds").alias("total_seconds"),
+        F.max("seconds").alias("max_seconds"),
+        (F.avg("seconds") / SECONDS_PER_HOUR).alias("avg_hours"),
+    )
+
+
+def status_transitions(tables: Tables) -> DataFrame:
+    """How often orders move from one status straight to another, and after how long.
+
+    It shows where orders wait, which steps the loads never observe, and moves that go backwards.
+    """
+    moves = _status_spells(tables).dropna(subset="seconds")
+    return moves.groupBy(
+        F.col("status").alias("from_status"), F.col("next.status").alias("to_status")
+    ).agg(
+        F.count("*").alias("move_count"), (F.avg("seconds") / SECONDS_PER_HOUR).alias("avg_hours")
     )
 
 
@@ -68,6 +77,15 @@ def ticket_service_levels(tables: Tables) -> DataFrame:
     )
 
 
+def _status_spells(tables: Tables) -> DataFrame:
+    """Each spell of each order, with the ``next`` one and the ``seconds`` until it starts."""
+    history, hot = tables.history("orders")
+    starts = _spell_starts(history, "source_row_id", "status", hot)
+    following = {"next": F.struct("status", "valid_from")}
+    spells = look_back(starts, "source_row_id", [F.desc("valid_from")], last=following, hot=hot)
+    return spells.withColumn("seconds", elapsed_seconds("valid_from", "next.valid_from"))
+
+
 def _spell_starts(history: DataFrame, key: str, column: str, hot: Collection[Any]) -> DataFrame:
     """The versions in which ``column`` takes a new value.
 

@@ -68,21 +68,28 @@ FROM events AS e LEFT JOIN candidates AS c ON e.event_id IS NOT DISTINCT FROM c.
 {silver.first_per("e.event_id", "c.source_row_id DESC")}
 """
 
-ORDER_TIME_IN_STATUS = f"""
+STATUS_SPELLS = f"""
 WITH starts AS (
     SELECT source_row_id, status, valid_from FROM ({SCD2_ORDERS_HISTORY})
     WINDOW w AS (PARTITION BY source_row_id ORDER BY valid_from)
     QUALIFY row_number() OVER w = 1 OR status IS DISTINCT FROM lag(status) OVER w
-), spells AS (
-    SELECT status,
-           lead(valid_from) OVER (PARTITION BY source_row_id ORDER BY valid_from) AS ended_at,
-           {seconds_between("valid_from", "ended_at")} AS lasted
-    FROM starts
 )
+SELECT status, lead(status) OVER v AS next_status, lead(valid_from) OVER v AS ended_at,
+       {seconds_between("valid_from", "ended_at")} AS lasted
+FROM starts WINDOW v AS (PARTITION BY source_row_id ORDER BY valid_from)
+"""
+
+ORDER_TIME_IN_STATUS = f"""
 SELECT status, count(lasted) AS closed_spells, count(*) - count(lasted) AS open_spells,
        sum(lasted)::BIGINT AS total_seconds, max(lasted) AS max_seconds,
        avg(lasted) / 3600 AS avg_hours
-FROM spells GROUP BY status
+FROM ({STATUS_SPELLS}) GROUP BY status
+"""
+
+ORDER_STATUS_TRANSITIONS = f"""
+SELECT status AS from_status, next_status AS to_status, count(*) AS move_count,
+       avg(lasted) / 3600 AS avg_hours
+FROM ({STATUS_SPELLS}) WHERE ended_at NOTNULL GROUP BY 1, 2
 """
 
 CUSTOMER_SEGMENT_TRANSITIONS = f"""

@@ -23,7 +23,7 @@ def split_orders(tables: Tables, condition: str, cutoff: datetime) -> tuple[Data
     """The published orders that meet ``condition``, with their customer's state at the time.
 
     Returns those whose outcome was known before ``cutoff``, to train on, and those placed from
-    then on, to judge on.
+    then on, to evaluate on.
     """
     clean = ORDERS.clean(tables.bronze("orders")).where(condition)
     orders = with_parent(clean, tables.silver("customers"), "user_id")

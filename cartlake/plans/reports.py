@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from cartlake.plans.analytics import customers, funnel, purchasing, sales
-from cartlake.plans.audits import amounts, payment_log, profile, row_flow
+from cartlake.plans.audits import amounts, payment_log, profile, row_flow, snapshot_lag
 from cartlake.plans.bronze import erp
 from cartlake.plans.bronze.ingest import read_load_history
 from cartlake.plans.gold import dashboard
@@ -50,6 +50,7 @@ LAKE_REPORTS: dict[str, Report] = {
     "orders_with_customer_state": _on_tables(point_in_time.orders_with_customer_state),
     "payments_with_order_state": _on_tables(point_in_time.payments_with_order_state),
     "time_in_status": _on_tables(history.time_in_status),
+    "status_transitions": _on_tables(history.status_transitions),
     "segment_transitions": _on_tables(history.segment_transitions),
     "ticket_service_levels": _on_tables(history.ticket_service_levels),
     "load_history": read_load_history,
@@ -60,6 +61,7 @@ LAKE_REPORTS: dict[str, Report] = {
     "orphan_causes": _on_tables(row_flow.orphan_causes),
     "repeated_order_ids": _on_tables(row_flow.repeated_order_ids),
     "misattributed_tickets": _on_tables(row_flow.misattributed_tickets),
+    "sales_held_back": _on_tables(snapshot_lag.sales_held_back),
     "line_reconciliation": _on_tables(amounts.reconcile_lines),
     "payment_reconciliation": _on_tables(amounts.reconcile_payments),
     "broken_transitions": _on_tables(payment_log.broken_transitions),

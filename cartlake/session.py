@@ -10,8 +10,6 @@ from pyspark.sql import SparkSession
 JOIN_DEFAULTS = {
     # Split a hot join key even when that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Skip both sorts of a join when every measured partition of one side is this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 # Defaults only for a session that the library starts, since they change what other code writes.

@@ -73,9 +73,9 @@ def screen_messages(messages: DataFrame, memory: Memory = USUAL_MEMORY) -> DataF
             "evento con fecha futura": time > received + MAX_CLOCK_LEAD,
         }
     )
-    judged = parse_messages(messages).withColumn(REASON, reason)
+    checked = parse_messages(messages).withColumn(REASON, reason)
     is_rejected = F.col(REASON).isNotNull()
-    rows = judged.select(
+    rows = checked.select(
         *EVENT_FIELDS,
         F.when(is_rejected, received).otherwise(time).alias("trusted_time"),
         F.when(is_rejected, F.struct(*POSITION)).alias("rejected_at"),

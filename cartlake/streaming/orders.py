@@ -48,7 +48,7 @@ def track_unpaid_orders(
     """Keep a table of the orders that got no approval within ``term`` of being placed.
 
     Either side may be late without limit, which a stream-to-stream join could only allow with
-    state that never shrinks. So approvals are stored in a table, and each batch judges again the
+    state that never shrinks. So approvals are stored in a table, and each batch checks again the
     orders that it mentions; a late approval withdraws its entry.
     """
 
@@ -98,6 +98,6 @@ def without_approval(placements: DataFrame, approvals: DataFrame, term: timedelt
         )
     )
     slotted = placements.withColumn("slot", slot_of("order_date"))
-    judged = lookup(slotted, reach, ["order_id", "slot"], "left")
-    unpaid = judged.where("(last_in_slot >= order_date OR first_in_next <= deadline) IS NOT TRUE")
+    matched = lookup(slotted, reach, ["order_id", "slot"], "left")
+    unpaid = matched.where("(last_in_slot >= order_date OR first_in_next <= deadline) IS NOT TRUE")
     return unpaid.select(placements.columns)
