@@ -19,10 +19,11 @@ def lookup(
 ) -> DataFrame:
     """Equi-join ``rows``, in which any key may be hot, to ``other`` on columns of the same name.
 
-    There is no broadcast hint: Spark broadcasts a side only while its size allows. Beyond that,
-    adaptive execution splits a hot key over many tasks, but only if both sides come straight
-    from a shuffle. A side that was just grouped or deduplicated by the key would skip its
-    shuffle, so its key is passed through an identity expression that hides this partitioning.
+    Adaptive execution broadcasts a side while its measured size allows. Beyond that, it splits a
+    hot key over many tasks, but only if both sides come straight from a shuffle. A side that was
+    just grouped or deduplicated by the key would skip its shuffle, so its key is passed through
+    an identity expression that hides this partitioning.
+
     Only an inner join can split ``other`` as well; for the rest, its keys should not repeat.
     """
     keys = [keys] if isinstance(keys, str) else keys

@@ -22,6 +22,10 @@ from cartlake.storage.table import Table
 # Takes stored rows and a batch, and gives the rows that replace those stored ones.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# A batch's keys are broadcast while they measure no more than this, with a row's overhead each.
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+ROW_OVERHEAD_BYTES = 32
+
 
 class BatchKeys:
     """The keys of a batch, for finding its rows in a much larger table."""
@@ -32,7 +36,7 @@ class BatchKeys:
 
     @property
     def is_empty(self) -> bool:
-        return self._span.low is None and not self._span.nulls
+        return self._span.key_bytes is None
 
     def within(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have one of the keys.
@@ -42,31 +46,37 @@ class BatchKeys:
         return self._join(stored.where(self._in_range), "left_semi")
 
     def split(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The stored rows with one of the keys, and the others. Both joins share their shuffles."""
+        """The stored rows with one of the keys, and the others."""
         return self._join(stored, "left_semi"), self._join(stored, "left_anti")
 
     def not_yet_in(self, rows: DataFrame, table: Table) -> DataFrame:
-        """Those of the batch's ``rows`` whose key is not in a table of unique keys.
-
-        Narrowing the table to the batch's keys first spares it a shuffle while the batch is small.
-        """
+        """Those of the batch's ``rows`` whose key is not in a table of unique keys."""
         if not table.exists:
             return rows
-        known = self.within(table.read().select(*self._keys))
+        stored = table.read().select(*self._keys)
+        known = self.within(stored) if self._is_small else stored.where(self._in_range)
         return lookup(rows, known, self._keys, "left_anti", null_matches=True)
 
     def _join(self, stored: DataFrame, how: str) -> DataFrame:
+        """Join to the keys. Only a large batch costs the stored rows a shuffle."""
         distinct = self._batch.select(*self._keys).distinct()
-        return lookup(stored, distinct, self._keys, how, null_matches=True)
+        keys = F.broadcast(distinct) if self._is_small else distinct
+        return lookup(stored, keys, self._keys, how, null_matches=True)
+
+    @property
+    def _is_small(self) -> bool:
+        return (self._span.key_bytes or 0) <= MAX_BROADCAST_BYTES
 
     @cached_property
     def _span(self) -> Row:
-        """The first key's bounds, as the bytes of their text, which no zone or codec can alter."""
+        """The keys' size, and the first one's bounds as bytes, which no zone or codec can alter."""
         lead = f"`{self._keys[0]}`"
+        texts = ", ".join(f"string(`{key}`)" for key in self._keys)
         return self._batch.selectExpr(
             f"binary(string(min({lead}))) AS low",
             f"binary(string(max({lead}))) AS high",
             f"count_if({lead} IS NULL) AS nulls",
+            f"sum(octet_length(concat_ws('', {texts})) + {ROW_OVERHEAD_BYTES}) AS key_bytes",
         ).first()
 
     @cached_property

@@ -6,8 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+ESTIMATED_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+MEASURED_BROADCAST_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 # Defaults for any session that runs a job.
 JOIN_DEFAULTS = {
+    # Estimates come from compressed files, in which millions of similar ids look tiny.
+    ESTIMATED_BROADCAST_LIMIT: "-1",
     # Split a hot join key even when that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -34,9 +39,14 @@ STARTUP_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Prepare an existing session: weeks and months are cut in UTC, and hot joins are split."""
+    """Prepare an existing session, which then cuts weeks and months in UTC.
+
+    Unless it says otherwise, it also splits hot join keys and applies its broadcast limit only to
+    sizes that have been measured.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return _with_defaults(spark, JOIN_DEFAULTS)
+    measured = {MEASURED_BROADCAST_LIMIT: spark.conf.get(ESTIMATED_BROADCAST_LIMIT)}
+    return _with_defaults(spark, {**measured, **JOIN_DEFAULTS})
 
 
 def start_session(

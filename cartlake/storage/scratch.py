@@ -42,9 +42,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def landed(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
     """Write the rows once and read them back for the length of the ``with`` block.
 
-    Every use then sees the same rows even if their source keeps changing, and Spark knows their
-    true size when it chooses a join. They are read by ``spark``, so the batch of a stateful
-    stream, whose own session has adaptive execution turned off, gets it back.
+    Every use then sees the same rows even if their source keeps changing. They are read by
+    ``spark``, so the batch of a stateful stream, whose own session has adaptive execution turned
+    off, gets it back.
     """
     with TemporaryFolder(spark, shared_folder(spark)) as folder:
         df.write.parquet(folder)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.operators.evolution import SchemaChangeError, drop_inactive_column, inactive_columns
-from cartlake.operators.merge import BatchKeys, upsert
+from cartlake.operators.merge import BatchKeys, append_unseen, upsert
 from cartlake.plans.bronze.ingest import load_table, load_tables, read_load_history
 from cartlake.plans.bronze.specs import LoadSpec, specs_from_json
 from cartlake.storage.layout import Periods
@@ -161,11 +161,18 @@ def test_an_upsert_rewrites_only_the_months_that_its_rows_are_in_enter_or_leave(
     assert len(table.folders) == 3
 
 
-def test_the_key_range_of_a_batch_reaches_the_scan_of_the_table(spark, lake):
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(1000, True), (10, False)])
+def test_a_batch_narrows_the_scan_and_is_broadcast_only_while_small(
+    spark, lake, monkeypatch, limit, is_broadcast
+):
+    monkeypatch.setattr("cartlake.operators.merge.MAX_BROADCAST_BYTES", limit)
     lake.table("bronze", "t").replace(spark.range(100))
     found = BatchKeys(spark.range(40, 43), ["id"]).within(lake.read("bronze", "t"))
     assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,42)" in plan_of(found)
+    assert ("Broadcast" in plan_of(found)) == is_broadcast
     assert values(found, "id") == [40, 41, 42]
+    append_unseen(lake.table("bronze", "t"), spark.range(98, 102), ["id"])
+    assert values(lake.read("bronze", "t"), "id") == list(range(102))
 
 
 def test_specs_are_read_from_json_and_checked():

@@ -11,7 +11,7 @@ from cartlake.plans.history import queries as history
 from cartlake.plans.silver.tables import DerivedTables
 from cartlake.sources.archive import Archive
 from cartlake.streaming.clickstream import parse_messages
-from tests.support import plan_of, settings
+from tests.support import plan_of
 
 
 @pytest.fixture
@@ -33,8 +33,13 @@ def archive(data_root):
     ],
 )
 def test_plans_need_no_python_no_cross_join_and_no_broadcast(spark, archive, query):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert not re.search("Python|Pandas|Cartesian|Broadcast", plan_of(query(spark, archive)))
+    assert not re.search("Python|Pandas|Cartesian|Broadcast", plan_of(query(spark, archive)))
+
+
+def test_a_side_is_broadcast_once_it_has_been_measured_to_be_small(spark, archive):
+    revenue = gold.dash_revenue_by_country(spark, archive)
+    revenue.collect()
+    assert "BroadcastHashJoin" in plan_of(revenue)
 
 
 def test_revenue_reads_only_three_customer_columns(spark, archive):

@@ -25,7 +25,7 @@ RULES = [Rule("positive", "n > 0"), Rule("named", "name IS NOT NULL", "warn")]
 
 # Makes a few thousand rows behave like a table that is far too large to broadcast.
 TINY_PARTITIONS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
