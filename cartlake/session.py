@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +40,38 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# How many running jobs rely on each default that they have lent to a session.
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowers_lock = threading.Lock()
+
+
+@contextmanager
+def job_settings(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Split hot join keys and broadcast only by measured size, for the length of a block.
+
+    Whatever the caller has set stays as it is. Jobs that run side by side share the defaults, and
+    the last one to end takes them back.
+    """
+    with _borrowers_lock:
+        measured = {MEASURED_BROADCAST_LIMIT: spark.conf.get(ESTIMATED_BROADCAST_LIMIT)}
+        lent = []
+        for key, value in {**measured, **JOIN_DEFAULTS, **(more or {})}.items():
+            if (spark, key) in _borrowers:
+                lent.append((spark, key))
+            elif spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                lent.append((spark, key))
+        _borrowers.update(lent)
+    try:
+        yield
+    finally:
+        with _borrowers_lock:
+            _borrowers.subtract(lent)
+            for _, key in lent:
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session, which then cuts weeks and months in UTC.
