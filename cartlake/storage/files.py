@@ -35,11 +35,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Make the file appear with all its text at once; fail if it is already there."""
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
+        """Make the file appear with all its content at once; fail if it is already there."""
         draft = self._hadoop_path(self._path.getParent(), f".{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
