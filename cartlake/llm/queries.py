@@ -6,20 +6,34 @@ The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartlake.llm.bpe import Tokenizer, decode, encode
+from cartlake.llm.decontamination import find_contamination
+from cartlake.llm.jaccard_join import near_duplicate_groups
 from cartlake.llm.line_chunks import remove_repeated_chunks
 from cartlake.llm.quality_rules import STATISTICS, apply_quality_rules
+from cartlake.llm.suffix_dedup import remove_repeated_substrings
 from cartlake.llm.surrogates import replace_personal_data
 
 # Public, and so only for trials: whoever knows the key can test guesses against the surrogates.
 TRIAL_KEY = b"cartlake trial key"
 
+BPE_FILE = "byte_bpe_50k.json"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def vocabulary_path(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def surrogate_texts(spark: SparkSession, data_dir: str, key: bytes = TRIAL_KEY) -> DataFrame:
     """Every text with stand-ins for its personal data."""
     replaced = replace_personal_data(read_table(spark, data_dir), key)
@@ -37,3 +51,41 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = apply_quality_rules(read_table(spark, data_dir))
     verdicts = ("base_failed", "kept", "n_lines_removed", "depleted")
     return judged.select("doc_id", *STATISTICS, *verdicts)
+
+
+def repeated_substring_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each text is in long repeats, and a digest of what is left without them."""
+    return remove_repeated_substrings(read_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles and its group of near copies."""
+    groups = near_duplicate_groups(read_table(spark, data_dir))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each text's number of tokens, with digests of their ids and of the text they decode to."""
+    tokenizer = Tokenizer(vocabulary_path(BPE_FILE, tokenizer_dir))
+    return decode(encode(read_table(spark, data_dir), tokenizer), tokenizer).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, how much of one, and which."""
+    documents, benchmark = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    return find_contamination(documents, benchmark).select(
+        "doc_id", "contaminated", "coverage", F.col("matches.item_id").alias("item_ids")
+    )
