@@ -7,7 +7,6 @@ size: only a bit filter of its seeds, of at most 16 MB, is broadcast.
 
 from __future__ import annotations
 
-import re
 from functools import partial
 
 import numpy as np
@@ -16,15 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.columns import Carried, utf8
-from cartlake.llm.hashing import run_hashes, word_hashes
+from cartlake.llm.hashing import plain_words, run_hashes, word_hashes
 from cartlake.llm.tasks import batch_udf
 from cartlake.llm.tiling import Passage, greedy_tiles
 from cartlake.llm.workspace import Workspace, stored
 from cartlake.operators.joins import lookup
 
-ASCII_SEPARATORS = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
-OTHER_SEPARATORS = re.compile(r"[^\x00-\x7f\w]")
-
 MAX_FILTER_BITS = 1 << 27
 FILTER_BITS_PER_SEED = 1024
 # A seed in more items than this is part of a template.
@@ -86,12 +82,6 @@ def find_contamination(
     )
 
 
-def plain_words(data: bytes) -> list[bytes]:
-    if not data.isascii():
-        data = OTHER_SEPARATORS.sub(" ", data.decode(errors="replace").casefold()).encode()
-    return data.lower().translate(ASCII_SEPARATORS).split()
-
-
 def _seed_index(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
     """Each ``seed`` of an ``item`` to join on, and the words that its hits are ``needed`` to cover.
 

@@ -1,17 +1,28 @@
-"""64-bit hashes of words and of runs of them, the same in every process."""
+"""Words, and 64-bit hashes of them and of their runs that are the same in every process."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 import numpy as np
+import regex
 from xxhash import xxh3_64_intdigest
 
+ASCII_SEPARATORS = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
+OTHER_SEPARATORS = regex.compile(r"[^\x00-\x7f\p{L}\p{M}\p{N}]")
+
 # The odd number nearest to 2**64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 INVERSE_MULTIPLIER = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
 
 
+def plain_words(data: bytes) -> list[bytes]:
+    """The runs of letters and digits in UTF-8 text, without regard to case."""
+    if not data.isascii():
+        data = OTHER_SEPARATORS.sub(" ", data.decode(errors="replace").casefold()).encode()
+    return data.lower().translate(ASCII_SEPARATORS).split()
+
+
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 

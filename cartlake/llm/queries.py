@@ -8,21 +8,30 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm.bpe import Tokenizer, decode, encode
 from cartlake.llm.decontamination import find_contamination
 from cartlake.llm.jaccard_join import near_duplicate_groups
+from cartlake.llm.language import fit_languages, identify_language
 from cartlake.llm.line_chunks import remove_repeated_chunks
+from cartlake.llm.piece_lattice import Vocabulary
+from cartlake.llm.quality_model import fit_quality, score_quality
 from cartlake.llm.quality_rules import STATISTICS, apply_quality_rules
 from cartlake.llm.suffix_dedup import remove_repeated_substrings
 from cartlake.llm.surrogates import replace_personal_data
+from cartlake.llm.toxicity import fit_toxicity, score_toxicity
+from cartlake.llm.training import held_out
 
 # Public, and so only for trials: whoever knows the key can test guesses against the surrogates.
 TRIAL_KEY = b"cartlake trial key"
 
 BPE_FILE = "byte_bpe_50k.json"
+MULTILINGUAL_PIECES_FILE = "byte_bpe_multi_50k.tiktoken"
+
+# The score from which a classifier predicts label 1.
+DECISION_SCORE = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -89,3 +98,42 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(documents, benchmark).select(
         "doc_id", "contaminated", "coverage", F.col("matches.item_id").alias("item_ids")
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of a held-out third."""
+    documents, unseen = read_table(spark, data_dir), held_out(F.col("doc_id"), folds=3, fold=1)
+    model = fit_toxicity(documents, _labels(read_table(spark, data_dir, "labels"), "toxic", unseen))
+    return _decisions(score_toxicity(documents, model), F.col("toxicity"), unseen)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that never saw the labels of a held-out quarter."""
+    documents, unseen = read_table(spark, data_dir), held_out(F.col("doc_id"), folds=4, fold=2)
+    labels = _labels(read_table(spark, data_dir, "labels"), "quality", unseen)
+    model = fit_quality(documents, labels, metadata=["n_chars"])
+    return _decisions(score_quality(documents, model), F.col("quality"), unseen)
+
+
+def predicted_languages(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's language, by a model that never saw a held-out quarter."""
+    documents, unseen = read_table(spark, data_dir), held_out(F.col("doc_id"), folds=4, fold=2)
+    pieces = Vocabulary.from_rank_file(vocabulary_path(MULTILINGUAL_PIECES_FILE, tokenizer_dir))
+    model = fit_languages(documents, _labels(documents, "lang", unseen), pieces)
+    return identify_language(documents, model).select(
+        "doc_id",
+        unseen.alias("held_out"),
+        F.col("language").alias("lang_pred"),
+        F.col("language_score").alias("score"),
+    )
+
+
+def _labels(table: DataFrame, column: str, unseen: Column) -> DataFrame:
+    return table.where(~unseen).select("doc_id", F.col(column).alias("label"))
+
+
+def _decisions(scored: DataFrame, score: Column, unseen: Column) -> DataFrame:
+    predicted = (score >= DECISION_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", unseen.alias("held_out"), score.alias("score"), predicted)
