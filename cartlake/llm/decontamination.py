@@ -18,7 +18,7 @@ from cartlake.llm.columns import Carried, utf8
 from cartlake.llm.hashing import plain_words, run_hashes, word_hashes
 from cartlake.llm.tasks import batch_udf
 from cartlake.llm.tiling import Passage, greedy_tiles
-from cartlake.llm.workspace import Workspace, stored
+from cartlake.llm.workspace import Workspace, attach, stored
 from cartlake.operators.joins import lookup
 
 MAX_FILTER_BITS = 1 << 27
@@ -68,14 +68,14 @@ def find_contamination(
             .agg(F.collect_list(F.struct("item_id", "data")).alias("items"))
         )
         found = stored(
-            lookup(texts, suspected, "document")
+            attach(texts, suspected, "document")
             .select("document", tile("data", "items").alias("matches"))
             .select("document", F.explode("matches").alias("match"))
             .groupBy("document")
             .agg(F.sort_array(F.collect_set("match")).alias("matches"))
         )
     return carried.restore(
-        lookup(keyed, found, "document", "left"),
+        attach(keyed, found, "document", "left"),
         contaminated=F.col("matches").isNotNull(),
         coverage=F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)),
         matches=F.coalesce("matches", F.array()),

@@ -19,7 +19,7 @@ from cartlake.llm.recurring import recurring
 from cartlake.llm.shingles import FIRST_SEGMENT_TAG, Partitioning
 from cartlake.llm.stars import star_roots, with_root
 from cartlake.llm.tasks import batch_udf
-from cartlake.llm.workspace import Workspace, stored
+from cartlake.llm.workspace import Workspace, attach, stored
 from cartlake.operators.joins import lookup
 
 
@@ -41,7 +41,7 @@ def near_duplicate_groups(
     size_of = batch_udf(documents.sparkSession, partitioning.sizes, "long")
     sized = keyed.withColumn("size", size_of(utf8(carried["text"])))
     return carried.restore(
-        lookup(sized, groups, "digest", "left"),
+        attach(sized, groups, "digest", "left"),
         n_shingles=F.col("size"),
         component_id=F.coalesce("least_id", carried["doc_id"]),
     )
@@ -53,8 +53,8 @@ def drop_near_duplicates(
     """Keep one row, of the least ``doc_id``, from each of the :func:`near_duplicate_groups`."""
     carried = Carried(documents)
     keyed, groups = _groups(carried, Partitioning(shingle_words, threshold))
-    alone = lookup(keyed, groups, "digest", "left_anti")
-    first = lookup(keyed, groups, "digest").where(carried["doc_id"].eqNullSafe(F.col("least_id")))
+    alone = attach(keyed, groups, "digest", "left_anti")
+    first = attach(keyed, groups, "digest").where(carried["doc_id"].eqNullSafe(F.col("least_id")))
     return carried.restore(alone).union(carried.restore(stored(first.dropDuplicates(["group"]))))
 
 
@@ -99,7 +99,7 @@ def _suspects(texts: DataFrame, partitioning: Partitioning) -> DataFrame:
 def _distinct_sets(texts: DataFrame, suspects: DataFrame, partitioning: Partitioning) -> DataFrame:
     size_of = batch_udf(texts.sparkSession, partitioning.sizes, "long")
     return (
-        lookup(texts, suspects, "owner", "left_semi")
+        attach(texts, suspects, "owner", "left_semi")
         .groupBy("digest")
         .agg(F.min("id").alias("id"), F.first("data").alias("data"))
         .withColumn("size", size_of("data"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.columns import WORD, Carried, indexes, let, or_empty, total, without_lines
-from cartlake.llm.workspace import Workspace, stored
+from cartlake.llm.workspace import Workspace, attach, stored
 from cartlake.operators.joins import lookup
 
 SYMBOL = r"[#*$%&|<>]"
@@ -68,7 +68,7 @@ def apply_quality_rules(
         )
     # As a generator, the statistics are computed once even if a later filter names several.
     measured = keyed.select("*", F.inline(F.array(text_statistics(or_empty(text)))))
-    judged = lookup(measured.withColumn("chars", F.length(text)), removals, "document", "left")
+    judged = attach(measured.withColumn("chars", F.length(text)), removals, "document", "left")
 
     n_words, removed = F.col("n_words"), F.col("removed")
     base_failed = (n_words < limits.min_words) | (

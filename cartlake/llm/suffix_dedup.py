@@ -23,7 +23,7 @@ from cartlake.llm.columns import Carried, let, total, utf8
 from cartlake.llm.recurring import recurring
 from cartlake.llm.suffix_windows import Windows
 from cartlake.llm.tasks import batch_udf, map_batches
-from cartlake.llm.workspace import Workspace, stored
+from cartlake.llm.workspace import Workspace, attach, stored
 from cartlake.operators.joins import lookup
 
 SHORTEST_THRESHOLD = 16
@@ -67,7 +67,7 @@ def remove_repeated_substrings(
     pieces = let(data, lambda whole: _between(whole, removed))
     legible = F.transform(pieces, lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit("�")))
     return carried.restore(
-        lookup(keyed, spans, "digest", "left"),
+        attach(keyed, spans, "digest", "left"),
         text=F.when(F.col("spans").isNull(), carried["text"]).otherwise(F.concat_ws("", legible)),
         n_bytes=F.length(data).cast("long"),
         n_removed=total(F.transform(removed, lambda span: span["end"] - span["start"])),
@@ -82,7 +82,7 @@ def _suspect_fragments(texts: DataFrame, windows: Windows) -> DataFrame:
     cut = batch_udf(
         texts.sparkSession, windows.fragments, "array<struct<offset: long, data: binary>>"
     )
-    suspects = lookup(texts, positions, "owner").withColumn("cut", cut("data", "positions"))
+    suspects = attach(texts, positions, "owner").withColumn("cut", cut("data", "positions"))
     return suspects.select("digest", F.inline("cut"))
 
 

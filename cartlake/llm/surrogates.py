@@ -22,7 +22,7 @@ from cartlake.llm.personal_data import (
     mention_pattern,
     parsed,
 )
-from cartlake.llm.workspace import Workspace, stored
+from cartlake.llm.workspace import Workspace, attach, stored
 from cartlake.operators.joins import lookup
 
 # What may replace a character of each class; the first class that fits applies.
@@ -86,7 +86,7 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
         lambda between, replacement: F.concat_ws("", between, replacement),
     )
     return carried.restore(
-        lookup(keyed, edits, "document", "left"),
+        attach(keyed, edits, "document", "left"),
         text=F.when(F.col("edits").isNull(), text).otherwise(F.concat_ws("", pieces)),
         n_entities=F.coalesce(F.array_size("edits"), F.lit(0)).cast("long"),
         entity_kinds=F.coalesce(F.sort_array(F.array_distinct("edits.kind")), F.array()),

@@ -6,6 +6,7 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
+from cartlake.operators.joins import lookup
 from cartlake.session import job_settings
 from cartlake.storage.scratch import landed, new_folder
 
@@ -26,6 +27,15 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def attach(texts: DataFrame, findings: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join wide rows of text to narrow findings about them.
+
+    Findings grow with the corpus, so they are never broadcast. Each task hashes its share of them,
+    and the texts stream past without being sorted.
+    """
+    return lookup(texts, findings.hint("shuffle_hash"), key, how)
+
+
 class Workspace:
     """Tables that an operator needs only while it runs; its ``with`` block removes them."""
 
