@@ -29,13 +29,10 @@ class Carried:
 
     def restore(self, rows: DataFrame, /, **outputs: Column) -> DataFrame:
         """The caller's columns under their own names, replaced or followed by ``outputs``."""
-        columns = [
-            outputs.pop(name.lower()).alias(name.lower())
-            if name.lower() in outputs
-            else F.col(f"carried_{index}").alias(name)
-            for index, name in enumerate(self._names)
-        ]
-        return rows.select(*columns, *(value.alias(name) for name, value in outputs.items()))
+        names = [name.lower() if name.lower() in outputs else name for name in self._names]
+        own = [outputs.pop(name, F.col(f"carried_{index}")) for index, name in enumerate(names)]
+        # Named only afterwards, or an output could take a caller's column for a working one.
+        return rows.select(*own, *outputs.values()).toDF(*names, *outputs)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
