@@ -25,14 +25,14 @@ from cartlake.llm.tasks import batch_udf
 from cartlake.llm.training import Sample, SampleBound, labelled_sample, sigmoid
 
 WINDOW_WORDS = 32
-STEM_BYTES = 6
+STEM_BYTES = 7
 BYTES_PER_WORD = 16
 DICTIONARY_BYTES = 64 << 10
 COMPRESSION_LEVEL = 5
 
 # A term tells of a class if its counts are this much likelier, as a logarithm, under the guess that
 # the class uses it ODDS_RATIO times as often as under the guess that both use it alike.
-MIN_EVIDENCE = 6.0
+MIN_EVIDENCE = 4.5
 ODDS_RATIO = 50.0
 
 CALIBRATION_FOLDS = 5
