@@ -23,10 +23,10 @@ def repeated_spans(texts, length):
     return result
 
 
-def without_spans(text, spans):
+def without_spans(text, spans, filler=b""):
     data = (text or "").encode()
     for start, end in reversed(spans):
-        data = data[:start] + data[end:]
+        data = data[:start] + filler + data[end:]
     return data
 
 

@@ -35,7 +35,8 @@ def test_exactly_the_bytes_under_repeated_windows_go(spark, length, max_rank_row
     for (doc_id, text), own, (*row, removed) in zip(pairs, spans, found, strict=True):
         size, kept = len((text or "").encode()), brute_force.without_spans(text, own)
         assert [(span["start"], span["end"]) for span in removed] == own
-        assert row == [doc_id, size, size - len(kept), kept, text and kept.decode(errors="ignore")]
+        uncut = text and brute_force.without_spans(text, own, b"\xff").decode(errors="ignore")
+        assert row == [doc_id, size, size - len(kept), kept, uncut]
 
 
 def test_no_documents(spark):
