@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.columns import WORD, Carried, indexes, let, without_lines
-from cartlake.llm.workspace import Workspace, stored
+from cartlake.llm.workspace import Workspace, attach, stored
 from cartlake.operators.joins import lookup
 
 HASH_BITS = 64
@@ -47,7 +47,7 @@ def remove_repeated_chunks(
     )
     nominated = chunks.groupBy("hash").count().where("count > 1").select("hash")
     with Workspace() as workspace:
-        candidates = workspace.store(lookup(chunks, nominated, "hash", "left_semi"))
+        candidates = workspace.store(attach(chunks, nominated, "hash", "left_semi"))
         removals = stored(
             _repeated_places(candidates, keep_first)
             .groupBy("document")
@@ -55,7 +55,7 @@ def remove_repeated_chunks(
         )
     numbers = F.flatten(F.transform("removed", lambda run: F.sequence(run["first"], run["last"])))
     return carried.restore(
-        lookup(keyed, removals, "document", "left"),
+        attach(keyed, removals, "document", "left"),
         text=without_lines(text, numbers),
         n_chunks_removed=F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
         n_lines_removed=F.coalesce(F.array_size(numbers), F.lit(0)).cast("long"),
