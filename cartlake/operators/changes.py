@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
+from cartlake.operators.merge import BatchKeys, merge
+from cartlake.storage.table import Table
 
 CHANGE_TYPE = "change_type"
+WEIGHT = "weight"
 ADDED = ("insert", "update_postimage")
 REMOVED = ("delete", "update_preimage")
 
@@ -17,12 +21,13 @@ REMOVED = ("delete", "update_preimage")
 def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inserts, deletes and update pairs that turn ``old`` into ``new``.
 
-    Keys must be unique and not null in both. An unchanged row gives nothing; null equals null.
+    Keys must be unique in both. An unchanged row gives nothing; null equals null, also as a key.
     """
     values = [column for column in new.columns if column not in keys]
     before, after = F.col("_before"), F.col("_after")
-    pairs = old.select(*keys, F.struct(*values).alias("_before")).join(
-        new.select(*keys, F.struct(*values).alias("_after")), list(keys), "full_outer"
+    key = F.struct(*keys).alias("_key")
+    pairs = old.select(key, F.struct(*values).alias("_before")).join(
+        new.select(key, F.struct(*values).alias("_after")), "_key", "full_outer"
     )
 
     def change(kind: str, row: Column) -> Column:
@@ -33,12 +38,39 @@ def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
         .when(after.isNull(), F.array(change("delete", before)))
         .otherwise(F.array(change("update_preimage", before), change("update_postimage", after)))
     )
-    changed = pairs.where(~before.eqNullSafe(after)).select(*keys, F.inline(changes))
+    changed = pairs.where(~before.eqNullSafe(after)).select("_key.*", F.inline(changes))
     return changed.select(CHANGE_TYPE, *keys, "_row.*")
 
 
 def apply_changes(old: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The state that a change feed leads to from ``old``."""
     removed = feed.where(F.col(CHANGE_TYPE).isin(*REMOVED)).select(*keys)
-    added = feed.where(F.col(CHANGE_TYPE).isin(*ADDED)).drop(CHANGE_TYPE)
-    return lookup(old, removed, keys, "left_anti").unionByName(added)
+    return lookup(old, removed, keys, "left_anti", null_matches=True).unionByName(new_rows(feed))
+
+
+def merge_changes(
+    table: Table,
+    feed: DataFrame,
+    keys: Sequence[str],
+    state: Mapping[str, Any],
+    as_stored: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Apply a stored feed to a table, rewriting only the periods that its keys are in."""
+    merge(table, as_stored(new_rows(feed)), BatchKeys(feed, keys), lambda _, new: new, state)
+
+
+def new_rows(feed: DataFrame) -> DataFrame:
+    """The rows that a feed's keys have after it."""
+    return feed.where(F.col(CHANGE_TYPE).isin(*ADDED)).drop(CHANGE_TYPE)
+
+
+def weighted(feed: DataFrame) -> DataFrame:
+    """The feed's rows with a ``weight`` of 1 if they were gained and -1 if they were lost."""
+    weight = F.when(F.col(CHANGE_TYPE).isin(*ADDED), 1).otherwise(-1)
+    return feed.withColumn(WEIGHT, weight).drop(CHANGE_TYPE)
+
+
+def net_weights(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Weighted rows as far as some columns show them: changes to the others cancel out."""
+    net = rows.groupBy(*columns).agg(F.sum(WEIGHT).cast("int").alias(WEIGHT))
+    return net.where(F.col(WEIGHT) != 0)

@@ -28,17 +28,22 @@ def inactive_columns(table: Table) -> list[str]:
 def evolve(table: Table, batch: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
     """The batch in the table's next schema, and the inactive marks to publish with it."""
     _refuse_conflicts(table, batch.schema)
-    fields = list(table.schema)
+    dropped = [name for name in table.schema.names if name not in batch.columns]
+    return aligned(batch, with_new_columns(table.schema, batch.schema)), {INACTIVE: dropped}
+
+
+def with_new_columns(known: StructType, incoming: StructType) -> StructType:
+    """The known columns, with each new one after the column that it follows in ``incoming``."""
+    fields = list(known)
     place = 0
-    for field in batch.schema:
-        names = [known.name for known in fields]
+    for field in incoming:
+        names = [other.name for other in fields]
         if field.name in names:
             place = names.index(field.name)
         else:
             fields.insert(place, field)
         place += 1
-    dropped = [name for name in table.schema.names if name not in batch.columns]
-    return aligned(batch, StructType(fields)), {INACTIVE: dropped}
+    return StructType(fields)
 
 
 def drop_inactive_column(table: Table, column: str) -> None:

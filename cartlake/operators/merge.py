@@ -19,7 +19,7 @@ from cartlake.operators.joins import lookup
 from cartlake.operators.projection import aligned
 from cartlake.storage.table import Table
 
-# Takes stored rows and a batch, and gives the rows that replace those stored ones.
+# Takes the stored rows of some keys and a batch, and gives the rows that replace those stored ones.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 # A batch's keys are broadcast while they measure no more than this, with a row's overhead each.
@@ -38,6 +38,10 @@ class BatchKeys:
     def is_empty(self) -> bool:
         return self._span.key_bytes is None
 
+    @property
+    def is_small(self) -> bool:
+        return (self._span.key_bytes or 0) <= MAX_BROADCAST_BYTES
+
     def within(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have one of the keys.
 
@@ -47,26 +51,22 @@ class BatchKeys:
 
     def split(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored rows with one of the keys, and the others."""
-        return self._join(stored, "left_semi"), self._join(stored, "left_anti")
+        return self.within(stored), self._join(stored, "left_anti")
 
     def not_yet_in(self, rows: DataFrame, table: Table) -> DataFrame:
         """Those of the batch's ``rows`` whose key is not in a table of unique keys."""
         if not table.exists:
             return rows
         stored = table.read().select(*self._keys)
-        known = self.within(stored) if self._is_small else stored.where(self._in_range)
+        known = self.within(stored) if self.is_small else stored.where(self._in_range)
         return lookup(rows, known, self._keys, "left_anti", null_matches=True)
 
     def _join(self, stored: DataFrame, how: str) -> DataFrame:
         """Join to the keys. Only a large batch costs the stored rows a shuffle."""
         distinct = self._batch.select(*self._keys).distinct()
-        keys = F.broadcast(distinct) if self._is_small else distinct
+        keys = F.broadcast(distinct) if self.is_small else distinct
         return lookup(stored, keys, self._keys, how, null_matches=True)
 
-    @property
-    def _is_small(self) -> bool:
-        return (self._span.key_bytes or 0) <= MAX_BROADCAST_BYTES
-
     @cached_property
     def _span(self) -> Row:
         """The keys' size, and the first one's bounds as bytes, which no zone or codec can alter."""
@@ -93,21 +93,24 @@ def merge(
     combine: Combine,
     state: Mapping[str, Any] | None = None,
 ) -> None:
-    """Rewrite the part of a table that a batch touches as ``combine(that part, batch)``.
+    """Replace the stored rows of the affected keys by ``combine(those rows, batch)``.
 
-    In a partitioned table, that part is the periods which the affected keys are in, enter or
-    leave. It holds all rows of those keys, but maybe only some of the rows of other keys.
+    A partitioned table is rewritten only in the periods which those keys are in, enter or leave.
+    The rows of other keys are copied from file to file, without a shuffle while the batch is small.
     """
     if not table.exists:
         table.replace(combine(batch.limit(0), batch), state)
     elif affected.is_empty:
         table.record(batch.schema, state)
-    elif table.periods is None:
-        table.replace(combine(aligned(table.read(), batch.schema), batch), state)
+    elif (periods := table.periods) is None:
+        stored, others = affected.split(aligned(table.read(), batch.schema))
+        table.replace(others.unionByName(combine(stored, batch)), state)
     else:
-        touched = table.periods.found_in(affected.within(table.read()), batch)
-        stored = aligned(table.read(touched), batch.schema)
-        table.replace_periods(combine(stored, batch), touched, state)
+        touched = periods.found_in(affected.within(table.read()), batch)
+        stored, others = affected.split(aligned(table.read(touched), batch.schema))
+        kept = periods.tagged(others) if affected.is_small else periods.arranged(others)
+        rows = kept.unionByName(periods.arranged(combine(stored, batch)))
+        table.replace_periods(rows, touched, state)
 
 
 def upsert(

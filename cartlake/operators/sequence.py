@@ -56,7 +56,7 @@ def look_back(
 
     Args:
         last: new column -> expression whose last non-null earlier value it gets, or null.
-        totals: new column -> integer expression whose sum over earlier rows it gets, or zero.
+        totals: new column -> exact number expression whose sum over earlier rows it gets, or zero.
         hot: the hot keys, if a cheaper table has revealed them; otherwise ``df`` is asked.
     """
     last, totals = last or {}, totals or {}

@@ -19,15 +19,12 @@ from cartlake.operators.rows import labelled
 from cartlake.plans.bronze import catalogue, specs
 from cartlake.plans.bronze.ingest import load_tables, read_load_history
 from cartlake.plans.bronze.specs import LoadSpec
-from cartlake.sources.archive import HALF_YEARLY_RUNS, Archive
+from cartlake.sources.archive import CHANGE_TIMES, HALF_YEARLY_RUNS, Archive
 from cartlake.storage.lake import BRONZE, QUARANTINE, Lake
 
 YEAR_END_SNAPSHOT = (utc("2026-01-01"),)
 LAST_MONTH_BATCH = (utc("2026-06-01"),)
 
-# Customers and products have no arrival time, so an earlier snapshot is cut by their own times.
-CHANGE_TIMES = {"customers": "updated_at", "products": "created_at"}
-
 
 def replay_loads(
     archive: Archive, loads: Sequence[LoadSpec], run_times: Sequence[datetime] = HALF_YEARLY_RUNS

@@ -1,28 +1,30 @@
 """Keep weekly revenue current from order changes, without adding up all orders again.
 
-Two tables are kept: the current raw version of every order, with the country under which it is
-counted, and the weekly sums. A batch is merged into the orders. The sums then take back the rows
-that this removed and add the rows that it wrote, which needs neither a join nor a shuffle of
-orders.
+The current raw version of every order is kept with the country under which it is counted. A batch
+becomes a feed of the old and new versions of its own orders. That feed is stored first, and then
+applied once to the orders and once to the weekly sums.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.times import now, week_of
-from cartlake.operators.joins import lookup
-from cartlake.operators.merge import upsert
+from cartlake.functions.times import now
+from cartlake.operators.changes import change_feed, merge_changes, weighted
+from cartlake.operators.dedupe import latest
+from cartlake.operators.joins import lookup, with_parent
+from cartlake.operators.merge import BatchKeys
 from cartlake.operators.projection import typed
 from cartlake.operators.quality import enforce
-from cartlake.plans.gold.kpis import REVENUE_GRAIN, sales, with_average_order_value
+from cartlake.plans.gold.running import WEEKLY_REVENUE, revenue_parts, without_sums
 from cartlake.plans.silver.cleaning import ORDERS
-from cartlake.storage.lake import GOLD, SILVER, STAMP_COLUMNS, Lake, stamped
+from cartlake.storage.lake import CHANGES, GOLD, SILVER, Lake
 from cartlake.storage.layout import Periods
 from cartlake.storage.scratch import landed
+from cartlake.storage.table import Table
 
 COUNTED_ORDERS_TABLE = "orders_counted"
 RUNNING_REVENUE_TABLE = "revenue_incremental"
@@ -33,59 +35,50 @@ def apply_order_batch(
 ) -> None:
     """Apply raw order versions to the running revenue.
 
-    The sums remember which version of the orders they reflect and always catch up from there, so
-    neither a stop between the two writes nor a repeated batch counts anything twice.
+    An order whose customer is unknown waits, and is counted by the first later batch that knows
+    the customer. Neither a stop between two writes nor a repeated batch counts anything twice.
     """
-    orders = lake.table(SILVER, COUNTED_ORDERS_TABLE, Periods("order_date"))
-    # The country is stored with the order, so it is taken back from the group it was added to.
-    buyers = customers.select("user_id", F.struct("country").alias("buyer"))
-    located = lookup(typed(batch, ORDERS.entity.types), buyers, "user_id", "left")
-    with landed(lake.spark, located) as versions:
-        upsert(orders, versions, [ORDERS.key], [ORDERS.newest], batch_wins_ties=False)
-
-    revenue = lake.table(GOLD, RUNNING_REVENUE_TABLE)
-    removed, written = orders.rewritten_since(revenue.state.get("orders_version", 0))
-    change = stamped(_net_change(removed, written), GOLD, run_time or now())
-    sums = revenue.read().drop("avg_order_value") if revenue.exists else change.limit(0)
-    revenue.replace(_with_change(sums, change), {"orders_version": orders.version})
+    run_time = run_time or now()
+    orders = lake.table(SILVER, COUNTED_ORDERS_TABLE, Periods("counted_date"))
+    feed = lake.table(CHANGES, COUNTED_ORDERS_TABLE)
+    _apply_feed(lake, feed, orders, run_time)
+    versions = typed(batch, ORDERS.entity.types)
+    if orders.exists:
+        # Waiting orders have no counted_date, so they are found without reading the others.
+        waiting = orders.read([None]).where("buyer IS NULL").select(versions.columns)
+        versions = versions.unionByName(with_parent(waiting, customers, "user_id"))
+    with landed(lake.spark, versions) as arrived:
+        feed.replace(_order_changes(orders, arrived, customers))
+    _apply_feed(lake, feed, orders, run_time)
 
 
 def read_running_revenue(lake: Lake) -> DataFrame:
     """The weekly revenue after the last batch, in the columns of the fully rebuilt table."""
-    return lake.read(GOLD, RUNNING_REVENUE_TABLE).drop("priced_orders")
-
-
-def _contributions(orders: DataFrame, sign: int) -> DataFrame:
-    counted = sales(enforce(ORDERS.standardise(orders), ORDERS.rules)).dropna(subset="buyer")
-    return counted.select(
-        week_of("order_date").alias("period_week"),
-        "channel",
-        "buyer.country",
-        F.lit(sign).alias("order_count"),
-        (F.col("total") * sign).cast("decimal(10,2)").alias("total_revenue"),
-        F.when(F.col("total").isNull(), 0).otherwise(sign).alias("priced_orders"),
-    )
-
-
-def _sum_groups(parts: DataFrame, *more: Column) -> DataFrame:
-    return parts.groupBy(*REVENUE_GRAIN).agg(
-        F.sum("order_count").alias("order_count"),
-        F.sum("total_revenue").cast("decimal(20,2)").alias("total_revenue"),
-        F.sum("priced_orders").alias("priced_orders"),
-        *more,
-    )
-
-
-def _net_change(removed: DataFrame, written: DataFrame) -> DataFrame:
-    """What is to be added to each affected group. Orders that did not change cancel out."""
-    net = _sum_groups(_contributions(written, 1).unionByName(_contributions(removed, -1)))
-    return net.where("order_count != 0 OR total_revenue != 0 OR priced_orders != 0")
-
-
-def _with_change(sums: DataFrame, change: DataFrame) -> DataFrame:
-    """The weekly table after the change. Other groups keep their values and their stamp."""
-    stamp = STAMP_COLUMNS[GOLD]
-    groups = _sum_groups(sums.unionByName(change), F.max(stamp).alias(stamp))
-    revenue = F.when(F.col("priced_orders") > 0, F.col("total_revenue"))
-    remaining = groups.where("order_count > 0").withColumn("total_revenue", revenue)
-    return with_average_order_value(remaining)
+    return without_sums(lake.read(GOLD, RUNNING_REVENUE_TABLE))
+
+
+def _order_changes(orders: Table, versions: DataFrame, customers: DataFrame) -> DataFrame:
+    buyers = customers.select("user_id", F.struct("country").alias("buyer"))
+
+    def located(rows: DataFrame) -> DataFrame:
+        counted_date = F.when(F.isnotnull("buyer"), F.col("order_date"))
+        return lookup(rows, buyers, "user_id", "left").withColumn("counted_date", counted_date)
+
+    keys = [ORDERS.key]
+    before = located(versions).limit(0)
+    if orders.exists:
+        before = BatchKeys(versions, keys).within(orders.read())
+    newest = latest(before.select(versions.columns).union(versions), keys, ORDERS.newest)
+    return change_feed(before, located(newest), keys)
+
+
+def _apply_feed(lake: Lake, feed: Table, orders: Table, run_time: datetime) -> None:
+    """Bring both tables up to the stored feed, which each records by its version."""
+    revenue = lake.table(GOLD, RUNNING_REVENUE_TABLE, WEEKLY_REVENUE.periods)
+    applied = {"feed_version": feed.version}
+    if orders.state.get("feed_version", 0) < feed.version:
+        merge_changes(orders, feed.read(), [ORDERS.key], applied)
+    if revenue.state.get("feed_version", 0) < feed.version:
+        clean = enforce(ORDERS.standardise(weighted(feed.read())), ORDERS.rules)
+        counted = clean.dropna(subset="buyer").select("*", "buyer.country")
+        WEEKLY_REVENUE.add(revenue, revenue_parts(counted), run_time, applied)

@@ -63,18 +63,16 @@ class History:
         it falls in, and neither the order of batches nor a repeated batch changes the result.
         """
         dated = typed(changes, self.cleaning.entity.types).dropna(subset=[self.key, "updated_at"])
-        affected = BatchKeys(dated, [self.key])
 
         def redraw(stored: DataFrame, batch: DataFrame) -> DataFrame:
             hot = hot_keys(stored.unionByName(batch), self.key)
-            earlier, others = affected.split(stored)
-            return others.unionByName(self._drawn(self._received(earlier).unionByName(dated), hot))
+            return self._drawn(self._received(stored).unionByName(dated), hot)
 
         open_ended = dated.withColumnRenamed("updated_at", "valid_from").withColumns(
             {"valid_to": F.lit(None).cast("timestamp"), "is_current": F.lit(True)}
         )
         table = lake.table(SILVER, self.table, Periods("valid_from"))
-        merge(table, self._standardised(open_ended), affected, redraw)
+        merge(table, self._standardised(open_ended), BatchKeys(dated, [self.key]), redraw)
 
     def _drawn(self, rows: DataFrame, hot: Collection[Any] | None) -> DataFrame:
         ties = [F.desc(column) for column in self.ties]

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 ESTIMATED_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 MEASURED_BROADCAST_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
-# Defaults for any session that runs a job.
+# Defaults while a job writes, and throughout a session that the library starts.
 JOIN_DEFAULTS = {
     # Estimates come from compressed files, in which millions of similar ids look tiny.
     ESTIMATED_BROADCAST_LIMIT: "-1",
@@ -53,9 +53,8 @@ def job_settings(spark: SparkSession, more: Mapping[str, str] | None = None) ->
     the last one to end takes them back.
     """
     with _borrowers_lock:
-        measured = {MEASURED_BROADCAST_LIMIT: spark.conf.get(ESTIMATED_BROADCAST_LIMIT)}
         lent = []
-        for key, value in {**measured, **JOIN_DEFAULTS, **(more or {})}.items():
+        for key, value in {**_join_defaults(spark), **(more or {})}.items():
             if (spark, key) in _borrowers:
                 lent.append((spark, key))
             elif spark.conf.get(key, None) is None:
@@ -73,15 +72,9 @@ def job_settings(spark: SparkSession, more: Mapping[str, str] | None = None) ->
                     spark.conf.unset(key)
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Prepare an existing session, which then cuts weeks and months in UTC.
-
-    Unless it says otherwise, it also splits hot join keys and applies its broadcast limit only to
-    sizes that have been measured.
-    """
+def use_utc(spark: SparkSession) -> None:
+    """Make the session cut weeks and months, and read zoneless times, in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    measured = {MEASURED_BROADCAST_LIMIT: spark.conf.get(ESTIMATED_BROADCAST_LIMIT)}
-    return _with_defaults(spark, {**measured, **JOIN_DEFAULTS})
 
 
 def start_session(
@@ -90,11 +83,12 @@ def start_session(
     """Start a configured session; master and resources come from ``spark-submit`` or settings."""
     builder = SparkSession.builder.appName(app_name)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    return configure(_with_defaults(spark, STORAGE_DEFAULTS))
-
-
-def _with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
-    for key, value in defaults.items():
+    use_utc(spark)
+    for key, value in {**STORAGE_DEFAULTS, **_join_defaults(spark)}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def _join_defaults(spark: SparkSession) -> dict[str, str]:
+    return {MEASURED_BROADCAST_LIMIT: spark.conf.get(ESTIMATED_BROADCAST_LIMIT), **JOIN_DEFAULTS}

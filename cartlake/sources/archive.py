@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cartlake.entities import CUSTOMERS, ENTITIES, PRODUCTS, Entity
 from cartlake.functions.times import utc
-from cartlake.session import configure
+from cartlake.session import use_utc
 from cartlake.sources.base import Cursor, rows_after
 from cartlake.sources.files import ParquetSource
 
@@ -26,6 +26,10 @@ ARRIVED_AT = "arrived_at"
 
 # When the runs before the last take place in a replay, unless the caller names other times.
 HALF_YEARLY_RUNS = (utc("2025-10-01"), utc("2026-04-01"))
+LAST_QUARTER_AND_DAY = (utc("2026-04-01"), utc("2026-06-30"))
+
+# Customers and products have no arrival time, so their earlier states are cut by their own times.
+CHANGE_TIMES = {"customers": "updated_at", "products": "created_at"}
 
 
 def arrivals_schema(entity: Entity) -> str:
@@ -40,7 +44,7 @@ class Archive:
     """The archive's entity rows that became visible from ``since`` and before ``until``.
 
     A table without ``arrived_at`` is always seen whole, unless ``visible_from`` names another
-    time column for it.
+    time column for it. A row without that time is the last to become visible.
     """
 
     spark: SparkSession
@@ -51,7 +55,7 @@ class Archive:
     is_rereadable: ClassVar[bool] = True
 
     def __post_init__(self) -> None:
-        configure(self.spark)
+        use_utc(self.spark)
 
     def name_of(self, table: str) -> str:
         return f"raw_{table}"
@@ -66,7 +70,7 @@ class Archive:
         rows = rows_after(reader.parquet(f"{self.location}/{self.name_of(table)}.parquet"), after)
         time = self.visible_from.get(table, ARRIVED_AT)
         if self.since is not None and time in rows.columns:
-            rows = rows.where(F.col(time) >= self.since)
+            rows = rows.where((F.col(time) >= self.since) | F.isnull(time))
         if self.until is not None and time in rows.columns:
             rows = rows.where(F.col(time) < self.until)
         return rows

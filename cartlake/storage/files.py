@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(path)
+        self._spark = spark
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -28,11 +30,15 @@ class Location:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
+        with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def head(self, size: int) -> bytes:
+        """At most the first ``size`` bytes of the file, decompressed if its name calls for it."""
+        codecs = getattr(self._spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._fs.getConf()).getCodec(self._path)
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
 
     def create_text(self, text: str) -> None:
         self.create(text.encode())
@@ -40,11 +46,8 @@ class Location:
     def create(self, content: bytes) -> None:
         """Make the file appear with all its content at once; fail if it is already there."""
         draft = self._hadoop_path(self._path.getParent(), f".{uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
-        try:
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
             self._fs.delete(draft, False)
             raise FileExistsError(self._path.toString())

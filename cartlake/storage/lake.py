@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.session import configure
+from cartlake.session import use_utc
 from cartlake.storage.files import Location
 from cartlake.storage.layout import Periods
 from cartlake.storage.scratch import new_folder
-from cartlake.storage.table import Table
+from cartlake.storage.table import Table, newest_version
 
 BRONZE = "bronze"
 SILVER = "silver"
 QUARANTINE = "quarantine"
 GOLD = "gold"
+CHANGES = "changes"
 SERVING = "serving"
 AUDIT = "audit"
 MODELS = "models"
@@ -37,9 +38,10 @@ class Lake:
 
     spark: SparkSession
     root: str
+    _seen_versions: dict[str, int] = field(default_factory=dict, repr=False, compare=False)
 
     def __post_init__(self) -> None:
-        configure(self.spark)
+        use_utc(self.spark)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -48,7 +50,10 @@ class Lake:
 
     def table(self, layer: str, name: str, periods: Periods | None = None) -> Table:
         """Open a table at its newest version."""
-        return Table(self.spark, self.path(layer, name), periods)
+        path = self.path(layer, name)
+        version = newest_version(self.spark, path, self._seen_versions.get(path, 0))
+        self._seen_versions[path] = version
+        return Table(self.spark, path, periods, version)
 
     def tables(self, layer: str) -> dict[str, Table]:
         """Open every published table of a layer."""
@@ -70,6 +75,8 @@ class Lake:
 
     def read(self, layer: str, name: str, version: int | None = None) -> DataFrame:
         """A table's rows: the current ones, or those of an earlier version."""
+        if version is None:
+            return self.table(layer, name).read()
         return Table(self.spark, self.path(layer, name), version=version).read()
 
     def publish(self, layer: str, name: str, df: DataFrame, run_time: datetime) -> DataFrame:

@@ -37,15 +37,23 @@ class Periods:
         periods = reduce(DataFrame.union, (df.select(self.of_row()) for df in frames))
         return {period for (period,) in periods.distinct().collect()}
 
+    def spanned_by(self, df: DataFrame, start: Column, end: Column) -> set[str | None]:
+        """The periods that any row's span from ``start`` to ``end`` reaches into."""
+        days = F.explode(F.sequence(start.cast("date"), end.cast("date")))
+        return self.found_in(df.select(days.alias(self.column)))
+
     def of_folder(self, folder: str) -> str | None:
         """The period whose rows a partition folder holds."""
         period = folder.rpartition("=")[2]
         return None if period == NULL_PERIOD else period
 
-    def write(self, df: DataFrame, path: str) -> None:
-        """Write well-sized files: rebalancing gathers a small period and splits a large one."""
-        arranged = df.withColumn(self.name, self.of_row()).hint("rebalance", self.name)
-        arranged.write.partitionBy(self.name).parquet(path)
+    def tagged(self, df: DataFrame) -> DataFrame:
+        """The rows with the partition column, which has them written just as they lie."""
+        return df.withColumn(self.name, self.of_row())
+
+    def arranged(self, df: DataFrame) -> DataFrame:
+        """Tagged rows for well-sized files: a small period is gathered and a large one split."""
+        return df if self.name in df.columns else self.tagged(df).hint("rebalance", self.name)
 
 
 def clustered(df: DataFrame, keys: Sequence[str], files: int | None = None) -> DataFrame:

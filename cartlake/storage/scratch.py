@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.session import job_settings
 from cartlake.storage.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -35,7 +36,8 @@ def new_folder(spark: SparkSession, prefix: str) -> str:
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage with a reliable checkpoint."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    with job_settings(df.sparkSession):
+        return df.checkpoint()
 
 
 @contextmanager
@@ -47,5 +49,6 @@ def landed(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
     off, gets it back.
     """
     with TemporaryFolder(spark, shared_folder(spark)) as folder:
-        df.write.parquet(folder)
+        with job_settings(df.sparkSession):
+            df.write.parquet(folder)
         yield spark.read.schema(df.schema).parquet(folder)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartlake.functions.times import now
+from cartlake.session import job_settings
 from cartlake.storage.files import Location
 from cartlake.storage.layout import Periods
 
@@ -48,10 +49,10 @@ class Table:
         """Open the newest version, or a given one. ``periods`` is the layout for a new table."""
         self.spark = spark
         self.path = path
-        self.version = self._newest_version() if version is None else version
+        self.version = newest_version(spark, path) if version is None else version
         self.start_over(periods)
         if self.version:
-            self._adopt(json.loads(self._version_file(self.version).read_text()))
+            self._adopt(json.loads(_version_file(spark, path, self.version).read_text()))
 
     def start_over(self, periods: Periods | None = None) -> None:
         """Act as if the table were new. Other readers keep its rows until the next write."""
@@ -74,14 +75,9 @@ class Table:
         schema = StructType([*self.schema]).add(self.periods.name, "string")
         return self._scan(self.folders, schema, basePath=f"{self.path}/data").select(schema.names)
 
-    def rewritten_since(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of the folders dropped, and of those added, since a version; 0 is the start."""
-        old, new = set(Table(self.spark, self.path, version=version).folders), set(self.folders)
-        return self._scan(sorted(old - new)), self._scan(sorted(new - old))
-
     def replace(self, df: DataFrame, state: State | None = None) -> None:
         """Publish ``df`` in place of all stored rows."""
-        self._publish(df.schema, self._write(df), [], state)
+        self._publish(self._schema_of(df), self._write(df), [], state)
 
     def append(self, df: DataFrame, state: State | None = None) -> None:
         """Publish ``df`` next to the stored rows, which read as null in any column it adds."""
@@ -118,19 +114,12 @@ class Table:
             unused += [f"{write}/{period}" for period in periods] or [write]
         return [f"{self.path}/data/{folder}" for folder in sorted(set(unused) - set(self.folders))]
 
-    def _newest_version(self) -> int:
-        name = Location(self.spark, f"{self.path}/versions").last_name("*.json")
-        return int(name.removesuffix(".json")) if name else 0
-
-    def _version_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.path}/versions/{version:010d}.json")
-
     def _folders_of(self, periods: Collection[str | None]) -> list[str]:
         return [folder for folder in self.folders if self.periods.of_folder(folder) in periods]
 
     def _add(self, df: DataFrame, kept: list[str], state: State | None) -> None:
         """Publish ``df`` beside ``kept``. A new folder is loose if its period already has one."""
-        schema, written = self._extended_by(df.schema), self._write(df)
+        schema, written = self._extended_by(self._schema_of(df)), self._write(df)
         occupied = {folder.partition("/")[2] for folder in kept}
         loose = [folder for folder in self.loose_folders if folder in kept]
         loose += [folder for folder in written if folder.partition("/")[2] in occupied]
@@ -138,6 +127,9 @@ class Table:
         if len(loose) >= MAX_LOOSE_FOLDERS:
             self.compact()
 
+    def _schema_of(self, df: DataFrame) -> StructType:
+        return (df.drop(self.periods.name) if self.periods else df).schema
+
     def _extended_by(self, schema: StructType) -> StructType:
         """The schema, once it is certain that the rows which stay can still be read with it."""
         types = {field.name: field.dataType for field in schema.toNullable()}
@@ -156,10 +148,11 @@ class Table:
     def _write(self, df: DataFrame) -> list[str]:
         write = f"_write=w{uuid4().hex}"
         path = f"{self.path}/data/{write}"
-        if self.periods is None:
-            df.write.parquet(path)
-            return [write]
-        self.periods.write(df, path)
+        with job_settings(df.sparkSession):
+            if self.periods is None:
+                df.write.parquet(path)
+                return [write]
+            self.periods.arranged(df).write.partitionBy(self.periods.name).parquet(path)
         return [f"{write}/{period}" for period in Location(self.spark, path).names("partition_*")]
 
     def _publish(
@@ -174,7 +167,7 @@ class Table:
             "loose_folders": loose,
             "state": {**self.state, **(state() if callable(state) else state or {})},
         }
-        self._version_file(record["version"]).create_text(json.dumps(record))
+        _version_file(self.spark, self.path, record["version"]).create_text(json.dumps(record))
         self._adopt(record)
 
     def _adopt(self, record: Mapping[str, Any]) -> None:
@@ -184,3 +177,18 @@ class Table:
         self.folders = record["folders"]
         self.loose_folders = record["loose_folders"]
         self.state = record["state"]
+
+
+def newest_version(spark: SparkSession, path: str, seen: int = 0) -> int:
+    """Look forward from a version seen earlier, in doubling steps, instead of listing them all."""
+    newest = seen if seen and _version_file(spark, path, seen).exists() else 0
+    step = 1
+    while _version_file(spark, path, newest + step).exists():
+        newest, step = newest + step, step * 2
+    while step := step // 2:
+        newest += step if _version_file(spark, path, newest + step).exists() else 0
+    return newest
+
+
+def _version_file(spark: SparkSession, path: str, version: int) -> Location:
+    return Location(spark, f"{path}/versions/{version:010d}.json")

@@ -1,3 +1,4 @@
+import json
 from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,6 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cartlake.session import JOIN_DEFAULTS, job_settings
+from cartlake.storage.files import Location
+from cartlake.storage.lake import Lake
 from cartlake.storage.layout import Periods, clustered
 from cartlake.storage.scratch import SHARED_FOLDER_SETTING, landed, shared_folder
 from tests.support import frame, plan_of, rows, values
@@ -46,6 +50,30 @@ def test_a_table_that_was_never_published_cannot_be_read(lake):
         lake.read("bronze", "missing")
 
 
+def test_opening_a_table_costs_no_more_as_its_versions_pile_up(spark, lake, monkeypatch):
+    lake.table("bronze", "t").replace(spark.range(1))
+    versions = Path(lake.path("bronze", "t"), "versions")
+    record = json.loads((versions / f"{1:010d}.json").read_text())
+    for number in range(2, 3001):
+        (versions / f"{number:010d}.json").write_text(json.dumps({**record, "version": number}))
+    probes, exists = [], Location.exists
+    monkeypatch.setattr(Location, "exists", lambda place: probes.append(place) or exists(place))
+    monkeypatch.delattr(Location, "_matches")
+    assert lake.table("bronze", "t").version == 3000 and len(probes) < 30
+    probes.clear()
+    assert lake.table("bronze", "t").version == 3000 and len(probes) == 2
+
+
+def test_jobs_leave_the_callers_join_settings_as_they_were(spark, tmp_path):
+    own = spark.newSession()
+    Lake(own, str(tmp_path)).table("bronze", "t").replace(own.range(1))
+    with job_settings(own):
+        with job_settings(own):
+            pass
+        assert {key: own.conf.get(key) for key in JOIN_DEFAULTS} == JOIN_DEFAULTS
+    assert [own.conf.get(key, None) for key in JOIN_DEFAULTS] == [None, None]
+
+
 def test_a_month_is_one_file_and_is_read_alone(spark, lake):
     lake.table("silver", "t", Periods("at")).replace(frame(spark, DATED, THREE_PERIODS))
     table = lake.table("silver", "t")
@@ -65,9 +93,7 @@ def test_compaction_keeps_rows_and_state_and_names_the_folders_it_frees(spark, l
     assert table.unused_folders() == []
     table.compact()
     assert values(table.read(), "id") == [0, 1, 2]
-    removed, written = table.rewritten_since(3)
-    assert values(removed, "id") == values(written, "id") == [1, 2]
-    assert len(written.inputFiles()) == 1
+    assert len(table.folders) == 2
     assert table.state == {"batch_no": 2}
     assert table.unused_folders() == sorted(appended)
     assert all(Path(folder).exists() for folder in appended)
