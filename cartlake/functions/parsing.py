@@ -19,13 +19,20 @@ VALUE_PATTERNS = {
     "timestamp": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
 }
 
-ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d++)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# An instant of ISO 8601 as Spark's cast reads it, and in any form with a calendar date.
+PLAIN_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d:\d\d)\z"
+ISO_INSTANT = (
+    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d++))?)?)?"
+    r"(Z|[+-]\d\d(?::?\d\d)?)\z"
+)
 
-STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Everything since the last match up to the next number outside a string, and that number.
+NEXT_JSON_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
 
 
 def csv_fields(line: Column, count: int) -> Column:
@@ -51,24 +58,38 @@ def strict_cast(text: Column, data_type: str) -> Column:
 
 def iso_instant(text: Column) -> Column:
     """The instant of an ISO 8601 time that ends in Z or an offset."""
-    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?=[Z+-])", "$1:00")
-    instant = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
-    return F.when(text.rlike(ISO_INSTANT), instant)
+    extended = F.regexp_replace(text, ISO_INSTANT, r"$1-$2-$3T$4:$5:$6.$7\0$8")
+    complete = F.regexp_replace(extended, ":(?=[:.])", ":00")
+    plain = F.when(text.rlike(PLAIN_INSTANT), text).when(text.rlike(ISO_INSTANT), complete)
+    return plain.try_cast("timestamp")
 
 
 def with_json_fields(df: DataFrame, payload: str, names: Sequence[str]) -> DataFrame:
     """Put the text of the named fields before each row's columns.
 
-    They are null unless ``payload`` is one whole UTF-8 JSON object. On its own, ``from_json``
-    stops at the first closing brace and salvages what it can from a broken object; reading the
-    payload inside an envelope makes both an error.
+    They are null unless ``payload`` is one whole UTF-8 JSON object, nested less than 1,000 deep.
+
+    On its own, ``from_json`` salvages what it can from a broken object, and respells numbers. Both
+    are prevented with a seal that the payload cannot hold, its own hash: the seal must be read as
+    the very next element of an array, and numbers pass through as strings between two seals.
     """
-    fields = ", ".join(f"{name}: string" for name in names)
-    schema = f"objects array<struct<{fields}>>, closed boolean, unreadable string"
-    text = F.try_validate_utf8(F.col(payload).cast("string"))
-    envelope = F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}'))
+    fields = ", ".join(f"{name}: string" for name in (*names, "_seal"))
+    text, seal = F.try_validate_utf8(F.col(payload).cast("string")), F.col("_seal")
+    opening, closing, quote = F.concat(seal, F.lit("<")), F.concat(F.lit(">"), seal), F.lit('"')
+    sealed_number = F.concat(F.lit('$1"'), opening, F.lit("$2"), closing, quote)
+    protected = F.regexp_replace(text, NEXT_JSON_NUMBER, sealed_number)
+    array = F.concat(F.lit("["), protected, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    objects = F.from_json(array, f"array<struct<{fields}>>", STRICT_JSON)
+
+    def unsealed(name: str) -> Column:
+        value = bare = F.col("_json")[name]
+        for mark in (F.concat(quote, opening), F.concat(closing, quote), opening, closing):
+            bare = F.replace(bare, mark, F.lit(""))
+        return F.when(value.contains(seal), bare).otherwise(value).alias(name)
+
+    sealed = df.withColumn("_seal", F.sha1(payload))
     # Filters cannot be pushed through a generator, where each would parse the payload again.
-    parsed = df.withColumn("_json", F.explode(F.array(F.from_json(envelope, schema, STRICT_JSON))))
-    whole = "_json.closed AND _json.unreadable IS NULL AND size(_json.objects) = 1"
-    checked = parsed.withColumn("_json", F.expr(f"if({whole}, get(_json.objects, 0), NULL)"))
-    return checked.select("_json.*", *df.columns)
+    parsed = sealed.withColumn("_json", F.explode(F.array(objects)))
+    whole = "size(_json) = 2 AND get(_json, 1)._seal = _seal"
+    checked = parsed.withColumn("_json", F.expr(f"if({whole}, get(_json, 0), NULL)"))
+    return checked.select(F.inline(F.array(F.struct(*map(unsealed, names)))), *df.columns)

@@ -80,6 +80,10 @@ def test_instants_need_a_zone(spark):
         "2026-06-16T19:37:49.123456789Z": at("2026-06-16 19:37:49.123456"),
         "2026-06-16T19:37+0530": at("2026-06-16 14:07"),
         "2026-06-16T19:37:00+01": at("2026-06-16 18:37"),
+        "20260601T120000Z": at("2026-06-01 12:00"),
+        "20260601T1230-0100": at("2026-06-01 13:30"),
+        "2026-06-01T12:00:00,5Z": at("2026-06-01 12:00:00.5"),
+        "2026-06-01T12Z": at("2026-06-01 12:00"),
     }
     unreadable = ["2026-06-16T19:37:49", "2026-02-30T00:00:00Z", "2026-06-16", "", "now", None]
     assert_maps(spark, "string", iso_instant, instants | dict.fromkeys(unreadable))
@@ -94,10 +98,17 @@ def test_json_fields_come_only_from_one_whole_object(spark):
         b'{"id": 12}': "12",
         b'{"id":{"a":[true]}}': '{"a":[true]}',
         b'{"ID": "x", "inner": {"id": "y"}}': None,
-        b'{"id": "x", "unreadable": "z", "closed": false}': "x",
+        b'{"id": "x", "_seal": "z"}': "x",
+        b'{"id": 1.50}': "1.50",
+        b'{"id": 12345678901234567890.123 }': "12345678901234567890.123",
+        b'{"a": "\\" 2,", "id": [-0, 1E5,{"b":0.10}]}': '[-0,1E5,{"b":0.10}]',
+        b'{"id": "1.50, 2]"}': "1.50, 2]",
+        b'{"long": [' + b'1,"a\\n",' * 50_000 + b'2], "id": "x"}': "x",
     }
     broken = [b'{"id":"x"', b'{"id":"x"} {}', b'{"id":"x"},{}', b'{"id":"x"}]}', b'[{"id":"x"}]']
     broken += [b"{'id':'x'}", b'{"id":"x","n":NaN}', b'{"id":"x",}', b'{"id":"\xff"}', b"", None]
+    broken += [b'{"id":"x"}],"z":[1', b'{"id":"x"}],"closed":true}', b'{"id":"x"},{"_seal":"z"}]']
+    broken += [b'{"id":"x","n":01}', b'{"id":"x",1:2}', b'{"id":1.}', b"12", b"null"]
     expected = readable | dict.fromkeys(broken)
     payloads = frame(spark, "payload binary", zip(expected))
     assert dict(rows(with_json_fields(payloads, "payload", ["id"]), "payload", "id")) == expected
