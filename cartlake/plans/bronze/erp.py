@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.dedupe import latest
 from cartlake.operators.merge import upsert
-from cartlake.sources.streams import staged_files
 from cartlake.storage.files import Location
 from cartlake.storage.lake import BRONZE, Lake
 from cartlake.storage.layout import Periods
-from cartlake.streaming.runner import run_stream
+from cartlake.streaming.file_ingest import load_unseen_files
+from cartlake.streaming.runner import BatchId
 
 VENDORS_TABLE = "erp_vendor_master"
 PURCHASE_ORDERS_TABLE = "erp_purchase_orders"
@@ -34,20 +35,20 @@ def load_vendor_master(lake: Lake, staging: str, export_date: date | None = None
     lake.table(BRONZE, VENDORS_TABLE).replace(latest(rows, ["vendor_id"]))
 
 
-def load_purchase_orders(lake: Lake, staging: str, file_format: str = "parquet") -> None:
+def load_purchase_orders(
+    lake: Lake, staging: str, file_format: str = "parquet", options: Mapping[str, str] | None = None
+) -> None:
     """Merge the changes in all files not loaded before, then stop.
 
     A deleted line stays stored with ``is_deleted`` set, so that an older change which lands late
     cannot revive it. :func:`read_purchase_orders` leaves those lines out.
     """
 
-    def apply(changes: DataFrame, _batch_no: int) -> None:
+    def store(changes: DataFrame, _batch: BatchId) -> None:
         table = lake.table(BRONZE, PURCHASE_ORDERS_TABLE, Periods("changed_at"))
         upsert(table, changes, LINE_KEYS, CHANGE_ORDER, batch_wins_ties=False)
 
-    progress = lake.progress_folder(BRONZE, PURCHASE_ORDERS_TABLE)
-    if (changes := staged_files(lake.spark, staging, file_format, progress)) is not None:
-        run_stream(changes, progress, apply)
+    load_unseen_files(lake, staging, file_format, PURCHASE_ORDERS_TABLE, store, options)
 
 
 def read_purchase_orders(lake: Lake) -> DataFrame:

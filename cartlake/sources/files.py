@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.concurrency import side_by_side
+from cartlake.operators.rows import stacked
 from cartlake.sources.base import Cursor, rows_after
+from cartlake.storage.files import Location
 
 # UTF-8 with a header, inner quotes doubled, an empty field for null and no trimming.
 CSV_FORMAT = {
@@ -21,6 +26,8 @@ CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
 }
+STRICT_CSV = {**CSV_FORMAT, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
+MAX_HEADER_BYTES = 64 * 1024
 
 
 @dataclass(frozen=True)
@@ -42,9 +49,9 @@ class ParquetSource:
 class CsvSource:
     """A folder with one ``<table>.csv`` file or subfolder per table, and their declared schemas.
 
-    A header that differs from the schema, or a record that does not fit it, fails the read.
-    Text may hold line breaks, so files are read in parallel one by one. ``options`` override
-    this and ``CSV_FORMAT``: with ``multiLine`` off, Spark also splits each file.
+    A header that differs from the schema, or a record that does not fit it, fails the read. Lines
+    may end in LF or CRLF. Text may hold line breaks, so each file is read by one task. ``options``
+    override ``STRICT_CSV``: with ``multiLine`` off, Spark also splits each file.
     """
 
     spark: SparkSession
@@ -57,7 +64,33 @@ class CsvSource:
         return f"{table}.csv"
 
     def read(self, table: str, after: Cursor | None = None) -> DataFrame:
-        strict = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
-        options = {**CSV_FORMAT, **strict, **self.options}
-        reader = self.spark.read.schema(self.schemas[table]).options(**options)
-        return rows_after(reader.csv(f"{self.location}/{self.name_of(table)}"), after)
+        path, schema = f"{self.location}/{self.name_of(table)}", self.schemas[table]
+        files = [unquote(uri) for uri in self.spark.read.text(path).inputFiles()]
+        parts = [
+            self.spark.read.options(**{**STRICT_CSV, **layout, **self.options}).csv(alike, schema)
+            for layout, alike in csv_layouts(self.spark, files) or [({}, [path])]
+        ]
+        return rows_after(stacked(parts), after)
+
+
+def csv_layouts(spark: SparkSession, files: Sequence[str]) -> list[tuple[dict, list[str]]]:
+    """CSV files grouped by their header line, each group with the option for its line end.
+
+    Spark can detect line ends itself, but then also rewrites those inside quoted text.
+    """
+
+    def header_of(file: str) -> bytes:
+        return Location(spark, file).head(MAX_HEADER_BYTES).partition(b"\n")[0]
+
+    groups: dict[bytes, list[str]] = {}
+    for file, header in zip(files, side_by_side(spark, header_of, files), strict=True):
+        groups.setdefault(header, []).append(literal_path(file))
+    return [
+        ({"lineSep": "\r\n" if header.endswith(b"\r") else "\n"}, alike)
+        for header, alike in groups.items()
+    ]
+
+
+def literal_path(file: str) -> str:
+    """The pattern that Spark's readers match with this one file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file)

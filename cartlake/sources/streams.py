@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlake.operators.projection import with_utc_times
-from cartlake.sources.files import CSV_FORMAT
+from cartlake.operators.evolution import with_new_columns
+from cartlake.operators.projection import aligned, with_utc_times
+from cartlake.operators.rows import stacked
+from cartlake.sources.files import STRICT_CSV, csv_layouts, literal_path
 from cartlake.storage.files import Location
 
 # A topic's messages, whether they come from the broker or from files that archive it.
@@ -24,11 +27,14 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 # How each kind of staged file is read. A record that does not fit stops the load.
 FILE_FORMATS = {
-    "parquet": {},
-    "csv": {**CSV_FORMAT, "multiLine": "true", "inferSchema": "true", "mode": "FAILFAST"},
+    "parquet": {"mergeSchema": "true"},
+    "csv": {**STRICT_CSV, "inferSchema": "true"},
     "json": {"inferTimestamp": "true", "mode": "FAILFAST"},
 }
 
+FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+MAX_FILES_PER_BATCH = 10_000
+
 
 def kafka_topic(
     spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
@@ -61,25 +67,63 @@ def parquet_folder(
     return spark.readStream.schema(schema).options(**ANY_FILE_AGE, **limit).parquet(folder)
 
 
-def staged_files(
-    spark: SparkSession, folder: str, file_format: str, progress: str
-) -> DataFrame | None:
-    """The rows of the files in a staging folder; None until the first file has landed.
+def from_now_on(rows: DataFrame, folder: str, mark_path: str) -> DataFrame:
+    """A :func:`parquet_folder` without the files that were there when it was first subscribed to.
 
-    The schema is inferred from the first files and remembered in the ``progress`` folder, so
-    that later runs neither infer it again nor read the same columns as other types.
+    This is a folder's counterpart to a topic's latest offsets. The date of its newest file at that
+    time is kept at ``mark_path``, so a restart does not skip what has landed meanwhile.
     """
-    options = FILE_FORMATS[file_format]
-    remembered = Location(spark, f"{progress}/schema.json")
-    if not remembered.exists():
-        try:
-            inferred = spark.read.load(folder, file_format, **options).schema
-        except AnalysisException as error:
-            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return None
-            raise
-        remembered.create_text(inferred.json())
-    schema = StructType.fromJson(json.loads(remembered.read_text()))
-    # Without enforceSchema, CSV columns are checked against each file's header.
-    reader = spark.readStream.options(**ANY_FILE_AGE, **options, enforceSchema="false")
-    return with_utc_times(reader.load(folder, file_format, schema))
+    spark = rows.sparkSession
+    mark = Location(spark, mark_path)
+    if not mark.exists():
+        newest = spark.read.load(folder, "binaryFile").agg(F.unix_micros(F.max("modificationTime")))
+        mark.create_text(str(newest.first()[0] or 0))
+    landed_at = F.unix_micros(F.col("_metadata.file_modification_time"))
+    return rows.where(landed_at > int(mark.read_text()))
+
+
+def staged_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file that lands in a folder. The files themselves are not opened."""
+    reader = spark.readStream.options(
+        **ANY_FILE_AGE, recursiveFileLookup="true", maxFilesPerTrigger=MAX_FILES_PER_BATCH
+    )
+    return reader.load(folder, "binaryFile", FILE_LISTING_SCHEMA).select("path")
+
+
+def read_staged(
+    spark: SparkSession,
+    files: Sequence[str],
+    file_format: str,
+    known: StructType,
+    options: Mapping[str, str],
+) -> DataFrame:
+    """The rows of some files, in the ``known`` columns and any that they add.
+
+    Text is read with the known types, and only those of new columns are inferred. A column is null
+    in the rows of a file that lacks it.
+    """
+    is_csv = file_format == "csv"
+    groups = csv_layouts(spark, files) if is_csv else [({}, list(map(literal_path, files)))]
+    parts = []
+    for layout, alike in groups:
+        settings = {**FILE_FORMATS[file_format], **layout, **options}
+        rows = spark.read.load(alike, file_format, **settings)
+        if file_format == "parquet":
+            parts.append(_in_file_order(with_utc_times(rows), known))
+        else:
+            fields = [known[own.name] if own.name in known.names else own for own in rows.schema]
+            parts.append(spark.read.load(alike, file_format, StructType(fields), **settings))
+    schema = reduce(with_new_columns, (part.schema for part in parts), known)
+    return stacked(aligned(part, schema) for part in parts)
+
+
+def _in_file_order(rows: DataFrame, known: StructType) -> DataFrame:
+    """Merged schemas have new columns last; put them back where a file that fills most has them."""
+    added = [F.isnotnull(name).cast("int") for name in rows.columns if name not in known.names]
+    if not added or len(rows.inputFiles()) == 1:
+        return rows
+    fullest = rows.select(F.max_by("_metadata.file_path", sum(added))).first()[0]
+    if fullest is None:
+        return rows
+    example = rows.sparkSession.read.parquet(literal_path(unquote(fullest))).schema
+    return rows.select(with_new_columns(example, rows.schema).names)

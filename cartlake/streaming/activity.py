@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.operators.merge import upsert
+from cartlake.operators.merge import BatchKeys, merge
 from cartlake.storage.lake import GOLD, Lake
-from cartlake.storage.layout import Periods
+from cartlake.storage.layout import PERIOD_FORMATS, Periods
 from cartlake.storage.scratch import landed
-from cartlake.streaming.clickstream import USUAL_MEMORY, Memory, accepted_events, screen_messages
-from cartlake.streaming.runner import holds_batch, run_stream
+from cartlake.storage.table import Table
+from cartlake.streaming.clickstream import USUAL_MEMORY, Memory, follow_events
+from cartlake.streaming.runner import BatchId
 
 HOURLY_TABLE = "clickstream_hourly_activity"
 VISITS_TABLE = "clickstream_visits"
 
+HOURLY_GRAIN = ("hour_start", "event_type")
+
 VISIT_GAP = timedelta(minutes=30)
 
 
@@ -26,26 +29,26 @@ def count_hourly_activity(
 ) -> StreamingQuery:
     """Keep a table of events per hour and type current, the running hour included.
 
-    Each batch stores the counts that it changed. Hours behind the watermark leave the state.
+    Each batch adds its new events to the stored hours that they fall in; no hour is held in state.
     """
 
-    def apply(changed: DataFrame, _batch_no: int) -> None:
-        with landed(lake.spark, changed) as counts:
-            table = lake.table(GOLD, HOURLY_TABLE, Periods("hour_start"))
-            upsert(table, counts, ["hour_start", "event_type"], ["event_count"])
+    def summed(stored: DataFrame, new: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("event_count", "anonymous_count")]
+        return stored.unionByName(new).groupBy(*HOURLY_GRAIN).agg(*sums)
 
-    hours = (
-        accepted_events(screen_messages(messages, memory))
-        .groupBy(F.window("trusted_time", "1 hour"), "event_type")
-        .agg(
+    def apply(events: DataFrame, _rejected: DataFrame, batch: BatchId) -> None:
+        table = lake.table(GOLD, HOURLY_TABLE, Periods("hour_start"))
+        if batch.is_in(table):
+            return
+        hours = events.withColumn("hour_start", F.date_trunc("hour", "event_timestamp"))
+        counts = hours.groupBy(*HOURLY_GRAIN).agg(
             F.count("*").alias("event_count"),
             F.count_if(F.isnull("user_id")).alias("anonymous_count"),
         )
-        .select(F.col("window.start").alias("hour_start"), "*")
-        .drop("window")
-    )
-    progress = lake.progress_folder(GOLD, HOURLY_TABLE)
-    return run_stream(hours, progress, apply, interval, "update", memory.partitions)
+        with landed(lake.spark, counts) as new:
+            merge(table, new, BatchKeys(new, HOURLY_GRAIN), summed, batch.state)
+
+    return follow_events(lake, messages, GOLD, f"{HOURLY_TABLE}/events", apply, interval, memory)
 
 
 def track_visits(
@@ -57,28 +60,45 @@ def track_visits(
 ) -> StreamingQuery:
     """Keep a table of visits current: a customer's events with no more than ``gap`` between them.
 
-    Open visits have a null ``closed_at`` and a partition of their own, the only one that a batch
-    reads. Once no accepted event can reach a visit any more, it moves to the closed ones for
-    good. Spark's session windows are not used, because they hide open visits and send all events
-    of a busy account to one task.
+    Open visits have a null ``closed_at`` and a partition of their own, usually the only one that a
+    batch reads. A visit closes once event time has moved past it; only the events of a lagging
+    topic partition reach back to closed ones. Spark's session windows are not used, because they
+    hide open visits and send all events of a busy account to one task.
     """
 
-    def apply(events: DataFrame, batch_no: int) -> None:
-        with landed(lake.spark, _fragments(events, gap)) as fragments:
-            table = lake.table(GOLD, VISITS_TABLE, Periods("closed_at"))
-            newest = fragments.select(F.unix_micros(F.max("visit_end"))).first()[0]
-            if holds_batch(table, batch_no) or (table.exists and newest is None):
-                return
-            still_open = table.read([None]) if table.exists else fragments.limit(0)
-            visits = _united(fragments.unionByName(still_open.drop("closed_at")), gap)
-            horizon = F.timestamp_micros(F.lit(newest).cast("bigint")) - memory.delay
-            timeout = F.col("visit_end") + gap
-            rows = visits.withColumn("closed_at", F.when(timeout < horizon, timeout))
-            table.replace_periods(rows, [None], {"batch_no": batch_no})
-
-    events = accepted_events(screen_messages(messages, memory)).dropna(subset="user_id")
-    progress = lake.progress_folder(GOLD, VISITS_TABLE)
-    return run_stream(events, progress, apply, interval, state_partitions=memory.partitions)
+    def apply(events: DataFrame, _rejected: DataFrame, batch: BatchId) -> None:
+        table = lake.table(GOLD, VISITS_TABLE, Periods("closed_at", "day"))
+        if not batch.is_in(table):
+            with landed(lake.spark, _fragments(events.dropna(subset="user_id"), gap)) as fragments:
+                _add_fragments(table, fragments, gap, memory, batch)
+
+    return follow_events(lake, messages, GOLD, f"{VISITS_TABLE}/events", apply, interval, memory)
+
+
+def _add_fragments(
+    table: Table, fragments: DataFrame, gap: timedelta, memory: Memory, batch: BatchId
+) -> None:
+    """Unite the fragments with the visits within their reach, and close those that are over."""
+    closed_until = F.timestamp_micros(F.lit(table.state.get("closed_until")).cast("bigint"))
+    start, end = F.min("visit_start"), F.max("visit_end")
+    earliest, reopened_day, horizon = fragments.agg(
+        F.unix_micros(start),
+        F.when(start < closed_until, F.date_format(start, PERIOD_FORMATS[table.periods.grain])),
+        F.unix_micros(F.greatest(end - memory.delay, closed_until)),
+    ).first()
+    if table.exists and earliest is None:
+        return
+    days = {table.periods.of_folder(folder) for folder in table.folders} - {None}
+    touched = [None, *(day for day in days if reopened_day and day >= reopened_day)]
+    parts = fragments.withColumn("closed_at", F.lit(None).cast("timestamp"))
+    if table.exists:
+        parts = parts.unionByName(table.read(touched))
+    within_reach = F.isnull("closed_at") | (F.unix_micros("closed_at") >= F.lit(earliest))
+    timeout = F.col("visit_end") + gap
+    closed_at = F.when(F.unix_micros(timeout) < F.lit(horizon), timeout)
+    visits = _united(parts.where(within_reach), gap).withColumn("closed_at", closed_at)
+    state = {**batch.state, "closed_until": horizon}
+    table.replace_periods(visits.unionByName(parts.where(~within_reach)), touched, state)
 
 
 def _fragments(events: DataFrame, gap: timedelta) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -11,10 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.parsing import iso_instant, with_json_fields
 from cartlake.functions.times import now
+from cartlake.operators.joins import lookup
+from cartlake.operators.merge import BatchKeys
 from cartlake.operators.quality import REASON, first_reason
 from cartlake.storage.lake import BRONZE, QUARANTINE, SILVER, Lake, stamped
+from cartlake.storage.layout import Periods
 from cartlake.storage.scratch import landed
-from cartlake.streaming.runner import append_once, run_stream
+from cartlake.storage.table import Table
+from cartlake.streaming.runner import BatchId, append_once, run_stream
 
 EVENTS_TABLE = "clickstream_events"
 
@@ -31,8 +36,8 @@ class Memory:
     """How a stream remembers the events that it has seen.
 
     Attributes:
-        drift: how far the partitions of the topic may drift apart while they are read. A message
-            read later than that may fall behind the watermark, and is then only in bronze.
+        drift: how far the partitions of the topic usually drift apart while they are read. A
+            message read later than that costs a look at the stored events, but is never lost.
         partitions: into how many parts the state is divided, fixed when the stream first starts.
     """
 
@@ -58,12 +63,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return fields.withColumn("event_timestamp", iso_instant(F.col("event_timestamp")))
 
 
-def screen_messages(messages: DataFrame, memory: Memory = USUAL_MEMORY) -> DataFrame:
-    """The stream without resends. The struct ``rejection`` is null for accepted events.
-
-    Only trusted times move the watermark, so an event dated far ahead cannot push others out: a
-    rejected message carries the broker's time instead. State is dropped after the memory's delay.
-    """
+def screen_messages(messages: DataFrame) -> DataFrame:
+    """The parsed messages with their ``rejection_reason``, which is null for accepted events."""
     time, received = F.col("event_timestamp"), F.col("kafka_timestamp")
     reason = first_reason(
         {
@@ -73,22 +74,7 @@ def screen_messages(messages: DataFrame, memory: Memory = USUAL_MEMORY) -> DataF
             "evento con fecha futura": time > received + MAX_CLOCK_LEAD,
         }
     )
-    checked = parse_messages(messages).withColumn(REASON, reason)
-    is_rejected = F.col(REASON).isNotNull()
-    rows = checked.select(
-        *EVENT_FIELDS,
-        F.when(is_rejected, received).otherwise(time).alias("trusted_time"),
-        F.when(is_rejected, F.struct(*POSITION)).alias("rejected_at"),
-        F.when(is_rejected, F.struct(*POSITION, "message_value", REASON)).alias("rejection"),
-    )
-    watermarked = rows.withWatermark("trusted_time", f"{memory.delay.total_seconds()} seconds")
-    distinct = watermarked.dropDuplicates([*EVENT_FIELDS, "trusted_time", "rejected_at"])
-    return distinct.drop("rejected_at")
-
-
-def accepted_events(screened: DataFrame) -> DataFrame:
-    """The accepted rows of :func:`screen_messages`."""
-    return screened.where("rejection IS NULL").drop("rejection")
+    return parse_messages(messages).withColumn(REASON, reason)
 
 
 def ingest_clickstream(
@@ -96,8 +82,8 @@ def ingest_clickstream(
 ) -> StreamingQuery:
     """Append every message to bronze as flat columns, late and resent ones included."""
 
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        append_once(lake.table(BRONZE, EVENTS_TABLE), batch, batch_no)
+    def apply(rows: DataFrame, batch: BatchId) -> None:
+        append_once(lake.table(BRONZE, EVENTS_TABLE), rows, batch)
 
     events = parse_messages(messages).drop("message_value")
     return run_stream(events, lake.progress_folder(BRONZE, EVENTS_TABLE), apply, interval)
@@ -108,18 +94,73 @@ def dedupe_clickstream(
 ) -> StreamingQuery:
     """Append each accepted event to silver once, and every other message to quarantine."""
 
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        run_time = now()
-        with landed(lake.spark, batch) as screened:
-            rejected = screened.where("rejection IS NOT NULL")
-            outputs = {
-                SILVER: accepted_events(screened).select(*EVENT_FIELDS),
-                QUARANTINE: rejected.select(*EVENT_FIELDS, "rejection.*"),
-            }
-            for layer, rows in outputs.items():
-                table = lake.table(layer, EVENTS_TABLE)
-                append_once(table, stamped(rows, layer, run_time), batch_no)
-
-    progress = lake.progress_folder(SILVER, EVENTS_TABLE)
-    distinct = screen_messages(messages, memory)
-    return run_stream(distinct, progress, apply, interval, state_partitions=memory.partitions)
+    def set_aside(_events: DataFrame, rejected: DataFrame, batch: BatchId) -> None:
+        rows = stamped(rejected, QUARANTINE, now())
+        append_once(lake.table(QUARANTINE, EVENTS_TABLE), rows, batch)
+
+    return follow_events(lake, messages, SILVER, EVENTS_TABLE, set_aside, interval, memory)
+
+
+def follow_events(
+    lake: Lake,
+    messages: DataFrame,
+    layer: str,
+    name: str,
+    apply: Callable[[DataFrame, DataFrame, BatchId], None],
+    interval: str | None,
+    memory: Memory,
+) -> StreamingQuery:
+    """Hand each batch's new events and rejected messages to ``apply``, then store those events.
+
+    Recent resends are recognised by state that a watermark expires. Only accepted events move it,
+    so one dated far ahead cannot push others out. Spark drops whatever is behind the watermark, so
+    every message also bypasses the state, and old events are checked against the stored ones.
+    """
+    time = F.unix_micros("event_timestamp")
+
+    def apply_batch(both_ways: DataFrame, batch: BatchId) -> None:
+        with landed(lake.spark, both_ways) as rows:
+            table = lake.table(layer, name, Periods("event_timestamp", "day"))
+            if batch.is_in(table):
+                return
+            accepted = rows.where(F.isnull(REASON))
+            oldest, newest = accepted.agg(F.min(time), F.max(time)).first()
+            events = accepted.where("is_deduplicated").select(*EVENT_FIELDS)
+            forgotten = _forgotten_until(table, batch, memory)
+            if None not in (oldest, forgotten) and oldest <= forgotten:
+                old = accepted.where(time <= forgotten).select(*EVENT_FIELDS).distinct()
+                events = events.where(time > forgotten).union(_not_stored(old, table))
+            apply(events, rows.dropna(subset=REASON).drop("is_deduplicated"), batch)
+            seen = [moment for moment in (newest, table.state.get("newest")) if moment is not None]
+            marks = {"newest": max(seen, default=None), "forgotten": forgotten}
+            append_once(table, stamped(events, layer, now()), batch, **marks)
+
+    screened = screen_messages(messages)
+    deduplicated = (
+        screened.where(F.isnull(REASON))
+        .select(*EVENT_FIELDS)
+        .withWatermark("event_timestamp", f"{memory.delay.total_seconds()} seconds")
+        .dropDuplicates()
+        .withColumn("is_deduplicated", F.lit(True))
+    )
+    payload = F.when(F.isnotnull(REASON), F.col("message_value"))
+    bypass = screened.withColumns({"message_value": payload, "is_deduplicated": F.lit(False)})
+    both = bypass.unionByName(deduplicated, allowMissingColumns=True)
+    progress = lake.progress_folder(layer, name)
+    return run_stream(both, progress, apply_batch, interval, memory.partitions)
+
+
+def _forgotten_until(table: Table, batch: BatchId, memory: Memory) -> int | None:
+    """The time, in epoch microseconds, up to which the stream's state cannot be relied on."""
+    newest, earlier = table.state.get("newest"), table.state.get("forgotten")
+    if newest is None or not batch.follows_on(table):
+        return newest
+    watermark = newest - memory.delay // timedelta(microseconds=1)
+    return watermark if earlier is None else max(watermark, earlier)
+
+
+def _not_stored(events: DataFrame, table: Table) -> DataFrame:
+    """Only the days that the events fall in are read, and of those only their span of time."""
+    keys = sorted(EVENT_FIELDS, key=lambda name: name != "event_timestamp")
+    stored = BatchKeys(events, keys).within(table.read(table.periods.found_in(events)))
+    return lookup(events, stored.select(keys), keys, "left_anti", null_matches=True)

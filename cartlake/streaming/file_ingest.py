@@ -2,25 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.sources.streams import staged_files
+from cartlake.sources.streams import read_staged, staged_paths
+from cartlake.storage.files import Location
 from cartlake.storage.lake import BRONZE, Lake
-from cartlake.streaming.runner import append_once, run_stream
+from cartlake.streaming.runner import BatchId, append_once, run_stream
 
 
-def ingest_files(lake: Lake, folder: str, file_format: str, target: str) -> None:
+def ingest_files(
+    lake: Lake, folder: str, file_format: str, target: str, options: Mapping[str, str] | None = None
+) -> None:
     """Append the Parquet, CSV or JSON files not loaded before to a bronze table, then stop.
 
     Rows carry ``run_no``, which counts the runs that found something to load.
     """
     run_no = lake.table(BRONZE, target).state.get("run_no", 0) + 1
 
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        rows = batch.withColumn("run_no", F.lit(run_no))
-        append_once(lake.table(BRONZE, target), rows, batch_no, run_no=run_no)
+    def store(rows: DataFrame, batch: BatchId) -> None:
+        numbered = rows.withColumn("run_no", F.lit(run_no))
+        append_once(lake.table(BRONZE, target), numbered, batch, run_no=run_no)
+
+    load_unseen_files(lake, folder, file_format, target, store, options)
+
+
+def load_unseen_files(
+    lake: Lake,
+    folder: str,
+    file_format: str,
+    target: str,
+    store: Callable[[DataFrame, BatchId], None],
+    options: Mapping[str, str] | None = None,
+) -> None:
+    """Hand the rows of the files that a bronze table has not had to ``store``, then stop.
+
+    The table's own schema is the remembered one, so a column that first appears in a later file
+    is added in the same step as its rows. ``options`` go to Spark's reader.
+    """
+    settings = {"basePath": folder, **(options or {})}
+
+    def apply(paths: DataFrame, batch: BatchId) -> None:
+        if files := sorted(path for (path,) in paths.collect()):
+            known = lake.table(BRONZE, target).schema
+            store(read_staged(lake.spark, files, file_format, known, settings), batch)
 
-    progress = lake.progress_folder(BRONZE, target)
-    if (files := staged_files(lake.spark, folder, file_format, progress)) is not None:
-        run_stream(files, progress, apply)
+    if Location(lake.spark, folder).exists():
+        run_stream(staged_paths(lake.spark, folder), lake.progress_folder(BRONZE, target), apply)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.entities import ORDERS
 from cartlake.operators.joins import lookup
-from cartlake.operators.merge import BatchKeys, merge, upsert
+from cartlake.operators.merge import BatchKeys, upsert
 from cartlake.plans.bronze.specs import ORDERS_LOAD
 from cartlake.storage.lake import BRONZE, GOLD, Lake
 from cartlake.storage.layout import Periods
 from cartlake.storage.scratch import landed
-from cartlake.streaming.runner import append_once, run_stream
+from cartlake.streaming.runner import BatchId, append_once, run_stream
 
 UNPAID_TABLE = "unpaid_orders"
 APPROVALS_TABLE = f"{UNPAID_TABLE}/approvals"
@@ -30,7 +31,7 @@ def upsert_orders(lake: Lake, versions: DataFrame, interval: str | None = None)
     """
     spec = ORDERS_LOAD
 
-    def apply(batch: DataFrame, _batch_no: int) -> None:
+    def apply(batch: DataFrame, _id: BatchId) -> None:
         table = lake.table(BRONZE, spec.destination, spec.periods)
         upsert(table, batch, spec.keys, [spec.cursor], batch_wins_ties=False)
 
@@ -44,30 +45,34 @@ def track_unpaid_orders(
     payments: DataFrame,
     interval: str | None = None,
     term: timedelta = PAYMENT_TERM,
+    grain: Literal["month", "day"] = "day",
 ) -> StreamingQuery:
     """Keep a table of the orders that got no approval within ``term`` of being placed.
 
     Either side may be late without limit, which a stream-to-stream join could only allow with
-    state that never shrinks. So approvals are stored in a table, and each batch checks again the
-    orders that it mentions; a late approval withdraws its entry.
+    state that never shrinks. So approvals are stored too, and both tables are divided by ``grain``.
+    A new order reads only the approvals of its own term, and a new approval only the unpaid orders
+    that it could withdraw: a late row costs its own days and not all since.
     """
 
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        with landed(lake.spark, batch) as news:
-            approvals = lake.table(GOLD, APPROVALS_TABLE)
-            append_once(approvals, news.select("order_id", "approved_at").dropna(), batch_no)
-            mentioned = BatchKeys(news, ["order_id"])
-
-            def still_unpaid(stored: DataFrame, placed: DataFrame) -> DataFrame:
-                listed, others = mentioned.split(stored)
-                candidates = listed.unionByName(placed).distinct()
-                known = mentioned.within(approvals.read())
-                return others.unionByName(without_approval(candidates, known, term))
-
+    def apply(rows: DataFrame, batch: BatchId) -> None:
+        approvals = lake.table(GOLD, APPROVALS_TABLE, Periods("approved_at", grain))
+        unpaid = lake.table(GOLD, UNPAID_TABLE, Periods("order_date", grain))
+        with landed(lake.spark, rows) as news:
+            fresh = news.select("order_id", "approved_at").dropna()
+            append_once(approvals, fresh, batch)
             deadline = (F.col("order_date") + term).alias("deadline")
-            placements = news.select("order_id", "order_date", deadline).dropna()
-            unpaid = lake.table(GOLD, UNPAID_TABLE, Periods("order_date"))
-            merge(unpaid, placements, mentioned, still_unpaid)
+            placed = news.select("order_id", "order_date", deadline).dropna()
+            terms = approvals.periods.spanned_by(placed, F.col("order_date"), F.col("deadline"))
+            known = BatchKeys(placed, ["order_id"]).within(approvals.read(terms))
+            listed = without_approval(placed, known, term)
+
+            earliest = F.coalesce("order_date", F.col("approved_at") - term)
+            latest = F.coalesce("order_date", "approved_at")
+            touched = unpaid.periods.spanned_by(news, earliest, latest)
+            if unpaid.exists:
+                listed = listed.unionByName(without_approval(unpaid.read(touched), fresh, term))
+            unpaid.replace_periods(listed.distinct(), touched)
 
     approved = payments.where("new_status = 'approved'")
     both = versions.select("order_id", "order_date").unionByName(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,12 +14,15 @@ from cartlake.operators.merge import BatchKeys, merge
 from cartlake.operators.quality import rejected
 from cartlake.plans.silver.checks import UNKNOWN_ORDER
 from cartlake.sources.archive import ARRIVED_AT
+from cartlake.storage.key_index import KEYS_PER_FILE, KeyIndex
 from cartlake.storage.lake import QUARANTINE, SILVER, Lake, stamped
 from cartlake.storage.layout import Periods
 from cartlake.storage.scratch import landed
-from cartlake.streaming.runner import run_stream
+from cartlake.streaming.runner import BatchId, run_stream
 
 ROUTED_TABLE = "payments_streamed"
+HELD_TABLE = f"{ROUTED_TABLE}/held"
+ORDER_IDS_TABLE = f"{ROUTED_TABLE}/order_ids"
 STATUS_TABLE = "payment_status"
 
 # The columns of a payment's latest event, in the order in which they decide which one that is.
@@ -34,31 +37,32 @@ LATEST_EVENT = (
 )
 
 
-def route_payments(lake: Lake, events: DataFrame, interval: str | None = None) -> StreamingQuery:
+def route_payments(
+    lake: Lake, events: DataFrame, interval: str | None = None, ids_per_file: int = KEYS_PER_FILE
+) -> StreamingQuery:
     """Pass on each event once, as first seen: to silver if its order is there, else to quarantine.
 
-    ``events`` come in the order of their ``arrived_at``, with equal times in one batch. An event
-    is new while neither table holds its id, so a batch that stopped between the two writes adds
-    just what is missing when it runs again.
+    ``events`` come in the order of their ``arrived_at``. The next batch may bring more rows of the
+    latest instant, so those are held back until a later one comes or the run ends.
     """
+    order_ids = KeyIndex(lake, (SILVER, "orders"), "order_id", ORDER_IDS_TABLE, ids_per_file)
+
+    def pass_on(arrived: DataFrame, is_complete: Column) -> None:
+        _route(lake, arrived.where(is_complete), order_ids)
+        lake.table(SILVER, HELD_TABLE).replace(arrived.where(~is_complete))
 
-    def apply(batch: DataFrame, _batch_no: int) -> None:
-        silver, quarantine = (lake.table(layer, ROUTED_TABLE) for layer in (SILVER, QUARANTINE))
-        first_seen = [F.asc(ARRIVED_AT), *greatest_values_first(batch, ["event_id", ARRIVED_AT])]
-        new = first_per_key(batch, ["event_id"], first_seen).drop(ARRIVED_AT)
-        arrived = BatchKeys(batch, ["event_id"])
-        for table in (silver, quarantine):
-            new = arrived.not_yet_in(new, table)
-        orders = BatchKeys(batch, ["order_id"]).within(lake.read(SILVER, "orders"))
-        run_time = now()
-        with landed(lake.spark, parent_count(new, orders, "order_id", "_orders")) as checked:
-            known = F.col("_orders") > 0
-            silver.append(stamped(checked.where(known).drop("_orders"), SILVER, run_time))
-            orphaned = rejected(checked, {UNKNOWN_ORDER: ~known}).drop("_orders")
-            quarantine.append(stamped(orphaned, QUARANTINE, run_time))
+    def apply(batch: DataFrame, _id: BatchId) -> None:
+        held = lake.table(SILVER, HELD_TABLE)
+        with landed(lake.spark, batch) as new:
+            arrived = new.unionByName(held.read()) if held.exists else new
+            instant = F.unix_micros(ARRIVED_AT)
+            pass_on(arrived, ~instant.eqNullSafe(arrived.agg(F.max(instant)).first()[0]))
 
     rows = events.select(*PAYMENTS.columns, ARRIVED_AT)
-    return run_stream(rows, lake.progress_folder(SILVER, ROUTED_TABLE), apply, interval)
+    query = run_stream(rows, lake.progress_folder(SILVER, ROUTED_TABLE), apply, interval)
+    if not interval and (held := lake.table(SILVER, HELD_TABLE)).exists:
+        pass_on(held.read(), F.lit(True))
+    return query
 
 
 def track_payment_status(
@@ -69,7 +73,7 @@ def track_payment_status(
     No event is too late to count, and an older one never overwrites a newer status.
     """
 
-    def apply(batch: DataFrame, _batch_no: int) -> None:
+    def apply(batch: DataFrame, _id: BatchId) -> None:
         table = lake.table(SILVER, STATUS_TABLE, Periods("first_event_at"))
         merge(table, batch, BatchKeys(batch, ["payment_id"]), _current_status)
 
@@ -86,6 +90,24 @@ def read_payment_status(lake: Lake) -> DataFrame:
     return lake.read(SILVER, STATUS_TABLE).select("payment_id", *shown)
 
 
+def _route(lake: Lake, rows: DataFrame, order_ids: KeyIndex) -> None:
+    """An event is new while neither table holds its id, so a retry adds just what is missing."""
+    silver, quarantine = (lake.table(layer, ROUTED_TABLE) for layer in (SILVER, QUARANTINE))
+    first_seen = [F.asc(ARRIVED_AT), *greatest_values_first(rows, ["event_id", ARRIVED_AT])]
+    new = first_per_key(rows, ["event_id"], first_seen).drop(ARRIVED_AT)
+    arrived = BatchKeys(rows, ["event_id"])
+    if quarantine.exists and arrived.is_empty:
+        return
+    for table in (silver, quarantine):
+        new = arrived.not_yet_in(new, table)
+    counted, run_time = parent_count(new, order_ids.around(rows), "order_id", "_orders"), now()
+    with landed(lake.spark, counted) as checked:
+        known = F.col("_orders") > 0
+        silver.append(stamped(checked.where(known).drop("_orders"), SILVER, run_time))
+        orphaned = rejected(checked, {UNKNOWN_ORDER: ~known}).drop("_orders")
+        quarantine.append(stamped(orphaned, QUARANTINE, run_time))
+
+
 def _current_status(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return (
         stored.unionByName(batch)

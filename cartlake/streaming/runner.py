@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cache
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlake.storage.files import Location
 from cartlake.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -19,49 +23,68 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = Lock()
 
 
+@dataclass(frozen=True)
+class BatchId:
+    """A micro-batch. Numbers start anew with each checkpoint, so they need their stream's id."""
+
+    stream: str
+    number: int
+
+    @property
+    def state(self) -> dict[str, object]:
+        """What a table publishes with the batch's rows."""
+        return {"stream_id": self.stream, "batch_no": self.number}
+
+    def follows_on(self, table: Table) -> bool:
+        """Whether the table has been fed under this checkpoint so far, if at all."""
+        return table.state.get("stream_id", self.stream) == self.stream
+
+    def is_in(self, table: Table) -> bool:
+        """Whether the table has published this batch, so that a retry must skip it."""
+        if not self.follows_on(table):
+            log.warning("%s is fed from a new checkpoint, which may offer old rows", table.path)
+            return False
+        return self.number <= table.state.get("batch_no", -1)
+
+
 def run_stream(
     rows: DataFrame,
     progress: str,
-    apply: Callable[[DataFrame, int], None],
+    apply: Callable[[DataFrame, BatchId], None],
     interval: str | None = None,
-    output_mode: str = "append",
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Hand each micro-batch and its number to ``apply``, saving progress in ``progress``.
+    """Hand each micro-batch and its id to ``apply``, saving progress in ``progress``.
 
-    After a stop, Spark offers the unfinished batch again under the same number, so ``apply``
+    After a stop, Spark offers the unfinished batch again under the same id, so ``apply``
     must be safe to repeat.
 
     A stream with state commits every partition of it in every batch, and keeps their number for
     life. It wants about one per core, far fewer than batch jobs shuffle into, so
     ``state_partitions`` can take the place of the session's shuffle partitions.
     """
+
+    @cache
+    def stream_id() -> str:
+        metadata = Location(rows.sparkSession, f"{progress}/checkpoint/metadata")
+        return json.loads(metadata.read_text())["id"]
+
+    def apply_with_id(batch: DataFrame, number: int) -> None:
+        apply(batch, BatchId(stream_id(), number))
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(apply).outputMode(output_mode).trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(apply_with_id).trigger(**trigger)
     with _state_partitions(rows.sparkSession, state_partitions):
         query = writer.start(checkpointLocation=f"{progress}/checkpoint")
     if not interval:
         query.awaitTermination()
-        if dropped := rows_behind_watermark(query):
-            log.error("%d rows of %s were read too far out of order to count", dropped, progress)
     return query
 
 
-def rows_behind_watermark(query: StreamingQuery) -> int:
-    """How many rows the recent batches could not count any more. Alert on anything but zero."""
-    operators = [operator for batch in query.recentProgress for operator in batch.stateOperators]
-    return sum(operator.numRowsDroppedByWatermark for operator in operators)
-
-
-def holds_batch(table: Table, batch_no: int) -> bool:
-    """Whether the table has published this micro-batch, so that a retry must skip it."""
-    return batch_no <= table.state.get("batch_no", -1)
-
-
-def append_once(table: Table, rows: DataFrame, batch_no: int, **state: object) -> None:
+def append_once(table: Table, rows: DataFrame, batch: BatchId, **state: object) -> None:
     """Append a micro-batch unless the table already holds it."""
-    if not holds_batch(table, batch_no):
-        table.append(rows, {"batch_no": batch_no, **state})
+    if not batch.is_in(table):
+        table.append(rows, {**batch.state, **state})
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """Exact round trips through each kind of source."""
 
+import csv
 from decimal import Decimal
 from unittest.mock import Mock
 from uuid import uuid4
@@ -15,14 +16,14 @@ from cartlake.sources.base import Cursor
 from cartlake.sources.files import CSV_FORMAT, CsvSource
 from cartlake.sources.jdbc import JdbcSource
 from cartlake.sources.streams import MESSAGE_SCHEMA, kafka_topic
-from tests.support import at, frame, plan_of, rows, values
+from tests.support import at, frame, plan_of, rows, settings, values
 
 SCHEMA = "id bigint, note string, amount decimal(10,2), at timestamp"
 
 # Made-up text that CSV and database readers tend to damage.
 NOTES = [None, " padded ", "\t", 'a "b", c', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "007", "é😀"]
 RECORDS = [(n, note, "-0.05", f"2026-01-{n + 1:02} 23:59:59") for n, note in enumerate(NOTES)]
-RECORDS += [RECORDS[5], (None, "no id", None, "2026-02-01"), (None, None, None, None)]
+RECORDS += [RECORDS[5], (None, "no id", None, "2026-02-01 00:00:00"), (None, None, None, None)]
 
 
 @pytest.fixture
@@ -47,6 +48,25 @@ def test_csv_loses_no_row_or_character(spark, tmp_path):
     assert rows(csv_source(spark, tmp_path).read("things")) == rows(original)
 
 
+def test_files_with_either_line_end_keep_the_line_breaks_in_their_text(spark, tmp_path):
+    (tmp_path / "things.csv").mkdir()
+    for name, line_end in (("lf", "\n"), ("crlf", "\r\n")):
+        with open(tmp_path / "things.csv" / name, "w", encoding="utf-8", newline="") as file:
+            writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_ALL)
+            writer.writerows([("id", "note", "amount", "at"), *RECORDS])
+    twice = frame(spark, SCHEMA, RECORDS * 2)
+    assert rows(csv_source(spark, tmp_path).read("things")) == rows(twice)
+
+
+def test_a_csv_file_without_line_breaks_in_its_text_can_be_split(spark, tmp_path):
+    (tmp_path / "things.csv").write_bytes(b"id,note,amount,at\r\n" + b"1,a,,\r\n" * 1000)
+    source = CsvSource(spark, str(tmp_path), {"things": SCHEMA}, {"multiLine": "false"})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        read = source.read("things")
+        assert read.rdd.getNumPartitions() > 4
+        assert rows(read) == [(1, "a", None, None)] * 1000
+
+
 def test_an_empty_csv_field_is_null_whether_or_not_it_is_quoted(spark, tmp_path):
     source = csv_source(spark, tmp_path, 'id,note,amount,at\n1,"",,\n2,,"",\n')
     assert rows(source.read("things")) == [(1, None, None, None), (2, None, None, None)]

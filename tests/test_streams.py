@@ -11,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 from cartlake.entities import ORDERS, PAYMENTS
 from cartlake.plans.bronze import erp
 from cartlake.sources.archive import arrivals_schema
-from cartlake.sources.streams import MESSAGE_SCHEMA, parquet_folder
+from cartlake.sources.streams import MESSAGE_SCHEMA, from_now_on, parquet_folder
+from cartlake.storage.key_index import KeyIndex
 from cartlake.streaming import activity, clickstream, orders, payments
 from cartlake.streaming.file_ingest import ingest_files
 from tests.support import at, frame, rows, values
@@ -83,6 +84,13 @@ def test_with_an_interval_the_ingest_keeps_running(lake, topic):
     assert values(lake.read("bronze", "clickstream_events"), "event_id") == ["a", "b"]
 
 
+def test_a_subscription_skips_earlier_messages_but_not_those_of_a_pause(lake, topic, tmp_path):
+    for message in (click("earlier", 0), click("in a pause", 1)):
+        live = from_now_on(topic.after(message), topic.folder, str(tmp_path / "mark"))
+        clickstream.ingest_clickstream(lake, live)
+    assert values(lake.read("bronze", "clickstream_events"), "event_id") == ["in a pause"]
+
+
 def test_dedupe_keeps_the_latest_acceptable_event_and_survives_a_stop(lake, topic, stop_at):
     first = [click("a", 0), click("ahead", 65, 60), click("future", 10**5, 60), click(None, 60)]
     stop_at("quarantine/clickstream_events")
@@ -103,24 +111,60 @@ def test_dedupe_keeps_the_latest_acceptable_event_and_survives_a_stop(lake, topi
     assert state_rows(query) == 1
 
 
-@pytest.mark.parametrize(("drift_hours", "lost"), [(0, 1), (10, 0)])
-def test_reading_out_of_order_needs_a_drift_or_is_reported(lake, topic, caplog, drift_hours, lost):
-    memory = clickstream.Memory(timedelta(hours=drift_hours), partitions=2)
-    for message in (click("ahead", 600), click("behind", 0)):
-        query = clickstream.dedupe_clickstream(lake, topic.after(message), memory=memory)
-    assert lake.read("silver", "clickstream_events").count() == 2 - lost
-    assert caplog.text.count("1 rows of") == lost
+LAGGING_RESULTS = {
+    clickstream.dedupe_clickstream: {
+        ("silver", clickstream.EVENTS_TABLE, "event_id"): ["ahead", "behind", "early", "further"],
+        ("quarantine", clickstream.EVENTS_TABLE, "event_id"): [None],
+    },
+    activity.count_hourly_activity: {("gold", activity.HOURLY_TABLE, "event_count"): [2, 2]},
+    activity.track_visits: {("gold", activity.VISITS_TABLE, "event_count"): [2, 2]},
+}
+
+
+@pytest.mark.parametrize("interval", [None, "50 milliseconds"])
+@pytest.mark.parametrize("job", LAGGING_RESULTS)
+def test_a_partition_that_is_hours_behind_loses_nothing(lake, topic, job, interval):
+    early, behind = click("early", 0, user_id="u"), click("behind", 20, user_id="u")
+    waves = [
+        [early, click("ahead", 180, user_id="u")],
+        [click("further", 181, user_id="u")],
+        [early, behind, behind, click(None, 20)],
+    ]
+    memory, query = clickstream.Memory(partitions=2), None
+    try:
+        for wave in waves:
+            messages = topic.after(*wave)
+            query = query if query and interval else job(lake, messages, interval, memory)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    for (layer, name, column), expected in LAGGING_RESULTS[job].items():
+        assert values(lake.read(layer, name), column) == expected
     assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
     assert lake.spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+@pytest.mark.parametrize(
+    ("job", "layer", "expected"),
+    [
+        (clickstream.ingest_clickstream, "bronze", ["a", "a", "b"]),
+        (clickstream.dedupe_clickstream, "silver", ["a", "b"]),
+    ],
+)
+def test_a_new_checkpoint_loads_its_rows(spark, lake, topic, tmp_path, job, layer, expected):
+    job(lake, topic.after(click("a", 0)))
+    os.rename(lake.progress_folder(layer, clickstream.EVENTS_TABLE), tmp_path / "old progress")
+    job(lake, Feed(spark, tmp_path / "other", MESSAGE_SCHEMA).after(click("a", 0), click("b", 1)))
+    assert values(lake.read(layer, clickstream.EVENTS_TABLE), "event_id") == expected
+
+
 def test_hourly_counts_follow_late_events_and_forget_finished_hours(lake, topic):
     activity.count_hourly_activity(lake, topic.after(click("a", 10), click("b", 70, user_id="u")))
     later = [click("a", 10, 70), click("c", 59, 75, user_id="u"), click("tomorrow", 1440)]
     query = activity.count_hourly_activity(lake, topic.after(*later))
     counts = rows(lake.read("gold", activity.HOURLY_TABLE))
     assert counts == [(NOON, None, 2, 1), (minute(60), None, 1, 0), (minute(1440), None, 1, 1)]
-    assert state_rows(query) == 2
+    assert state_rows(query) == 1
 
 
 def test_a_late_event_unites_two_visits_and_closed_visits_are_left_alone(lake, topic, stop_at):
@@ -171,6 +215,45 @@ def test_an_unpaid_order_is_withdrawn_whichever_side_arrives_late(lake, order_fe
     assert unpaid == [("c", NOON, minute(1440)), ("d", NOON, minute(1440))]
 
 
+def test_a_late_order_reads_only_its_own_days(lake, order_feed, payment_feed, monkeypatch):
+    days = [minute(1440 * day) for day in range(20)]
+    approvals = [{"order_id": "a", "new_status": "approved", "event_timestamp": t} for t in days]
+    placements = [{"order_id": "b", "order_date": time} for time in days]
+    orders.track_unpaid_orders(lake, order_feed.after(*placements), payment_feed.after(*approvals))
+    files, check = set(), orders.without_approval
+
+    def watched(*arguments):
+        unpaid = check(*arguments)
+        files.update(file for file in unpaid.inputFiles() if "partition_day" in file)
+        return unpaid
+
+    monkeypatch.setattr(orders, "without_approval", watched)
+    late = [{"order_id": "a", "order_date": time} for time in (days[0], days[-1])]
+    orders.track_unpaid_orders(lake, order_feed.after(*late), payment_feed.after())
+    assert len(files) == 5
+    assert values(lake.read("gold", orders.UNPAID_TABLE), "order_id") == ["b"] * 20
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_tied_payment_rows_are_routed_alike_at_any_batch_size(lake, payment_feed, files_per_batch):
+    lake.table("silver", "orders").replace(frame(lake.spark, "order_id string", [("a",)]))
+    for amount in ("1.00", "2.00"):
+        payment_feed.after({"event_id": "e", "order_id": "a", "amount": amount, "arrived_at": NOON})
+    events = parquet_folder(lake.spark, payment_feed.folder, payment_feed.schema, files_per_batch)
+    payments.route_payments(lake, events)
+    assert values(lake.read("silver", payments.ROUTED_TABLE), "amount") == [2]
+
+
+def test_an_old_and_a_new_order_id_are_looked_up_in_one_file_each(spark, lake):
+    scattered = spark.range(1000).selectExpr("format_string('O-%03d', id * 7 % 1000) AS order_id")
+    lake.table("silver", "orders").replace(scattered)
+    index = KeyIndex(lake, ("silver", "orders"), "order_id", payments.ORDER_IDS_TABLE, 50)
+    found = index.around(frame(spark, "order_id string", zip(["O-001", "O-998", "X", None])))
+    assert len(lake.read("silver", payments.ORDER_IDS_TABLE).inputFiles()) > 15
+    assert len(found.inputFiles()) == 2
+    assert {"O-001", "O-998"} < set(values(found, "order_id"))
+
+
 def test_routing_loses_nothing_if_orders_change_during_a_stop(spark, lake, payment_feed, stop_at):
     def publish_orders(*ids):
         lake.table("silver", "orders").replace(frame(spark, "order_id string", zip(ids)))
@@ -224,11 +307,49 @@ def test_files_are_loaded_once_with_the_first_schema(lake, tmp_path, file_format
     assert rows(lake.read("bronze", "exports")) == [("007", 2, 2), ('a,\n"b"', 1, 1)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_either_line_end_gives_the_same_table(lake, tmp_path, line_end):
+    staging = tmp_path / "staging"
+    staging.mkdir()
+    lines = ["code,n", '"a\r\nb\nc",1', "d,2", ""]
+    (staging / "export 1.csv").write_bytes(line_end.join(lines).encode())
+    ingest_files(lake, str(staging), "csv", "exports")
+    loaded = lake.read("bronze", "exports")
+    assert loaded.dtypes == [("code", "string"), ("n", "int"), ("run_no", "int")]
+    assert rows(loaded) == [("a\r\nb\nc", 1, 1), ("d", 2, 1)]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
+def test_a_later_files_new_column_is_added_despite_a_stop(lake, tmp_path, stop_at, file_format):
+    def land(schema, record):
+        wave = frame(lake.spark, schema, [record]).coalesce(1)
+        wave.write.save(str(tmp_path / "staging"), file_format, "append", header=True)
+
+    def load():
+        ingest_files(lake, str(tmp_path / "staging"), file_format, "exports")
+
+    land("a bigint, c string", (1, "old"))
+    load()
+    land("a bigint, c string", (2, "still old"))
+    land("a bigint, b bigint, c string", (3, 30, "new"))
+    stop_at("bronze/exports")
+    with pytest.raises(StreamingQueryException):
+        load()
+    land("a bigint, c string", (4, "old again"))
+    load()
+    assert rows(lake.read("bronze", "exports").drop("run_no")) == [
+        (1, None, "old"),
+        (2, None, "still old"),
+        (3, 30, "new"),
+        (4, None, "old again"),
+    ]
+
+
 def test_a_file_that_lands_with_an_old_date_is_still_loaded(lake, tmp_path):
     staging = tmp_path / "staging"
     staging.mkdir()
     for year in (2026, 2001):
-        file = staging / f"{year}.json"
+        file = staging / f"[{year}].json"
         file.write_text(json.dumps({"year": year}))
         os.utime(file, (0, at(f"{year}-01-01").timestamp()))
         ingest_files(lake, str(staging), "json", "exports")
