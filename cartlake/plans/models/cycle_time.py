@@ -1,7 +1,8 @@
-"""The hours that an order will take to be delivered, by regression on their logarithm.
+"""The hours that an order will take to be delivered.
 
-Channel and country stretch delivery times by factors and a few deliveries take very long, so the
-logarithm makes the effects add up and keeps the estimate near the typical time.
+A few deliveries take very long and some are dated before their order, so the model aims at the
+least absolute error. Every example counts towards the median of its channel and country. A ridge
+regression on those medians then lets rare and unseen pairs borrow from their channel and country.
 """
 
 from __future__ import annotations
@@ -9,26 +10,23 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import SECONDS_PER_HOUR, elapsed_seconds
 from cartlake.operators.rows import small_table
-from cartlake.plans.models.examples import (
-    feature_hasher,
-    split_orders,
-    training_cells,
-    with_baseline,
-    with_features,
-)
+from cartlake.plans.models.examples import HASHED_FEATURES, split_orders, with_baseline
 from cartlake.plans.models.store import publish_model
 from cartlake.plans.silver.tables import Tables
 from cartlake.storage.lake import Lake
+from cartlake.storage.scratch import checkpointed
 
 MODEL_NAME = "cycle_time"
 
 CATEGORIES = ("channel", "country")
+CELL_SCHEMA = "channel string, country string, label double, weight bigint"
 
 # The ridge penalty in units of one example, so that it fades as the training set grows.
 SHRINKAGE = 1.0
@@ -57,19 +55,27 @@ def train_cycle_time(lake: Lake, tables: Tables, cutoff: datetime) -> DataFrame:
 def fit(examples: DataFrame) -> PipelineModel:
     """Learn ``actual_hours`` from orders with their customer's state.
 
-    A delivery dated before its order says nothing about speed and is left out. One featureless
-    example of a day is added, so that a shop without deliveries still gets an estimate.
+    A shop without deliveries gets an estimate of one day.
     """
-    prior = small_table(examples.sparkSession, [(24.0,)], "actual_hours double")
-    timed = examples.where("actual_hours >= 0").unionByName(prior, allowMissingColumns=True)
-    cells, size = training_cells(timed.withColumn("label", F.log1p("actual_hours")), CATEGORIES)
+    median = F.percentile_approx("actual_hours", 0.5).alias("label")
+    cells = checkpointed(examples.groupBy(*CATEGORIES).agg(median, F.count("*").alias("weight")))
+    size = cells.select(F.sum("weight")).first()[0]
+    if size is None:
+        cells, size = small_table(cells.sparkSession, [(None, None, 24.0, 1)], CELL_SCHEMA), 1
+    hasher = FeatureHasher(
+        inputCols=[*CATEGORIES, "combination"], outputCol="features", numFeatures=HASHED_FEATURES
+    )
     regression = LinearRegression(
         weightCol="weight", regParam=SHRINKAGE / size, standardization=False, solver="normal"
     )
-    return Pipeline(stages=[feature_hasher(CATEGORIES), regression]).fit(cells)
+    return Pipeline(stages=[hasher, regression]).fit(_combined(cells))
 
 
 def score(model: PipelineModel, orders: DataFrame) -> DataFrame:
-    """Add ``predicted_hours`` to orders that have ``channel``, ``country`` and ``total``."""
-    predicted = model.transform(with_features(orders, CATEGORIES))
-    return predicted.select(*orders.columns, F.expm1("prediction").alias("predicted_hours"))
+    """Add ``predicted_hours`` to orders that have ``channel`` and ``country``."""
+    predicted = model.transform(_combined(orders))
+    return predicted.select(*orders.columns, F.col("prediction").alias("predicted_hours"))
+
+
+def _combined(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("combination", F.array(*CATEGORIES).cast("string"))

@@ -87,6 +87,16 @@ def test_cycle_time_errs_no_more_than_the_baseline_and_ignores_later_outcomes(sp
     assert np.allclose([row[-1] for row in again], predicted, rtol=1e-3)
 
 
+def test_cycle_time_learns_a_channel_whose_cycles_are_mostly_negative(spark, lake, archive):
+    tables = DerivedTables.of_archive(spark, archive)
+    moved = F.expr("if(channel ILIKE '%store%', order_date + INTERVAL 20 DAYS, order_date)")
+    tables.use("bronze", "orders", tables.bronze("orders").withColumn("order_date", moved))
+    scored = cycle_time.train_cycle_time(lake, tables, TRAINING_CUTOFF)
+    quality = dict(rows(lake.read("models", cycle_time.MODEL_NAME), "metric", "value"))
+    assert quality["model_mae"] <= 1.05 * quality["baseline_mae"]
+    assert values(scored, "predicted_hours")[0] < -300
+
+
 def test_clusters_are_settled_and_tighter_than_revenue_quartiles(spark, lake, archive):
     grouped = clusters.train_customer_clusters(lake, DerivedTables.of_archive(spark, archive))
     customers = grouped.toArrow().to_pandas().sort_values(["total_revenue", "user_id"])
