@@ -16,6 +16,7 @@ from cartlake.functions.times import utc
 from cartlake.operators.evolution import drop_inactive_column
 from cartlake.plans.bronze import erp
 from cartlake.plans.bronze.catalogue import load_catalogue, read_records
+from cartlake.plans.bronze.deletions import deleted_at_source
 from cartlake.plans.bronze.ingest import load_tables
 from cartlake.plans.bronze.specs import ALL_LOADS, LOAD_GROUPS, LoadSpec, specs_from_json
 from cartlake.plans.gold.incremental import apply_order_batch
@@ -25,7 +26,7 @@ from cartlake.plans.history.versions import HISTORIES
 from cartlake.plans.models.cancellation import train_cancellation_risk
 from cartlake.plans.models.clusters import train_customer_clusters
 from cartlake.plans.models.cycle_time import train_cycle_time
-from cartlake.plans.refresh import refresh_all
+from cartlake.plans.refresh import apply_bronze_batch, propagate_deletes, refresh_all
 from cartlake.plans.reports import LAKE_REPORTS, publish_report
 from cartlake.plans.silver import serving
 from cartlake.plans.silver.job import refresh_silver
@@ -35,7 +36,13 @@ from cartlake.sources.archive import Archive, arrivals_schema
 from cartlake.sources.base import Source
 from cartlake.sources.files import CsvSource, ParquetSource
 from cartlake.sources.jdbc import JdbcSource
-from cartlake.sources.streams import FILE_FORMATS, MESSAGE_SCHEMA, kafka_topic, parquet_folder
+from cartlake.sources.streams import (
+    FILE_FORMATS,
+    MESSAGE_SCHEMA,
+    from_now_on,
+    kafka_topic,
+    parquet_folder,
+)
 from cartlake.storage.lake import BRONZE, REPORTS, SILVER, Lake
 from cartlake.streaming import activity, clickstream, orders, payments
 from cartlake.streaming.file_ingest import ingest_files
@@ -74,9 +81,9 @@ def _load(lake: Lake, args: Namespace) -> None:
         print(run)
 
 
-def _silver(lake: Lake, _args: Namespace) -> None:
+def _silver(lake: Lake, args: Namespace) -> None:
     """Rebuild the silver and quarantine tables from bronze."""
-    refresh_silver(lake)
+    refresh_silver(lake, record_all_losses=args.record_all_losses)
 
 
 def _gold(lake: Lake, args: Namespace) -> None:
@@ -86,7 +93,23 @@ def _gold(lake: Lake, args: Namespace) -> None:
 
 def _refresh(lake: Lake, args: Namespace) -> None:
     """Load all six entities, then rebuild silver, quarantine and gold."""
-    refresh_all(lake, _source(lake, args, ALL_LOADS), args.run_no)
+    refresh_all(lake, _source(lake, args, ALL_LOADS), args.run_no, args.record_all_losses)
+
+
+def _apply_batch(lake: Lake, args: Namespace) -> None:
+    """Pass a folder of new rows, <entity>.parquet each, through silver, quarantine and gold."""
+    batch = ParquetSource(lake.spark, args.folder)
+    apply_bronze_batch(lake, {entity: batch.read(entity) for entity in ENTITIES}, args.batch_no)
+
+
+def _deletes(lake: Lake, args: Namespace) -> None:
+    """Report the bronze keys that the source no longer has, or remove them from every layer."""
+    source = _source(lake, args, ALL_LOADS)
+    if args.remove:
+        print(propagate_deletes(lake, source))
+    else:
+        lake.table(REPORTS, "source_deletes").replace(deleted_at_source(lake, source))
+        lake.read(REPORTS, "source_deletes").groupBy("table_name").count().show()
 
 
 def _serve(lake: Lake, _args: Namespace) -> None:
@@ -146,7 +169,7 @@ def _cluster(lake: Lake, args: Namespace) -> None:
 
 def _load_files(lake: Lake, args: Namespace) -> None:
     """Append newly landed files to a bronze table."""
-    ingest_files(lake, args.folder, args.format, args.target)
+    ingest_files(lake, args.folder, args.format, args.target, _file_options(args))
 
 
 def _load_catalogue(lake: Lake, args: Namespace) -> None:
@@ -161,7 +184,7 @@ def _load_vendors(lake: Lake, args: Namespace) -> None:
 
 def _load_purchases(lake: Lake, args: Namespace) -> None:
     """Merge the ERP's newly staged purchase order changes."""
-    erp.load_purchase_orders(lake, args.folder, args.format)
+    erp.load_purchase_orders(lake, args.folder, args.format, _file_options(args))
 
 
 def _clicks(lake: Lake, args: Namespace) -> None:
@@ -170,6 +193,9 @@ def _clicks(lake: Lake, args: Namespace) -> None:
         messages = kafka_topic(lake.spark, args.servers, args.topic, _options(args.options))
     else:
         messages = parquet_folder(lake.spark, args.topic, MESSAGE_SCHEMA, args.files_per_batch)
+        if args.from_now:
+            mark = f"{lake.path(BRONZE, clickstream.EVENTS_TABLE)}/subscriptions/{args.job}"
+            messages = from_now_on(messages, args.topic, mark)
     if args.job in CLICK_STREAMS:
         memory = clickstream.Memory(timedelta(minutes=args.drift_minutes), args.state_partitions)
         query = CLICK_STREAMS[args.job](lake, messages, args.interval, memory)
@@ -212,7 +238,7 @@ def _source(lake: Lake, args: Namespace, specs: Sequence[LoadSpec]) -> Source:
         return JdbcSource(lake.spark, args.source, splits, args.schema, args.pieces, options)
     if args.format == "csv":
         schemas = {name: entity.schema for name, entity in ENTITIES.items()}
-        return CsvSource(lake.spark, args.source, schemas)
+        return CsvSource(lake.spark, args.source, schemas, _file_options(args))
     return (Archive if args.format == "archive" else ParquetSource)(lake.spark, args.source)
 
 
@@ -221,6 +247,10 @@ def _options(file: Path | None) -> dict[str, str]:
     return json.loads(file.read_text()) if file else {}
 
 
+def _file_options(args: Namespace) -> dict[str, str]:
+    return _options(args.options) | ({"multiLine": "false"} if args.split_files else {})
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cartlake", description=__doc__)
     parser.add_argument("--lake", required=True, help="the folder or URL that holds the layers")
@@ -239,9 +269,19 @@ def _parser() -> ArgumentParser:
     tables.add_argument("--group", choices=LOAD_GROUPS)
     tables.add_argument("--specs", type=Path, help="a JSON file with a list of load specs")
     load.add_argument("--full-refresh", action="store_true")
-    command(_silver)
+    silver = command(_silver)
     command(_gold).add_argument("--tables", nargs="+", choices=KPIS, default=list(KPIS))
-    _with_source_arguments(command(_refresh))
+    refresh = _with_source_arguments(command(_refresh))
+    for loading in (load, refresh):
+        loading.add_argument("--run-no", type=int, help="lets a retry skip tables that finished")
+    for rebuilding in (silver, refresh):
+        rebuilding.add_argument(
+            "--record-all-losses",
+            action="store_true",
+            help="also quarantine lines of unknown products and other rows lost without a record",
+        )
+    command(_apply_batch, "folder").add_argument("batch_no", type=int, help="counted from 1")
+    _with_source_arguments(command(_deletes)).add_argument("--remove", action="store_true")
     command(_serve)
 
     history = command(_history)
@@ -262,6 +302,7 @@ def _parser() -> ArgumentParser:
 
     for staged in (command(_load_files, "folder", "target"), command(_load_purchases, "folder")):
         staged.add_argument("--format", choices=FILE_FORMATS, default="parquet")
+        _with_reader_arguments(staged)
     command(_load_vendors, "folder")
     command(_load_catalogue, "folder")
 
@@ -269,12 +310,13 @@ def _parser() -> ArgumentParser:
     clicks.add_argument("topic", help="the topic; without --servers, a folder of its messages")
     clicks.add_argument("--servers", help="the Kafka bootstrap servers")
     clicks.add_argument("--options", type=Path, help="a JSON file of further connector options")
+    clicks.add_argument("--from-now", action="store_true", help="skip what a folder holds already")
     clicks.add_argument("--state-partitions", type=int, help="about one per core; fixed for life")
     clicks.add_argument(
         "--drift-minutes",
         type=float,
         default=clickstream.USUAL_MEMORY.drift / timedelta(minutes=1),
-        help="how far the topic's partitions may drift apart while they are read",
+        help="how far the topic's partitions usually drift apart while they are read",
     )
     _with_stream_arguments(command(_stream), list(ENTITY_STREAMS)).add_argument("folder")
 
@@ -289,8 +331,16 @@ def _with_source_arguments(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("--format", choices=("parquet", "csv", "archive"), default="parquet")
     parser.add_argument("--schema", help="the database schema that holds the tables")
     parser.add_argument("--pieces", type=int, default=8, help="database connections per table")
-    parser.add_argument("--options", type=Path, help="a JSON file of further JDBC options")
-    parser.add_argument("--run-no", type=int, help="lets a retry skip the tables that finished")
+    return _with_reader_arguments(parser)
+
+
+def _with_reader_arguments(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("--options", type=Path, help="a JSON file of options for Spark's reader")
+    parser.add_argument(
+        "--split-files",
+        action="store_true",
+        help="read each CSV file in parallel; its text must hold no line breaks",
+    )
     return parser
 
 

@@ -1,11 +1,13 @@
-"""What each customer is worth, and which accounts are the same person."""
+"""What each customer is worth, how long they stay, and which accounts are the same person."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.functions.money import percentage
 from cartlake.functions.text import is_valid_email, normalized
+from cartlake.functions.times import month_of
 from cartlake.operators.components import connected_components
 from cartlake.operators.joins import lookup
 from cartlake.operators.sequence import rank_descending
@@ -35,6 +37,38 @@ def ranked_lifetime_value(tables: Tables) -> DataFrame:
     return rank_descending(lifetime_value(tables), "total_revenue", "revenue_rank")
 
 
+def cohort_retention(tables: Tables) -> DataFrame:
+    """For the customers who first bought in each month, who bought how much in each later one.
+
+    Sales are summed per customer and month first, so each window holds one row per month.
+    """
+    dated = sales(tables.silver("orders")).dropna(subset="order_date")
+    monthly = dated.groupBy("user_id", month_of("order_date").alias("month")).agg(
+        F.count("*").alias("orders"), F.sum("total").alias("revenue")
+    )
+    cohort = F.min("month").over(Window.partitionBy("user_id"))
+    age = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    cells = (
+        monthly.withColumn("cohort_month", cohort)
+        .groupBy("cohort_month", age)
+        .agg(
+            F.count("*").alias("active_customers"),
+            F.sum("orders").alias("order_count"),
+            F.sum("revenue").cast("decimal(20,2)").alias("total_revenue"),
+        )
+    )
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return cells.select(
+        "cohort_month",
+        "months_since",
+        size.alias("cohort_size"),
+        "active_customers",
+        percentage(F.col("active_customers"), size).cast("decimal(5,2)").alias("retention_pct"),
+        "order_count",
+        "total_revenue",
+    )
+
+
 def identity_groups(tables: Tables) -> DataFrame:
     """Every account with its group: those connected to it by any chain of shared contacts.
 

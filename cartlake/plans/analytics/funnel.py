@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
-from cartlake.operators.rows import labelled
 from cartlake.storage.scratch import checkpointed
 
 # The event types of the funnel in their order, each with the column that counts its sessions.
@@ -28,17 +27,14 @@ def daily_funnel(events: DataFrame, steps: Mapping[str, str] = PURCHASE_STEPS) -
     """
     relevant = events.select("session_id", "event_type", "event_timestamp").dropna()
     relevant = checkpointed(relevant.where(F.col("event_type").isin(*steps)))
-    time = F.col("event_timestamp")
-    reached: dict[str, DataFrame] = {}
-    previous = None
-    for event_type, name in steps.items():
-        candidates = relevant.where(F.col("event_type") == event_type)
-        if previous is None:
-            candidates = candidates.withColumn("funnel_date", F.to_date(time))
-        else:
-            candidates = lookup(candidates, previous, "session_id").where(time >= F.col("at"))
-        previous = reached[name] = candidates.groupBy("session_id").agg(
-            F.min("funnel_date").alias("funnel_date"), F.min(time).alias("at")
-        )
-    counts = [F.count(F.when(F.col("step") == name, F.col("at"))).alias(name) for name in reached]
-    return labelled("step", reached).groupBy("funnel_date").agg(*counts)
+    time, kind = F.col("event_timestamp"), F.col("event_type")
+    (opening, previous), *later = steps.items()
+    openings = relevant.where(kind == opening)
+    sessions = openings.groupBy("session_id").agg(F.min(time).alias(previous))
+    for event_type, name in later:
+        # Its opening events carry a session through the join even if it gets no further.
+        joined = lookup(relevant.where(kind.isin(opening, event_type)), sessions, "session_id")
+        reached = F.min(F.when((kind == event_type) & (time >= F.col(previous)), time))
+        sessions, previous = joined.groupBy(*sessions.columns).agg(reached.alias(name)), name
+    dated = sessions.groupBy(F.to_date(steps[opening]).alias("funnel_date"))
+    return dated.agg(*(F.count(name).alias(name) for name in steps.values()))

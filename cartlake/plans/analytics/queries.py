@@ -31,6 +31,11 @@ def customer_value_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.ranked_lifetime_value(DerivedTables.of_archive(spark, data_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention and revenue of customers, by the month of their first purchase."""
+    return customers.cohort_retention(DerivedTables.of_archive(spark, data_dir))
+
+
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts that are connected through shared emails or phones."""
     return customers.identity_groups(DerivedTables.of_archive(spark, data_dir))

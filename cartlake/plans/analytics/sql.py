@@ -1,6 +1,6 @@
 """The exact analytical reports in DuckDB's SQL, over the raw inputs."""
 
-from cartlake.plans.gold.sql import SALES
+from cartlake.plans.gold.sql import SALES, quotient
 from cartlake.plans.silver import sql as silver
 
 REVENUE_BY_PRODUCT_CATEGORY = f"""
@@ -23,6 +23,19 @@ SELECT user_id, segment, country, count(order_id) AS order_count,
 FROM ({silver.SILVER_CUSTOMERS}) LEFT JOIN ({SALES}) USING (user_id) GROUP BY 1, 2, 3
 """
 
+CUSTOMER_COHORT_RETENTION = f"""
+WITH dated AS (
+    SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY user_id))::TIMESTAMP
+              AS cohort_month
+    FROM ({SALES}) WHERE order_date NOTNULL
+), sizes AS (SELECT cohort_month, count(DISTINCT user_id) AS cohort_size FROM dated GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, order_date)::INT AS months_since, cohort_size,
+       count(DISTINCT user_id) AS active_customers,
+       {quotient("100 * active_customers", "cohort_size", 5)} AS retention_pct,
+       count(*) AS order_count, sum(total)::DECIMAL(20, 2) AS total_revenue
+FROM dated JOIN sizes USING (cohort_month) GROUP BY 1, 2, 3
+"""
+
 CUSTOMER_IDENTITY_GROUPS = f"""
 WITH RECURSIVE accounts AS (FROM raw_customers WHERE user_id NOTNULL),
 contacts AS (
@@ -76,14 +89,14 @@ LEFT JOIN step_4 USING (session_id)
 GROUP BY 1
 """
 
-_WINNING_CHANGE = """
+WINNING_CHANGE = """
 changed_at DESC, export_no DESC, vendor_id DESC, sku DESC, quantity DESC, unit_cost DESC,
 status DESC, is_deleted DESC
 """
 
 CURRENT_PURCHASE_ORDERS = f"""
 SELECT * EXCLUDE (is_deleted)
-FROM (FROM erp_purchase_orders {silver.first_per("po_number, po_line", _WINNING_CHANGE)})
+FROM (FROM erp_purchase_orders {silver.first_per("po_number, po_line", WINNING_CHANGE)})
 WHERE is_deleted IS NOT TRUE
 """
 

@@ -7,23 +7,25 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.entities import ENTITIES
 from cartlake.plans.audits import amounts, cursors, payment_log, profile, releases, row_flow
 from cartlake.plans.audits.snapshot_lag import sales_held_back
 from cartlake.plans.silver.tables import DerivedTables
 from cartlake.sources.archive import HALF_YEARLY_RUNS, Archive
-from cartlake.storage.lake import Lake, unstamped
+from cartlake.storage.lake import SILVER, Lake, unstamped
+from cartlake.storage.scratch import checkpointed
 
 CANDIDATE_LOOKBACK_DAYS = (1, 7, 30, 90)
 
 
 def layer_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per entity, the bronze rows superseded, dropped, orphaned, multiplied and published."""
-    return row_flow.reconcile_rows(DerivedTables.of_archive(spark, data_dir))
+    return row_flow.reconcile_rows(_with_parent_ids_stored(spark, data_dir))
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected rows of all nine quarantine tables, by reason."""
-    return row_flow.summarise_quarantine(DerivedTables.of_archive(spark, data_dir))
+    return row_flow.summarise_quarantine(_with_parent_ids_stored(spark, data_dir))
 
 
 def silent_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +113,12 @@ def approx_hot_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw spellings of countries and channels, and whether silver knows them."""
     return profile.category_spellings(DerivedTables.of_archive(spark, data_dir))
+
+
+def _with_parent_ids_stored(spark: SparkSession, data_dir: str) -> DerivedTables:
+    """Tables for an audit that checks many children and needs only the ids of their parents."""
+    tables = DerivedTables.of_archive(spark, data_dir)
+    for parent in ("customers", "orders"):
+        ids = tables.silver(parent).select(ENTITIES[parent].id_column)
+        tables.use(SILVER, parent, checkpointed(ids))
+    return tables

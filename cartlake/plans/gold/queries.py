@@ -12,16 +12,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.entities import ENTITIES
 from cartlake.functions.money import or_zero
 from cartlake.functions.times import now
 from cartlake.operators.rows import labelled
+from cartlake.plans.audits.contents import compare_contents, derived_contents
 from cartlake.plans.bronze.ingest import load_tables
 from cartlake.plans.bronze.specs import ALL_LOADS
 from cartlake.plans.gold import dashboard, incremental, job, kpis
-from cartlake.plans.refresh import refresh_all
+from cartlake.plans.refresh import apply_bronze_batch, refresh_all
 from cartlake.plans.silver.job import publish_tables
 from cartlake.plans.silver.tables import DerivedTables
-from cartlake.sources.archive import HALF_YEARLY_RUNS, Archive
+from cartlake.sources.archive import CHANGE_TIMES, HALF_YEARLY_RUNS, LAST_QUARTER_AND_DAY, Archive
 from cartlake.storage.lake import GOLD, SILVER, Lake, unstamped
 
 
@@ -90,6 +92,18 @@ def refresh_all_layers(
     return unstamped(lake.read(GOLD, job.REVENUE_TABLE))
 
 
+def refresh_from_changes(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = LAST_QUARTER_AND_DAY
+) -> DataFrame:
+    """Pass the rows through the layers in batches; return what each did to each stored table."""
+    lake, archive = Lake.scratch(spark), Archive(spark, data_dir, visible_from=CHANGE_TIMES)
+    states = []
+    for batch_no, batch in enumerate(archive.batches(cuts), start=1):
+        apply_bronze_batch(lake, {entity: batch.read(entity) for entity in ENTITIES}, batch_no)
+        states.append(derived_contents(lake))
+    return compare_contents(states).withColumnRenamed("moment", "batch_no")
+
+
 def dash_monthly_revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by channel, rolled up from the weekly figures."""
     return dashboard.monthly_revenue_by_channel(_weekly_revenue(spark, data_dir))

@@ -4,7 +4,16 @@ DuckDB divides in floating point, so means and rates are worked out in whole num
 """
 
 from cartlake.plans.bronze.sql import taken_rows
-from cartlake.plans.silver.sql import SILVER_CUSTOMERS, SILVER_ORDERS, SILVER_PAYMENTS, first_per
+from cartlake.plans.silver.sql import (
+    QUARANTINE_LAYER,
+    SILVER_CUSTOMERS,
+    SILVER_LAYER,
+    SILVER_ORDERS,
+    SILVER_PAYMENTS,
+    after_batch,
+    first_per,
+    with_inputs,
+)
 
 
 def _divided(dividend: str, divisor: str) -> str:
@@ -96,10 +105,7 @@ GOLD_AGGREGATE_KPIS = " UNION ALL ".join(
 
 def _revenue_of(orders: str) -> str:
     """The weekly revenue with other rows in place of the raw orders."""
-    return f"""
-    WITH given AS ({orders})
-    FROM (WITH raw_orders AS (FROM given) {GOLD_REVENUE_BY_PERIOD_CHANNEL_COUNTRY})
-    """
+    return with_inputs(GOLD_REVENUE_BY_PERIOD_CHANNEL_COUNTRY, {"orders": orders})
 
 
 GOLD_REVENUE_INCREMENTAL = f"""
@@ -110,6 +116,42 @@ UNION ALL SELECT 3, * FROM ({GOLD_REVENUE_BY_PERIOD_CHANNEL_COUNTRY})
 
 REFRESH_ALL_LAYERS = _revenue_of(taken_rows("orders"))
 
+_AMOUNTS = {
+    "products": "price",
+    "orders": "total",
+    "order_items": "unit_price",
+    "payments": "amount",
+}
+
+# Each table above bronze with its amount column and its rows.
+DERIVED_TABLES = {
+    name: (_AMOUNTS.get(entity, "NULL"), rows)
+    for name, (entity, _, rows) in (SILVER_LAYER | QUARANTINE_LAYER).items()
+} | {
+    "revenue_by_period_channel_country": ("total_revenue", GOLD_REVENUE_BY_PERIOD_CHANNEL_COUNTRY),
+    "order_health": ("NULL", GOLD_ORDER_HEALTH),
+    "customer_value_by_segment": ("total_revenue", GOLD_CUSTOMER_VALUE_BY_SEGMENT),
+}
+
+
+def _batch_by_batch(name: str, amount: str, rows: str) -> str:
+    states = ", ".join(f"state_{n} AS MATERIALIZED ({after_batch(rows, n)})" for n in range(4))
+    batches = " UNION ALL ".join(
+        f"""SELECT {n} AS batch_no, '{name}' AS table_name, count(*) AS row_count,
+               (SELECT count(*) FROM (FROM state_{n} EXCEPT ALL FROM state_{n - 1})) AS rows_added,
+               (SELECT count(*) FROM (FROM state_{n - 1} EXCEPT ALL FROM state_{n}))
+                   AS rows_removed,
+               sum({amount})::DECIMAL(31, 2) AS amount
+        FROM state_{n}"""
+        for n in (1, 2, 3)
+    )
+    return f"FROM (WITH {states} {batches})"
+
+
+REFRESH_FROM_CHANGES = " UNION ALL ".join(
+    _batch_by_batch(name, *table) for name, table in DERIVED_TABLES.items()
+)
+
 DASH_MONTHLY_REVENUE_BY_CHANNEL = f"""
 SELECT date_trunc('month', period_week)::TIMESTAMP AS period_month, channel,
        sum(total_revenue)::DECIMAL(30, 2) AS total_revenue

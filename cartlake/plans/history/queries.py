@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.plans.history import feed, point_in_time, reports
+from cartlake.plans.history import activity, feed, point_in_time, reports
 from cartlake.plans.history.versions import HISTORIES
 from cartlake.plans.silver.tables import DerivedTables
 from cartlake.sources.archive import HALF_YEARLY_RUNS, Archive
@@ -50,6 +50,11 @@ def point_in_time_payment_order(spark: SparkSession, data_dir: str) -> DataFrame
     return point_in_time.payments_with_order_state(DerivedTables.of_archive(spark, data_dir))
 
 
+def point_in_time_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each published order with its customer's earlier orders and open tickets at the time."""
+    return activity.orders_with_customer_activity(DerivedTables.of_archive(spark, data_dir))
+
+
 def order_time_in_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and for how long, orders stay in each status."""
     return reports.time_in_status(DerivedTables.of_archive(spark, data_dir))

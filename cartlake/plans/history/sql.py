@@ -116,3 +116,26 @@ SELECT date_trunc('month', created_at)::TIMESTAMP AS period_month, count(*) AS t
        avg(took) / 3600 AS avg_resolution_hours
 FROM tickets GROUP BY 1
 """
+
+_KNOWN_THEN = "h.valid_from < o.order_date AND o.order_date <= coalesce(h.valid_to, 'infinity')"
+
+POINT_IN_TIME_CUSTOMER_ACTIVITY = f"""
+WITH published AS (FROM ({silver.KEYED_CLEAN_ORDERS}) SEMI JOIN raw_customers USING (user_id)),
+earlier AS (
+    SELECT o.source_row_id, count(*) AS orders, count(*) FILTER (h.status = 'cancelled') AS undone,
+           sum(h.total) FILTER (h.status != 'cancelled') AS revenue
+    FROM published AS o JOIN ({SCD2_ORDERS_HISTORY}) AS h ON o.user_id = h.user_id AND {_KNOWN_THEN}
+    WHERE h.source_row_id != o.source_row_id AND h.order_id NOTNULL GROUP BY 1
+),
+asked AS (
+    SELECT o.source_row_id, count(*) AS tickets
+    FROM published AS o
+    JOIN ({SCD2_SUPPORT_TICKETS_HISTORY}) AS h ON o.user_id = h.customer_id AND {_KNOWN_THEN}
+    WHERE h.status IN ('open', 'in_progress') GROUP BY 1
+)
+SELECT source_row_id, order_id, user_id, order_date, coalesce(orders, 0) AS prior_orders,
+       coalesce(undone, 0) AS prior_cancelled,
+       coalesce(revenue, 0)::DECIMAL(20, 2) AS prior_revenue,
+       coalesce(tickets, 0) AS open_tickets
+FROM published LEFT JOIN earlier USING (source_row_id) LEFT JOIN asked USING (source_row_id)
+"""

@@ -1,21 +1,56 @@
-"""The whole chain in one run: source, bronze, silver and quarantine, gold."""
+"""Jobs that span the layers: source, bronze, silver and quarantine, gold."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from cartlake.functions.times import now
+from cartlake.plans.bronze.deletions import remove_deleted
 from cartlake.plans.bronze.ingest import load_tables
 from cartlake.plans.bronze.specs import ALL_LOADS
-from cartlake.plans.gold.job import refresh_gold
+from cartlake.plans.gold.from_changes import update_gold
+from cartlake.plans.gold.job import ORDER_KPIS, refresh_gold
+from cartlake.plans.silver.incremental import Increment, update_silver
 from cartlake.plans.silver.job import refresh_silver
 from cartlake.sources.base import Source
-from cartlake.storage.lake import Lake
+from cartlake.storage.lake import GOLD, Lake
 
 
-def refresh_all(lake: Lake, source: Source, run_no: int | None = None) -> None:
+def refresh_all(
+    lake: Lake, source: Source, run_no: int | None = None, record_all_losses: bool = False
+) -> None:
     """Load the six entities, then rebuild every layer above them.
 
     After a stop at any point, run it again: bronze resumes from its saved cursors, and the other
     layers are rebuilt from what is stored.
     """
     load_tables(lake, source, ALL_LOADS, run_no)
+    refresh_silver(lake, record_all_losses=record_all_losses)
+    refresh_gold(lake)
+
+
+def apply_bronze_batch(lake: Lake, batch: Mapping[str, DataFrame], batch_no: int) -> None:
+    """Pass new rows of the six entities through silver and quarantine to the three order KPIs.
+
+    The tables then equal a rebuild from all rows so far. Batches are numbered from 1; one that
+    stopped is finished by applying it again, and one that finished changes nothing a second time.
+    A lake is kept either this way or by rebuilds.
+    """
+    increment = Increment(lake, batch_no, now())
+    # Asking every KPI first refuses a batch whose predecessor has not reached them all.
+    if any([increment.is_due(lake.table(GOLD, name)) for name in ORDER_KPIS]):
+        update_silver(increment, batch)
+        update_gold(increment)
+
+
+def propagate_deletes(lake: Lake, source: Source) -> dict[str, int]:
+    """Remove from bronze what the source has deleted, then rebuild every layer above it.
+
+    Returns the rows removed from each table. After a stop at any point, run it again.
+    """
+    removed = remove_deleted(lake, source)
     refresh_silver(lake)
     refresh_gold(lake)
+    return removed

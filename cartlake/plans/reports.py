@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from cartlake.plans.analytics import customers, funnel, purchasing, sales
 from cartlake.plans.audits import amounts, payment_log, profile, row_flow, snapshot_lag
 from cartlake.plans.bronze import erp
+from cartlake.plans.bronze.deletions import read_removals
 from cartlake.plans.bronze.ingest import read_load_history
 from cartlake.plans.gold import dashboard
 from cartlake.plans.gold.job import ORDER_HEALTH_TABLE, REVENUE_TABLE
-from cartlake.plans.history import point_in_time
+from cartlake.plans.history import activity, point_in_time
 from cartlake.plans.history import reports as history
 from cartlake.plans.silver.job import read_rule_counts
 from cartlake.plans.silver.tables import StoredTables, Tables
@@ -44,16 +45,19 @@ LAKE_REPORTS: dict[str, Report] = {
     "distinct_buyers": _on_tables(sales.distinct_buyers),
     "cycle_time_percentiles": _on_tables(sales.cycle_time_percentiles),
     "customer_value": _on_tables(customers.ranked_lifetime_value),
+    "cohort_retention": _on_tables(customers.cohort_retention),
     "identity_groups": _on_tables(customers.identity_groups),
     "app_funnel": _on_table(funnel.daily_funnel, BRONZE, EVENTS_TABLE),
     "vendor_purchases": _vendor_purchases,
     "orders_with_customer_state": _on_tables(point_in_time.orders_with_customer_state),
     "payments_with_order_state": _on_tables(point_in_time.payments_with_order_state),
+    "orders_with_customer_activity": _on_tables(activity.orders_with_customer_activity),
     "time_in_status": _on_tables(history.time_in_status),
     "status_transitions": _on_tables(history.status_transitions),
     "segment_transitions": _on_tables(history.segment_transitions),
     "ticket_service_levels": _on_tables(history.ticket_service_levels),
     "load_history": read_load_history,
+    "removal_history": read_removals,
     "rule_counts": read_rule_counts,
     "row_reconciliation": _on_tables(row_flow.reconcile_rows),
     "quarantine_summary": _on_tables(row_flow.summarise_quarantine),

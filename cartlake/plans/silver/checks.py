@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from cartlake.functions.text import EMAIL_PATTERN
 
 # The rejection reasons, exactly as the readers of the quarantine tables filter on them.
@@ -18,6 +21,7 @@ INVALID_QUANTITY = "cantidad negativa o cero"
 INVALID_UNIT_PRICE = "precio unitario negativo o cero"
 UNKNOWN_USER = "user_id no existe en customers"
 UNKNOWN_CUSTOMER = "customer_id no existe en customers"
+UNKNOWN_PRODUCT = "sku no existe en products"
 UNKNOWN_ORDER = "order_id no existe en orders (posible order_id nulo/eliminado en origen)"
 
 
@@ -34,6 +38,9 @@ class ValueCheck(NamedTuple):
     entity: str
     conditions: Mapping[str, str]
 
+    def reasons(self) -> dict[str, Column]:
+        return {reason: F.expr(sql) for reason, sql in self.conditions.items()}
+
 
 class OrphanCheck(NamedTuple):
     """Sets aside clean rows whose parent is not published, so a rejection cascades downwards."""
@@ -79,3 +86,8 @@ QUARANTINES: dict[str, ValueCheck | OrphanCheck] = {
         "support_tickets", REQUESTER, UNKNOWN_CUSTOMER
     ),
 }
+
+# Written only on request, because readers of the quarantine layer may expect just the nine above.
+OPTIONAL_QUARANTINES = {
+    "order_items_invalid_sku": OrphanCheck("order_items", PRODUCT, UNKNOWN_PRODUCT),
+}

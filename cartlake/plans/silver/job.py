@@ -12,7 +12,8 @@ from cartlake.concurrency import side_by_side
 from cartlake.entities import ENTITIES
 from cartlake.operators.quality import RuleCount, count_rules, watch_rules
 from cartlake.operators.rows import small_table
-from cartlake.plans.silver.checks import FOREIGN_KEYS
+from cartlake.plans.audits.row_flow import publish_silent_drops
+from cartlake.plans.silver.checks import FOREIGN_KEYS, OPTIONAL_QUARANTINES
 from cartlake.plans.silver.cleaning import CLEANINGS
 from cartlake.plans.silver.tables import SILVER_TABLES, DerivedTables, Tables
 from cartlake.storage.lake import AUDIT, BRONZE, QUARANTINE, SILVER, Lake
@@ -57,16 +58,25 @@ STEPS = (
 RuleReport = dict[str, list[RuleCount]]
 
 
-def refresh_silver(lake: Lake, tables: DerivedTables | None = None) -> RuleReport:
+def refresh_silver(
+    lake: Lake, tables: DerivedTables | None = None, record_all_losses: bool = False
+) -> RuleReport:
     """Rebuild all 19 tables, by default from the lake's own bronze.
 
     All six bronze tables are opened before anything is written, and children are checked against
     the parents that this run stored, so loads that finish meanwhile cannot skew a check. Returns
     each entity's rule counts, which are also stored.
+
+    With ``record_all_losses``, quarantine also gets the lines of unpublished products, and a table
+    of all rows that the nine usual ones do not account for.
     """
     tables = tables or DerivedTables(lambda name: lake.read(BRONZE, name))
     side_by_side(lake.spark, tables.bronze, list(ENTITIES))
-    return publish_tables(lake, tables, *STEPS)
+    report = publish_tables(lake, tables, *STEPS)
+    if record_all_losses:
+        publish_tables(lake, tables, [(QUARANTINE, name) for name in OPTIONAL_QUARANTINES])
+        publish_silent_drops(lake, tables, tables.run_time)
+    return report
 
 
 def publish_tables(

@@ -6,16 +6,22 @@ processing stamps.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.entities import ENTITIES
 from cartlake.functions.money import line_amount
 from cartlake.functions.times import now
+from cartlake.operators.quality import REASON
 from cartlake.operators.rows import labelled, small_table
 from cartlake.plans.silver import job, serving
 from cartlake.plans.silver.checks import QUARANTINES
+from cartlake.plans.silver.incremental import Increment, update_silver
 from cartlake.plans.silver.tables import SILVER_TABLES, DerivedTables
+from cartlake.sources.archive import CHANGE_TIMES, LAST_QUARTER_AND_DAY, Archive
 from cartlake.storage.lake import QUARANTINE, SERVING, SILVER, Lake, unstamped
 
 
@@ -99,6 +105,11 @@ def quarantine_order_items_invalid_fk(spark: SparkSession, data_dir: str) -> Dat
     return _published(spark, data_dir, QUARANTINE, "order_items_invalid_fk")
 
 
+def quarantine_order_items_invalid_sku(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean order lines whose product is not published."""
+    return _published(spark, data_dir, QUARANTINE, "order_items_invalid_sku")
+
+
 def quarantine_payments_invalid_fk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean payment events whose order is not published."""
     return _published(spark, data_dir, QUARANTINE, "payments_invalid_fk")
@@ -134,6 +145,21 @@ def silver_transform_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.join(sizes, "table_name", "left").fillna(0)
 
 
+def silver_orders_incremental(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = LAST_QUARTER_AND_DAY
+) -> DataFrame:
+    """Apply orders and customers in batches; return published and waiting orders after each."""
+    lake, archive = Lake.scratch(spark), Archive(spark, data_dir, visible_from=CHANGE_TIMES)
+    states = {}
+    for batch_no, batch in enumerate(archive.batches(cuts), start=1):
+        arrived = {entity: batch.read(entity) for entity in ("customers", "orders")}
+        update_silver(Increment(lake, batch_no, now()), arrived)
+        published, waiting = lake.read(SILVER, "orders"), lake.read(QUARANTINE, "orders_invalid_fk")
+        both = unstamped(published.unionByName(waiting, allowMissingColumns=True))
+        states[batch_no] = both.withColumn("is_published", F.isnull(REASON)).drop(REASON)
+    return labelled("batch_no", states)
+
+
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows pass and fail each of the ten quality rules."""
     lake = Lake.scratch(spark)
@@ -161,6 +187,26 @@ def write_month_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled("table_name", months)
 
 
+def write_month_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store orders and lines by month and key; return the rows, keys and files of each folder."""
+    lake = Lake.scratch(spark)
+    serving.publish_by_month(lake, DerivedTables.of_archive(spark, data_dir))
+
+    def describe(name: str, key: str) -> DataFrame:
+        table = lake.table(SERVING, name)
+        rows = table.periods.tagged(table.read().select("*", "_metadata.file_path"))
+        return rows.groupBy("partition_month").agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(key).alias("key_count"),
+            F.min(key).alias("min_key"),
+            F.max(key).alias("max_key"),
+            F.count_distinct("file_path").alias("file_count"),
+        )
+
+    months = {name: describe(name, key) for name, key in serving.KEYS_WITHIN_MONTHS.items()}
+    return labelled("table_name", months)
+
+
 def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store four entities clustered by key; return the rows and key range of each table."""
     lake = Lake.scratch(spark)

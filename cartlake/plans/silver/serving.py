@@ -14,6 +14,9 @@ from cartlake.storage.layout import Periods, clustered
 # Tables that are read by period, with the time that dates their rows.
 MONTH_COLUMNS = {"orders": "order_date", "order_items": "created_at"}
 
+# What those tables are looked up by within a month.
+KEYS_WITHIN_MONTHS = {"orders": "user_id", "order_items": "sku"}
+
 # Tables that are looked up by key, with the columns that keep related rows together.
 CLUSTER_KEYS = {
     "customers": ("user_id",),
@@ -23,11 +26,13 @@ CLUSTER_KEYS = {
 }
 
 
-def publish_by_month(lake: Lake, tables: Tables) -> None:
-    """Replace the served orders and lines, with one folder per month."""
+def publish_by_month(lake: Lake, tables: Tables, files: int | None = None) -> None:
+    """Replace the served orders and lines, with one folder per month and narrow key ranges."""
 
     def publish(name: str) -> None:
-        lake.table(SERVING, name, Periods(MONTH_COLUMNS[name])).replace(tables.silver(name))
+        months = Periods(MONTH_COLUMNS[name])
+        rows, order = months.tagged(tables.silver(name)), [months.name, KEYS_WITHIN_MONTHS[name]]
+        lake.table(SERVING, name, months).replace(clustered(rows, order, files))
 
     side_by_side(lake.spark, publish, list(MONTH_COLUMNS))
 

@@ -250,3 +250,42 @@ WRITE_CLUSTERED = " UNION ALL ".join(
         ("support_tickets", "order_id", SILVER_SUPPORT_TICKETS),
     )
 )
+
+QUARANTINE_ORDER_ITEMS_INVALID_SKU = f"""
+SELECT *, '{checks.UNKNOWN_PRODUCT}' AS rejection_reason
+FROM ({SILVER_ORDER_ITEMS_CLEAN}) ANTI JOIN ({SILVER_PRODUCTS}) USING (sku)
+"""
+
+# The time by which each raw table is divided into batches, and where the first two batches end.
+BATCH_TIMES = dict.fromkeys(("orders", "order_items", "payments", "support_tickets"), "arrived_at")
+BATCH_TIMES |= {"customers": "updated_at", "products": "created_at"}
+BATCH_ENDS = {1: "2026-04-01", 2: "2026-06-30"}
+
+
+def with_inputs(statement: str, inputs: Mapping[str, str]) -> str:
+    """The statement with other rows in place of some entities' raw tables."""
+    given = ", ".join(f"given_{entity} AS ({rows})" for entity, rows in inputs.items())
+    renamed = ", ".join(f"raw_{entity} AS (FROM given_{entity})" for entity in inputs)
+    return f"WITH {given} FROM (WITH {renamed} FROM ({statement}))"
+
+
+def after_batch(statement: str, batch_no: int) -> str:
+    """The statement over the rows of the first ``batch_no`` of three batches."""
+    if batch_no not in BATCH_ENDS:
+        return statement if batch_no else f"FROM ({statement}) LIMIT 0"
+    so_far = {
+        entity: f"FROM raw_{entity} WHERE {time} < '{BATCH_ENDS[batch_no]}'"
+        for entity, time in BATCH_TIMES.items()
+    }
+    return with_inputs(statement, so_far)
+
+
+_ORDERS_WITH_FATE = f"""
+SELECT *, (user_id IN (SELECT user_id FROM raw_customers)) IS TRUE AS is_published
+FROM ({KEYED_CLEAN_ORDERS})
+"""
+
+SILVER_ORDERS_INCREMENTAL = " UNION ALL ".join(
+    f"SELECT {number} AS batch_no, * FROM ({after_batch(_ORDERS_WITH_FATE, number)})"
+    for number in (1, 2, 3)
+)

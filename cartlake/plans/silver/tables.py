@@ -11,7 +11,6 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartlake.entities import ENTITIES
 from cartlake.functions.times import now
@@ -19,7 +18,13 @@ from cartlake.operators.joins import once_per_parent, orphans, with_parent
 from cartlake.operators.quality import enforce, rejected
 from cartlake.operators.sequence import hot_keys
 from cartlake.plans.history.versions import HISTORIES
-from cartlake.plans.silver.checks import FOREIGN_KEYS, QUARANTINES, OrphanCheck, ValueCheck
+from cartlake.plans.silver.checks import (
+    FOREIGN_KEYS,
+    OPTIONAL_QUARANTINES,
+    QUARANTINES,
+    OrphanCheck,
+    ValueCheck,
+)
 from cartlake.plans.silver.cleaning import CLEANINGS, Cleaning
 from cartlake.sources.archive import Archive
 from cartlake.storage.lake import BRONZE, QUARANTINE, SILVER, Lake, stamped
@@ -117,7 +122,8 @@ class DerivedTables(Tables):
         if layer == BRONZE:
             return self._read_bronze(name)
         if layer == QUARANTINE:
-            return stamped(self._set_aside(QUARANTINES[name]), QUARANTINE, self.run_time)
+            check = (QUARANTINES | OPTIONAL_QUARANTINES)[name]
+            return stamped(self._set_aside(check), QUARANTINE, self.run_time)
         if name in FOREIGN_KEYS:
             rows = self.silver(clean_table(name))
             for column, parent in FOREIGN_KEYS[name]:
@@ -129,8 +135,7 @@ class DerivedTables(Tables):
 
     def _set_aside(self, check: ValueCheck | OrphanCheck) -> DataFrame:
         if isinstance(check, ValueCheck):
-            reasons = {reason: F.expr(sql) for reason, sql in check.conditions.items()}
-            return rejected(self.bronze(check.entity), reasons)
+            return rejected(self.bronze(check.entity), check.reasons())
         column, parent = check.foreign_key
         rows = self.silver(clean_table(check.entity))
         return orphans(rows, self.silver(parent), column, check.reason, ENTITIES[parent].id_column)

@@ -37,6 +37,7 @@ def write_awkward_archive(folder, seed=0):
         **_erp_exports(chance),
         "clickstream_messages": _messages(chance),
         "product_csv_lines": _catalogue(chance),
+        "source_deletions": _deletions(chance),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
@@ -147,6 +148,18 @@ def _entities(chance):
     }
 
 
+def _deletions(chance):
+    records = [*_ids("I", 300)[1], *_ids("E", 700)[1], *_ids("T", 70)[1]]
+    return _draw(
+        chance,
+        900,
+        table_name=(TEXT, ["orders", "order_items", "payments", "support_tickets", "Orders"]),
+        source_row_id=(pa.int64(), [None, *range(-5, 400)]),
+        record_id=(TEXT, records),
+        deleted_at=(TIME, TIMES),
+    )
+
+
 def _erp_exports(chance):
     vendors = [
         {

@@ -20,7 +20,7 @@ from cartlake.plans.reports import LAKE_REPORTS, publish_report
 from cartlake.plans.silver.cleaning import ORDERS
 from cartlake.sources.archive import Archive
 from cartlake.storage.lake import Lake, unstamped
-from tests.support import assert_same_table, run_sql, values
+from tests.support import assert_same_table, run_sql, settings, values
 
 # Reports whose rows on a lake loaded in one run are the same as straight from the archive.
 REPORT_SQL = {
@@ -68,6 +68,7 @@ def full_lake(spark, archive, tmp_path_factory):
     ]
     with ThreadPoolExecutor(3) as pool:
         list(pool.map(lambda command: run(lake, *command), commands))
+    run(lake, "deletes", archive, "--format", "archive", "--remove")
     return lake
 
 
@@ -131,3 +132,12 @@ def test_own_specs_load_and_maintain_any_table(lake, archive, tmp_path, capsys):
     run(lake, "unused", "bronze", "catalogue")
     assert capsys.readouterr().out.endswith(f"{loaded.folders[0]}\n")
     assert values(lake.read("bronze", "catalogue"), "sku") == values(loaded.read(), "sku")
+
+
+def test_a_large_csv_file_can_be_split(spark, lake, tmp_path):
+    (tmp_path / "staging").mkdir()
+    (tmp_path / "staging" / "export.csv").write_text("n\n" + "1234567\n" * 1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        run(lake, "load-files", tmp_path / "staging", "export", "--format", "csv", "--split-files")
+    loaded = lake.read("bronze", "export")
+    assert loaded.count() == 1000 and len(loaded.inputFiles()) == 4

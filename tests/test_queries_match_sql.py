@@ -9,11 +9,12 @@ from tests.support import assert_same_table, queries_of, run_queries, run_sql, s
 
 PACKAGES = ("bronze", "silver", "gold", "history", "audits", "analytics")
 
+# Sketches, and the number of files in a month, have no one right answer.
 QUERIES = {
     name: query
     for package in PACKAGES
     for name, query in queries_of(import_module(f"cartlake.plans.{package}.queries")).items()
-    if not name.startswith("approx_")
+    if not name.startswith("approx_") and name != "write_month_clustered"
 }
 
 

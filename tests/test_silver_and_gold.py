@@ -1,6 +1,7 @@
 """The silver and gold jobs on a shop small enough to work out by hand."""
 
 from decimal import Decimal
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,59 +10,13 @@ from cartlake.entities import CUSTOMERS, ENTITIES, ORDERS
 from cartlake.plans.gold import dashboard
 from cartlake.plans.gold.incremental import apply_order_batch, read_running_revenue
 from cartlake.plans.gold.job import refresh_gold
-from cartlake.plans.silver import cleaning
+from cartlake.plans.silver import cleaning, queries, serving
 from cartlake.plans.silver.job import read_rule_counts, refresh_silver
+from cartlake.plans.silver.sql import SILVER_ORDERS
 from cartlake.plans.silver.tables import DerivedTables
 from cartlake.storage.lake import STAMP_COLUMNS, Lake
-from tests.support import Stopped, at, frame, rows, values
-
-SUNDAY, MONDAY, TUESDAY = "2026-01-04", "2026-01-05", "2026-01-06"
-
-# Made-up bronze rows; columns that are left out are null.
-SHOP = {
-    "customers": [
-        {"source_row_id": 1, "user_id": "ana", "segment": "nuevo", "updated_at": TUESDAY},
-        (2, "ana", "Ana", "ana@shop.example", "007", "Lima", "mx", SUNDAY, " VIP", SUNDAY),
-        {"source_row_id": 3, "user_id": "ben", "segment": "inactivo", "email": "ben.example"},
-        {"source_row_id": 4, "email": "nobody"},
-    ],
-    "products": [
-        {"sku": "mug", "price": "5.00", "status": "Discontinued "},
-        {"sku": "relisted", "price": "9.00", "created_at": SUNDAY},
-        {"sku": "relisted", "price": "-1.00", "created_at": MONDAY},
-        {"sku": "unpriced"},
-    ],
-    "orders": [
-        (1, "sold", "ana", SUNDAY, "webb", "pending", "10.00", SUNDAY),
-        (1, "sold", "ana", SUNDAY, "webb", "Delivered", "10.00", "2026-01-05 12:00"),
-        (2, "twice", "ana", MONDAY, "app", "shipped", "0.01", MONDAY),
-        (3, "twice", "ana", MONDAY, "AAP", "shipped", "0.02", MONDAY),
-        (4, "undone", "ben", MONDAY, "web", "cancelled", "99.00", MONDAY),
-        (5, "unclear", "ben", MONDAY, "web", None, "99.00", MONDAY),
-        (6, "stray", "ANA", MONDAY, "web", "pending", "99.00", MONDAY),
-        (7, "erased", "ana", MONDAY, "web", "pending", "99.00", MONDAY),
-        (7, None, "ana", MONDAY, "web", "pending", "99.00", TUESDAY),
-    ],
-    "order_items": [
-        ("good", "sold", "mug", 2, "5.00", SUNDAY),
-        ("doubled", "twice", "mug", 1, "5.00", MONDAY),
-        ("cascaded", "stray", "mug", 1, "5.00", MONDAY),
-        ("unlisted", "sold", "relisted", 1, "5.00", SUNDAY),
-        ("free", "sold", "mug", 0, "0.00", SUNDAY),
-    ],
-    "payments": [
-        ("e1", "p1", "sold", "cash", "10.00", "pending", "approved", SUNDAY),
-        ("e1", "p1", "sold", "cash", "10.00", "pending", "approved", SUNDAY),
-        ("e2", "p2", "twice", "cash", "0.03", "pending", "approved", MONDAY),
-        (None, "p2", "twice", "cash", "0.03", "approved", "refunded", TUESDAY),
-        (None, "p3", "sold", "pse", "1.00", None, "pending", SUNDAY),
-        ("e3", "p4", "erased", "pse", "99.00", None, "pending", MONDAY),
-    ],
-    "support_tickets": [
-        {"ticket_id": "asked", "order_id": "sold", "customer_id": "ben"},
-        {"ticket_id": "lost"},
-    ],
-}
+from tests.small_shop import MONDAY, SHOP, SUNDAY, TUESDAY
+from tests.support import Stopped, at, frame, rows, sql_rows, values
 
 
 def load_shop(lake):
@@ -185,6 +140,36 @@ def test_a_stopped_silver_job_can_run_again_on_one_state_of_bronze(spark, lake,
     assert lake.read("quarantine", "orders_null_id").count() == 1
 
 
+def test_the_refresh_can_record_the_line_of_an_unknown_product(lake):
+    load_shop(lake)
+    refresh_silver(lake, record_all_losses=True)
+    held = lake.read("quarantine", "order_items_invalid_sku")
+    assert rows(held, "order_item_id", "rejection_reason") == [
+        ("unlisted", "sku no existe en products")
+    ]
+    lost = rows(lake.read("quarantine", "silent_drops"), "cause", "record_id")
+    assert lost == [("null_id", None), ("null_value", "unpriced"), ("unknown_sku", "unlisted")]
+
+
+def test_the_files_of_a_served_month_hold_separate_sorted_key_ranges(spark, lake, data_root):
+    serving.publish_by_month(lake, DerivedTables.of_archive(spark, f"{data_root}/sf0.001"), 50)
+    for name, key in serving.KEYS_WITHIN_MONTHS.items():
+        month = lake.table("serving", name).read(["2026-05"]).groupBy(F.input_file_name())
+        files = sorted(keys for _, keys in month.agg(F.collect_list(key)).collect())
+        assert len(files) > 1 and all(keys == sorted(keys) for keys in files)
+        assert all(earlier[-1] <= later[0] for earlier, later in pairwise(files))
+
+
+def test_clustering_keeps_each_months_rows_and_makes_a_small_month_one_file(spark, awkward_archive):
+    expected = f"""
+    SELECT strftime(order_date, '%Y-%m'), count(*), count(DISTINCT user_id), min(user_id),
+           max(user_id), 1
+    FROM ({SILVER_ORDERS}) GROUP BY 1
+    """
+    months = queries.write_month_clustered(spark, awkward_archive).where("table_name = 'orders'")
+    assert rows(months.drop("table_name")) == sql_rows(awkward_archive, expected)
+
+
 class TestRunningRevenue:
     FIRST = (
         (1, "a", "ana", SUNDAY, "web", "pending", "10.00", SUNDAY),
@@ -199,8 +184,8 @@ class TestRunningRevenue:
     AFTER_BOTH = [(at(MONDAY), "app", "Perú", 1, 7, 7), (at(MONDAY), "web", "Perú", 1, None, None)]
 
     @staticmethod
-    def apply(lake, batch, country="Perú"):
-        customers = frame(lake.spark, "user_id string, country string", [("ana", country)])
+    def apply(lake, batch, country="Perú", customer="ana"):
+        customers = frame(lake.spark, "user_id string, country string", [(customer, country)])
         apply_order_batch(lake, frame(lake.spark, ORDERS.schema, batch), customers)
         return rows(read_running_revenue(lake).drop(STAMP_COLUMNS["gold"]))
 
@@ -217,3 +202,13 @@ class TestRunningRevenue:
     def test_an_order_is_taken_back_from_the_country_it_was_counted_in(self, lake):
         self.apply(lake, self.FIRST[:1])
         assert self.apply(lake, self.SECOND[:1], country="Chile") == []
+
+    def test_only_the_orders_of_the_batch_are_taken_back_and_added(self, lake):
+        self.apply(lake, self.FIRST)
+        self.apply(lake, self.SECOND[:1])
+        changes = rows(lake.read("changes", "orders_counted"), "order_id", "change_type")
+        assert changes == [("a", "update_postimage"), ("a", "update_preimage")]
+
+    def test_an_order_is_counted_once_its_customer_has_been_loaded(self, lake):
+        assert self.apply(lake, self.FIRST[:1], customer="ben") == []
+        assert self.apply(lake, []) == [(at("2025-12-29"), "web", "Perú", 1, 10, 10)]
