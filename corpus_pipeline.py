@@ -7,6 +7,8 @@ repeated rows are treated as the stage's operator says.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from cartlake.llm.line_chunks import remove_repeated_chunks
 from cartlake.llm.quality_rules import apply_quality_rules
 from cartlake.llm.queries import BPE_FILE, read_table, vocabulary_path
 from cartlake.llm.workspace import Workspace, stored
+from cartlake.session import start_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -71,5 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stored(last(spark, docs, sf_dir))
 
 
+def main() -> None:
+    parser = ArgumentParser(description=run.__doc__)
+    parser.add_argument("corpus", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the tokenized documents")
+    args = parser.parse_args()
+    run(start_session("corpus pipeline"), args.corpus).write.parquet(args.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
