@@ -20,13 +20,14 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from cartlake.llm.columns import Carried, utf8
-from cartlake.llm.hashing import mix, plain_words, word_hashes
+from cartlake.llm.hashing import mix, plain_words, run_hashes, word_hashes
 from cartlake.llm.tasks import batch_udf
 from cartlake.llm.training import Sample, SampleBound, labelled_sample, sigmoid
 
 WINDOW_WORDS = 32
 STEM_BYTES = 7
 BYTES_PER_WORD = 16
+CONTEXT_TERMS = 4
 DICTIONARY_BYTES = 64 << 10
 COMPRESSION_LEVEL = 5
 
@@ -81,11 +82,12 @@ class ToxicityModel:
     def fit(cls, sample: Sample) -> ToxicityModel:
         """Calibrate on savings from dictionaries that never saw the text they are applied to."""
         texts, is_toxic = [_terms(text) for text in sample.texts], sample.labels == 1
+        fresh = _fresh_terms(texts)
         folds = word_hashes(sample.texts) % CALIBRATION_FOLDS
         savings = {}
         for fold in np.unique(folds):
             rest, unseen = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
-            trained = Dictionaries.train([texts[n] for n in rest], is_toxic[rest])
+            trained = Dictionaries.train([fresh[n] for n in rest], is_toxic[rest])
             savings.update(zip(unseen, trained.savings(texts[n] for n in unseen)))
         savings = [savings[n] for n in range(len(texts))]
         fits = {
@@ -93,7 +95,7 @@ class ToxicityModel:
             for threshold in THRESHOLDS
         }
         best = min(fits, key=lambda threshold: fits[threshold][0])
-        return cls(Dictionaries.train(texts, is_toxic), best, fits[best][1])
+        return cls(Dictionaries.train(fresh, is_toxic), best, fits[best][1])
 
     def scores(self, data: pa.Array) -> np.ndarray:
         savings = self.dictionaries.savings(map(_terms, data.to_pylist()))
@@ -126,11 +128,24 @@ def _terms(data: bytes) -> np.ndarray:
     return np.column_stack([mix(stems), word_hashes(words)]).ravel()
 
 
+def _fresh_terms(texts: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Each text's first use of each term, unless an earlier text has it among the same words.
+
+    A passage that is copied into many documents is thus one piece of evidence and not many.
+    """
+    if not texts:
+        return []
+    places = [np.sort(np.unique(terms, return_index=True)[1]) for terms in texts]
+    padded = (np.pad(terms, CONTEXT_TERMS) for terms in texts)
+    contexts = [run_hashes(terms, 2 * CONTEXT_TERMS + 1)[own] for terms, own in zip(padded, places)]
+    ends = np.cumsum([len(own) for own in places])
+    is_fresh = np.zeros(ends[-1], bool)
+    is_fresh[np.unique(np.concatenate(contexts), return_index=True)[1]] = True
+    return [terms[own[new]] for terms, own, new in zip(texts, places, np.split(is_fresh, ends))]
+
+
 def _occurrences(texts: Sequence[np.ndarray]) -> np.ndarray:
-    """Each term once for every text that has it, in ascending order."""
-    ordered = map(np.sort, texts)
-    distinct = (np.append(terms[:1], terms[1:][terms[1:] != terms[:-1]]) for terms in ordered)
-    return np.sort(np.concatenate([np.empty(0, np.uint64), *distinct]))
+    return np.sort(np.concatenate([np.empty(0, np.uint64), *texts]))
 
 
 def _telling_terms(own: np.ndarray, other: np.ndarray) -> np.ndarray:
