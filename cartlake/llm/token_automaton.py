@@ -56,9 +56,9 @@ class TokenAutomaton:
         Only one accepted path spells a given prefix, so no position is entered twice and the time
         is linear in the word's length.
         """
-        tokens, columns, targets, longest = self._tokens, self._columns, self._targets, self._longest
+        tokens, columns, targets = self._tokens, self._columns, self._targets
+        longest, size = self._longest, len(word)
         path, state = [], self._start
-        size = len(word)
         start, end = 0, min(size, longest.get(word[:3], 2))
         while start < size:
             if end == start:

@@ -21,7 +21,8 @@ ODD += [(5, prose(1, 50_000)), (6, "z" * 3000)]
 
 def held_out_pairs(spark, query, data_dir, table, truth, answer):
     known = queries.read_table(spark, data_dir, table)
-    return np.array(rows(query(spark, data_dir).where("held_out").join(known, "doc_id"), truth, answer))
+    unseen = query(spark, data_dir).where("held_out")
+    return np.array(rows(unseen.join(known, "doc_id"), truth, answer))
 
 
 def test_toxicity_finds_held_out_toxic_documents_and_spares_the_others(spark, data_root):
@@ -48,7 +49,8 @@ def test_a_toxic_window_is_found_at_the_very_end_of_a_long_text(spark):
     texts = [f"{prose(n, 10 + n * n // 8)} {abuse * (n % 3 == 0)}" for n in range(2, 122)]
     labels = frame(spark, LABELS, [(n, int(abuse in text)) for n, text in enumerate(texts)])
     model = fit_toxicity(documents(spark, texts), labels)
-    scored = score_toxicity(documents(spark, [*ODD, (7, f"{prose(1, 5000)} {abuse.upper()}!")]), model)
+    long = f"{prose(1, 5000)} {abuse.upper()}!"
+    scored = score_toxicity(documents(spark, [*ODD, (7, long)]), model)
     *clean, toxic = [score for _, score in results(scored, "doc_id", "toxicity")]
     assert toxic > 0.7 and 0 <= min(clean) <= max(clean) < 0.3
 

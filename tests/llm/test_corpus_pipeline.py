@@ -21,7 +21,8 @@ def write_corpus(spark, folder, texts):
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, tokenizer):
     texts = [f"{prose(n)}\nAll rights reserved." for n in range(5)]
-    texts += [prose(5, 60, 30), prose(5, 60, 30), prose(0) + " again", f"{prose(8)} {prose(100, 30)}"]
+    texts += [prose(5, 60, 30), prose(5, 60, 30), prose(0) + " again"]
+    texts += [f"{prose(8)} {prose(100, 30)}"]
     texts += [None, "", "spam " * 50, prose(12, 30_000, 20), (1, texts[1]), (None, prose(13))]
     tokenized = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts))
     assert tokenized.columns == [*corpus_pipeline.COLUMNS, "token_ids", "n_tokens"]

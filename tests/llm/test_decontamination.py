@@ -44,7 +44,8 @@ def test_matches_equal_those_of_tiling_every_pair(spark, monkeypatch, filter_bit
     benchmark = frame(spark, BENCHMARK, [*enumerate(items), (0, item)])
     checked = find_contamination(documents(spark, pairs), benchmark)
     found = results(checked, "doc_id", "matches.item_id", "contaminated", "coverage")
-    assert [row[:2] for row in found] == [(doc_id, matches(passage(text))) for doc_id, text in pairs]
+    expected = [(doc_id, matches(passage(text))) for doc_id, text in pairs]
+    assert [row[:2] for row in found] == expected
     assert [row[2:] for row in found[7:11]] == [(True, 1), (True, 0.5), (False, 0), (False, 0)]
 
 

@@ -11,9 +11,11 @@ def tricky_texts(length):
     """Repeats just around the threshold, periodic runs, NUL bytes and cuts inside characters."""
     chance = random.Random(length)
     source = prose(0, length).replace("ñ", "y")
-    texts = [f"{prose(n, 9)}<{source[n : n + length - 2 + n % 5]}>{prose(-n, 9)}" for n in range(25)]
+    quotes = [source[n : n + length - 2 + n % 5] for n in range(25)]
+    texts = [f"{prose(n, 9)}<{quote}>{prose(-n, 9)}" for n, quote in enumerate(quotes)]
     texts += [source, source[: length - 1], source[1 : length + 1], f"{prose(50, length)}|" * 2]
-    texts += [unit * (length // len(unit) + more) for unit in ("x", "ab", "of of ") for more in (0, 3)]
+    for unit in ("x", "ab", "of of "):
+        texts += [unit * (length // len(unit) + more) for more in (0, 3)]
     texts += [f"{edge}{prose(51, length)}{edge}" for edge in "éèũ"]
     for alphabet in ("\0a", "ab é"):
         base = chance.choices(alphabet, k=6 * length)
@@ -31,7 +33,8 @@ def test_exactly_the_bytes_under_repeated_windows_go(spark, length, max_rank_row
     pairs = [odd[0], *enumerate(texts), *odd[1:]]
     spans = brute_force.repeated_spans([text for _, text in pairs], length)
     cleaned = remove_repeated_substrings(documents(spark, pairs), length, max_rank_rows)
-    found = results(cleaned, "doc_id", "n_bytes", "n_removed", "kept_bytes", "text", "removed_spans")
+    columns = ("doc_id", "n_bytes", "n_removed", "kept_bytes", "text", "removed_spans")
+    found = results(cleaned, *columns)
     for (doc_id, text), own, (*row, removed) in zip(pairs, spans, found, strict=True):
         size, kept = len((text or "").encode()), brute_force.without_spans(text, own)
         assert [(span["start"], span["end"]) for span in removed] == own
