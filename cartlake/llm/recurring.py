@@ -23,10 +23,13 @@ Fingerprinter = Callable[[bytes], tuple[np.ndarray, np.ndarray]]
 
 ENTRIES_PER_BUCKET = 1_000_000
 BUCKETS_PER_PARTITION = 3
+# A batch is divided into at most so many arrays, or they would be too short to be worth packing.
+FAN_OUT = 4096
 # A fingerprint with more entries than this in one batch is kept away from its own bucket.
 CROWD = 8
 WITNESS_TAG = 0
 COLUMNS = ["fingerprint", "owner", "tag"]
+PACKED = "bucket long, fingerprint array<long>, owner array<long>, tag array<int>"
 
 
 def recurring(texts: DataFrame, fingerprinter: Fingerprinter, per_byte: float) -> DataFrame:
@@ -35,17 +38,21 @@ def recurring(texts: DataFrame, fingerprinter: Fingerprinter, per_byte: float) -
     ``texts`` has a long ``owner`` and binary ``data``. The fingerprinter gives a text's unsigned
     64-bit fingerprints, about ``per_byte`` for each byte, and a tag other than 0 for each. Entries
     with negative tags are of no interest to each other: they may be left out unless they meet a
-    positive one. Buckets multiply with the corpus, so that each fits a task's memory.
+    positive one. Buckets multiply with the corpus, so that each fits a task's memory. Beyond
+    ``FAN_OUT`` of them, entries reach theirs in several shuffles, from coarse ranges to fine.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = texts.agg(F.sum(F.length("data"))).first()[0] or 0
     buckets = max(BUCKETS_PER_PARTITION * partitions, int(size * per_byte / ENTRIES_PER_BUCKET))
+    stride = 1
+    while stride * FAN_OUT < buckets:
+        stride *= FAN_OUT
     # Sorted, a partition falls into the same batches if it has to be computed again.
-    packed = map_batches(
-        texts.select("owner", "data").sortWithinPartitions("owner", "data"),
-        partial(_pack, fingerprinter, buckets),
-        "bucket long, fingerprint array<long>, owner array<long>, tag array<int>",
-    )
+    ordered = texts.select("owner", "data").sortWithinPartitions("owner", "data")
+    packed = map_batches(ordered, partial(_pack, fingerprinter, buckets, stride), PACKED)
+    while stride := stride // FAN_OUT:
+        gathered = packed.repartition("bucket").sortWithinPartitions("bucket")
+        packed = map_batches(gathered, partial(_repack, buckets, stride), PACKED)
 
     def unpack(key, rows):
         entries = [rows[name].combine_chunks().flatten().to_numpy() for name in COLUMNS]
@@ -55,7 +62,9 @@ def recurring(texts: DataFrame, fingerprinter: Fingerprinter, per_byte: float) -
     return packed.groupBy("bucket").applyInArrow(unpack, "fingerprint long, owner long, tag int")
 
 
-def _pack(fingerprinter: Fingerprinter, buckets: int, owner: pa.Array, data: pa.Array) -> list:
+def _pack(
+    fingerprinter: Fingerprinter, buckets: int, stride: int, owner: pa.Array, data: pa.Array
+) -> list:
     """Entries by bucket. Those of a crowd are known to recur, and fill a second set of buckets.
 
     A crowd leaves one witness in its own bucket, so a hot fingerprint cannot overload that.
@@ -70,14 +79,29 @@ def _pack(fingerprinter: Fingerprinter, buckets: int, owner: pa.Array, data: pa.
     prints = np.append(prints, crowds)
     owners = np.append(owners, np.zeros(len(crowds), np.int64))
     tags = np.append(tags, np.full(len(crowds), WITNESS_TAG)).astype(np.int32)
-    bucket = (mix(prints) % np.uint64(buckets)).astype(np.min_scalar_type(2 * buckets))
+    bucket = _bucket_of(prints, buckets, stride)
     first = hash((TaskContext.get().partitionId(), owner[0].as_py())) % buckets
     bucket[crowded] = buckets + (first + np.arange(len(crowded)) // 1024) % buckets
+    return _by_bucket(bucket, prints.view(np.int64), owners, tags)
 
+
+def _repack(buckets: int, stride: int, bucket: pa.Array, *arrays: pa.ListArray) -> list:
+    columns = [array.flatten().to_numpy() for array in arrays]
+    coarse = np.repeat(bucket.to_numpy(), arrays[0].value_lengths())
+    fine = _bucket_of(columns[0].view(np.uint64), buckets, stride)
+    return _by_bucket(np.where(coarse < buckets, fine, coarse), *columns)
+
+
+def _bucket_of(prints: np.ndarray, buckets: int, stride: int) -> np.ndarray:
+    """The first of the ``stride`` buckets among which each fingerprint's own lies."""
+    own = (mix(prints) % np.uint64(buckets)).astype(np.min_scalar_type(2 * buckets))
+    return own // stride * stride
+
+
+def _by_bucket(bucket: np.ndarray, *columns: np.ndarray) -> list:
     order = np.argsort(bucket, kind="stable")
     used, starts = np.unique(bucket[order], return_index=True)
     offsets = np.append(starts, len(order)).astype(np.int32)
-    columns = (prints.view(np.int64), owners, tags)
     return [used.astype(np.int64), *(pa.ListArray.from_arrays(offsets, c[order]) for c in columns)]
 
 
