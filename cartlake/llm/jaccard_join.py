@@ -3,10 +3,9 @@
 1. Segment signatures of all texts are counted. A text that shares too few has no partner.
 2. One text of each remaining set of exact copies is indexed by its segments and their one-deletion
    neighbourhoods, and chooses the cheapest lists that must hold all its partners.
-3. It is compared with the most central text of each list. That connects most of a large group
-   with a few comparisons per member.
-4. It is then compared with every text in those lists that it is not yet connected to, so that no
-   link is lost and none is tried within a known group.
+3. It is compared with a few central texts of those lists, which connects nearly all of a group.
+4. It is then compared with every candidate that it is not yet connected to, so that no link is
+   lost and none is tried within a known group.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.columns import Carried, utf8
+from cartlake.llm.jaccard_candidates import pairs_across_groups, pairs_with_centres
 from cartlake.llm.recurring import recurring
 from cartlake.llm.shingles import FIRST_SEGMENT_TAG, Partitioning
 from cartlake.llm.stars import star_roots, with_root
@@ -22,6 +22,10 @@ from cartlake.llm.tasks import batch_udf
 from cartlake.llm.workspace import Workspace, attach, stored
 from cartlake.operators.joins import lookup
 
+# For words of about six bytes. These only size the shuffles.
+SEGMENTS_PER_BYTE = 0.17
+INDEX_ENTRIES_PER_BYTE = 0.5
+
 
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.75
@@ -68,18 +72,17 @@ def _groups(carried: Carried, partitioning: Partitioning) -> tuple[DataFrame, Da
     with Workspace() as workspace:
         suspects = workspace.store(_suspects(texts, partitioning))
         sets = workspace.store(_distinct_sets(texts, suspects, partitioning))
-        entries = workspace.store(
-            recurring(sets.withColumnRenamed("node", "owner"), partitioning.index_entries, 0.5)
-            .withColumnRenamed("owner", "node")
-        )
+        owned = sets.withColumnRenamed("node", "owner")
+        entries = recurring(owned, partitioning.index_entries, INDEX_ENTRIES_PER_BYTE)
+        entries = workspace.store(entries.withColumnRenamed("owner", "node"))
         plans = workspace.store(_allocations(sets, entries, partitioning))
         probes = plans.select("node", "size", F.explode("lists").alias("list"))
         postings = workspace.store(_probed_postings(entries, probes, plans))
         workspace.drop(suspects, entries)
 
-        tried = workspace.store(_verified(_with_centres(probes, postings), sets, partitioning))
+        tried = workspace.store(_verified(pairs_with_centres(probes, postings), sets, partitioning))
         known = star_roots(tried.where("linked"), workspace)
-        untried = _across_groups(probes, postings, known, partitioning)
+        untried = pairs_across_groups(probes, postings, sets, known, partitioning, workspace)
         untried = untried.join(tried, ["a", "b"], "left_anti")
         bridges = _verified(untried, sets, partitioning).where("linked")
         merged = star_roots(bridges.select("root_a", "root_b").toDF("a", "b"), workspace)
@@ -91,7 +94,7 @@ def _groups(carried: Carried, partitioning: Partitioning) -> tuple[DataFrame, Da
 
 
 def _suspects(texts: DataFrame, partitioning: Partitioning) -> DataFrame:
-    shared = recurring(texts, partitioning.screening_entries, per_byte=0.17)
+    shared = recurring(texts, partitioning.screening_entries, SEGMENTS_PER_BYTE)
     counts = shared.groupBy("owner", "tag").count()
     return counts.where(F.col("count") >= F.shiftright("tag", 1)).select("owner")
 
@@ -133,33 +136,6 @@ def _probed_postings(entries: DataFrame, probes: DataFrame, plans: DataFrame) ->
     return lookup(probed, plans.drop("lists"), "node")
 
 
-def _with_centres(probes: DataFrame, postings: DataFrame) -> DataFrame:
-    centre = F.max(F.struct("centrality", "node"))["node"]
-    met = lookup(probes, postings.groupBy("list").agg(centre.alias("b")), "list")
-    return met.select(F.col("node").alias("a"), "b").where("a != b").distinct()
-
-
-def _across_groups(
-    probes: DataFrame, postings: DataFrame, known: DataFrame, partitioning: Partitioning
-) -> DataFrame:
-    """Each prober ``a`` with the smaller members ``b`` of its lists that are in other groups."""
-    larger = with_root(probes, known, "node", "root_a").withColumnsRenamed(
-        {"node": "a", "size": "size_a"}
-    )
-    smaller = with_root(postings, known, "node", "root_b").withColumnsRenamed(
-        {"node": "b", "size": "size_b"}
-    )
-    # Meeting a list's groups before their members keeps a group from being joined with itself.
-    foreign = lookup(larger, smaller.select("list", "root_b").distinct(), "list")
-    return (
-        lookup(foreign.where("root_a != root_b"), smaller, ["list", "root_b"])
-        .where("size_b < size_a OR size_b = size_a AND b < a")
-        .where(F.col("size_b") * partitioning.of_all >= F.col("size_a") * partitioning.shared)
-        .select("a", "b", "root_a", "root_b")
-        .distinct()
-    )
-
-
 def _verified(pairs: DataFrame, sets: DataFrame, partitioning: Partitioning) -> DataFrame:
     both = pairs
     for end in "ab":

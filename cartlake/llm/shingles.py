@@ -17,7 +17,7 @@ from cartlake.llm.hashing import mix, run_hashes, word_hashes
 from cartlake.llm.tasks import fields_by_row
 
 LARGEST_SET = 1 << 31
-# Segments beyond the fewest that the pigeonhole principle needs, so that crowded ones can be skipped.
+# Segments beyond the fewest that the pigeonhole principle needs, to skip crowded ones with.
 SPARE_SEGMENTS = Fraction(1, 4)
 # Tags of index entries. A set's own band has one per segment; a deletion negates the tag.
 GUEST_TAG, FIRST_SEGMENT_TAG = 1, 2
@@ -49,6 +49,9 @@ class Partitioning:
         hashes = np.sort(mix(run_hashes(words, max(1, min(self.words, len(words))))))
         return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
 
+    def signed_hashes(self, data: pa.Array) -> list[np.ndarray]:
+        return [self.hashes(text).view(np.int64) for text in data.to_pylist()]
+
     def sizes(self, data: pa.Array) -> list[int]:
         return [len(self.hashes(text)) for text in data.to_pylist()]
 

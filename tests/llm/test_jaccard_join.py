@@ -40,10 +40,12 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, length, percent):
     assert results(groups, "doc_id", "n_shingles", "component_id") == list(expected)
 
 
-def test_a_large_drifting_group_needs_few_comparisons_per_member(spark, monkeypatch):
+@pytest.mark.parametrize(("drifts", "per_member"), [(True, 5), (False, 25)])
+def test_a_large_group_needs_few_comparisons_per_member(spark, monkeypatch, drifts, per_member):
     chance, texts = random.Random(0), [prose(0, 150)]
     for _ in range(600):
-        texts.append(edited(chance.choice(texts), chance, 2))
+        parent, edits = (chance.choice(texts), 2) if drifts else (texts[0], chance.randrange(12))
+        texts.append(edited(parent, chance, edits))
     compared, verified = [], jaccard_join._verified
 
     def counted(pairs, *rest):
@@ -51,8 +53,9 @@ def test_a_large_drifting_group_needs_few_comparisons_per_member(spark, monkeypa
         return verified(pairs, *rest)
 
     monkeypatch.setattr(jaccard_join, "_verified", counted)
-    assert set(results(near_duplicate_groups(documents(spark, texts)), "component_id")) == {(0,)}
-    assert sum(compared) < 15 * len(texts)
+    groups = results(near_duplicate_groups(documents(spark, texts)), "doc_id", "component_id")
+    assert groups == list(enumerate(brute_force.components(texts)))
+    assert sum(compared) < per_member * len(texts)
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
