@@ -29,6 +29,8 @@ EM_STEPS = 4
 SMOOTHING = 0.01
 # Languages are scored a few at a time, so that memory does not grow with their number.
 LANGUAGES_PER_PASS = 8
+# The forward pass takes one step per byte of the longest word, so a longer one counts as several.
+MAX_WORD_BYTES = 1024
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ class LanguageModel:
 
     def log_likelihoods(self, texts: list[bytes]) -> np.ndarray:
         """A row for each text and a column for each language."""
-        words = pa.array(map(plain_words, texts), pa.list_(pa.binary()))
+        words = pa.array(map(_words, texts), pa.list_(pa.binary()))
         distinct = words.flatten().dictionary_encode()
         owners, codes = words.value_parent_indices().to_numpy(), distinct.indices.to_numpy()
         lattice = Lattice(self.vocabulary, distinct.dictionary.to_numpy(zero_copy_only=False))
@@ -105,10 +107,17 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _words(text: bytes) -> list[bytes]:
+    words, most = plain_words(text), MAX_WORD_BYTES
+    if max(map(len, words), default=0) <= most:
+        return words
+    return [word[at : at + most] for word in words for at in range(0, len(word), most)]
+
+
 def _piece_chances(texts: Iterable[bytes], vocabulary: Vocabulary) -> np.ndarray:
     """Probabilities of pieces by expectation maximisation, from equal ones."""
     chances = np.full(len(vocabulary.pieces), 1 / len(vocabulary.pieces))
-    words = Counter(chain.from_iterable(map(plain_words, texts)))
+    words = Counter(chain.from_iterable(map(_words, texts)))
     if not words:
         return chances
     lattice = Lattice(vocabulary, list(words))

@@ -16,7 +16,7 @@ from tests.llm.corpus import LABELS, documents, prose, results
 from tests.support import frame, rows
 
 ODD = [(None, prose(0)), (1, None), (2, ""), (3, "12 + 3"), (4, prose(0)), (4, prose(0))]
-ODD += [(5, prose(1, 50_000)), (6, "z" * 3000)]
+ODD += [(5, prose(1, 50_000)), (6, "z" * 300_000)]
 
 
 def held_out_pairs(spark, query, data_dir, table, truth, answer):
