@@ -39,8 +39,11 @@ FULL_NAME = (
     rf"(?=\p{{Lu}}){WORD_START}(?:{GIVEN_NAME} |(?:{'|'.join(TITLES)})\.? ){{1,3}}"
     rf"{CAPITALISED}(?:-{CAPITALISED})?{WORD_END}"
 )
-# An assignment to a credential, or the public prefix of a well-known kind of access key.
-SECRET_LEAD = r"""(?:(?i:token|secret|password|api[_-]?key)["']? ?[=:] ?["']?|AKIA|ghp_)"""
+# An assignment to a credential, the prefix of a well-known kind of key, or a quote before long hex.
+SECRET_LEAD = (
+    r"""(?:(?i:token|secret|password|api[_-]?key)["']? ?[=:] ?["']?"""
+    r"""|AKIA|ghp_|["'](?=\p{XDigit}{32}))"""
+)
 
 
 @dataclass(frozen=True)
