@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,14 +107,17 @@ def read_staged(
     parts = []
     for layout, alike in groups:
         settings = {**FILE_FORMATS[file_format], **layout, **options}
-        rows = spark.read.load(alike, file_format, **settings)
+        load = partial(spark.read.load, alike, file_format, **settings)
         if file_format == "parquet":
-            parts.append(_in_file_order(with_utc_times(rows), known))
+            parts.append(_in_file_order(with_utc_times(load()), known))
         else:
-            fields = [known[own.name] if own.name in known.names else own for own in rows.schema]
-            parts.append(spark.read.load(alike, file_format, StructType(fields), **settings))
-    schema = reduce(with_new_columns, (part.schema for part in parts), known)
-    return stacked(aligned(part, schema) for part in parts)
+            found = load(inferSchema="false").schema
+            if is_csv and not set(found.names) <= set(known.names):
+                found = load().schema
+            fields = [known[own.name] if own.name in known.names else own for own in found]
+            parts.append(load(StructType(fields)))
+        known = with_new_columns(known, parts[-1].schema)
+    return stacked(aligned(part, known) for part in parts)
 
 
 def _in_file_order(rows: DataFrame, known: StructType) -> DataFrame:
