@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.money import or_zero
-from cartlake.operators.joins import with_parent
+from cartlake.operators.joins import lookup, with_parent
 from cartlake.operators.sequence import hot_keys, look_back
 from cartlake.plans.silver.cleaning import ORDERS
 from cartlake.plans.silver.tables import Tables
@@ -74,11 +74,8 @@ def _steps(versions: DataFrame) -> DataFrame:
 
 def _with_own_part(orders: DataFrame, placed: DataFrame) -> DataFrame:
     """Add ``own``: what the order itself contributed already, if its date was moved forward."""
-    versions = placed.selectExpr(
-        "source_row_id AS row_id", "user_id AS holder", "valid_from", "valid_to", "part AS own"
+    versions = placed.select("source_row_id", "user_id", "valid_from", "valid_to", "part")
+    known = lookup(versions, orders, ["source_row_id", "user_id"]).where(
+        "valid_from < order_date AND (valid_to IS NULL OR order_date <= valid_to)"
     )
-    was_known = F.expr(
-        "source_row_id = row_id AND user_id = holder AND valid_from < order_date "
-        "AND (valid_to IS NULL OR order_date <= valid_to)"
-    )
-    return orders.join(versions, was_known, "left").select(*ORDER_COLUMNS, "own")
+    return orders.join(known.selectExpr("source_row_id", "part AS own"), "source_row_id", "left")
