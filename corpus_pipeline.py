@@ -12,8 +12,8 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.llm.bpe import Tokenizer, encode
-from cartlake.llm.columns import WORD
+from cartlake.llm.bpe import Tokenizer, decode, encode
+from cartlake.llm.columns import WORD, or_empty
 from cartlake.llm.decontamination import find_contamination
 from cartlake.llm.jaccard_join import drop_near_duplicates
 from cartlake.llm.line_chunks import remove_repeated_chunks
@@ -48,8 +48,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``; a null text has none."""
-    return encode(docs.select(COLUMNS), Tokenizer(vocabulary_path(BPE_FILE)))
+    """Add ``token_ids``, ``n_tokens`` and whether they decode to the text; null is as empty."""
+    tokenizer = Tokenizer(vocabulary_path(BPE_FILE))
+    tokenized = decode(encode(docs.select(COLUMNS), tokenizer), tokenizer)
+    round_trips = F.col("decoded") == or_empty(F.col("text"))
+    return tokenized.withColumn("round_trips", round_trips).drop("decoded")
 
 
 STAGES = [
