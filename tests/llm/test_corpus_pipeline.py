@@ -25,7 +25,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, toke
     texts += [f"{prose(8)} {prose(100, 30)}"]
     texts += [None, "", "spam " * 50, prose(12, 30_000, 20), (1, texts[1]), (None, prose(13))]
     tokenized = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts))
-    assert tokenized.columns == [*corpus_pipeline.COLUMNS, "token_ids", "n_tokens"]
+    assert tokenized.columns == [*corpus_pipeline.COLUMNS, "token_ids", "n_tokens", "round_trips"]
+    assert tokenized.where("NOT round_trips").isEmpty()
     kept = [(None, prose(13)), *((n, prose(n)) for n in range(5)), (5, texts[5]), (12, texts[12])]
     found = rows(decode(tokenized, tokenizer), "doc_id", "decoded", "n_chars")
     assert found == [(doc_id, text, len(text)) for doc_id, text in kept]
