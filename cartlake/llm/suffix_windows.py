@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from cartlake.llm.hashing import MULTIPLIER, mix
 from cartlake.llm.tasks import fields_by_row
@@ -72,30 +73,17 @@ class Windows:
         each doubling step, the distance to the suffix whose rank is paired with its own. The last
         jump is shortened so that the ``ranked_bytes`` stay inside all those windows.
         """
-        parts = [self._suffixes_of(text) for text in data.to_pylist()]
-        start, prefix, steps, jumps, *windows = map(np.concatenate, zip(*parts))
-        offsets = np.append(0, np.cumsum(steps)).astype(np.int32)
-        prefixes = pa.Array.from_buffers(
-            pa.binary(self.gap), len(start), [None, pa.py_buffer(prefix.tobytes())]
-        )
-        return [
-            np.repeat(fragment.to_numpy(), [len(part[0]) for part in parts]),
-            start.astype(np.int32),
-            prefixes.cast(pa.binary()),
-            pa.ListArray.from_arrays(offsets, jumps.astype(np.int32)),
-            *(column.astype(np.int32) for column in windows),
-        ]
-
-    def _suffixes_of(self, data: bytes) -> tuple[np.ndarray, ...]:
         gap = self.gap
-        hashes = _gram_hashes(data)
-        # Closed syncmers (Edgar, 2021): the lowest of the next hashes is the first or the last.
-        lowest = _sliding(np.minimum, hashes, gap)
-        start = np.flatnonzero((hashes[:-gap] <= lowest[1:]) | (hashes[gap:] < lowest[:-1]))
+        joined, bounds = _contents(data)
+        start = _closed_syncmers(joined, gap)
+        row = np.searchsorted(bounds, start, "right") - 1
+        is_inside = start + gap + GRAM <= bounds[row + 1]
+        start, row = start[is_inside], row[is_inside]
+        begin, end = bounds[row], bounds[row + 1]
 
         # A prefix is a chain of overlapping pieces, each from the last start in the one before.
         following = np.searchsorted(start, start + gap, "right") - 1
-        last_link = np.minimum(start + self.length - gap + 1, len(data)) - 2 * gap - GRAM
+        last_link = np.minimum(start + self.length - gap + 1, end) - 2 * gap - GRAM
         chain, pieces = [np.arange(len(start))], np.ones(len(start), np.int64)
         while (grows := start[chain[-1]] <= last_link).any():
             chain.append(np.where(grows, following[chain[-1]], chain[-1]))
@@ -103,15 +91,19 @@ class Windows:
         distances = start[np.column_stack(chain)] - start[:, None]
         ranked = 1 << np.arange((len(chain) - 1).bit_length())
         partner = np.minimum(ranked, pieces[:, None] - ranked)
-        return (
-            start,
-            np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), gap)[start],
-            (partner > 0).sum(axis=1),
-            np.take_along_axis(distances, partner.clip(0), axis=1)[partner > 0],
+        jumps = np.take_along_axis(distances, partner.clip(0), axis=1)[partner > 0]
+        steps = np.append(0, np.cumsum((partner > 0).sum(axis=1)))
+
+        prefixes = pa.py_buffer(sliding_window_view(joined, gap)[start].tobytes())
+        return [
+            fragment.to_numpy()[row],
+            start - begin,
+            pa.Array.from_buffers(pa.binary(gap), len(start), [None, prefixes]),
+            pa.ListArray.from_arrays(steps, jumps),
             distances[:, -1] + gap,
-            np.append(0, start[:-1] + 1),
-            np.minimum(start, len(data) - self.length) + 1,
-        )
+            np.maximum(np.append(0, start + 1)[:-1], begin) - begin,
+            np.minimum(start, end - self.length) + 1 - begin,
+        ]
 
     def compare_neighbours(self, *columns: pa.Array) -> list[np.ndarray]:
         """The first and past-the-last repeated window of each suffix that has one.
@@ -149,10 +141,17 @@ class Windows:
         return [of_text(*fields) for fields in fields_by_row(ranges)]
 
 
-def _gram_hashes(data: bytes) -> np.ndarray:
+def _gram_hashes(data: bytes | np.ndarray) -> np.ndarray:
     return mix(np.ndarray(len(data) - GRAM + 1, "<u8", data, strides=1))
 
 
+def _closed_syncmers(data: np.ndarray, gap: int) -> np.ndarray:
+    """Positions from which the lowest of the next hashes is the first or the last (Edgar, 2021)."""
+    hashes = (_gram_hashes(data) >> np.uint64(32)).astype(np.uint32)
+    lowest = _sliding(np.minimum, hashes, gap)
+    return np.flatnonzero((hashes[:-gap] <= lowest[1:]) | (hashes[gap:] < lowest[:-1]))
+
+
 def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     spanned = 1
     while spanned < width:
@@ -170,15 +169,22 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[np.append(True, apart)].tolist(), ends[np.append(apart, True)].tolist()))
 
 
+def _contents(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings in a row, and the bounds between them."""
+    strings = strings.cast(pa.binary())
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def _padded(strings: pa.Array, backwards: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Byte strings as the rows of a matrix that is filled up with zeros, and their lengths."""
-    _, offsets, data = strings.cast(pa.binary()).buffers()
-    offsets = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
-    lengths = np.diff(offsets)
+    joined, bounds = _contents(strings)
+    lengths = np.diff(bounds)
     matrix = np.zeros((len(strings), lengths.max() + 1), np.uint8)
     filled = np.arange(matrix.shape[1]) < lengths[:, None]
     way = -1 if backwards else 1
-    matrix[:, ::way][filled[:, ::way]] = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
+    matrix[:, ::way][filled[:, ::way]] = joined
     return matrix, lengths
 
 
