@@ -59,9 +59,11 @@ def remove_repeated_substrings(
             .agg(F.count("*").alias("copies"), F.min(F.struct("digest", "offset")).alias("place"))
             .select(F.monotonically_increasing_id().alias("fragment"), "data", "copies", "place.*")
         )
+        copied = workspace.store(_copied_windows(places, fragments, windows))
+        workspace.drop(places)
         suffixes = _ranked_suffixes(fragments, windows, workspace)
-        ranges = _repeated_windows(suffixes, fragments, windows, max_rank_rows)
-        spans = stored(_spans_by_text(ranges, fragments, places, windows))
+        ranges = workspace.store(_repeated_windows(suffixes, fragments, windows, max_rank_rows))
+        spans = stored(_spans_by_text(ranges, fragments, copied, windows))
 
     removed = F.coalesce("spans", F.array().cast(SPANS))
     pieces = let(data, lambda whole: _between(whole, removed))
@@ -86,6 +88,13 @@ def _suspect_fragments(texts: DataFrame, windows: Windows) -> DataFrame:
     return suspects.select("digest", F.inline("cut"))
 
 
+def _copied_windows(places: DataFrame, fragments: DataFrame, windows: Windows) -> DataFrame:
+    """In each text, the range of windows of every fragment that occurs more than once."""
+    copied = lookup(places, fragments.where("copies > 1").select("data"), "data", "left_semi")
+    end = (F.col("offset") + F.length("data") - windows.length + 1).alias("end")
+    return copied.select("digest", F.col("offset").alias("first"), end).distinct()
+
+
 def _ranked_suffixes(fragments: DataFrame, windows: Windows, workspace: Workspace) -> DataFrame:
     """The suffixes that are still not unique after their last doubling, with their rank."""
     suffixes = map_batches(
@@ -171,20 +180,17 @@ def _unique_windows(flanked: DataFrame, windows: Windows) -> DataFrame:
 
 
 def _spans_by_text(
-    ranges: DataFrame, fragments: DataFrame, places: DataFrame, windows: Windows
+    ranges: DataFrame, fragments: DataFrame, copied: DataFrame, windows: Windows
 ) -> DataFrame:
     offset = F.col("offset")
     single = fragments.where("copies = 1").select("fragment", "digest", "offset")
     partly = lookup(ranges, single, "fragment").select(
         "digest", offset + F.col("first_window"), offset + F.col("end_window"), "weight"
     )
-    copied = lookup(places, fragments.where("copies > 1").select("data"), "data", "left_semi")
-    end = offset + F.length("data") - windows.length + 1
-    wholly = copied.select("digest", offset, end, F.lit(1)).distinct()
     covered = batch_udf(ranges.sparkSession, windows.covered_spans, SPANS)
     return (
-        partly.union(wholly)
-        .toDF("digest", "first", "end", "weight")
+        copied.withColumn("weight", F.lit(1))
+        .union(partly)
         .groupBy("digest")
         .agg(F.collect_list(F.struct("first", "end", "weight")).alias("ranges"))
         .select("digest", covered("ranges").alias("spans"))
