@@ -29,7 +29,7 @@ FAN_OUT = 4096
 CROWD = 8
 WITNESS_TAG = 0
 COLUMNS = ["fingerprint", "owner", "tag"]
-PACKED = "bucket long, fingerprint array<long>, owner array<long>, tag array<int>"
+PACKED = "bucket int, fingerprint array<long>, owner array<long>, tag array<int>"
 
 
 def recurring(texts: DataFrame, fingerprinter: Fingerprinter, per_byte: float) -> DataFrame:
@@ -59,7 +59,9 @@ def recurring(texts: DataFrame, fingerprinter: Fingerprinter, per_byte: float) -
         wanted = _recur(entries[0], entries[2]) if key[0].as_py() < buckets else slice(None)
         return pa.table([column[wanted] for column in entries], COLUMNS)
 
-    return packed.groupBy("bucket").applyInArrow(unpack, "fingerprint long, owner long, tag int")
+    # Buckets are few and alike in size, so they are dealt in turn; hashing would clump them.
+    dealt = packed.repartitionById(partitions, "bucket")
+    return dealt.groupBy("bucket").applyInArrow(unpack, "fingerprint long, owner long, tag int")
 
 
 def _pack(
@@ -102,7 +104,7 @@ def _by_bucket(bucket: np.ndarray, *columns: np.ndarray) -> list:
     order = np.argsort(bucket, kind="stable")
     used, starts = np.unique(bucket[order], return_index=True)
     offsets = np.append(starts, len(order)).astype(np.int32)
-    return [used.astype(np.int64), *(pa.ListArray.from_arrays(offsets, c[order]) for c in columns)]
+    return [used.astype(np.int32), *(pa.ListArray.from_arrays(offsets, c[order]) for c in columns)]
 
 
 def _recur(prints: np.ndarray, tags: np.ndarray) -> np.ndarray:
