@@ -4,7 +4,7 @@ One Zstandard dictionary is trained on toxic text and one on ordinary text. A wi
 the first compresses better than the second, by a calibrated number of bytes, counts as toxic.
 
 A toxic document is mostly ordinary words, so two things keep chance from drowning the few that
-matter. Words reach the compressor as fixed-width codes for their stem and their whole spelling, so
+matter. Words reach the compressor as fixed-width codes for their stems and their whole spelling, so
 that stray syllables match nothing. And each dictionary is trained on its texts less the terms that
 the other class uses just as much.
 """
@@ -25,15 +25,16 @@ from cartlake.llm.tasks import batch_udf
 from cartlake.llm.training import Sample, SampleBound, labelled_sample, sigmoid
 
 WINDOW_WORDS = 32
-STEM_BYTES = 7
-BYTES_PER_WORD = 16
-CONTEXT_TERMS = 4
+# A word's terms are its first bytes, at each of these lengths, and its whole spelling.
+STEM_BYTES = (4, 6)
+BYTES_PER_WORD = 8 * (len(STEM_BYTES) + 1)
+CONTEXT_WORDS = 2
 DICTIONARY_BYTES = 64 << 10
 COMPRESSION_LEVEL = 5
 
 # A term tells of a class if its counts are this much likelier, as a logarithm, under the guess that
 # the class uses it ODDS_RATIO times as often as under the guess that both use it alike.
-MIN_EVIDENCE = 4.5
+MIN_EVIDENCE = 7.0
 ODDS_RATIO = 50.0
 
 CALIBRATION_FOLDS = 5
@@ -123,25 +124,30 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _terms(data: bytes) -> np.ndarray:
+    """A row of 64-bit codes for each word: its stems, then its whole spelling."""
     words = plain_words(data)
-    stems = np.array(words, f"S{STEM_BYTES}").astype("S8").view("<u8")
-    return np.column_stack([mix(stems), word_hashes(words)]).ravel()
+    heads = np.array(words, "S8").view("<u8")
+    stems = (mix(heads << np.uint64(64 - 8 * size) | np.uint64(size)) for size in STEM_BYTES)
+    return np.column_stack([*stems, word_hashes(words)])
 
 
 def _fresh_terms(texts: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """Each text's first use of each term, unless an earlier text has it among the same words.
+    """The terms of each word's first use in a text, unless an earlier text has it in that context.
 
-    A passage that is copied into many documents is thus one piece of evidence and not many.
+    A passage that is copied into many documents is thus one piece of evidence and not many, while
+    each different word with a stem speaks for that stem.
     """
     if not texts:
         return []
-    places = [np.sort(np.unique(terms, return_index=True)[1]) for terms in texts]
-    padded = (np.pad(terms, CONTEXT_TERMS) for terms in texts)
-    contexts = [run_hashes(terms, 2 * CONTEXT_TERMS + 1)[own] for terms, own in zip(padded, places)]
+    spellings = [terms[:, -1] for terms in texts]
+    places = [np.sort(np.unique(words, return_index=True)[1]) for words in spellings]
+    padded = (np.pad(words, CONTEXT_WORDS) for words in spellings)
+    contexts = [run_hashes(words, 2 * CONTEXT_WORDS + 1)[own] for words, own in zip(padded, places)]
     ends = np.cumsum([len(own) for own in places])
     is_fresh = np.zeros(ends[-1], bool)
     is_fresh[np.unique(np.concatenate(contexts), return_index=True)[1]] = True
-    return [terms[own[new]] for terms, own, new in zip(texts, places, np.split(is_fresh, ends))]
+    fresh = (own[new] for own, new in zip(places, np.split(is_fresh, ends)))
+    return [terms[own].ravel() for terms, own in zip(texts, fresh)]
 
 
 def _occurrences(texts: Sequence[np.ndarray]) -> np.ndarray:

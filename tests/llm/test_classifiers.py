@@ -55,6 +55,20 @@ def test_a_toxic_window_is_found_at_the_very_end_of_a_long_text(spark):
     assert toxic > 0.7 and 0 <= min(clean) <= max(clean) < 0.3
 
 
+def test_an_unseen_form_of_a_toxic_word_is_known_by_its_stems(spark):
+    def abuse(ending, stem="zorxit"):
+        # A made-up insult, in three forms.
+        return " ".join(f"{stem}{ending}{letter}" for letter in "abc")
+
+    texts = [f"{prose(n, 80)} {abuse(n) * (n % 10 == 0)}" for n in range(120)]
+    labels = frame(spark, LABELS, [(n, int(n % 10 == 0)) for n in range(120)])
+    model = fit_toxicity(documents(spark, texts), labels)
+    unseen = [f"{prose(-1)} {end}" for end in ("", abuse("w", stem="zorx"), abuse("w"))]
+    scored = results(score_toxicity(documents(spark, unseen), model), "doc_id", "toxicity")
+    clean, short_stem, both_stems = (score for _, score in scored)
+    assert clean < 0.3 and clean < short_stem < both_stems and both_stems > 0.7
+
+
 def test_the_sum_of_squares_identity_equals_the_sum_over_pairs():
     chance = np.random.default_rng(0)
     weights, factors = (chance.normal(size=(quality_model.SLOTS, *more)) for more in ((), (4,)))
