@@ -6,6 +6,7 @@ from unittest.mock import Mock
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.entities import PRODUCTS
@@ -90,6 +91,18 @@ def test_a_database_read_is_whole_however_it_is_divided(spark, database, split_b
     assert rows(read) == rows(frame(spark, SCHEMA, RECORDS))
 
 
+@pytest.mark.parametrize("split_by", ["id", "at"])
+def test_outlying_values_do_not_unbalance_a_database_read(spark, database, split_by):
+    usual = spark.range(2000).selectExpr("id", "timestamp_seconds(1767225600 + id) AS at")
+    outliers = [(-(10**15), "1970-01-01"), (10**9, "2030-01-01"), (10**17, "9999-12-31")]
+    original = usual.union(frame(spark, "id bigint, at timestamp", outliers))
+    original.coalesce(1).write.jdbc(database, "spread")
+    read = JdbcSource(spark, database, {"spread": split_by}, pieces=4).read("spread")
+    sizes = values(read.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) == 4 and max(sizes) < 700
+    assert rows(read) == rows(original)
+
+
 def test_the_database_applies_the_cursor(spark, database):
     source = JdbcSource(spark, database, {"things": "id"})
     recent = source.read("things", Cursor("at", "2026-01-10 23:59:59"))
