@@ -99,7 +99,9 @@ def _refresh(lake: Lake, args: Namespace) -> None:
 def _apply_batch(lake: Lake, args: Namespace) -> None:
     """Pass a folder of new rows, <entity>.parquet each, through silver, quarantine and gold."""
     batch = ParquetSource(lake.spark, args.folder)
-    apply_bronze_batch(lake, {entity: batch.read(entity) for entity in ENTITIES}, args.batch_no)
+    rows = {entity: batch.read(entity) for entity in ENTITIES}
+    deleted = {entity: batch.read(f"deleted_{entity}") for entity in args.deleted}
+    apply_bronze_batch(lake, rows, args.batch_no, deleted)
 
 
 def _deletes(lake: Lake, args: Namespace) -> None:
@@ -280,7 +282,15 @@ def _parser() -> ArgumentParser:
             action="store_true",
             help="also quarantine lines of unknown products and other rows lost without a record",
         )
-    command(_apply_batch, "folder").add_argument("batch_no", type=int, help="counted from 1")
+    batch = command(_apply_batch, "folder")
+    batch.add_argument("batch_no", type=int, help="counted from 1")
+    batch.add_argument(
+        "--deleted",
+        nargs="+",
+        default=[],
+        choices=ENTITIES,
+        help="entities whose deleted keys the folder holds, as deleted_<entity>.parquet",
+    )
     _with_source_arguments(command(_deletes)).add_argument("--remove", action="store_true")
     command(_serve)
 

@@ -31,17 +31,25 @@ def refresh_all(
     refresh_gold(lake)
 
 
-def apply_bronze_batch(lake: Lake, batch: Mapping[str, DataFrame], batch_no: int) -> None:
+def apply_bronze_batch(
+    lake: Lake,
+    batch: Mapping[str, DataFrame],
+    batch_no: int,
+    deleted: Mapping[str, DataFrame] | None = None,
+) -> None:
     """Pass new rows of the six entities through silver and quarantine to the three order KPIs.
 
     The tables then equal a rebuild from all rows so far. Batches are numbered from 1; one that
     stopped is finished by applying it again, and one that finished changes nothing a second time.
     A lake is kept either this way or by rebuilds.
+
+    ``deleted`` holds, by entity, the keys that the source has deleted. They lose their rows of
+    earlier batches, and a row in this one brings its key back. A null key deletes nothing.
     """
     increment = Increment(lake, batch_no, now())
     # Asking every KPI first refuses a batch whose predecessor has not reached them all.
     if any([increment.is_due(lake.table(GOLD, name)) for name in ORDER_KPIS]):
-        update_silver(increment, batch)
+        update_silver(increment, batch, deleted)
         update_gold(increment)
 
 

@@ -22,8 +22,8 @@ from cartlake.concurrency import side_by_side
 from cartlake.entities import ENTITIES
 from cartlake.operators.changes import change_feed, merge_changes, net_weights, weighted
 from cartlake.operators.dedupe import latest
-from cartlake.operators.joins import parent_count
-from cartlake.operators.merge import BatchKeys, upsert
+from cartlake.operators.joins import lookup, parent_count
+from cartlake.operators.merge import BatchKeys, merge
 from cartlake.operators.projection import typed
 from cartlake.operators.quality import REASON, enforce, rejected
 from cartlake.operators.rows import repeated, stacked
@@ -75,39 +75,59 @@ class Increment:
         return self.lake.read(CHANGES, f"{layer}_{name}")
 
 
-def update_silver(increment: Increment, batch: Mapping[str, DataFrame]) -> None:
-    """Apply new bronze rows by entity. Every entity that the lake keeps needs an entry."""
+def update_silver(
+    increment: Increment,
+    batch: Mapping[str, DataFrame],
+    deleted: Mapping[str, DataFrame] | None = None,
+) -> None:
+    """Remove the ``deleted`` keys, then apply the new bronze rows, both by entity.
+
+    Every entity that the lake keeps needs an entry in ``batch``.
+    """
     spark = increment.lake.spark
-    side_by_side(spark, lambda entity: _clean(increment, entity, batch[entity]), list(batch))
+
+    def clean(entity: str) -> None:
+        rows = batch[entity]
+        _clean(increment, entity, rows, (deleted or {}).get(entity, rows.limit(0)))
+
+    side_by_side(spark, clean, list(batch))
     children = [entity for entity in batch if entity in FOREIGN_KEYS and entity != "orders"]
     if "orders" in batch:
         _conform(increment, "orders")
     side_by_side(spark, lambda entity: _conform(increment, entity), children)
 
 
-def _clean(increment: Increment, entity: str, bronze: DataFrame) -> None:
+def _clean(increment: Increment, entity: str, bronze: DataFrame, deleted: DataFrame) -> None:
     """The chosen raw row of each key is kept even if invalid, since it outranks late older ones."""
     lake, cleaning = increment.lake, CLEANINGS[entity]
     keys, arrived = [cleaning.key], typed(bronze, cleaning.entity.types)
     chosen = lake.table(SILVER, f"{clean_table(entity)}/chosen", Periods(DATED_BY[entity]))
+    gone = deleted.select(*keys).dropna().distinct()
+    withdrawn, touched = BatchKeys(gone, keys), BatchKeys(arrived.select(*keys).union(gone), keys)
+
+    def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        remaining = lookup(stored, gone, keys, "left_anti")
+        return latest(new.unionByName(remaining), keys, cleaning.newest)
 
     def valid(rows: DataFrame) -> DataFrame:
         columns = dict.fromkeys([*keys, *cleaning.columns])
         return enforce(cleaning.standardise(rows), cleaning.rules).select(*columns)
 
     def feed(_table: Table) -> DataFrame:
-        old = BatchKeys(arrived, keys).within(chosen.read()) if chosen.exists else arrived.limit(0)
-        new = latest(old.unionByName(arrived), keys, cleaning.newest)
-        return change_feed(valid(old), valid(new), keys)
+        old = touched.within(chosen.read()) if chosen.exists else arrived.limit(0)
+        return change_feed(valid(old), valid(newest(old, arrived)), keys)
 
     _advance(increment, entity, SILVER, clean_table(entity), feed)
     if increment.is_due(chosen):
-        upsert(chosen, arrived, keys, [cleaning.newest], increment.state, batch_wins_ties=False)
+        merge(chosen, arrived, touched, newest, increment.state)
     for name, check in QUARANTINES.items():
         if isinstance(check, ValueCheck) and check.entity == entity:
             if increment.is_due(table := lake.table(QUARANTINE, name)):
-                rows = rejected(arrived, check.reasons())
-                table.append(stamped(rows, QUARANTINE, increment.run_time), increment.state)
+                rows = stamped(rejected(arrived, check.reasons()), QUARANTINE, increment.run_time)
+                if withdrawn.is_empty:
+                    table.append(rows, increment.state)
+                else:
+                    merge(table, rows, withdrawn, lambda _, new: new, increment.state)
 
 
 def _conform(increment: Increment, entity: str) -> None:

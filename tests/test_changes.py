@@ -49,6 +49,19 @@ def frames(spark, *batches):
     }
 
 
+def rebuilt_from(spark, folder, *batches):
+    rebuilt = Lake(spark, str(folder / "rebuilt"))
+    for name, everything in frames(spark, *batches).items():
+        rebuilt.table("bronze", name).replace(everything)
+    refresh_silver(rebuilt)
+    refresh_gold(rebuilt)
+    return rebuilt
+
+
+def contents(lake):
+    return {name: rows(table) for name, table in derived_contents(lake).items()}
+
+
 def test_batches_that_stop_in_every_layer_end_as_a_rebuild_does(spark, lake, tmp_path, stop_at):
     apply_bronze_batch(lake, frames(spark, FIRST), 1)
     stops = [("orders_clean/chosen", True), ("silver/orders", False), ("gold/order_health", False)]
@@ -61,19 +74,35 @@ def test_batches_that_stop_in_every_layer_end_as_a_rebuild_does(spark, lake, tmp
     for batch_no, batch in ((2, SECOND), (2, SECOND), (1, FIRST)):
         apply_bronze_batch(lake, frames(spark, batch), batch_no)
 
-    rebuilt = Lake(spark, str(tmp_path / "rebuilt"))
-    for name, everything in frames(spark, FIRST, SECOND).items():
-        rebuilt.table("bronze", name).replace(everything)
-    refresh_silver(rebuilt)
-    refresh_gold(rebuilt)
-    updated = {name: rows(table) for name, table in derived_contents(lake).items()}
-    assert updated == {name: rows(table) for name, table in derived_contents(rebuilt).items()}
+    rebuilt = rebuilt_from(spark, tmp_path, FIRST, SECOND)
+    assert contents(lake) == contents(rebuilt)
     stamps = dict(rows(lake.read("silver", "payments"), "event_id", "_silver_processed_at"))
     assert list(stamps) == ["stays", "waits"] and stamps["stays"] < stamps["waits"]
     with pytest.raises(ValueError, match="rebuilt in full"):
         apply_bronze_batch(rebuilt, frames(spark, FIRST), 1)
 
 
+def test_deletions_pass_through_the_layers_as_changes(spark, lake, tmp_path, stop_at):
+    unnamed = {"order_items": [(None, "stays", "mug", 0, "5.00", JANUARY)]}
+    rejected = {"order_items": [("free", "stays", "mug", 1, "0.00", JANUARY)]}
+    apply_bronze_batch(lake, frames(spark, FIRST, unnamed, rejected), 1)
+
+    # Order 3 comes back in a version that is older than its deleted one.
+    returned = {"orders": [(3, "goes", "ana", JANUARY, "app", "pending", "2.00", JANUARY)]}
+    deleted = {
+        "orders": frame(spark, "source_row_id bigint", [(1,), (1,), (3,), (99,)]),
+        "order_items": frame(spark, "order_item_id string", [("free",), (None,)]),
+    }
+    stop_at("orders_clean/chosen", after_publishing=True)
+    with pytest.raises(Stopped):
+        apply_bronze_batch(lake, frames(spark, returned), 2, deleted)
+    apply_bronze_batch(lake, frames(spark, returned), 2, deleted)
+
+    remaining = {**FIRST, "orders": FIRST["orders"][1:2]}
+    assert contents(lake) == contents(rebuilt_from(spark, tmp_path, remaining, unnamed, returned))
+    assert values(lake.read("silver", "payments"), "event_id") == ["goes"]
+
+
 def test_an_upsert_ranks_only_the_keys_of_its_batch(spark, lake, monkeypatch):
     table = lake.table("bronze", "t", Periods("at"))
     table.replace(frame(spark, "id int, at timestamp", [(n, JANUARY) for n in range(100)]))
