@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from cartlake.cli import main
+from cartlake.entities import ENTITIES
 from cartlake.functions.times import utc
 from cartlake.operators.changes import apply_changes
 from cartlake.plans.analytics import sql as analytics
@@ -20,7 +21,7 @@ from cartlake.plans.reports import LAKE_REPORTS, publish_report
 from cartlake.plans.silver.cleaning import ORDERS
 from cartlake.sources.archive import Archive
 from cartlake.storage.lake import Lake, unstamped
-from tests.support import assert_same_table, run_sql, settings, values
+from tests.support import assert_same_table, frame, run_sql, settings, values
 
 # Reports whose rows on a lake loaded in one run are the same as straight from the archive.
 REPORT_SQL = {
@@ -141,3 +142,16 @@ def test_a_large_csv_file_can_be_split(spark, lake, tmp_path):
         run(lake, "load-files", tmp_path / "staging", "export", "--format", "csv", "--split-files")
     loaded = lake.read("bronze", "export")
     assert loaded.count() == 1000 and len(loaded.inputFiles()) == 4
+
+
+def test_a_batch_folder_can_hold_deleted_keys(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "by_batches"))
+    for entity in ENTITIES.values():
+        records = [{"event_id": "stays"}, {"event_id": "goes"}] if entity.name == "payments" else []
+        frame(spark, entity.schema, records).write.parquet(f"{tmp_path}/1/{entity.name}.parquet")
+        frame(spark, entity.schema, []).write.parquet(f"{tmp_path}/2/{entity.name}.parquet")
+    deleted = frame(spark, "event_id string", [("goes",)])
+    deleted.write.parquet(f"{tmp_path}/2/deleted_payments.parquet")
+    run(lake, "apply-batch", tmp_path / "1", 1)
+    run(lake, "apply-batch", tmp_path / "2", 2, "--deleted", "payments")
+    assert values(lake.read("quarantine", "payments_invalid_fk"), "event_id") == ["stays"]
