@@ -2,8 +2,9 @@
 
 A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever that hash is lower
 than at the lines around it. A cut thus depends only on a few nearby lines: a passage is cut in the
-same places wherever it stands, and an edit disturbs only the chunks next to it. Only built-in
-functions run.
+same places wherever it stands, and an edit disturbs only the chunks next to it. Short passages and
+the ends of long ones need not fill a chunk, so the window that starts at each line is compared as
+well. Only built-in functions run.
 """
 
 from __future__ import annotations
@@ -18,17 +19,20 @@ from cartlake.llm.workspace import Workspace, attach, stored
 from cartlake.operators.joins import lookup
 
 HASH_BITS = 64
+RUN = ("first", "last", "is_chunk", "hash")
 
 
 def remove_repeated_chunks(
     documents: DataFrame, min_lines: int = 2, window_lines: int = 2, keep_first: bool = True
 ) -> DataFrame:
-    """Remove from ``text`` the chunks that occur more than once in the corpus.
+    """Remove from ``text`` every run of ``min_lines`` worded lines or more that the corpus repeats.
 
-    Cuts are at least ``min_lines`` apart, and the rolling hash spans ``window_lines``. Hashes only
-    nominate chunks; one goes if its bytes equal another's and it has ``min_lines`` lines with a
-    word. With ``keep_first``, the earliest occurrence in the least ``doc_id`` stays. Adds
-    ``n_chunks_removed`` and ``n_lines_removed``.
+    Cuts are at least ``min_lines`` apart, and their rolling hash spans ``window_lines``. Hashes
+    only nominate. A chunk goes if its bytes equal another's and it has ``min_lines`` lines with a
+    word. Wherever the cuts fall, a window of that many worded lines goes if their bytes equal
+    another's, and takes their blank lines along. With ``keep_first``, the earliest occurrence in
+    the least ``doc_id`` stays, but for lines that are also part of another repeat. Adds
+    ``n_chunks_removed``, the chunks that were repeated whole, and ``n_lines_removed``, all lines.
 
     Null, empty and one-line texts stay as they are. A null ``doc_id`` comes before all others.
     Rows equal in id and text are one document and get the same result; different texts under one
@@ -39,26 +43,16 @@ def remove_repeated_chunks(
     carried = Carried(documents)
     text = carried["text"]
     keyed = carried.rows.withColumn("document", carried.key())
-    chunks = keyed.select("document", F.inline(line_chunks(text, min_lines, window_lines)))
-    chunks = chunks.where(F.col("worded_lines") >= min_lines).select(
-        F.struct("document", "first", "last").alias("place"),
-        F.xxhash64("bytes").alias("hash"),
-        "bytes",
-    )
-    nominated = chunks.groupBy("hash").count().where("count > 1").select("hash")
+    hashed = keyed.select("document", F.inline(_hashed_runs(text, min_lines, window_lines)))
     with Workspace() as workspace:
-        candidates = workspace.store(attach(chunks, nominated, "hash", "left_semi"))
-        removals = stored(
-            _repeated_places(candidates, keep_first)
-            .groupBy("document")
-            .agg(F.collect_set(F.struct("first", "last")).alias("removed"))
-        )
-    numbers = F.flatten(F.transform("removed", lambda run: F.sequence(run["first"], run["last"])))
+        nominated = workspace.store(_nominated(workspace.store(hashed)))
+        candidates = workspace.store(_with_bytes(attach(keyed, nominated, "document"), text))
+        removals = stored(_removals(_repeated_runs(candidates, keep_first)))
     return carried.restore(
         attach(keyed, removals, "document", "left"),
-        text=without_lines(text, numbers),
-        n_chunks_removed=F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
-        n_lines_removed=F.coalesce(F.array_size(numbers), F.lit(0)).cast("long"),
+        text=without_lines(text, F.col("removed")),
+        n_chunks_removed=F.coalesce("n_chunks", F.lit(0)).cast("long"),
+        n_lines_removed=F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
     )
 
 
@@ -114,9 +108,93 @@ def _chunk_ends(rolling: Column, min_lines: int) -> Column:
     return F.filter(indexes(count), ends_chunk)
 
 
-def _repeated_places(candidates: DataFrame, keep_first: bool) -> DataFrame:
-    extremes = candidates.groupBy("hash", "bytes").agg(
+def _worded_numbers(lines: Column) -> Column:
+    return F.filter(indexes(F.size(lines)), lambda number: lines[number].rlike(WORD))
+
+
+def _rolling_over(lines: Column, worded: Column, width: int) -> Column:
+    hashes = F.transform(worded, lambda number: F.xxhash64(lines[number]))
+    return let(hashes, lambda values: _rolling_hashes(values, width))
+
+
+def _last_attached(lines: Column, worded: Column, place: Column) -> Column:
+    """The number of the last line before the worded line that follows the one at ``place``."""
+    return F.coalesce(F.get(worded, place + 1), F.size(lines)) - 1
+
+
+def _hashed_runs(text: Column, min_lines: int, window_lines: int) -> Column:
+    """The ``RUN`` of each chunk that may go, and of each window of ``min_lines`` worded lines."""
+
+    def run(*values: Column) -> Column:
+        return F.struct(*(value.alias(name) for name, value in zip(RUN, values)))
+
+    def of_chunk(chunk: Column) -> Column:
+        return run(chunk["first"], chunk["last"], F.lit(True), F.xxhash64(chunk["bytes"]))
+
+    def windows(lines: Column) -> Column:
+        def of_worded(worded: Column) -> Column:
+            def window(rolling: Column, start: Column) -> Column:
+                first, end = F.when(start > 0, worded[start]).otherwise(0), start + min_lines - 1
+                return run(first, _last_attached(lines, worded, end), F.lit(False), rolling[end])
+
+            starts = indexes(F.size(worded) - min_lines + 1)
+            return let(
+                _rolling_over(lines, worded, min_lines),
+                lambda rolling: F.transform(starts, lambda start: window(rolling, start)),
+            )
+
+        return let(_worded_numbers(lines), of_worded)
+
+    chunks = line_chunks(text, min_lines, window_lines)
+    removable = F.filter(chunks, lambda chunk: chunk["worded_lines"] >= min_lines)
+    return F.concat(F.transform(removable, of_chunk), let(F.split(text, "\n"), windows))
+
+
+def _nominated(runs: DataFrame) -> DataFrame:
+    shared = runs.groupBy("hash").count().where("count > 1").select("hash")
+    suspects = attach(runs, shared, "hash", "left_semi")
+    return suspects.groupBy("document").agg(F.collect_set(F.struct(*RUN)).alias("runs"))
+
+
+def _with_bytes(texts: DataFrame, text: Column) -> DataFrame:
+    """Windows overlap, so bytes are fetched for the nominated runs only."""
+
+    def of_lines(lines: Column) -> Column:
+        def filled(run: Column) -> Column:
+            own = F.transform(F.sequence(run["first"], run["last"]), lambda number: lines[number])
+            compared = F.filter(own, lambda line: run["is_chunk"] | line.rlike(WORD))
+            data = F.concat_ws("\n", compared).cast("binary")
+            return F.struct(*(run[name].alias(name) for name in RUN), data.alias("bytes"))
+
+        return F.transform("runs", filled)
+
+    runs = texts.select("document", F.inline(let(F.split(text, "\n"), of_lines)))
+    place = F.struct("document", "first", "last").alias("place")
+    return runs.select(place, "hash", "is_chunk", "bytes")
+
+
+def _repeated_runs(candidates: DataFrame, keep_first: bool) -> DataFrame:
+    content = ["hash", "is_chunk", "bytes"]
+    extremes = candidates.groupBy(*content).agg(
         F.min("place").alias("earliest"), F.max("place").alias("latest")
     )
-    repeated = lookup(candidates, extremes.where("earliest != latest"), ["hash", "bytes"])
-    return (repeated.where("place != earliest") if keep_first else repeated).select("place.*")
+    repeated = lookup(candidates, extremes.where("earliest != latest"), content)
+    place, earliest = F.col("place"), F.col("earliest")
+    first = place["first"]
+    if keep_first:
+        repeated = repeated.where(place != earliest)
+        # Among equal lines a window overlaps its own earliest occurrence, which has to stay.
+        same_text = place["document"] == earliest["document"]
+        first = F.greatest(first, F.when(same_text, earliest["last"] + 1))
+    return repeated.select("place.document", first.alias("first"), "place.last", "is_chunk")
+
+
+def _removals(repeated: DataFrame) -> DataFrame:
+    runs = F.collect_set(F.struct("first", "last", "is_chunk")).alias("runs")
+    numbers = F.flatten(F.transform("runs", lambda run: F.sequence(run["first"], run["last"])))
+    n_chunks = F.size(F.filter("runs", lambda run: run["is_chunk"]))
+    return (
+        repeated.groupBy("document")
+        .agg(runs)
+        .select("document", F.array_distinct(numbers).alias("removed"), n_chunks.alias("n_chunks"))
+    )

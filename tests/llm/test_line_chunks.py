@@ -15,6 +15,22 @@ def chunks_of(spark, texts, min_lines=2):
     return [[chunk.decode() for chunk in own] for _, own in rows(cut)]
 
 
+def lines_in_repeated_pairs(texts, keep_first):
+    places = {}
+    for doc_id, text in enumerate(texts):
+        lines = text.split("\n")
+        worded = [number for number, line in enumerate(lines) if line.strip()]
+        starts = [0, *worded[1:], len(lines)]
+        for n, (one, other) in enumerate(zip(worded, worded[1:])):
+            covered = {(doc_id, number) for number in range(starts[n], starts[n + 2])}
+            places.setdefault((lines[one], lines[other]), []).append(covered)
+    gone = set()
+    for earliest, *later in places.values():
+        for covered in later:
+            gone |= covered - earliest if keep_first else covered | earliest
+    return gone
+
+
 @pytest.mark.parametrize("min_lines", [2, 3])
 def test_a_passage_is_cut_alike_wherever_it_stands(spark, min_lines):
     texts = [f"{prose(n, 5 * n, 5)}\n{PASSAGE}\n{prose(-n, 10, 5)}" for n in range(1, 6)]
@@ -25,7 +41,7 @@ def test_a_passage_is_cut_alike_wherever_it_stands(spark, min_lines):
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
-def test_exactly_the_repeated_chunks_go(spark, keep_first):
+def test_exactly_the_repeated_chunks_and_windows_go(spark, keep_first):
     chance = random.Random(0)
     lines = ["", " ", *(prose(n, 3) for n in range(6))]
     texts = ["\n".join(chance.choices(lines, k=chance.randint(1, 25))) for _ in range(50)]
@@ -37,12 +53,33 @@ def test_exactly_the_repeated_chunks_go(spark, keep_first):
             if sum(bool(line.strip()) for line in chunk.split("\n")) >= 2:
                 places.setdefault(chunk, []).append((doc_id, number))
     gone = {place for found in places.values() if len(found) > 1 for place in found[keep_first:]}
-    expected = [
-        (doc_id, "\n".join(chunk for n, chunk in enumerate(own) if (doc_id, n) not in gone))
-        for doc_id, own in enumerate(chunks)
-    ]
+    paired, expected = lines_in_repeated_pairs(texts, keep_first), []
+    for doc_id, own in enumerate(chunks):
+        owners = [(doc_id, n) for n, chunk in enumerate(own) for _ in chunk.split("\n")]
+        chunked = {number for number, owner in enumerate(owners) if owner in gone}
+        lines = texts[doc_id].split("\n")
+        left = [x for n, x in enumerate(lines) if n not in chunked and (doc_id, n) not in paired]
+        expected.append((doc_id, "\n".join(left), len(gone & set(owners)), len(lines) - len(left)))
     cleaned = remove_repeated_chunks(documents(spark, texts), keep_first=keep_first)
-    assert len(gone) > 30 and results(cleaned, "doc_id", "text") == expected
+    found = results(cleaned, "doc_id", "text", "n_chunks_removed", "n_lines_removed")
+    assert len(gone) > 30 and found == expected
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_a_short_passage_goes_whole_wherever_the_cuts_fall(spark, min_lines):
+    texts, expected = [], []
+    for n, size in enumerate([1, 2, 3, 4, 5, 6, 8] * 4):
+        passage = prose(f"passage {n}", 5 * size, 5)
+        for is_repeat in (False, True):
+            before, after = (prose(f"{side} {n} {is_repeat}", 20, 5) for side in "ab")
+            texts.append(f"{before}\n{passage}\n{after}")
+            expected.append(f"{before}\n{after}" if is_repeat and size >= min_lines else texts[-1])
+    cleaned = remove_repeated_chunks(documents(spark, texts), min_lines)
+    assert results(cleaned, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_a_window_that_overlaps_its_first_occurrence_leaves_that_whole(spark):
+    assert results(remove_repeated_chunks(documents(spark, ["a\na\na"])), "text") == [("a\na",)]
 
 
 def test_chunks_whose_hashes_collide_are_told_apart_by_their_bytes(spark, monkeypatch):
