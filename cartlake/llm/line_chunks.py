@@ -57,7 +57,11 @@ def remove_repeated_chunks(
 
 
 def line_chunks(text: Column, min_lines: int = 2, window_lines: int = 2) -> Column:
-    """A text's chunks in order: ``first`` and ``last`` line, ``worded_lines`` and ``bytes``."""
+    """A text's chunks in order: ``first`` and ``last`` line, ``worded_lines`` and ``bytes``.
+
+    Only lines with a word decide the cuts. A blank line belongs to the worded line before it, or
+    to the first one if it opens the text. A text without words has no chunks.
+    """
 
     def of_lines(lines: Column) -> Column:
         def chunk(first: Column, last: Column) -> Column:
@@ -76,9 +80,12 @@ def line_chunks(text: Column, min_lines: int = 2, window_lines: int = 2) -> Colu
                 ends, lambda last, n: chunk(F.coalesce(F.get(ends, n - 1) + 1, F.lit(0)), last)
             )
 
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        rolling = let(hashes, lambda values: _rolling_hashes(values, window_lines))
-        return let(let(rolling, lambda values: _chunk_ends(values, min_lines)), between)
+        def last_lines(worded: Column) -> Column:
+            rolling = _rolling_over(lines, worded, window_lines)
+            ends = let(rolling, lambda values: _chunk_ends(values, min_lines))
+            return F.transform(ends, lambda place: _last_attached(lines, worded, place))
+
+        return let(let(_worded_numbers(lines), last_lines), between)
 
     return let(F.split(text, "\n"), of_lines)
 

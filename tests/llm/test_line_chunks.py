@@ -82,6 +82,16 @@ def test_a_window_that_overlaps_its_first_occurrence_leaves_that_whole(spark):
     assert results(remove_repeated_chunks(documents(spark, ["a\na\na"])), "text") == [("a\na",)]
 
 
+def test_blank_lines_move_no_cut_and_leave_no_stub_of_a_copy(spark):
+    spaced = "\n" + PASSAGE.replace("\n", "\n\n") + "\n \n"
+    plain, loose = chunks_of(spark, [PASSAGE, spaced])
+    assert "\n".join(loose) == spaced
+    assert [chunk.split() for chunk in loose] == [chunk.split() for chunk in plain]
+    cleaned = remove_repeated_chunks(documents(spark, [spaced, spaced]))
+    found = results(cleaned, "doc_id", "text", "n_chunks_removed")
+    assert found == [(0, spaced, 0), (1, "", len(plain))]
+
+
 def test_chunks_whose_hashes_collide_are_told_apart_by_their_bytes(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0).cast("long"))
     cleaned = remove_repeated_chunks(documents(spark, ["a\nb", "a\nc", "a\nb"]))
