@@ -25,7 +25,8 @@ class Limits:
 
     A line is boilerplate once it is in more than ``line_documents`` of a host's documents and also
     in more than ``line_percent`` of them. The first limit protects small hosts, and the second
-    protects ordinary quotations on large ones.
+    protects ordinary quotations on large ones. The share is not asked of a line in more than
+    ``template_documents``, since each of a large host's templates may cover only a little of it.
     """
 
     min_words: int = 10
@@ -34,6 +35,7 @@ class Limits:
     line_percent: float = 1.0
     min_chars_left: int = 40
     min_percent_left: int = 30
+    template_documents: int = 10
 
 
 def apply_quality_rules(
@@ -158,7 +160,8 @@ def _frequent_lines(lines: DataFrame, limits: Limits) -> DataFrame:
     def documents_per(*keys: str) -> DataFrame:
         return lines.select(*keys, "content").distinct().groupBy(*keys).count()
 
-    common = documents_per("line", "host").where(F.col("count") > limits.line_documents)
+    count = F.col("count")
+    common = documents_per("line", "host").where(count > limits.line_documents)
     sized = lookup(common, documents_per("host").toDF("host", "of_host"), "host")
-    frequent = sized.where(100 * F.col("count") > limits.line_percent * F.col("of_host"))
-    return frequent.select("line", "host")
+    has_share = 100 * count > limits.line_percent * F.col("of_host")
+    return sized.where(has_share | (count > limits.template_documents)).select("line", "host")

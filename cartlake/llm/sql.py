@@ -16,7 +16,8 @@ WITH texts AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS repeats, count(*) FILTER (goes) AS removed,
            sum(length(line) + 1) FILTER (goes) AS removed_chars
     FROM (SELECT *, count(DISTINCT content) OVER (PARTITION BY source, plain)
-                    > greatest(4, count(DISTINCT content) OVER (PARTITION BY source) / 100) AS goes
+                    > greatest(4, least(count(DISTINCT content) OVER (PARTITION BY source) / 100,
+                                        10)) AS goes
           FROM lines)
     GROUP BY doc_id
 ), windows AS (

@@ -46,5 +46,14 @@ def test_a_line_that_is_rare_on_a_large_host_stays(spark):
     assert apply_quality_rules(documents(spark, texts)).where("n_lines_removed > 0").isEmpty()
 
 
+def test_a_template_on_under_one_percent_of_a_large_host_goes(spark):
+    footer, quotation = prose("footer", 30), prose("quotation", 8)
+    texts = [f"Hello\n{footer}", *(f"{prose(n)}\n{footer}" for n in range(1, 11))]
+    texts += [prose(n, 12) + f"\n{quotation}" * (n < 21) for n in range(11, 2000)]
+    judged = apply_quality_rules(documents(spark, texts)).where("n_lines_removed > 0")
+    found = results(judged, "doc_id", "depleted", "kept")
+    assert found == [(0, True, False), *((n, False, True) for n in range(1, 11))]
+
+
 def test_no_documents(spark):
     assert results(apply_quality_rules(documents(spark, [])), "kept") == []
