@@ -51,7 +51,7 @@ class Workspace:
     def store(self, df: DataFrame) -> DataFrame:
         cleanup = ExitStack()
         with job_settings(df.sparkSession, STEP_DEFAULTS):
-            table = cleanup.enter_context(landed(df.sparkSession, df))
+            table = cleanup.enter_context(landed(df.sparkSession, df, compact=False))
         self._tables[table] = cleanup
         return table
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
-from cartlake.operators.merge import BatchKeys, merge
+from cartlake.operators.merge import BatchKeys, exchange_rows, merge
+from cartlake.storage.layout import Periods
 from cartlake.storage.table import Table
 
 CHANGE_TYPE = "change_type"
@@ -42,6 +43,18 @@ def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     return changed.select(CHANGE_TYPE, *keys, "_row.*")
 
 
+def change_feed_by_period(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], periods: Periods
+) -> DataFrame:
+    """A :func:`change_feed` that lies by period, as ``new`` does. Inserts are not shuffled.
+
+    Both states are read more than once, so pass files.
+    """
+    known, unknown = BatchKeys(old, keys).split(new, periods)
+    changes = periods.gathered(change_feed(old, known, keys), keys)
+    return changes.unionByName(unknown.withColumn(CHANGE_TYPE, F.lit("insert")))
+
+
 def apply_changes(old: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The state that a change feed leads to from ``old``."""
     removed = feed.where(F.col(CHANGE_TYPE).isin(*REMOVED)).select(*keys)
@@ -54,9 +67,19 @@ def merge_changes(
     keys: Sequence[str],
     state: Mapping[str, Any],
     as_stored: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    by_period: bool = False,
 ) -> None:
-    """Apply a stored feed to a table, rewriting only the periods that its keys are in."""
-    merge(table, as_stored(new_rows(feed)), BatchKeys(feed, keys), lambda _, new: new, state)
+    """Apply a stored feed to a table, rewriting only the periods that its keys are in.
+
+    A feed that lies ``by_period`` is written as it lies and its inserts are not looked up, so it
+    must be applied only once.
+    """
+    rows = as_stored(new_rows(feed))
+    if by_period:
+        outdated = BatchKeys(feed.where(F.col(CHANGE_TYPE).isin(*REMOVED)), keys)
+        exchange_rows(table, outdated, rows, state)
+    else:
+        merge(table, rows, BatchKeys(feed, keys), lambda _, new: new, state)
 
 
 def new_rows(feed: DataFrame) -> DataFrame:

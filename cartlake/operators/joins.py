@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.quality import REASON
 
+# The 64-bit words of a screen. It never has more, however many keys it holds.
+SCREEN_WORDS = 1 << 20
+
 
 def lookup(
     rows: DataFrame,
@@ -34,6 +37,30 @@ def lookup(
     return rows.join(hidden.drop(*keys), F.expr(condition), how).drop(*aliases.values())
 
 
+def screened(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """The rows, unshuffled, with a ``flag`` that is true if ``other`` may hold their key.
+
+    The screen is a broadcast Bloom filter of bounded size. It flags every key that is there, null
+    included, and a few that are not, so flagged rows still need an exact join. Keys of unlike
+    types hash differently and are all flagged.
+    """
+    if any(rows.schema[key].dataType != other.schema[key].dataType for key in keys):
+        return rows.withColumn(flag, F.lit(True))
+    hashed = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
+    word = F.expr(f"{hashed} & {SCREEN_WORDS - 1}")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (32, 40, 48))
+    screen = other.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    joined = rows.join(F.broadcast(screen), word == F.col("_word"), "left")
+    is_flagged = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
+    return joined.withColumn(flag, is_flagged).drop("_word", "_bits")
+
+
+def sifted(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in ``other``, and those whose key certainly is not."""
+    flagged = screened(rows, other, keys, "_maybe")
+    return flagged.where("_maybe").drop("_maybe"), flagged.where("NOT _maybe").drop("_maybe")
+
+
 def with_parent(
     child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None
 ) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.dedupe import latest
 from cartlake.operators.evolution import evolve
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, sifted
 from cartlake.operators.projection import aligned
+from cartlake.storage.layout import Periods
 from cartlake.storage.table import Table
 
 # Takes the stored rows of some keys and a batch, and gives the rows that replace those stored ones.
@@ -42,16 +43,29 @@ class BatchKeys:
     def is_small(self) -> bool:
         return (self._span.key_bytes or 0) <= MAX_BROADCAST_BYTES
 
-    def within(self, stored: DataFrame) -> DataFrame:
+    def within(self, stored: DataFrame, screen: bool = False) -> DataFrame:
         """The stored rows that have one of the keys.
 
-        Ids mostly rise with time, so the batch's key range lets the scan skip older files.
+        Ids mostly rise with time, so the batch's key range lets the scan skip older files. Where
+        few rows will match, ``screen`` spares most others the shuffle that a large batch costs.
         """
-        return self._join(stored.where(self._in_range), "left_semi")
-
-    def split(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The stored rows with one of the keys, and the others."""
-        return self.within(stored), self._join(stored, "left_anti")
+        near = stored.where(self._in_range)
+        if screen and not self.is_small:
+            near, _ = sifted(near, self._batch, self._keys)
+        return self._join(near, "left_semi")
+
+    def split(
+        self, stored: DataFrame, periods: Periods | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The stored rows with one of the keys, and the others, which still lie by period."""
+        if self.is_empty:
+            return stored.limit(0), stored
+        if self.is_small:
+            return self.within(stored), self._join(stored, "left_anti")
+        near, far = sifted(stored, self._batch, self._keys)
+        cleared = self._join(near, "left_anti")
+        cleared = periods.gathered(cleared, self._keys) if periods else cleared.hint("rebalance")
+        return self.within(stored, screen=True), far.unionByName(cleared)
 
     def not_yet_in(self, rows: DataFrame, table: Table) -> DataFrame:
         """Those of the batch's ``rows`` whose key is not in a table of unique keys."""
@@ -62,7 +76,7 @@ class BatchKeys:
         return lookup(rows, known, self._keys, "left_anti", null_matches=True)
 
     def _join(self, stored: DataFrame, how: str) -> DataFrame:
-        """Join to the keys. Only a large batch costs the stored rows a shuffle."""
+        """Join to the keys. Only a large batch costs the given rows a shuffle."""
         distinct = self._batch.select(*self._keys).distinct()
         keys = F.broadcast(distinct) if self.is_small else distinct
         return lookup(stored, keys, self._keys, how, null_matches=True)
@@ -96,7 +110,7 @@ def merge(
     """Replace the stored rows of the affected keys by ``combine(those rows, batch)``.
 
     A partitioned table is rewritten only in the periods which those keys are in, enter or leave.
-    The rows of other keys are copied from file to file, without a shuffle while the batch is small.
+    The rows of other keys are copied from file to file; a large batch shuffles a few of them.
     """
     if not table.exists:
         table.replace(combine(batch.limit(0), batch), state)
@@ -106,13 +120,31 @@ def merge(
         stored, others = affected.split(aligned(table.read(), batch.schema))
         table.replace(others.unionByName(combine(stored, batch)), state)
     else:
-        touched = periods.found_in(affected.within(table.read()), batch)
-        stored, others = affected.split(aligned(table.read(touched), batch.schema))
-        kept = periods.tagged(others) if affected.is_small else periods.arranged(others)
-        rows = kept.unionByName(periods.arranged(combine(stored, batch)))
+        touched = periods.found_in(affected.within(table.read(), screen=True), batch)
+        stored, others = affected.split(aligned(table.read(touched), batch.schema), periods)
+        rows = periods.tagged(others).unionByName(periods.arranged(combine(stored, batch)))
         table.replace_periods(rows, touched, state)
 
 
+def exchange_rows(
+    table: Table, outdated: BatchKeys, rows: DataFrame, state: Mapping[str, Any]
+) -> None:
+    """Take the ``outdated`` keys out of a partitioned table and add ``rows``, which lie by period.
+
+    Only periods that lose a row are rewritten. Added keys are not looked up, so the caller must
+    tell from the published ``state`` whether the table has had them.
+    """
+    periods = table.periods
+    if not table.exists:
+        table.replace(periods.tagged(rows), state)
+    elif outdated.is_empty:
+        table.append(periods.tagged(rows), state)
+    else:
+        touched = periods.found_in(outdated.within(table.read(), screen=True))
+        _, others = outdated.split(aligned(table.read(touched), rows.schema), periods)
+        table.replace_periods(periods.tagged(others.unionByName(rows)), touched, state)
+
+
 def upsert(
     table: Table,
     batch: DataFrame,

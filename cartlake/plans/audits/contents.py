@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.rows import labelled, small_table
+from cartlake.operators.rows import labelled, small_table, stacked
 from cartlake.plans.gold.job import ORDER_KPIS
 from cartlake.plans.gold.running import without_sums
 from cartlake.plans.silver.checks import QUARANTINES, ValueCheck
@@ -15,7 +15,9 @@ from cartlake.plans.silver.tables import SILVER_TABLES
 from cartlake.storage.lake import GOLD, QUARANTINE, SILVER, Lake, unstamped
 
 AMOUNT_COLUMNS = ("price", "unit_price", "total", "amount", "total_revenue")
-EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+# The two 64-bit halves of a row's digest.
+DIGEST = ("digest_high", "digest_low")
 
 Contents = Mapping[str, DataFrame]
 
@@ -34,6 +36,7 @@ def compare_contents(moments: list[Contents]) -> DataFrame:
     """Per ``moment``, from 1, and table: its rows and amount, and the rows gained and lost.
 
     A changed row is both lost and gained, repeats count, and before the first moment all is empty.
+    Spark leaves the comparison out for a caller who reads only the rows and amounts.
     """
     numbers = range(1, len(moments) + 1)
     stacked_tables = (
@@ -41,30 +44,54 @@ def compare_contents(moments: list[Contents]) -> DataFrame:
         for contents in moments
     )
     rows = labelled("moment", dict(zip(numbers, stacked_tables, strict=True)))
-    copies = F.array(F.lit(0), *(F.count_if(F.col("moment") == number) for number in numbers))
-    counted = rows.groupBy("table_name", "digest", "amount").agg(copies.alias("copies"))
-    then, before = (F.col("copies")[F.col("moment") - back] for back in (0, 1))
-    sums = (
-        counted.withColumn("moment", F.explode(F.lit(list(numbers))))
-        .groupBy("moment", "table_name")
-        .agg(
-            F.sum(then).alias("row_count"),
-            _surplus(then, before).alias("rows_added"),
-            _surplus(before, then).alias("rows_removed"),
-            F.sum(F.when(then > 0, then * F.col("amount"))).cast("decimal(31,2)").alias("amount"),
-        )
+    sizes = rows.groupBy("moment", "table_name").agg(
+        F.count("*").alias("row_count"), F.sum("amount").cast("decimal(31,2)").alias("amount")
     )
     names = [(number, name) for number in numbers for name in moments[0]]
     every = small_table(rows.sparkSession, names, "moment int, table_name string")
-    counts = ["row_count", "rows_added", "rows_removed"]
-    return every.join(sums, every.columns, "left").fillna(0, counts)
+    keys, counts = every.columns, ["row_count", "rows_added", "rows_removed"]
+    both = every.join(sizes, keys, "left").join(_differences(rows, len(moments)), keys, "left")
+    return both.select(*keys, *counts, "amount").fillna(0, counts)
+
+
+def _differences(rows: DataFrame, last_moment: int) -> DataFrame:
+    """The rows gained and lost. They are matched one by one only on days that need it.
+
+    A day with the same checksums at both moments is unchanged, and one that is empty at either
+    was gained or lost whole.
+    """
+    # A row counts for its own moment and against the next.
+    weight, day = F.col("weight"), ["moment", "table_name", "day"]
+    signed = rows.withColumn("weight", F.explode(F.lit([1, -1])))
+    signed = signed.withColumn("moment", F.col("moment") + (weight < 0).cast("int"))
+    signed = signed.where(F.col("moment") <= last_moment)
+    high, low = (F.sum(F.col(half).cast("decimal(20,0)") * weight) != 0 for half in DIGEST)
+    days = signed.groupBy(*day).agg(
+        F.sum(weight).alias("net"),
+        (F.min(weight) != F.max(weight)).alias("in_both"),
+        (high | low).alias("differs"),
+    )
+    # The calendar bounds the number of days.
+    changed = F.broadcast(days.where("in_both AND (differs OR net != 0)").select(*day))
+    matched = signed.join(changed, day).groupBy(*day[:2], *DIGEST).agg(F.sum(weight).alias("net"))
+    nets = stacked(part.select(*day[:2], "net") for part in (matched, days.where("NOT in_both")))
+    return nets.groupBy(*day[:2]).agg(
+        _surplus(F.col("net")).alias("rows_added"), _surplus(-F.col("net")).alias("rows_removed")
+    )
 
 
 def _digests(rows: DataFrame) -> DataFrame:
-    amount = next((F.col(name) for name in AMOUNT_COLUMNS if name in rows.columns), F.lit(None))
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*"), EXACT_TIMES), 256))
-    return rows.select(digest.alias("digest"), amount.cast("decimal(21,2)").alias("amount"))
+    """Each row's digest, amount and the day of its first time column."""
+    amount = next((name for name in AMOUNT_COLUMNS if name in rows.columns), "NULL")
+    time = next((f"`{name}`" for name, kind in rows.dtypes if kind == "timestamp"), "NULL")
+    # The hash skips nulls, so their places are hashed as well.
+    values = ", ".join(f"isnull(`{name}`), `{name}`" for name in rows.columns)
+    return rows.selectExpr(
+        *(f"xxhash64('{half}', {values}) AS {half}" for half in DIGEST),
+        f"CAST({amount} AS decimal(21,2)) AS amount",
+        f"coalesce(unix_seconds({time}) DIV 86400, 0) AS day",
+    )
 
 
-def _surplus(more: Column, fewer: Column) -> Column:
-    return F.sum(F.greatest(more - fewer, F.lit(0)))
+def _surplus(net: Column) -> Column:
+    return F.sum(F.greatest(net, F.lit(0)))

@@ -9,7 +9,8 @@ Orders keep their ``source_row_id`` in these tables, since changes are matched b
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -20,15 +21,28 @@ from pyspark.sql import functions as F
 
 from cartlake.concurrency import side_by_side
 from cartlake.entities import ENTITIES
-from cartlake.operators.changes import change_feed, merge_changes, net_weights, weighted
+from cartlake.operators.changes import (
+    change_feed_by_period,
+    merge_changes,
+    net_weights,
+    new_rows,
+    weighted,
+)
 from cartlake.operators.dedupe import latest
-from cartlake.operators.joins import lookup, parent_count
-from cartlake.operators.merge import BatchKeys, merge
+from cartlake.operators.joins import lookup, parent_count, sifted
+from cartlake.operators.merge import BatchKeys, exchange_rows, merge
 from cartlake.operators.projection import typed
 from cartlake.operators.quality import REASON, enforce, rejected
 from cartlake.operators.rows import repeated, stacked
-from cartlake.plans.silver.checks import FOREIGN_KEYS, QUARANTINES, OrphanCheck, ValueCheck
+from cartlake.plans.silver.checks import (
+    FOREIGN_KEYS,
+    QUARANTINES,
+    ForeignKey,
+    OrphanCheck,
+    ValueCheck,
+)
 from cartlake.plans.silver.cleaning import CLEANINGS
+from cartlake.plans.silver.references import parent_ids, split_by_references
 from cartlake.plans.silver.tables import clean_table
 from cartlake.storage.lake import CHANGES, QUARANTINE, SILVER, Lake, stamped, unstamped
 from cartlake.storage.layout import Periods
@@ -101,7 +115,8 @@ def _clean(increment: Increment, entity: str, bronze: DataFrame, deleted: DataFr
     """The chosen raw row of each key is kept even if invalid, since it outranks late older ones."""
     lake, cleaning = increment.lake, CLEANINGS[entity]
     keys, arrived = [cleaning.key], typed(bronze, cleaning.entity.types)
-    chosen = lake.table(SILVER, f"{clean_table(entity)}/chosen", Periods(DATED_BY[entity]))
+    periods = Periods(DATED_BY[entity])
+    chosen = lake.table(SILVER, f"{clean_table(entity)}/chosen", periods)
     gone = deleted.select(*keys).dropna().distinct()
     withdrawn, touched = BatchKeys(gone, keys), BatchKeys(arrived.select(*keys).union(gone), keys)
 
@@ -113,13 +128,19 @@ def _clean(increment: Increment, entity: str, bronze: DataFrame, deleted: DataFr
         columns = dict.fromkeys([*keys, *cleaning.columns])
         return enforce(cleaning.standardise(rows), cleaning.rules).select(*columns)
 
-    def feed(_table: Table) -> DataFrame:
-        old = touched.within(chosen.read()) if chosen.exists else arrived.limit(0)
-        return change_feed(valid(old), valid(newest(old, arrived)), keys)
-
-    _advance(increment, entity, SILVER, clean_table(entity), feed)
-    if increment.is_due(chosen):
-        merge(chosen, arrived, touched, newest, increment.state)
+    def advance(old: DataFrame, new: DataFrame) -> None:
+        _advance(increment, entity, SILVER, clean_table(entity), valid(old), valid(new))
+
+    if increment.batch_no == 1:
+        if increment.is_due(lake.table(SILVER, clean_table(entity))) or increment.is_due(chosen):
+            first = periods.arranged(newest(arrived.limit(0), arrived))
+            chosen.replace(first.sortWithinPartitions(periods.name, *keys), increment.state)
+            advance(arrived.limit(0), chosen.read())
+    elif increment.is_due(chosen):
+        with landed(lake.spark, touched.within(chosen.read(), screen=True)) as old:
+            with landed(lake.spark, periods.gathered(newest(old, arrived), keys)) as new:
+                advance(old, new)
+                exchange_rows(chosen, BatchKeys(old, keys), new, increment.state)
     for name, check in QUARANTINES.items():
         if isinstance(check, ValueCheck) and check.entity == entity:
             if increment.is_due(table := lake.table(QUARANTINE, name)):
@@ -133,7 +154,7 @@ def _clean(increment: Increment, entity: str, bronze: DataFrame, deleted: DataFr
 def _conform(increment: Increment, entity: str) -> None:
     """Check the rows that changed or whose parents did, once for silver and for quarantine."""
     lake, keys = increment.lake, [CLEANINGS[entity].key]
-    clean = unstamped(lake.read(SILVER, clean_table(entity)))
+    clean, periods = unstamped(lake.read(SILVER, clean_table(entity))), Periods(DATED_BY[entity])
     parents = [F.col(parent) for _, parent in FOREIGN_KEYS[entity]]
     fates = {(SILVER, entity): {COPIES: reduce(mul, parents)}}
     for name, check in QUARANTINES.items():
@@ -141,56 +162,92 @@ def _conform(increment: Increment, entity: str) -> None:
             is_orphan = F.col(check.foreign_key.parent) == 0
             fates[QUARANTINE, name] = {REASON: F.lit(check.reason), COPIES: is_orphan.cast("long")}
 
-    with landed(lake.spark, _keys_in_doubt(increment, entity, clean)) as doubted:
-        scope = BatchKeys(doubted, keys)
-        with landed(lake.spark, _with_parent_counts(lake, entity, scope.within(clean))) as checked:
-
-            def advance(target: tuple[str, str]) -> None:
-                fate = [value.alias(name) for name, value in fates[target].items()]
-                new = checked.select(*clean.columns, *fate).where(F.col(COPIES) > 0)
-                _advance(increment, entity, *target, lambda table: differences(table, new))
-
-            def differences(table: Table, new: DataFrame) -> DataFrame:
-                if not table.exists:
-                    return change_feed(new.limit(0), new, keys)
-                stored = scope.within(table.read()).groupBy(new.drop(COPIES).columns)
-                return change_feed(stored.agg(F.count("*").alias(COPIES)), new, keys)
-
-            side_by_side(lake.spark, advance, list(fates))
-
-
-def _keys_in_doubt(increment: Increment, entity: str, clean: DataFrame) -> DataFrame:
-    """The keys of changed rows, and of rows whose parent id has gained or lost a holder."""
-    doubted = [increment.changes(SILVER, clean_table(entity))]
+    def advance(target: tuple[str, str], checked: DataFrame, scope: BatchKeys) -> None:
+        if not increment.is_due(table := lake.table(*target)):
+            return
+        fate = [value.alias(name) for name, value in fates[target].items()]
+        new = checked.select(*clean.columns, *fate).where(F.col(COPIES) > 0)
+        earlier = nullcontext(new.limit(0))
+        if table.exists:
+            stored = scope.within(table.read(), screen=True).groupBy(new.drop(COPIES).columns)
+            earlier = landed(lake.spark, stored.agg(F.count("*").alias(COPIES)))
+        with earlier as old:
+            _advance(increment, entity, *target, old, new)
+
+    with _rows_to_check(increment, entity, clean) as (rows, scope):
+
+        def ids_of(reference: ForeignKey) -> DataFrame:
+            return _published_ids(lake, reference, rows if increment.batch_no > 1 else None)
+
+        with split_by_references(rows, entity, ids_of) as (settled, doubtful):
+            once = {parent: F.lit(1).cast("long") for _, parent in FOREIGN_KEYS[entity]}
+            counts = periods.gathered(_with_parent_counts(lake, entity, doubtful), keys)
+            with landed(lake.spark, counts) as counted:
+                both = settled.withColumns(once).unionByName(counted)
+                side_by_side(lake.spark, lambda target: advance(target, both, scope), list(fates))
+
+
+@contextmanager
+def _rows_to_check(
+    increment: Increment, entity: str, clean: DataFrame
+) -> Iterator[tuple[DataFrame, BatchKeys]]:
+    """The clean rows that changed or whose parents did, and their keys with the deleted ones."""
+    keys, changes = [CLEANINGS[entity].key], increment.changes(SILVER, clean_table(entity))
+    if increment.batch_no == 1:
+        yield clean, BatchKeys(clean, keys)
+        return
+    spark, changed = increment.lake.spark, changes.select(*keys)
+    with landed(spark, _unchanged_dependants(increment, entity, clean, changed)) as others:
+        found, _ = BatchKeys(others, keys).split(clean)
+        with landed(spark, Periods(DATED_BY[entity]).gathered(found, keys)) as dependants:
+            yield dependants.unionByName(new_rows(changes)), BatchKeys(changed.union(others), keys)
+
+
+def _unchanged_dependants(
+    increment: Increment, entity: str, clean: DataFrame, changed: DataFrame
+) -> DataFrame:
+    """The keys of the other rows whose parent id has gained or lost a holder."""
+    key, doubted = CLEANINGS[entity].key, [changed.withColumn("_changed", F.lit(True))]
     for column, parent in FOREIGN_KEYS[entity]:
         parent_id = ENTITIES[parent].id_column
         moved = net_weights(weighted(increment.changes(SILVER, parent)), [parent_id])
-        references = BatchKeys(moved.withColumnRenamed(parent_id, column), [column])
-        doubted.append(references.within(clean))
-    return stacked(rows.select(CLEANINGS[entity].key) for rows in doubted)
+        # The few rows that pass the screen by chance are checked again and come out the same.
+        dependants, _ = sifted(clean, moved.withColumnRenamed(parent_id, column), [column])
+        doubted.append(dependants.select(key, F.lit(False).alias("_changed")))
+    marked = stacked(doubted).groupBy(key).agg(F.max("_changed").alias("_changed"))
+    return marked.where("NOT _changed").select(key)
 
 
 def _with_parent_counts(lake: Lake, entity: str, rows: DataFrame) -> DataFrame:
     """Add, under each parent's name, how many of its published rows have the id referred to."""
     counted = rows
-    for column, parent in FOREIGN_KEYS[entity]:
-        ids = lake.read(SILVER, parent).select(F.col(ENTITIES[parent].id_column).alias(column))
-        counted = parent_count(counted, BatchKeys(rows, [column]).within(ids), column, parent)
+    for reference in FOREIGN_KEYS[entity]:
+        counted = parent_count(counted, _published_ids(lake, reference, rows), *reference)
     return counted
 
 
+def _published_ids(lake: Lake, reference: ForeignKey, rows: DataFrame | None) -> DataFrame:
+    """The parents' ids: all of them, or at least those that ``rows`` refer to."""
+    ids = parent_ids(lake.read(SILVER, reference.parent), reference)
+    return ids if rows is None else sifted(ids, rows, [reference.column])[0]
+
+
 def _advance(
-    increment: Increment, entity: str, layer: str, name: str, feed_of: Callable[[Table], DataFrame]
+    increment: Increment, entity: str, layer: str, name: str, old: DataFrame, new: DataFrame
 ) -> None:
-    table = increment.lake.table(layer, name, Periods(DATED_BY[entity]))
+    """Store the feed from the ``old`` rows of some keys to their ``new`` ones, and merge it."""
+    keys, periods = [CLEANINGS[entity].key], Periods(DATED_BY[entity])
+    table = increment.lake.table(layer, name, periods)
     if not increment.is_due(table):
         return
     feed = increment.lake.table(CHANGES, f"{layer}_{name}")
     if increment.is_due(feed):
-        feed.replace(feed_of(table), increment.state)
+        feed.replace(change_feed_by_period(old, new, keys, periods), increment.state)
 
     def as_stored(rows: DataFrame) -> DataFrame:
-        copies = repeated(rows, COPIES) if COPIES in rows.columns else rows
-        return stamped(copies, layer, increment.run_time)
+        if COPIES in rows.columns:
+            copies = periods.gathered(repeated(rows.where(F.col(COPIES) > 1), COPIES), keys)
+            rows = rows.where(F.col(COPIES) == 1).drop(COPIES).unionByName(copies)
+        return stamped(rows, layer, increment.run_time)
 
-    merge_changes(table, feed.read(), [CLEANINGS[entity].key], increment.state, as_stored)
+    merge_changes(table, feed.read(), keys, increment.state, as_stored, by_period=True)

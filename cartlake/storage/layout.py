@@ -15,6 +15,17 @@ PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 # The folder name that Spark gives to a null partition value.
 NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
+# A task may have to sort all that it scans, which takes over ten times the space of the file.
+SPLIT_BYTES = 16 * 1024 * 1024
+SPLIT_DEFAULTS = {"spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES)}
+
+# Version 2 stores sorted ids as differences. A split cannot be smaller than a row group.
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    "parquet.block.size": str(SPLIT_BYTES),
+}
+
 
 @dataclass(frozen=True)
 class Periods:
@@ -55,6 +66,10 @@ class Periods:
         """Tagged rows for well-sized files: a small period is gathered and a large one split."""
         return df if self.name in df.columns else self.tagged(df).hint("rebalance", self.name)
 
+    def gathered(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Untagged rows by period and key, so that copies of them need not be arranged again."""
+        return self.arranged(df).sortWithinPartitions(self.name, *keys).drop(self.name)
+
 
 def clustered(df: DataFrame, keys: Sequence[str], files: int | None = None) -> DataFrame:
     """Arrange the rows so that each file covers a narrow range of ``keys``.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.session import job_settings
 from cartlake.storage.files import TemporaryFolder
+from cartlake.storage.layout import PARQUET_OPTIONS, SPLIT_DEFAULTS
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -41,14 +42,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def landed(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
+def landed(spark: SparkSession, df: DataFrame, compact: bool = True) -> Iterator[DataFrame]:
     """Write the rows once and read them back for the length of the ``with`` block.
 
     Every use then sees the same rows even if their source keeps changing. They are read by
     ``spark``, so the batch of a stateful stream, whose own session has adaptive execution turned
-    off, gets it back.
+    off, gets it back. ``compact`` writes them as tables are written, which trades processor time
+    for space; without it the session's own settings apply.
     """
+    splits, options = (SPLIT_DEFAULTS, PARQUET_OPTIONS) if compact else ({}, {})
     with TemporaryFolder(spark, shared_folder(spark)) as folder:
-        with job_settings(df.sparkSession):
-            df.write.parquet(folder)
+        with job_settings(df.sparkSession, splits):
+            df.write.options(**options).parquet(folder)
         yield spark.read.schema(df.schema).parquet(folder)

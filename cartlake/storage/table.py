@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from cartlake.functions.times import now
 from cartlake.session import job_settings
 from cartlake.storage.files import Location
-from cartlake.storage.layout import Periods
+from cartlake.storage.layout import PARQUET_OPTIONS, SPLIT_DEFAULTS, Periods
 
 # Values to publish with the rows. A function is called once the rows are written, so that it can
 # report what was observed while writing them.
@@ -148,11 +148,12 @@ class Table:
     def _write(self, df: DataFrame) -> list[str]:
         write = f"_write=w{uuid4().hex}"
         path = f"{self.path}/data/{write}"
-        with job_settings(df.sparkSession):
+        with job_settings(df.sparkSession, SPLIT_DEFAULTS):
             if self.periods is None:
-                df.write.parquet(path)
+                df.write.options(**PARQUET_OPTIONS).parquet(path)
                 return [write]
-            self.periods.arranged(df).write.partitionBy(self.periods.name).parquet(path)
+            writer = self.periods.arranged(df).write.options(**PARQUET_OPTIONS)
+            writer.partitionBy(self.periods.name).parquet(path)
         return [f"{write}/{period}" for period in Location(self.spark, path).names("partition_*")]
 
     def _publish(

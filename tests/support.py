@@ -2,12 +2,14 @@
 
 import inspect
 import io
+import json
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -95,6 +97,51 @@ def settings(spark, changes):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def task_metrics(spark, folder):
+    """A list that, after the block, holds the metrics of its tasks from an event log."""
+    jvm, context, name = spark._jvm, spark._jsc.sc(), uuid4().hex
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    place, hadoop = jvm.java.net.URI(folder.as_uri()), context.hadoopConfiguration()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), place, conf, hadoop
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    tasks = []
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    with open(folder / name) as lines:
+        events = [json.loads(line) for line in lines]
+    tasks += [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def shuffled(tasks, unit):
+    """The "Bytes" or "Records" that the tasks wrote to shuffles."""
+    return sum(task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in tasks)
+
+
+def wide_orders(spark, count):
+    """Made-up orders of one customer, each padded with 1 KB that a shuffle cannot compress."""
+    padding = "array_join(transform(sequence(1, 8), n -> sha2(concat(id, '-', n), 512)), '')"
+    return spark.range(count, numPartitions=2).selectExpr(
+        "id AS source_row_id",
+        "string(id) AS order_id",
+        "'ana' AS user_id",
+        "TIMESTAMP '2026-01-05' AS order_date",
+        "'web' AS channel",
+        f"{padding} AS status",
+        "CAST(1 AS decimal(10,2)) AS total",
+        "TIMESTAMP '2026-01-05' AS updated_at",
+    )
+
+
 def run_sql(archive, sql):
     """The result of DuckDB SQL over an archive's tables, as an Arrow table."""
     with duckdb.connect() as database:
