@@ -45,11 +45,12 @@ def remove_deleted(
 
     def remove(spec: LoadSpec) -> tuple[str, int]:
         table = lake.table(BRONZE, spec.destination)
-        with landed(lake.spark, _without_source_row(table.read(), source, spec)) as gone:
+        keys, nothing = table.read().select(*spec.keys), table.read().limit(0)
+        with landed(lake.spark, _without_source_row(keys, source, spec)) as gone:
             count = gone.count()
             record = {"target_table": spec.destination, "removed_at": now().isoformat()}
             state = {"removal": {**record, "rows_removed": count}}
-            merge(table, gone, BatchKeys(gone, spec.keys), lambda rows, _: rows.limit(0), state)
+            merge(table, nothing, BatchKeys(gone, spec.keys), lambda _, new: new, state)
         return spec.destination, count
 
     return dict(side_by_side(lake.spark, remove, specs))

@@ -3,19 +3,30 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartlake.concurrency import side_by_side
 from cartlake.entities import ENTITIES
+from cartlake.operators.joins import sifted
 from cartlake.operators.quality import RuleCount, count_rules, watch_rules
 from cartlake.operators.rows import small_table
 from cartlake.plans.audits.row_flow import publish_silent_drops
-from cartlake.plans.silver.checks import FOREIGN_KEYS, OPTIONAL_QUARANTINES
+from cartlake.plans.silver.checks import (
+    FOREIGN_KEYS,
+    OPTIONAL_QUARANTINES,
+    QUARANTINES,
+    ForeignKey,
+    OrphanCheck,
+)
 from cartlake.plans.silver.cleaning import CLEANINGS
-from cartlake.plans.silver.tables import SILVER_TABLES, DerivedTables, Tables
+from cartlake.plans.silver.references import parent_ids, split_by_references
+from cartlake.plans.silver.tables import SILVER_TABLES, DerivedTables, Tables, clean_table
 from cartlake.storage.lake import AUDIT, BRONZE, QUARANTINE, SILVER, Lake
 
 log = logging.getLogger(__name__)
@@ -84,9 +95,18 @@ def publish_tables(
 ) -> RuleReport:
     """Replace the ``(layer, name)`` tables of each step side by side, and store the rule counts."""
     report: RuleReport = {}
+    stored: set[tuple[str, str]] = set()
     for step in steps:
-        for counts in side_by_side(lake.spark, lambda table: _publish(lake, tables, *table), step):
+        jobs, by_entity = [], defaultdict(list)
+        for target in step:
+            if entity := _checked_from_stored(target, stored):
+                by_entity[entity].append(target)
+            else:
+                jobs.append(partial(_publish, lake, tables, *target))
+        jobs += [partial(_publish_checked, lake, tables, *group) for group in by_entity.items()]
+        for counts in side_by_side(lake.spark, lambda job: job(), jobs):
             report |= counts
+        stored.update(step)
     if report:
         _store_rule_counts(lake, report, tables.run_time)
     return report
@@ -124,6 +144,41 @@ def _publish(lake: Lake, tables: DerivedTables, layer: str, name: str) -> RuleRe
     return report
 
 
+def _checked_from_stored(target: tuple[str, str], stored: set[tuple[str, str]]) -> str | None:
+    """The entity whose references decide a table, if its clean rows and parents are stored."""
+    layer, name = target
+    if layer == QUARANTINE and isinstance(QUARANTINES.get(name), OrphanCheck):
+        entity = QUARANTINES[name].entity
+    elif layer == SILVER and name in FOREIGN_KEYS:
+        entity = name
+    else:
+        return None
+    inputs = [clean_table(entity), *(parent for _, parent in FOREIGN_KEYS[entity])]
+    return entity if all((SILVER, table) in stored for table in inputs) else None
+
+
+def _publish_checked(
+    lake: Lake, tables: DerivedTables, entity: str, targets: Sequence[tuple[str, str]]
+) -> RuleReport:
+    """Publish an entity's silver table and orphans, joining only its doubtful rows to parents."""
+
+    def ids_of(reference: ForeignKey) -> DataFrame:
+        return parent_ids(tables.silver(reference.parent), reference)
+
+    clean = tables.silver(clean_table(entity))
+    with split_by_references(clean, entity, ids_of) as (settled, doubtful):
+        checked = DerivedTables(tables.bronze, tables.run_time)
+        checked.use(SILVER, clean_table(entity), doubtful)
+        for column, parent in FOREIGN_KEYS[entity]:
+            ids = doubtful.select(F.col(column).alias(ENTITIES[parent].id_column))
+            checked.use(SILVER, parent, sifted(tables.silver(parent), ids, ids.columns)[0])
+        checked.use(SILVER, entity, settled.unionByName(checked.silver(entity)))
+        side_by_side(lake.spark, lambda target: _publish(lake, checked, *target), targets)
+    for target in targets:
+        tables.use(*target, checked.get(*target))
+    return {}
+
+
 def _store_rule_counts(
     lake: Lake, report: Mapping[str, list[RuleCount]], run_time: datetime
 ) -> None:
