@@ -44,10 +44,19 @@ class KeyIndex:
             index.replace(clustered(keys, [self._key], files), {"source_version": source.version})
             self._files = None
         if self._files is None:
-            ends = (F.min(self._key), F.max(self._key))
-            spans = index.read().groupBy("_metadata.file_path").agg(*ends).collect()
+            spans = self._spans().collect()
             columns = [F.lit([span[place] for span in spans]) for place in range(3)]
             kind = index.schema[self._key].dataType.simpleString()
             self._files = F.arrays_zip(*columns).cast(
                 f"array<struct<path: string, low: {kind}, high: {kind}>>"
             )
+
+    def _spans(self) -> DataFrame:
+        """Each file with its least and greatest key, which are in its first and last row.
+
+        To group all text keys by file, Spark would sort them, each with a copy of the file's path.
+        """
+        placed = self._index.read().select(self._key, "_metadata.file_path", "_metadata.row_index")
+        last = placed.groupBy("file_path").agg(F.max("row_index").alias("last_index"))
+        ends = placed.join(F.broadcast(last), "file_path").where("row_index IN (0, last_index)")
+        return ends.groupBy("file_path").agg(F.min(self._key), F.max(self._key))
