@@ -16,10 +16,11 @@ from cartlake.entities import ENTITIES
 from cartlake.functions.money import line_amount
 from cartlake.functions.times import now
 from cartlake.operators.quality import REASON
-from cartlake.operators.rows import labelled, small_table
+from cartlake.operators.rows import labelled
 from cartlake.plans.silver import job, serving
 from cartlake.plans.silver.checks import QUARANTINES
 from cartlake.plans.silver.incremental import Increment, update_silver
+from cartlake.plans.silver.sizes import publish_sizes
 from cartlake.plans.silver.tables import SILVER_TABLES, DerivedTables
 from cartlake.sources.archive import CHANGE_TIMES, LAST_QUARTER_AND_DAY, Archive
 from cartlake.storage.lake import QUARANTINE, SERVING, SILVER, Lake, unstamped
@@ -136,13 +137,7 @@ def silver_transform_entities(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{layer}_{name}": tables.get(layer, name).selectExpr(f"{ENTITIES[entity].id_column} AS id")
         for (layer, name), entity in entity_of.items()
     }
-    sizes = (
-        labelled("table_name", ids)
-        .groupBy("table_name")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("id").alias("id_count"))
-    )
-    names = small_table(spark, [(name,) for name in ids], "table_name string")
-    return names.join(sizes, "table_name", "left").fillna(0)
+    return publish_sizes(lake, ids)
 
 
 def silver_orders_incremental(
