@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, sifted
 from cartlake.operators.merge import BatchKeys, exchange_rows, merge
 from cartlake.storage.layout import Periods
 from cartlake.storage.table import Table
@@ -46,12 +46,12 @@ def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
 def change_feed_by_period(
     old: DataFrame, new: DataFrame, keys: Sequence[str], periods: Periods
 ) -> DataFrame:
-    """A :func:`change_feed` that lies by period, as ``new`` does. Inserts are not shuffled.
+    """A :func:`change_feed` that lies by period, as ``new`` does. Few inserts are shuffled.
 
     Both states are read more than once, so pass files.
     """
-    known, unknown = BatchKeys(old, keys).split(new, periods)
-    changes = periods.gathered(change_feed(old, known, keys), keys)
+    doubtful, unknown = (new.limit(0), new) if old.isEmpty() else sifted(new, old, keys)
+    changes = periods.gathered(change_feed(old, doubtful, keys), keys)
     return changes.unionByName(unknown.withColumn(CHANGE_TYPE, F.lit("insert")))
 
 
@@ -76,12 +76,16 @@ def merge_changes(
     """
     rows = as_stored(new_rows(feed))
     if by_period:
-        outdated = BatchKeys(feed.where(F.col(CHANGE_TYPE).isin(*REMOVED)), keys)
-        exchange_rows(table, outdated, rows, state)
+        exchange_rows(table, BatchKeys(old_rows(feed), keys), rows, state)
     else:
         merge(table, rows, BatchKeys(feed, keys), lambda _, new: new, state)
 
 
+def old_rows(feed: DataFrame) -> DataFrame:
+    """The rows that a feed's keys had before it."""
+    return feed.where(F.col(CHANGE_TYPE).isin(*REMOVED)).drop(CHANGE_TYPE)
+
+
 def new_rows(feed: DataFrame) -> DataFrame:
     """The rows that a feed's keys have after it."""
     return feed.where(F.col(CHANGE_TYPE).isin(*ADDED)).drop(CHANGE_TYPE)

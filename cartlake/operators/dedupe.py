@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.operators.joins import sifted
+
 
 def first_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int = 1
@@ -33,3 +35,12 @@ def latest(df: DataFrame, keys: Sequence[str], *sequence: str) -> DataFrame:
     """
     order = [*map(F.desc, sequence), *greatest_values_first(df, [*keys, *sequence])]
     return first_per_key(df, keys, order) if order else df.distinct()
+
+
+def split_by_rivals(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their key with another, and those that certainly do not.
+
+    Only keys are shuffled, and all rows of a key end in one part. The rows are read more than once.
+    """
+    counted = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return sifted(df, counted.where("_rows > 1"), keys)

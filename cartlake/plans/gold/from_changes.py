@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlake.concurrency import side_by_side
 from cartlake.operators.changes import WEIGHT, net_weights, weighted
-from cartlake.operators.joins import lookup
-from cartlake.operators.merge import BatchKeys
+from cartlake.operators.joins import lookup, sifted
 from cartlake.plans.gold import running
 from cartlake.plans.gold.job import ORDER_HEALTH_TABLE, REVENUE_TABLE, SEGMENT_TABLE
 from cartlake.plans.silver.incremental import Increment
@@ -30,18 +29,22 @@ def update_gold(increment: Increment) -> None:
     moved = net_weights(weighted(increment.changes(SILVER, "customers")), BUYER_COLUMNS)
 
     def current(name: str, columns: tuple[str, ...], users: DataFrame) -> DataFrame:
-        rows = BatchKeys(users, ["user_id"]).within(lake.read(SILVER, name).select(*columns))
+        # The few rows that pass the screen by chance find no partner in the join.
+        rows, _ = sifted(lake.read(SILVER, name).select(*columns), users, ["user_id"])
         return rows.withColumn(WEIGHT, F.lit(1))
 
-    undone = moved.withColumn(WEIGHT, -F.col(WEIGHT))
-    former_buyers = current("customers", BUYER_COLUMNS, orders).unionByName(undone)
-    booked = _with_buyers(orders.select(*SALE_COLUMNS, WEIGHT), former_buyers)
-    rebooked = _with_buyers(current("orders", SALE_COLUMNS, moved), moved)
-    with landed(lake.spark, booked.unionByName(rebooked)) as located:
+    if increment.batch_no == 1:
+        # All customers and all orders are new, so there is no old group to move anything from.
+        sales = _sales_to(orders, moved)
+    else:
+        undone = moved.withColumn(WEIGHT, -F.col(WEIGHT))
+        booked = _sales_to(orders, current("customers", BUYER_COLUMNS, orders).unionByName(undone))
+        sales = booked.unionByName(_sales_to(current("orders", SALE_COLUMNS, moved), moved))
+    with landed(lake.spark, running.subtotals(sales)) as revenue:
         updates = {
-            REVENUE_TABLE: (running.WEEKLY_REVENUE, running.revenue_parts(located)),
+            REVENUE_TABLE: (running.WEEKLY_REVENUE, revenue),
             ORDER_HEALTH_TABLE: (running.ORDER_HEALTH, running.health_parts(orders)),
-            SEGMENT_TABLE: (running.SEGMENT_VALUE, running.segment_parts(located, moved)),
+            SEGMENT_TABLE: (running.SEGMENT_VALUE, running.segment_parts(revenue, moved)),
         }
 
         def update(name: str) -> None:
@@ -52,6 +55,7 @@ def update_gold(increment: Increment) -> None:
         side_by_side(lake.spark, update, list(updates))
 
 
-def _with_buyers(orders: DataFrame, buyers: DataFrame) -> DataFrame:
-    joined = lookup(orders, buyers.withColumnRenamed(WEIGHT, "buyer_weight"), "user_id")
+def _sales_to(orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    parts = running.revenue_parts(orders.select(*SALE_COLUMNS, WEIGHT))
+    joined = lookup(parts, buyers.withColumnRenamed(WEIGHT, "buyer_weight"), "user_id")
     return joined.withColumn(WEIGHT, F.col(WEIGHT) * F.col("buyer_weight")).drop("buyer_weight")

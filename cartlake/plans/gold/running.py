@@ -72,7 +72,7 @@ def without_sums(kpi: DataFrame) -> DataFrame:
 
 
 def revenue_parts(orders: DataFrame) -> DataFrame:
-    """What weighted orders, with their customer's columns, contribute to sums of sales."""
+    """What weighted orders contribute to sums of sales. Their other columns stay."""
     return sales(orders).withColumns(
         {
             "period_week": week_of("order_date"),
@@ -83,10 +83,16 @@ def revenue_parts(orders: DataFrame) -> DataFrame:
     )
 
 
-def segment_parts(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """What weighted orders and weighted customers contribute to their segments."""
+def subtotals(parts: DataFrame) -> DataFrame:
+    """Revenue parts added up as far as both the weekly and the segment table allow."""
+    sums = [F.sum(name).alias(name) for name in SALES_SUMS]
+    return parts.groupBy(*REVENUE_GRAIN, "segment", WEIGHT).agg(*sums)
+
+
+def segment_parts(revenue: DataFrame, customers: DataFrame) -> DataFrame:
+    """What revenue parts and weighted customers contribute to their segments."""
     members = customers.withColumn("_customers", F.lit(1))
-    return revenue_parts(orders).unionByName(members, allowMissingColumns=True)
+    return revenue.unionByName(members, allowMissingColumns=True)
 
 
 def health_parts(orders: DataFrame) -> DataFrame:

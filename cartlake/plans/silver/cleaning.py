@@ -41,6 +41,11 @@ class Cleaning:
     spellings: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     newest_is_unique: bool = False
 
+    @property
+    def is_verbatim(self) -> bool:
+        """Whether silver holds a valid row whole and as it was spelled."""
+        return not self.spellings and set(self.columns) == set(self.entity.columns)
+
     def choose(self, bronze: DataFrame) -> DataFrame:
         """The typed and standardised newest row of each key, before any rule."""
         rows = typed(bronze, self.entity.types)

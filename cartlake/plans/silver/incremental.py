@@ -26,13 +26,14 @@ from cartlake.operators.changes import (
     merge_changes,
     net_weights,
     new_rows,
+    old_rows,
     weighted,
 )
-from cartlake.operators.dedupe import latest
+from cartlake.operators.dedupe import latest, split_by_rivals
 from cartlake.operators.joins import lookup, parent_count, sifted
 from cartlake.operators.merge import BatchKeys, exchange_rows, merge
 from cartlake.operators.projection import typed
-from cartlake.operators.quality import REASON, enforce, rejected
+from cartlake.operators.quality import REASON, enforce, passes, rejected
 from cartlake.operators.rows import repeated, stacked
 from cartlake.plans.silver.checks import (
     FOREIGN_KEYS,
@@ -62,6 +63,9 @@ DATED_BY = {
     "support_tickets": "created_at",
 }
 
+# Entities that the source only appends to, so that a key repeats only when it is sent again.
+LOGS = ("order_items", "payments")
+
 
 @dataclass(frozen=True)
 class Increment:
@@ -112,7 +116,10 @@ def update_silver(
 
 
 def _clean(increment: Increment, entity: str, bronze: DataFrame, deleted: DataFrame) -> None:
-    """The chosen raw row of each key is kept even if invalid, since it outranks late older ones."""
+    """The chosen raw row of each key is kept even if invalid, since it outranks late older ones.
+
+    Where the clean table holds the valid ones verbatim, only the others are kept beside it.
+    """
     lake, cleaning = increment.lake, CLEANINGS[entity]
     keys, arrived = [cleaning.key], typed(bronze, cleaning.entity.types)
     periods = Periods(DATED_BY[entity])
@@ -122,7 +129,10 @@ def _clean(increment: Increment, entity: str, bronze: DataFrame, deleted: DataFr
 
     def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
         remaining = lookup(stored, gone, keys, "left_anti")
-        return latest(new.unionByName(remaining), keys, cleaning.newest)
+        return _newest_by_period(entity, new.unionByName(remaining))
+
+    def kept_beside(rows: DataFrame) -> DataFrame:
+        return rows.where(~passes(cleaning.rules)) if cleaning.is_verbatim else rows
 
     def valid(rows: DataFrame) -> DataFrame:
         columns = dict.fromkeys([*keys, *cleaning.columns])
@@ -133,14 +143,18 @@ def _clean(increment: Increment, entity: str, bronze: DataFrame, deleted: DataFr
 
     if increment.batch_no == 1:
         if increment.is_due(lake.table(SILVER, clean_table(entity))) or increment.is_due(chosen):
-            first = periods.arranged(newest(arrived.limit(0), arrived))
-            chosen.replace(first.sortWithinPartitions(periods.name, *keys), increment.state)
-            advance(arrived.limit(0), chosen.read())
+            first = _newest_by_period(entity, arrived)
+            chosen.replace(kept_beside(first), increment.state)
+            advance(arrived.limit(0), first if cleaning.is_verbatim else chosen.read())
     elif increment.is_due(chosen):
-        with landed(lake.spark, touched.within(chosen.read(), screen=True)) as old:
-            with landed(lake.spark, periods.gathered(newest(old, arrived), keys)) as new:
+        stored = kept_beside(chosen.read())
+        if cleaning.is_verbatim:
+            stored = stored.unionByName(unstamped(lake.read(SILVER, clean_table(entity))))
+        with landed(lake.spark, touched.within(stored, screen=True)) as old:
+            with landed(lake.spark, newest(old, arrived).drop(periods.name)) as new:
                 advance(old, new)
-                exchange_rows(chosen, BatchKeys(old, keys), new, increment.state)
+                outdated = BatchKeys(kept_beside(old), keys)
+                exchange_rows(chosen, outdated, kept_beside(new), increment.state)
     for name, check in QUARANTINES.items():
         if isinstance(check, ValueCheck) and check.entity == entity:
             if increment.is_due(table := lake.table(QUARANTINE, name)):
@@ -151,6 +165,18 @@ def _clean(increment: Increment, entity: str, bronze: DataFrame, deleted: DataFr
                     merge(table, rows, withdrawn, lambda _, new: new, increment.state)
 
 
+def _newest_by_period(entity: str, rows: DataFrame) -> DataFrame:
+    """The newest row of each key, tagged and sorted by period.
+
+    A log's rows have few rivals, and those that have none stay in the task that read them.
+    """
+    cleaning, periods = CLEANINGS[entity], Periods(DATED_BY[entity])
+    keys = [cleaning.key]
+    rivals, alone = split_by_rivals(rows, keys) if entity in LOGS else (rows, rows.limit(0))
+    winners = periods.arranged(latest(rivals, keys, cleaning.newest))
+    return winners.unionByName(periods.tagged(alone)).sortWithinPartitions(periods.name, *keys)
+
+
 def _conform(increment: Increment, entity: str) -> None:
     """Check the rows that changed or whose parents did, once for silver and for quarantine."""
     lake, keys = increment.lake, [CLEANINGS[entity].key]
@@ -191,7 +217,7 @@ def _conform(increment: Increment, entity: str) -> None:
 def _rows_to_check(
     increment: Increment, entity: str, clean: DataFrame
 ) -> Iterator[tuple[DataFrame, BatchKeys]]:
-    """The clean rows that changed or whose parents did, and their keys with the deleted ones."""
+    """The clean rows that changed or whose parents did, and the keys whose old verdict is void."""
     keys, changes = [CLEANINGS[entity].key], increment.changes(SILVER, clean_table(entity))
     if increment.batch_no == 1:
         yield clean, BatchKeys(clean, keys)
@@ -200,7 +226,8 @@ def _rows_to_check(
     with landed(spark, _unchanged_dependants(increment, entity, clean, changed)) as others:
         found, _ = BatchKeys(others, keys).split(clean)
         with landed(spark, Periods(DATED_BY[entity]).gathered(found, keys)) as dependants:
-            yield dependants.unionByName(new_rows(changes)), BatchKeys(changed.union(others), keys)
+            checked_before = old_rows(changes).select(*keys).union(others)
+            yield dependants.unionByName(new_rows(changes)), BatchKeys(checked_before, keys)
 
 
 def _unchanged_dependants(

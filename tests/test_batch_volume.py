@@ -1,6 +1,6 @@
-"""How much a batch, and the comparison of its tables, send through shuffles."""
+"""How much a batch, and the comparison of its tables, shuffle and write."""
 
-from cartlake.entities import CUSTOMERS
+from cartlake.entities import CUSTOMERS, ORDERS
 from cartlake.functions.times import now
 from cartlake.plans.audits.contents import compare_contents
 from cartlake.plans.silver.incremental import Increment, update_silver
@@ -18,6 +18,29 @@ def test_new_rows_are_shuffled_once_by_key_and_once_by_month(spark, lake, tmp_pa
     assert shuffled(tasks, "Bytes") < 3 * 1000 * 1024
 
 
+def test_log_rows_are_not_shuffled_and_not_kept_beside_their_clean_table(spark, lake, tmp_path):
+    parents = {
+        "customers": frame(spark, CUSTOMERS.schema, [{"source_row_id": 1, "user_id": "ana"}]),
+        "orders": frame(spark, ORDERS.schema, [{"order_id": "paid", "user_id": "ana"}]),
+    }
+    events = wide_orders(spark, 2000).selectExpr(
+        "order_id AS event_id",
+        "order_id AS payment_id",
+        "'paid' AS order_id",
+        "status AS method",
+        "total AS amount",
+        "'pending' AS previous_status",
+        "'approved' AS new_status",
+        "order_date AS event_timestamp",
+    )
+    replayed = events.union(events.where("event_id = '7'"))
+    with task_metrics(spark, tmp_path) as tasks:
+        update_silver(Increment(lake, 1, now()), {**parents, "payments": replayed})
+    assert lake.read("silver", "payments").count() == 2000
+    assert shuffled(tasks, "Bytes") < 2000 * 1024 / 4
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) < 5 * 2000
+
+
 def test_contents_are_matched_row_by_row_only_on_days_that_changed(spark, tmp_path):
     def table(*records):
         steady = spark.range(5000, numPartitions=2).selectExpr(

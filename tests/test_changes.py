@@ -103,6 +103,38 @@ def test_deletions_pass_through_the_layers_as_changes(spark, lake, tmp_path, sto
     assert values(lake.read("silver", "payments"), "event_id") == ["goes"]
 
 
+def test_resent_lines_are_ranked_against_valid_and_invalid_ones(spark, lake, stop_at):
+    def lines(*versions):
+        return {"order_items": [(key, "stays", "mug", n, "5.00", day) for key, n, day in versions]}
+
+    first = lines(
+        ("twice", 1, JANUARY),
+        ("twice", 2, MARCH),
+        ("void", 0, MARCH),
+        ("mended", 0, JANUARY),
+        ("spoilt", 3, JANUARY),
+        ("deleted", 0, MARCH),
+    )
+    second = lines(
+        ("twice", 0, FEBRUARY),
+        ("void", 4, JANUARY),
+        ("mended", 5, MARCH),
+        ("spoilt", 0, MARCH),
+        ("deleted", 6, JANUARY),
+    )
+    deleted = {"order_items": frame(spark, "order_item_id string", [("deleted",)])}
+    apply_bronze_batch(lake, frames(spark, FIRST | first), 1)
+    stop_at("silver/order_items_clean", after_publishing=True)
+    with pytest.raises(Stopped):
+        apply_bronze_batch(lake, frames(spark, second), 2, deleted)
+    apply_bronze_batch(lake, frames(spark, second), 2, deleted)
+
+    published = rows(lake.read("silver", "order_items"), "order_item_id", "quantity")
+    assert published == [("deleted", 6), ("mended", 5), ("twice", 2)]
+    invalid = lake.read("silver", "order_items_clean/chosen")
+    assert values(invalid, "order_item_id") == ["spoilt", "void"]
+
+
 def test_an_upsert_ranks_only_the_keys_of_its_batch(spark, lake, monkeypatch):
     table = lake.table("bronze", "t", Periods("at"))
     table.replace(frame(spark, "id int, at timestamp", [(n, JANUARY) for n in range(100)]))
