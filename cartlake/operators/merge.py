@@ -17,6 +17,7 @@ from cartlake.operators.dedupe import latest
 from cartlake.operators.evolution import evolve
 from cartlake.operators.joins import lookup, sifted
 from cartlake.operators.projection import aligned
+from cartlake.session import STREAMED_WRITE_DEFAULTS, job_settings
 from cartlake.storage.layout import Periods
 from cartlake.storage.table import Table
 
@@ -131,18 +132,20 @@ def exchange_rows(
 ) -> None:
     """Take the ``outdated`` keys out of a partitioned table and add ``rows``, which lie by period.
 
-    Only periods that lose a row are rewritten. Added keys are not looked up, so the caller must
-    tell from the published ``state`` whether the table has had them.
+    Only periods that lose a row are rewritten, and rows pass from file to file without a sort.
+    Added keys are not looked up, so the caller must tell from the published ``state`` whether the
+    table has had them.
     """
     periods = table.periods
-    if not table.exists:
-        table.replace(periods.tagged(rows), state)
-    elif outdated.is_empty:
-        table.append(periods.tagged(rows), state)
-    else:
-        touched = periods.found_in(outdated.within(table.read(), screen=True))
-        _, others = outdated.split(aligned(table.read(touched), rows.schema), periods)
-        table.replace_periods(periods.tagged(others.unionByName(rows)), touched, state)
+    with job_settings(rows.sparkSession, STREAMED_WRITE_DEFAULTS):
+        if not table.exists:
+            table.replace(periods.tagged(rows), state)
+        elif outdated.is_empty:
+            table.append(periods.tagged(rows), state)
+        else:
+            touched = periods.found_in(outdated.within(table.read(), screen=True))
+            _, others = outdated.split(aligned(table.read(touched), rows.schema), periods)
+            table.replace_periods(periods.tagged(others.unionByName(rows)), touched, state)
 
 
 def upsert(

@@ -20,6 +20,11 @@ JOIN_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Defaults while a job copies rows that lie by period, and throughout a session that the library
+# starts. A task keeps a file open per period, for up to two years of months, and sorts only the
+# rows that come after that. Otherwise it sorts all of its rows before it writes the first.
+STREAMED_WRITE_DEFAULTS = {"spark.sql.maxConcurrentOutputFileWriters": "24"}
+
 # Defaults only for a session that the library starts, since they change what other code writes.
 STORAGE_DEFAULTS = {
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
@@ -84,7 +89,7 @@ def start_session(
     builder = SparkSession.builder.appName(app_name)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     use_utc(spark)
-    for key, value in {**STORAGE_DEFAULTS, **_join_defaults(spark)}.items():
+    for key, value in (STORAGE_DEFAULTS | STREAMED_WRITE_DEFAULTS | _join_defaults(spark)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
