@@ -39,19 +39,21 @@ def compare_contents(moments: list[Contents]) -> DataFrame:
     Spark leaves the comparison out for a caller who reads only the rows and amounts.
     """
     numbers = range(1, len(moments) + 1)
+    # Tables go by number, since a name would take more of a task's memory than a row's digest.
+    table_no = {name: number for number, name in enumerate(sorted(set().union(*moments)))}
     stacked_tables = (
-        labelled("table_name", {name: _digests(rows) for name, rows in contents.items()})
+        labelled("table_no", {table_no[name]: _digests(rows) for name, rows in contents.items()})
         for contents in moments
     )
     rows = labelled("moment", dict(zip(numbers, stacked_tables, strict=True)))
-    sizes = rows.groupBy("moment", "table_name").agg(
+    sizes = rows.groupBy("moment", "table_no").agg(
         F.count("*").alias("row_count"), F.sum("amount").cast("decimal(31,2)").alias("amount")
     )
-    names = [(number, name) for number in numbers for name in moments[0]]
-    every = small_table(rows.sparkSession, names, "moment int, table_name string")
-    keys, counts = every.columns, ["row_count", "rows_added", "rows_removed"]
+    names = [(number, table_no[name], name) for number in numbers for name in moments[0]]
+    every = small_table(rows.sparkSession, names, "moment int, table_no int, table_name string")
+    keys, counts = ["moment", "table_no"], ["row_count", "rows_added", "rows_removed"]
     both = every.join(sizes, keys, "left").join(_differences(rows, len(moments)), keys, "left")
-    return both.select(*keys, *counts, "amount").fillna(0, counts)
+    return both.select("moment", "table_name", *counts, "amount").fillna(0, counts)
 
 
 def _differences(rows: DataFrame, last_moment: int) -> DataFrame:
@@ -61,7 +63,7 @@ def _differences(rows: DataFrame, last_moment: int) -> DataFrame:
     was gained or lost whole.
     """
     # A row counts for its own moment and against the next.
-    weight, day = F.col("weight"), ["moment", "table_name", "day"]
+    weight, day = F.col("weight"), ["moment", "table_no", "day"]
     signed = rows.withColumn("weight", F.explode(F.lit([1, -1])))
     signed = signed.withColumn("moment", F.col("moment") + (weight < 0).cast("int"))
     signed = signed.where(F.col("moment") <= last_moment)
@@ -73,13 +75,25 @@ def _differences(rows: DataFrame, last_moment: int) -> DataFrame:
     )
     # The calendar bounds the number of days.
     changed = F.broadcast(days.where("in_both AND (differs OR net != 0)").select(*day))
-    matched = signed.join(changed, day).groupBy(*day[:2], *DIGEST).agg(F.sum(weight).alias("net"))
+    matched = _net_copies(signed.join(changed, day), last_moment)
     nets = stacked(part.select(*day[:2], "net") for part in (matched, days.where("NOT in_both")))
     return nets.groupBy(*day[:2]).agg(
         _surplus(F.col("net")).alias("rows_added"), _surplus(-F.col("net")).alias("rows_removed")
     )
 
 
+def _net_copies(signed: DataFrame, last_moment: int) -> DataFrame:
+    """The ``net`` weight of each distinct row at each moment.
+
+    The moments are summed side by side, so a task holds a row once although it counts for two.
+    """
+    numbers = range(1, last_moment + 1)
+    nets = [F.sum(F.when(F.col("moment") == n, F.col("weight"))).alias(str(n)) for n in numbers]
+    distinct = signed.groupBy("table_no", *DIGEST).agg(*nets).drop(*DIGEST)
+    by_moment = distinct.unpivot("table_no", None, "moment", "net").where("net != 0")
+    return by_moment.withColumn("moment", F.col("moment").cast("int"))
+
+
 def _digests(rows: DataFrame) -> DataFrame:
     """Each row's digest, amount and the day of its first time column."""
     amount = next((name for name in AMOUNT_COLUMNS if name in rows.columns), "NULL")

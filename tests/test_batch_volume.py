@@ -58,3 +58,37 @@ def test_contents_are_matched_row_by_row_only_on_days_that_changed(spark, tmp_pa
         found = rows(compare_contents(moments), "moment", "row_count", "rows_added", "rows_removed")
     assert found == [(1, 5004, 5004, 0), (2, 5004, 2, 2), (3, 5000, 0, 4)]
     assert shuffled(tasks, "Records") < 500
+
+
+def test_a_row_is_held_once_although_it_is_compared_with_two_moments(spark, tmp_path):
+    def table(first_id):
+        ids = spark.range(first_id, first_id + 5000, numPartitions=2)
+        return {"t": ids.selectExpr("id", "TIMESTAMP '2026-01-01' AS at")}
+
+    moments = [table(0), table(1), table(3)]
+    with task_metrics(spark, tmp_path) as tasks:
+        found = rows(compare_contents(moments), "moment", "rows_added", "rows_removed")
+    assert found == [(1, 5000, 0), (2, 1, 1), (3, 2, 2)]
+    assert shuffled(tasks, "Records") < 3 * 5000 + 500
+
+
+def test_copies_and_null_rows_are_counted_within_their_own_table(spark, tmp_path):
+    def copies(count):
+        return spark.range(count, numPartitions=2).selectExpr("string(NULL) AS note")
+
+    moments = [
+        {"b": copies(5000), "a": copies(0)},
+        {"a": copies(2), "b": copies(4998)},
+        {"b": copies(5000)},
+    ]
+    with task_metrics(spark, tmp_path) as tasks:
+        found = rows(compare_contents(moments).drop("amount"))
+    assert found == [
+        (1, "a", 0, 0, 0),
+        (1, "b", 5000, 5000, 0),
+        (2, "a", 2, 2, 0),
+        (2, "b", 4998, 0, 2),
+        (3, "a", 0, 0, 2),
+        (3, "b", 5000, 2, 0),
+    ]
+    assert shuffled(tasks, "Records") < 500
