source_deletes_propagate: look up parents once for silver and quarantine

Symptom: Both rebuilds of silver scan the stored orders and customers again for every table that refers to them.
Evidence: A silver table and its quarantine each built the same filter of doubtful ids and searched the whole parent with it. The event log of a local run at ten times sf0.1 shows 44 scans of those two tables, 14.0 million rows.
Fix: Where both need the parent ids of the doubtful rows, find them once and keep them in scratch space until both tables are written.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3532 -> 3584 s, shuffle 8.38 -> 8.19 GB, spill 0.00 -> 0.00 GB, read 24.32 -> 14.86 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 14912 -> 15177 s, shuffle 53.48 -> 52.00 GB, spill 0.00 -> 0.00 GB, read 143.13 -> 92.31 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 4098 -> 3508 s, shuffle 8.07 -> 7.89 GB, spill 0.00 -> 0.00 GB, read 24.43 -> 15.01 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
 
@@ -28,6 +29,7 @@ from cartlake.plans.silver.cleaning import CLEANINGS
 from cartlake.plans.silver.references import parent_ids, split_by_references
 from cartlake.plans.silver.tables import SILVER_TABLES, DerivedTables, Tables, clean_table
 from cartlake.storage.lake import AUDIT, BRONZE, QUARANTINE, SILVER, Lake
+from cartlake.storage.scratch import landed
 
 log = logging.getLogger(__name__)
 
@@ -166,12 +168,17 @@ def _publish_checked(
         return parent_ids(tables.silver(reference.parent), reference)
 
     clean = tables.silver(clean_table(entity))
-    with split_by_references(clean, entity, ids_of) as (settled, doubtful):
+    quarantined = {QUARANTINES[name].foreign_key for layer, name in targets if layer == QUARANTINE}
+    with split_by_references(clean, entity, ids_of) as (settled, doubtful), ExitStack() as scratch:
         checked = DerivedTables(tables.bronze, tables.run_time)
         checked.use(SILVER, clean_table(entity), doubtful)
         for column, parent in FOREIGN_KEYS[entity]:
             ids = doubtful.select(F.col(column).alias(ENTITIES[parent].id_column))
-            checked.use(SILVER, parent, sifted(tables.silver(parent), ids, ids.columns)[0])
+            referred, _ = sifted(tables.silver(parent).select(*ids.columns), ids, ids.columns)
+            if (column, parent) in quarantined:
+                # Silver and quarantine both join to these ids, and share one search of the parent.
+                referred = scratch.enter_context(landed(lake.spark, referred))
+            checked.use(SILVER, parent, referred)
         checked.use(SILVER, entity, settled.unionByName(checked.silver(entity)))
         side_by_side(lake.spark, lambda target: _publish(lake, checked, *target), targets)
     for target in targets:

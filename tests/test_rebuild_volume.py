@@ -1,6 +1,6 @@
-"""How much a removal from bronze, and the rebuild after it, send through shuffles."""
+"""How much a removal from bronze, and the rebuild after it, read and send through shuffles."""
 
-from cartlake.entities import CUSTOMERS, ORDERS
+from cartlake.entities import CUSTOMERS, ORDERS, PAYMENTS
 from cartlake.plans.bronze.deletions import remove_deleted
 from cartlake.plans.bronze.specs import ORDERS_LOAD
 from cartlake.plans.silver.job import publish_tables
@@ -34,3 +34,42 @@ def test_reference_checks_do_not_shuffle_rows_with_one_parent(spark, lake, tmp_p
     orphans = lake.read("quarantine", "orders_invalid_fk")
     assert values(orphans, "order_id") == ["anonymous", "unknown"]
     assert shuffled(tasks, "Bytes") < 2 * 1000 * 1024
+
+
+def test_silver_and_quarantine_share_one_search_of_their_parents(spark, lake, tmp_path):
+    nobody = frame(spark, CUSTOMERS.schema, [])
+    buyers = spark.range(5000).selectExpr("id AS source_row_id", "string(id) AS user_id")
+    orders = [
+        {"source_row_id": 1, "order_id": "known", "user_id": "7"},
+        {"source_row_id": 2, "order_id": "unknown", "user_id": "ben"},
+    ]
+    bronze = {
+        "customers": nobody.unionByName(buyers, allowMissingColumns=True),
+        "orders": frame(spark, ORDERS.schema, orders),
+    }
+    cleaning = [("silver", "customers"), ("silver", "orders_clean")]
+    checking = [("silver", "orders"), ("quarantine", "orders_invalid_fk")]
+    with task_metrics(spark, tmp_path) as tasks:
+        publish_tables(lake, DerivedTables(bronze.get), cleaning, checking)
+    assert values(lake.read("silver", "orders"), "order_id") == ["known"]
+    assert values(lake.read("quarantine", "orders_invalid_fk"), "order_id") == ["unknown"]
+    # The customers are read to clean them, to find the doubtful ids and to look those up.
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 3 * 5000 + 100
+
+
+def test_repeated_null_and_unknown_parent_ids_decide_both_tables(spark, lake):
+    orders = [
+        {"source_row_id": row_id, "order_id": order_id, "user_id": "ana"}
+        for row_id, order_id in enumerate(["once", "twice", "twice", None])
+    ]
+    events = [{"event_id": str(to), "order_id": to} for to in ("once", "twice", "never", None)]
+    bronze = {
+        "customers": frame(spark, CUSTOMERS.schema, [{"source_row_id": 1, "user_id": "ana"}]),
+        "orders": frame(spark, ORDERS.schema, orders),
+        "payments": frame(spark, PAYMENTS.schema, events),
+    }
+    inputs = [("silver", "orders"), ("silver", "payments_clean")]
+    checking = [("silver", "payments"), ("quarantine", "payments_invalid_fk")]
+    publish_tables(lake, DerivedTables(bronze.get), inputs, checking)
+    assert values(lake.read("silver", "payments"), "order_id") == ["once", "twice", "twice"]
+    assert values(lake.read("quarantine", "payments_invalid_fk"), "order_id") == [None, "never"]
