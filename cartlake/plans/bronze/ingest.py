source_deletes_audit: read the source once in each later cursor load

Symptom: The bronze loads scan the whole source again for every step of a merge; the audit itself is a small part of the reading.
Evidence: The unsaved batch was recomputed for its count, key range, months, key lookups and rows. In the event log of a local run at ten times sf0.1, raw_orders was scanned 32 times, order lines and payments 20 times each.
Fix: A load into an existing table copies its batch to scratch space, as loads from a database already did, and takes the row count and new cursor from that write. A first load from files still makes no copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2174 -> 1812 s, shuffle 3.75 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 18.82 -> 9.44 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6202 -> 6054 s, shuffle 23.68 -> 22.59 GB, spill 0.00 -> 0.00 GB, read 107.02 -> 56.67 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1749 -> 1733 s, shuffle 3.70 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 18.75 -> 9.41 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -6,13 +6,13 @@ that fails has therefore changed nothing, and the next one starts from the same
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import nullcontext
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartlake.concurrency import side_by_side
@@ -21,8 +21,10 @@ from cartlake.operators.evolution import evolve
 from cartlake.operators.merge import append_unseen, upsert
 from cartlake.operators.rows import stacked
 from cartlake.plans.bronze.specs import LoadSpec
+from cartlake.session import job_settings
 from cartlake.sources.base import Cursor, Source
 from cartlake.storage.lake import BRONZE, Lake
+from cartlake.storage.layout import SPLIT_DEFAULTS
 from cartlake.storage.scratch import landed
 from cartlake.storage.table import Table
 
@@ -113,12 +115,30 @@ def _load_changes(table: Table, source: Source, spec: LoadSpec, run: Run) -> Non
     saved = last.cursor_after if (last := _last_run(table)) else None
     rows = source.read(spec.source, _start(spec, saved))
     highest = F.greatest(F.max(spec.cursor), F.lit(saved).cast(rows.schema[spec.cursor].dataType))
-    # A live source is read exactly once, so that the cursor describes the very rows stored.
-    with nullcontext(rows) if source.is_rereadable else landed(table.spark, rows) as batch:
-        taken, reached = batch.agg(F.count("*"), highest.cast("string")).first()
-        state = run.as_state(rows_taken=taken, cursor_before=saved, cursor_after=reached)
+    figures = [F.count("*").alias("rows_taken"), highest.cast("string").alias("cursor_after")]
+    with _taken(table, source, rows, figures) as (batch, outcome):
         store = upsert if spec.mode == "upsert" else append_unseen
-        store(table, batch, spec.keys, [spec.cursor], state)
+        store(table, batch, spec.keys, [spec.cursor], run.as_state(cursor_before=saved, **outcome))
+
+
+@contextmanager
+def _taken(
+    table: Table, source: Source, rows: DataFrame, figures: Sequence[Column]
+) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+    """The source's ``rows`` as a batch to merge into the table, and their ``figures`` by name.
+
+    A merge reads its batch several times, so the source is searched once and the batch is copied.
+    That also makes the cursor of a live source describe the very rows stored. A first load from
+    files needs no copy: it takes every row and looks none up.
+    """
+    if source.is_rereadable and not table.exists:
+        yield rows, rows.agg(*figures).first().asDict()
+        return
+    seen = Observation()
+    # Packed more densely than the source's files, the copy would give a task more rows to sort.
+    copy = landed(table.spark, rows.observe(seen, *figures), compact=not source.is_rereadable)
+    with job_settings(table.spark, SPLIT_DEFAULTS), copy as batch:
+        yield batch, seen.get
 
 
 def _start(spec: LoadSpec, saved: str | None) -> Cursor | None:
